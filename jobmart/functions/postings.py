@@ -39,11 +39,10 @@ def unbulleted_skill(tag: Column) -> Column:
 def days_ago(posted_date: Column) -> Column:
     """The first age in the text, such as "3 weeks", in days. Null without one, or if it overflows an int."""
     age = rf"({NUMBER}){SPACES}((?iu:{'|'.join(DAYS_PER_UNIT)}))"
-    wording = F.regexp_extract(posted_date, age, 0)
-    amount = ascii_digits(or_default(F.regexp_extract(wording, age, 1), None)).try_cast("int")
+    digits = ascii_digits(F.regexp_extract(posted_date, age, 1))
+    amount = F.least(F.concat(F.lit("0"), digits).try_cast("double"), F.lit(2.0**31))
     unit_days = F.create_map(*[F.lit(part) for entry in DAYS_PER_UNIT.items() for part in entry])
-    factor = F.try_element_at(unit_days, F.lower(F.regexp_extract(wording, age, 2)))
-    return F.when(factor == 0, 0).otherwise(F.try_multiply(amount, factor))
+    return (F.try_element_at(unit_days, F.lower(F.regexp_extract(posted_date, age, 2))) * amount).try_cast("int")
 
 
 def keyword_or_unknown(keyword: Column) -> Column:

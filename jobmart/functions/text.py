@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 _WIDE_SPACES = (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(map(chr, _WIDE_SPACES))
 
-# Pattern pieces. They never backtrack, so matching stays linear on very long values.
+# Pattern pieces. A number matches only from its first digit and nothing backtracks, so long values take linear time.
 SPACES = r"\p{IsWhite_Space}*+"
-NUMBER = r"(?<!\p{Nd})\p{Nd}++"
-ASCII_NUMBER = r"(?<![0-9])[0-9]++"
+NUMBER = r"\p{Nd}(?<!\p{Nd}{2})\p{Nd}*+"
+ASCII_NUMBER = r"[0-9](?<![0-9]{2})[0-9]*+"
 
 
 def strip(text: Column) -> Column:
@@ -45,7 +45,7 @@ def slugify(text: Column, separator: str) -> Column:
 
 def first_match(text: Column, *patterns: str) -> Column:
     """The leftmost match of the first pattern that matches at all, else null."""
-    return F.coalesce(*[F.regexp_substr(text, F.lit(pattern)) for pattern in patterns])
+    return F.coalesce(*[F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0) for pattern in patterns])
 
 
 def text_array(values: Iterable[str]) -> Column:

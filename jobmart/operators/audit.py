@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.star_rows import company_name, cut_text
-from jobmart.schemas import BRIDGE, COMPANY, DIMENSIONS, FACT, Dimension
+from jobmart.functions import experience
+from jobmart.operators.dashboard import facts_per_member
+from jobmart.operators.star_rows import CUT_TO, MUST_FIT, SKILL_WIDTH, SMALLINT_RANGE, company_name, cut_text
+from jobmart.schemas import BRIDGE, COMPANY, DIMENSIONS, EXPERIENCE, FACT, STAR_TABLES, Dimension
 from jobmart.sources.warehouse import Warehouse
 
 UNIQUE_KEYS = {
@@ -22,6 +24,25 @@ FOREIGN_KEYS = [
     (BRIDGE, "posting_id", FACT, "posting_id"),
 ]
 
+# What the columns of a SQL warehouse would refuse: nulls, text over a width, and numbers beyond a smallint.
+NOT_NULL = {
+    FACT: ("posting_id", "job_id", "title"),
+    BRIDGE: ("posting_id", "skill_id"),
+    "dim_company": ("company_id", "company_name"),
+    "dim_location": ("location_id", "city"),
+    "dim_experience": ("experience_id", "label"),
+    "dim_skill": ("skill_id", "skill_name"),
+    "dim_date": tuple(STAR_TABLES["dim_date"]),
+}
+WIDTHS = {
+    FACT: {"job_id": MUST_FIT["job_id"], **CUT_TO, "run_id": 100},
+    "dim_company": {"company_name": MUST_FIT["company"]},
+    "dim_location": {"city": MUST_FIT["location_city"], "location_raw": MUST_FIT["location_raw"], "country": 100},
+    "dim_experience": {"label": MUST_FIT["experience_label"], "level": 20},
+    "dim_skill": {"skill_name": SKILL_WIDTH, "category": 50},
+}
+SMALLINTS = {FACT: ("skills_count", "days_ago"), "dim_experience": ("min_years", "max_years")}
+
 DRIFTING_TEXTS = ("title", "job_type", "keyword", "location_raw")
 
 
@@ -56,6 +77,29 @@ def _summary(key_counts: DataFrame, table: str, rule: str, key: Sequence[str], v
     )
 
 
+def column_audit(warehouse: Warehouse) -> DataFrame:
+    """One row per rule on a column of the star, with its number of violations. Each table is scanned once."""
+
+    def audit(table: str) -> DataFrame:
+        broken = {
+            **{("not_null", name): F.col(name).isNull() for name in NOT_NULL[table]},
+            **{("width", name): F.length(name) > width for name, width in WIDTHS.get(table, {}).items()},
+            **{("range", name): ~F.col(name).between(*SMALLINT_RANGE) for name in SMALLINTS.get(table, ())},
+        }
+        findings = [F.struct(*map(F.lit, rule), F.count("*"), F.count_if(test)) for rule, test in broken.items()]
+        return warehouse.table(table).agg(F.array(*findings).alias("found")).select(F.lit(table), F.inline("found"))
+
+    audits = reduce(DataFrame.union, map(audit, STAR_TABLES))
+    return audits.toDF("table_name", "rule_name", "column_name", "checked_rows", "violations")
+
+
+def level_conflicts(warehouse: Warehouse) -> DataFrame:
+    """The labels in use whose stored level is not the one that their years imply, with their number of facts."""
+    implied = experience.inferred_level(experience.min_years(experience.label_years(F.col("label"))))
+    labels = facts_per_member(warehouse, EXPERIENCE).where(~F.col("level").eqNullSafe(implied))
+    return labels.select("label", "level", implied, "facts").toDF("label", "stored_level", "implied_level", "job_count")
+
+
 def unused_members(warehouse: Warehouse) -> DataFrame:
     """The members of all five dimensions that nothing refers to."""
 

@@ -16,18 +16,32 @@ from jobmart.sources.scratch import materialize, materialize_and_count
 _HEADS_PER_ROW = 64
 
 
-def pair_counts(links: DataFrame, owner: str, item: str) -> DataFrame:
-    """``(item_a, item_b, owners)`` for every two items with a common owner, the lesser item first."""
-    baskets = links.groupBy(owner).agg(F.sort_array(F.collect_set(item)).alias("items")).where(F.size("items") > 1)
+def to_baskets(links: DataFrame, owner: str, item: str) -> DataFrame:
+    """One row per owner with its distinct ``items``, sorted."""
+    return links.groupBy(owner).agg(F.sort_array(F.collect_set(item)).alias("items"))
+
+
+def item_counts(baskets: DataFrame) -> DataFrame:
+    """``(item, owners)`` for every item."""
+    return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("owners"))
+
+
+def pair_counts(baskets: DataFrame) -> DataFrame:
+    """``(item_a, item_b, owners, owners_a, owners_b)`` for every two items with a common owner, the lesser first."""
     starts = F.sequence(F.lit(0), F.size("items") - 2, F.lit(_HEADS_PER_ROW))
+    singles = item_counts(baskets)
     return (
-        baskets.withColumn("start", F.explode(starts))
+        baskets.where(F.size("items") > 1)
+        .withColumn("start", F.explode(starts))
         .groupBy(_items_from(F.col("start")).alias("items"))
         .agg(F.count("*").alias("weight"))
         .select("items", "weight", F.posexplode(F.slice("items", 1, _HEADS_PER_ROW)).alias("index", "item_a"))
         .select("item_a", F.explode(_items_from(F.col("index") + 1)).alias("item_b"), "weight")
         .groupBy("item_a", "item_b")
         .agg(F.sum("weight").alias("owners"))
+        .join(singles.toDF("item_a", "owners_a"), "item_a")
+        .join(singles.toDF("item_b", "owners_b"), "item_b")
+        .select("item_a", "item_b", "owners", "owners_a", "owners_b")
     )
 
 

@@ -33,7 +33,7 @@ def wide_postings(warehouse: Warehouse, condition: Column | None = None) -> Data
     if condition is not None:
         facts, bridge = facts.where(condition), bridge.where(condition)
     links = named_links(bridge, warehouse.table(SKILL.table))
-    skills = links.groupBy("posting_id").agg(F.sort_array(F.collect_list("skill_name")).alias("skills"))
+    skills = links.groupBy("posting_id").agg(F.sort_array(F.collect_set("skill_name")).alias("skills"))
     return with_members(facts, warehouse).join(skills, "posting_id", "left").withColumn("skills", _or_empty("skills"))
 
 
@@ -48,7 +48,9 @@ def flat_postings(warehouse: Warehouse) -> DataFrame:
 
 def _demand(groups: DataFrame, group: str, warehouse: Warehouse) -> DataFrame:
     """``job_count`` per group and skill name, given each ``posting_id``'s group. Names are joined after counting."""
-    by_id = warehouse.table(BRIDGE).join(groups, "posting_id").groupBy(group, SKILL.id).count()
+    skill_sets = warehouse.table(BRIDGE).groupBy("posting_id").agg(F.collect_set(SKILL.id).alias("skill_ids"))
+    links = skill_sets.join(groups, "posting_id").select(group, F.explode("skill_ids").alias(SKILL.id))
+    by_id = links.groupBy(group, SKILL.id).count()
     named = by_id.join(warehouse.table(SKILL.table), SKILL.id)
     return named.groupBy(group, "skill_name").agg(F.sum("count").alias("job_count"))
 

@@ -74,6 +74,11 @@ def decode(messages: DataFrame, fields: Collection[str] = RAW_POSTING) -> DataFr
     return parsed.withColumns(decoded).select(*messages.columns, "status", "posting.*")
 
 
-def clean_messages(decoded: DataFrame) -> DataFrame:
-    """The staging row of every good message, with the message's id and ``arrival``."""
-    return clean_postings(decoded.where(F.col("status") == "ok"), *MESSAGE_ID, message_arrival())
+def is_decoded() -> Column:
+    """Whether a message held a posting."""
+    return F.col("status") == "ok"
+
+
+def clean_messages(messages: DataFrame) -> DataFrame:
+    """Decode messages and add their ``arrival`` and staging columns, which mean something only where ``is_decoded``."""
+    return clean_postings(decode(messages), *messages.columns, "status", message_arrival())

@@ -7,7 +7,7 @@ from jobmart.functions.numbers import percent
 from jobmart.functions.postings import keyword_or_unknown, keyword_slug, unbulleted_skill
 from jobmart.functions.text import fold, is_filled, or_default
 from jobmart.functions.times import instant
-from jobmart.operators.cooccurrence import pair_counts
+from jobmart.operators.cooccurrence import pair_counts, to_baskets
 from jobmart.operators.file_quality import REQUIRED_FIELDS, lacks
 from jobmart.operators.joins import lookup
 from jobmart.sources.scratch import materialize
@@ -45,14 +45,11 @@ def keyword_slugs(raw: DataFrame) -> DataFrame:
 
 def keyword_overlap(raw: DataFrame) -> DataFrame:
     """For every two keywords that find a common job: their numbers of jobs and the Jaccard overlap."""
-    found = materialize(identified(raw).where(is_filled(F.col("keyword"))).select("job_id", "keyword").distinct())
-    sizes = materialize(found.groupBy("keyword").count())
+    found = identified(raw).where(is_filled(F.col("keyword"))).select("job_id", "keyword")
     shared = F.col("shared_jobs")
     return (
-        pair_counts(found, "job_id", "keyword")
-        .toDF("keyword_a", "keyword_b", "shared_jobs")
-        .join(sizes.toDF("keyword_a", "jobs_a"), "keyword_a")
-        .join(sizes.toDF("keyword_b", "jobs_b"), "keyword_b")
+        pair_counts(materialize(to_baskets(found, "job_id", "keyword").select("items")))
+        .toDF("keyword_a", "keyword_b", "shared_jobs", "jobs_a", "jobs_b")
         .select("keyword_a", "keyword_b", "jobs_a", "jobs_b", shared)
         .withColumn("overlap", shared / (F.col("jobs_a") + F.col("jobs_b") - shared))
     )

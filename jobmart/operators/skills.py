@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.numbers import percent
-from jobmart.operators.cooccurrence import frequent_itemsets, pair_counts
+from jobmart.operators.cooccurrence import frequent_itemsets, pair_counts, to_baskets
 from jobmart.operators.ordering import top_per_group
 from jobmart.sources.scratch import materialize, materialize_and_count
 
@@ -18,23 +18,16 @@ def named_links(bridge: DataFrame, skills: DataFrame) -> DataFrame:
     return bridge.join(skills, "skill_id").select("posting_id", "skill_name")
 
 
-def _pairs_with_counts(links: DataFrame, min_postings: int) -> DataFrame:
-    counts = materialize(links.groupBy("skill_name").count().where(F.col("count") >= min_postings))
-    return (
-        pair_counts(links.join(counts, "skill_name", "left_semi"), "posting_id", "skill_name")
-        .toDF("skill_a", "skill_b", "both_count")
-        .where(F.col("both_count") >= min_postings)
-        .join(counts.toDF("skill_a", "count_a"), "skill_a")
-        .join(counts.toDF("skill_b", "count_b"), "skill_b")
-        .select("skill_a", "skill_b", "both_count", "count_a", "count_b")
-    )
+def _counted_pairs(links: DataFrame) -> tuple[DataFrame, int]:
+    baskets, postings = materialize_and_count(to_baskets(links, "posting_id", "skill_name").select("items"))
+    return pair_counts(baskets).toDF("skill_a", "skill_b", "both_count", "count_a", "count_b"), postings
 
 
 def skill_pairs(links: DataFrame, min_postings: int = 5) -> DataFrame:
     """The pairs of skills that ``min_postings`` postings share, with their lift over chance."""
-    postings = links.agg(F.count_distinct("posting_id")).scalar()
+    pairs, postings = _counted_pairs(links)
     lift = F.col("both_count").cast("double") * postings / (F.col("count_a").cast("double") * F.col("count_b"))
-    return _pairs_with_counts(links, min_postings).withColumn("lift", lift)
+    return pairs.where(F.col("both_count") >= min_postings).withColumn("lift", lift)
 
 
 def skill_bundles(
@@ -59,8 +52,9 @@ def nearest_skills(links: DataFrame, limit: int) -> DataFrame:
     """Each skill's closest others by the Jaccard overlap of their postings, with ``rank_no``."""
     closeness = F.col("both_count") / (F.col("count_a") + F.col("count_b") - F.col("both_count"))
     both_ways = F.stack(F.lit(2), "skill_a", "skill_b", "skill_b", "skill_a").alias("skill_name", "neighbour")
-    pairs = _pairs_with_counts(links, min_postings=1).select(both_ways, closeness.alias("closeness"))
-    return top_per_group(pairs, ["skill_name"], [F.desc("closeness"), "neighbour"], limit)
+    pairs, _ = _counted_pairs(links)
+    neighbours = pairs.select(both_ways, closeness.alias("closeness"))
+    return top_per_group(neighbours, ["skill_name"], [F.desc("closeness"), "neighbour"], limit)
 
 
 def spread_categories(bridge: DataFrame, skills: DataFrame, neighbours: int = 5) -> DataFrame:

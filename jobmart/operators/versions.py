@@ -14,13 +14,14 @@ from jobmart.sources.scratch import materialize
 
 VERSIONED_FIELDS = ("title", "company", "location", "job_type", "experience")
 
+_SLICES_PER_TASK = 4
 _VERSION = ("job_id", "version_no", "content", "from_arrival_id", "until_arrival_id", "sightings")
 
 
 def change_history(raw: DataFrame) -> DataFrame:
     """One row per longest run of consecutive sightings of a job that agree in the versioned fields."""
     pieces = materialize(_versions_within_slices(raw))
-    # Only the first and the last job of a slice can continue in another: at most two jobs per task.
+    # Only the first and the last job of a slice can continue in another: at most two rows per slice are broadcast.
     edges = pieces.groupBy("slice").agg(F.array(F.min("job_id"), F.max("job_id")).alias("jobs"))
     at_cuts = F.broadcast(edges.select(F.explode("jobs").alias("job_id")))
     whole = pieces.join(at_cuts, "job_id", "left_anti").select(*_VERSION)
@@ -35,7 +36,7 @@ def _versions_within_slices(raw: DataFrame) -> DataFrame:
     return (
         identified(raw)
         .select("job_id", "arrival_id", F.struct(*VERSIONED_FIELDS).alias("content"))
-        .repartitionByRange(parallelism(raw.sparkSession), "job_id", "arrival_id")
+        .repartitionByRange(parallelism(raw.sparkSession) * _SLICES_PER_TASK, "job_id", "arrival_id")
         .withColumn("slice", F.spark_partition_id())
         .withColumn("differs", differs)
         .withColumn("version_no", F.count_if("differs").over(by_arrival))
@@ -65,7 +66,7 @@ def _stitch(pieces: DataFrame) -> DataFrame:
         )
     )
     return (
-        pieces.join(seams, ["job_id", "slice"])
+        pieces.join(F.broadcast(seams), ["job_id", "slice"])
         .groupBy("job_id", (F.col("version_no") + F.col("shift")).alias("version_no"), "content")
         .agg(
             F.min("from_arrival_id").alias("from_arrival_id"),

@@ -7,7 +7,7 @@ decided: facts and links follow from the journal alone, and if the job stops, th
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,7 @@ class Load:
         """Where the load keeps one of its records."""
         return folders.numbered(f"{self.warehouse.folder}/loads", "load_no", self.number) + f"/{name}"
 
+    @cached_property
     def new_jobs(self) -> DataFrame:
         """The journal: one row per job that the load inserts."""
         return self.warehouse.spark.read.parquet(self.path("new_jobs"))
@@ -58,16 +59,13 @@ class Load:
         """The rejected rows, whole, each with its ``problems``."""
         return self.warehouse.spark.read.parquet(self.path("quarantine"))
 
-    def inserted_postings(self) -> DataFrame:
-        """The load's facts as the warehouse now holds them, in the shape of ``wide_postings``."""
-        ids = read_parquet(self.warehouse.spark, self.path("new_jobs"), {"posting_id": "bigint"})
-        lowest, highest = ids.agg(F.min("posting_id"), F.max("posting_id")).first()
-        return wide_postings(self.warehouse, F.col("posting_id").between(lowest, highest))
+    def is_decided(self) -> bool:
+        """Whether the journal has been written."""
+        return folders.exists(self.warehouse.spark, self.path(_DECIDED))
 
-    def is_unfinished(self) -> bool:
-        """Whether the load was decided but has not written all its facts and links."""
-        spark = self.warehouse.spark
-        return folders.exists(spark, self.path(_DECIDED)) and not folders.exists(spark, self.path(_COMPLETE))
+    def is_complete(self) -> bool:
+        """Whether all facts and links of the journal have been written."""
+        return folders.exists(self.warehouse.spark, self.path(_COMPLETE))
 
 
 def manual_run_id() -> str:
@@ -115,7 +113,7 @@ def decide_load(warehouse: Warehouse, checked: DataFrame, run_id: str | Column,
     Skipped duplicates add members too, because members are added before duplicates are known.
     """
     previous = Load.latest(warehouse)
-    if previous.is_unfinished():
+    if previous.is_decided() and not previous.is_complete():
         complete_load(previous, resumed=True)
     load = Load(warehouse, previous.number + 1)
     accepted = checked.where(~star_rows.is_rejected()).drop("problems")
@@ -155,7 +153,7 @@ def complete_load(load: Load, resumed: bool = False) -> Load:
 
 def write_facts(load: Load, resumed: bool = False) -> None:
     """Append a fact for each job of the journal."""
-    rows = load.new_jobs()
+    rows = load.new_jobs
     for dimension in FACT_DIMENSIONS:
         rows = with_member_ids(rows, load.warehouse, dimension)
     keys = [dimension.foreign_key for dimension in FACT_DIMENSIONS]
@@ -179,11 +177,14 @@ def write_links(load: Load, resumed: bool = False) -> None:
 
 
 def _skill_mentions(load: Load) -> DataFrame:
-    return load.new_jobs().select("posting_id", F.explode("skills").alias("skill_name"))
+    return load.new_jobs.select("posting_id", F.explode("skills").alias("skill_name"))
 
 
-def journalled_arrivals(warehouse: Warehouse) -> DataFrame:
-    """``(posting_id, arrival)`` for every fact that a load of this warehouse has inserted."""
-    loads = [Load(warehouse, number) for number in range(1, Load.latest(warehouse).number + 1)]
-    journals = [load.path("new_jobs") for load in loads if folders.exists(warehouse.spark, load.path(_DECIDED))]
-    return warehouse.spark.read.schema(f"posting_id bigint, arrival {ARRIVAL_TYPE}").parquet(*journals)
+def inserted_postings(warehouse: Warehouse, from_load: int = 1) -> DataFrame:
+    """The facts of the loads from number ``from_load`` on, as ``wide_postings`` shows them, with their ``arrival``."""
+    loads = [Load(warehouse, number) for number in range(from_load, Load.latest(warehouse).number + 1)]
+    paths = [load.path("new_jobs") for load in loads if load.is_decided()]
+    journals = warehouse.spark.read.schema(f"posting_id bigint, arrival {ARRIVAL_TYPE}").parquet(*paths)
+    # Ids rise from load to load, so this bound lets the scans skip the files of all earlier loads.
+    lowest_id = journals.agg(F.min("posting_id")).first()[0]
+    return wide_postings(warehouse, F.col("posting_id") >= lowest_id).join(journals, "posting_id")

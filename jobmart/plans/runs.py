@@ -57,6 +57,10 @@ class Mart:
         warehouse = Warehouse(spark, f"{folder}/warehouse", database)
         return cls(f"{folder}/raw", staging_store(spark, f"{folder}/staging"), warehouse, f"{folder}/runs")
 
+    def consumer_dir(self, topic: Topic, group: str = "staging") -> str:
+        """The folder of one of the mart's consumers of a topic."""
+        return f"{self.runs_dir}/consumers/{topic.transport}-{topic.name}/{group}"
+
     def summaries(self) -> DataFrame:
         """One row per run so far."""
         return read_parquet(self.warehouse.spark, f"{self.runs_dir}/summaries", SUMMARY_COLUMNS)
@@ -108,7 +112,7 @@ def daily_run(
         if topic and topic.is_reachable():
             topic.publish(record_messages(records), run_id)
             summary.published, summary.transport = summary.raw_jobs, topic.transport
-            consume_to_staging(topic, mart.staging, f"{mart.runs_dir}/{topic.transport}_consumer", {"run_id": run_id})
+            consume_to_staging(topic, mart.staging, mart.consumer_dir(topic), {"run_id": run_id})
         else:
             summary.published, summary.transport = summary.raw_jobs, DIRECT
             mart.staging.upsert(clean_postings(as_files, file_arrival()), run_id, metadata={"run_id": run_id})

@@ -10,7 +10,7 @@ from jobmart.operators import audit, star_rows
 from jobmart.plans import dimensions, loading, retention
 from jobmart.queries.inputs import RULES, RUN_ID, staged_postings, working_warehouse
 from jobmart.schemas import BRIDGE, COMPANY, DATE, EXPERIENCE, FACT, LOCATION, SKILL, STAR_TABLES, Dimension
-from jobmart.sources.scratch import work_folder
+from jobmart.sources.scratch import materialize, work_folder
 from jobmart.sources.tables import read_table
 from jobmart.sources.warehouse import Warehouse
 
@@ -82,14 +82,15 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     load = loading.load_warehouse(warehouse, staged_postings(spark, data_dir), RUN_ID, RULES)
     members = ("company_name", "city", "label", "level", "full_date")
     own = ("title", "job_type", "keyword", "skills_count", "days_ago", "url", "posted_date_raw", "location_raw")
-    return load.inserted_postings().select("job_id", "posting_id", *members, *own, "scraped_at", "skills", "run_id")
+    inserted = loading.inserted_postings(warehouse, load.number)
+    return inserted.select("job_id", "posting_id", *members, *own, "scraped_at", "skills", "run_id")
 
 
 def load_skill_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that loading the staging store adds, showing which of their skills are new."""
     warehouse = working_warehouse(spark, data_dir)
     load = loading.load_warehouse(warehouse, staged_postings(spark, data_dir), RUN_ID, RULES)
-    links = warehouse.table(BRIDGE).join(load.new_jobs(), "posting_id")
+    links = warehouse.table(BRIDGE).join(load.new_jobs, "posting_id")
     return links.join(_members(warehouse, SKILL, data_dir), SKILL.id).select(
         "job_id", "skill_name", F.col("added").alias("new_skill"), "posting_id", "skill_id"
     )
@@ -111,7 +112,7 @@ def load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _table_sizes(warehouse: Warehouse) -> DataFrame:
     sizes = [warehouse.table(name).agg(F.lit(name), F.count("*")) for name in STAR_TABLES]
-    return reduce(DataFrame.union, sizes).toDF("table_name", "rows")
+    return materialize(reduce(DataFrame.union, sizes).toDF("table_name", "rows"))
 
 
 def purge_old_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +127,16 @@ def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.integrity_audit(Warehouse(spark, data_dir))
 
 
+def warehouse_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored values that break a column's rule: nulls, text that is too wide and numbers out of range."""
+    return audit.column_audit(Warehouse(spark, data_dir))
+
+
+def experience_level_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels whose agreed or hand-set level differs from what their years imply, which shifts the level shares."""
+    return audit.level_conflicts(Warehouse(spark, data_dir))
+
+
 def unused_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension members that nothing refers to."""
     return audit.unused_members(Warehouse(spark, data_dir))

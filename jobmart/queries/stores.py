@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.arrival import sighting_arrival
+from jobmart.functions.postings import keyword_slug
+from jobmart.operators.file_quality import inventory
 from jobmart.operators.merge import CHANGEABLE_FIELDS
 from jobmart.operators.sightings import upsert_history
-from jobmart.plans import staging
+from jobmart.plans import exchange, staging
 from jobmart.queries.inputs import working_staging
 from jobmart.schemas import RAW_POSTING, STAGED_POSTING
 from jobmart.sources.keyword_store import raw_store, with_job_no
+from jobmart.sources.raw_files import read_raw_files
 from jobmart.sources.scratch import work_folder
 from jobmart.sources.tables import read_table, table_path
 
@@ -32,6 +35,18 @@ def raw_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.records.select("keyword_slug", *RAW_POSTING)
 
 
+def export_raw_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw store as JSON files for tools that read those, and count per keyword what the files hold."""
+    folder = work_folder(spark, "export")
+    store = raw_store(spark, f"{folder}/raw")
+    store.upsert(_sightings(spark, data_dir))
+    exchange.export_json_files(store, f"{folder}/files")
+    files = inventory(read_raw_files(spark, f"{folder}/files"))
+    return files.groupBy(keyword_slug(F.col("keyword")).alias("keyword_slug")).agg(
+        F.count("*").alias("files"), F.sum("jobs").alias("jobs"), F.bool_and("count_matches").alias("counts_match")
+    )
+
+
 def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging store after all sightings have been cleaned and merged into it."""
     store = working_staging(spark, data_dir)

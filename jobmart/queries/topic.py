@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.arrival import message_of
-from jobmart.operators.market import wide_postings
-from jobmart.plans.loading import journalled_arrivals
+from jobmart.plans.loading import inserted_postings
 from jobmart.plans.publishing import decode_topic
 from jobmart.queries.inputs import RULES, stored_topic, working_staging, working_warehouse
 from jobmart.schemas import STAGED_POSTING
@@ -44,7 +43,7 @@ def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that streaming the topic into the warehouse inserts, each with the message it came from."""
     warehouse = working_warehouse(spark, data_dir)
     facts.load_facts(stored_topic(spark, data_dir), warehouse, work_folder(spark, "consumer"), RULES)
-    inserted = wide_postings(warehouse).join(journalled_arrivals(warehouse), "posting_id")
+    inserted = inserted_postings(warehouse)
     shown = ("title", "company_name", "city", "level", "full_date", "skills")
     return inserted.select("job_id", "posting_id", *message_of(F.col("arrival")), *shown)
 

@@ -13,6 +13,7 @@ from jobmart.sources import folders
 from jobmart.sources.tables import empty_table, read_parquet, text_table
 
 SPARK_FAILURES = (Py4JJavaError, PySparkException)
+_SIGNS_OF_CORRUPTION = ("CANNOT_READ_FILE_FOOTER", "ChecksumException", "can not read class", "EOFException")
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +25,7 @@ def read_undamaged(spark: SparkSession, path: str, columns: Columns, report_path
     ``ignoreCorruptFiles`` would also swallow a passing network error and lose good rows without a trace.
     """
     if not folders.exists(spark, path):
-        report_damage(spark, [path], "missing", report_path)
+        report_damage(text_table(spark, "path", [path]), "missing", report_path)
         return empty_table(spark, columns)
     scan = read_parquet(spark, path, columns)
     file_path = F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
@@ -34,22 +35,22 @@ def read_undamaged(spark: SparkSession, path: str, columns: Columns, report_path
     unreadable = [row.path for row in without_rows.collect() if not _has_footer(spark, unquote(row.path))]
     if not unreadable:
         return scan
-    report_damage(spark, unreadable, "unreadable", report_path)
+    report_damage(text_table(spark, "path", unreadable), "unreadable", report_path)
     return scan.where(~file_path.isin(unreadable))
 
 
-def report_damage(spark: SparkSession, paths: list[str], problem: str, report_path: str) -> None:
-    """Log that ``paths`` are treated as empty, and append them to the table at ``report_path``."""
-    logger.warning("Treating %d %s outputs as empty; see %s", len(paths), problem, report_path)
+def report_damage(paths: DataFrame, problem: str, report_path: str) -> None:
+    """Log that the outputs in a column of paths are treated as empty, and append them to the table ``report_path``."""
+    logger.warning("Treating %s outputs as empty; they are listed in %s", problem, report_path)
     noticed = {"problem": F.lit(problem), "noticed_at": F.current_timestamp()}
-    text_table(spark, "path", paths).withColumns(noticed).write.mode("append").parquet(report_path)
+    paths.toDF("path").withColumns(noticed).write.mode("append").parquet(report_path)
 
 
 def _has_footer(spark: SparkSession, file_path: str) -> bool:
     try:
         spark.read.parquet(file_path)
     except SPARK_FAILURES as failure:
-        if "CANNOT_READ_FILE_FOOTER" in str(failure):
+        if any(sign in str(failure) for sign in _SIGNS_OF_CORRUPTION):
             return False
         raise
     return True

@@ -16,29 +16,37 @@ from jobmart.functions.times import today, utc_date
 from jobmart.schemas import RAW_POSTING, TABLES, ddl
 from jobmart.sources import folders
 from jobmart.sources.json_documents import with_json_object
-from jobmart.sources.tables import empty_table, read_parquet, spread, text_table
+from jobmart.sources.tables import read_parquet, spread, text_table
 
 _WHOLE_JSON_FILES = {"wholetext": "true", "pathGlobFilter": "*.json", "ignoreMissingFiles": "true"}
 _METADATA = "metadata: struct<keyword: variant, total_jobs: variant, source: variant>"
 
 
 def read_raw_files(spark: SparkSession, path: str | Sequence[str], run_date: date | None = None) -> DataFrame:
-    """The files at one path, or at those of a list of JSON paths that still exist.
+    """The files at one path, or the JSON files of a list; a listed file that has vanished has a null body.
 
     JSON files do not say which run they belong to; they get ``run_date``, by default today.
     """
-    if isinstance(path, str) and _is_archive(path):
+    if isinstance(path, str) and is_archive(path):
         return spread(read_parquet(spark, path, TABLES["raw_files"]), "file_name")
-    present = [each for each in ([path] if isinstance(path, str) else path) if folders.exists(spark, each)]
-    if not present:
-        return empty_table(spark, TABLES["raw_files"])
-    scan = spark.read.format("text").options(**_WHOLE_JSON_FILES).load(present)
-    bodies = scan.select(_file_name(), F.col("value").alias("body"))
-    # Spark lists files of no bytes but never scans them. They are what a crashed scraper leaves, so they must show up.
+    found = {each: folders.exists(spark, each) for each in ([path] if isinstance(path, str) else path)}
+    present = [each for each, exists in found.items() if exists]
+    vanished = [] if isinstance(path, str) else [each.rpartition("/")[2] for each in path if not found[each]]
+    files = text_table(spark, "file_name", vanished).withColumn("body", F.lit(None).cast("string"))
+    if present:
+        bodies = spark.read.format("text").options(**_WHOLE_JSON_FILES).load(present).select(_file_name(), "value")
+        files = files.union(bodies).union(blank_files(spark, present))
+    return files.select("file_name", F.lit(run_date or today()).alias("run_date"), "body")
+
+
+def blank_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(file_name, body)`` of the JSON files of no bytes, as a crashed scraper leaves them.
+
+    Spark lists such files but neither scans nor streams them.
+    """
+    scan = spark.read.format("binaryFile").options(**_WHOLE_JSON_FILES).load(paths)
     listed = text_table(spark, "file_name", [unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()])
-    scanned = spark.read.format("binaryFile").options(**_WHOLE_JSON_FILES).load(present).select(_file_name())
-    blanks = listed.join(scanned, "file_name", "left_anti").withColumn("body", F.lit(""))
-    return bodies.unionByName(blanks).select("file_name", F.lit(run_date or today()).alias("run_date"), "body")
+    return listed.join(scan.select(_file_name()), "file_name", "left_anti").withColumn("body", F.lit(""))
 
 
 def stream_raw_files(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -46,14 +54,15 @@ def stream_raw_files(spark: SparkSession, path: str, max_files_per_batch: int |
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    if _is_archive(path):
+    if is_archive(path):
         return reader.schema(ddl(TABLES["raw_files"])).parquet(folders.as_pattern(path))
     scan = reader.format("text").options(**_WHOLE_JSON_FILES).load(path)
     run_date = utc_date(F.col("_metadata.file_modification_time"))
     return scan.select(_file_name(), run_date.alias("run_date"), F.col("value").alias("body"))
 
 
-def _is_archive(path: str) -> bool:
+def is_archive(path: str) -> bool:
+    """Whether ``path`` names a Parquet archive of files."""
     return path.rstrip("/").endswith(".parquet")
 
 

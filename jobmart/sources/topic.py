@@ -46,6 +46,11 @@ class FolderTopic:
     partitions: int = 12
     max_files_per_batch: int | None = None
 
+    @property
+    def name(self) -> str:
+        """The folder's own name."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @property
     def splits_backlog(self) -> bool:
         """Whether waiting messages may be spread over several batches, and so may come out of order."""

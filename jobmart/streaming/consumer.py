@@ -5,14 +5,13 @@ the messages that it has set aside.
 """
 
 import zlib
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import or_default
-from jobmart.operators.messages import clean_messages, decode, distinct_messages
+from jobmart.operators.messages import clean_messages, distinct_messages, is_decoded
 from jobmart.schemas import STAGED_POSTING
 from jobmart.sources.keyword_store import KeywordStore
 from jobmart.sources.scratch import cached
@@ -25,12 +24,10 @@ def undecodable_messages(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/undecodable", {**MESSAGE_COLUMNS, "status": "string"})
 
 
-@contextmanager
-def decoded_batch(messages: DataFrame, batch_no: int, folder: str) -> Iterator[DataFrame]:
-    """Decode a batch once for all its uses, and set its undecodable messages aside."""
-    with cached(decode(messages)) as decoded:
-        undecodable_messages(messages.sparkSession, folder).write(decoded.where(F.col("status") != "ok"), batch_no)
-        yield decoded
+def set_aside_undecodable(cleaned: DataFrame, batch_no: int, folder: str) -> DataFrame:
+    """Store the undecodable ones among the rows of ``clean_messages`` and return the others."""
+    undecodable_messages(cleaned.sparkSession, folder).write(cleaned.where(~is_decoded()), batch_no)
+    return cleaned.where(is_decoded())
 
 
 def consume_to_staging(topic: Topic, store: KeywordStore, folder: str, metadata: Mapping[str, str] | None = None) -> None:
@@ -41,8 +38,8 @@ def consume_to_staging(topic: Topic, store: KeywordStore, folder: str, metadata:
     """
 
     def stage(messages: DataFrame, batch_no: int) -> None:
-        with decoded_batch(messages, batch_no, folder) as decoded:
-            store.upsert(clean_messages(decoded), _batch_id(folder, batch_no), metadata=metadata)
+        with cached(clean_messages(messages)) as cleaned:
+            store.upsert(set_aside_undecodable(cleaned, batch_no, folder), _batch_id(folder, batch_no), metadata=metadata)
 
     drain(distinct_messages(topic.read_stream()), folder, stage)
 
@@ -59,13 +56,13 @@ def consume_next_messages(topic: Topic, store: KeywordStore, folder: str, limit:
         unread = unread.where(position > taken_before.agg(F.max(position)).scalar())
     # Only ids compete for the first places; payloads are fetched for the winners.
     chosen = unread.select(*MESSAGE_ORDER).distinct().orderBy(*MESSAGE_ORDER).limit(limit)
-    with decoded_batch(distinct_messages(unread.join(chosen, MESSAGE_ID, "left_semi")), batch_no, folder) as decoded:
-        store.upsert(clean_messages(decoded), _batch_id(folder, batch_no))
+    with cached(clean_messages(distinct_messages(unread.join(chosen, MESSAGE_ID, "left_semi")))) as cleaned:
+        store.upsert(set_aside_undecodable(cleaned, batch_no, folder), _batch_id(folder, batch_no))
         listed = {
             "message_no": F.row_number().over(Window.orderBy(*MESSAGE_ORDER)),
             "job_id": or_default(F.col("job_id"), None),
         }
-        taken = log.write(decoded.withColumns(listed), batch_no)
+        taken = log.write(cleaned.withColumns(listed), batch_no)
     return taken.select("message_no", *MESSAGE_ID, "job_id", F.col("job_id").isNotNull().alias("staged"))
 
 
@@ -79,7 +76,7 @@ def clean_to_batches(topic: Topic, folder: str) -> DataFrame:
     manifest = BatchTable(topic.spark, f"{folder}/manifest", {"job_count": "bigint", "written_at": "timestamp"})
 
     def append(messages: DataFrame, batch_no: int) -> None:
-        written = batches.write(clean_messages(decode(messages)), batch_no)
+        written = batches.write(clean_messages(messages).where(is_decoded()), batch_no)
         manifest.write(written.agg(F.count("*").alias("job_count"), F.current_timestamp().alias("written_at")), batch_no)
 
     drain(distinct_messages(topic.read_stream()), folder, append)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.messages import clean_messages, decode, distinct_messages
+from jobmart.operators.messages import clean_messages, distinct_messages
 from jobmart.operators.star_rows import LoadRules, is_rejected, with_problems
 from jobmart.plans.dimensions import init_warehouse
 from jobmart.plans.loading import complete_load, decide_load
@@ -11,7 +11,7 @@ from jobmart.sources.scratch import cached, materialize
 from jobmart.sources.topic import MESSAGE_ID, Topic
 from jobmart.sources.warehouse import Warehouse
 from jobmart.streaming.batches import drain
-from jobmart.streaming.consumer import decoded_batch
+from jobmart.streaming.consumer import set_aside_undecodable
 
 
 def load_facts(topic: Topic, warehouse: Warehouse, folder: str, rules: LoadRules | None = None) -> None:
@@ -26,17 +26,16 @@ def load_facts(topic: Topic, warehouse: Warehouse, folder: str, rules: LoadRules
     firsts = materialize(_first_messages(topic)) if topic.splits_backlog else None
 
     def load(deliveries: DataFrame, batch_no: int) -> None:
-        with decoded_batch(distinct_messages(deliveries), batch_no, folder) as decoded:
-            rows = with_problems(clean_messages(decoded))
+        with cached(with_problems(clean_messages(distinct_messages(deliveries)))) as cleaned:
+            checked = set_aside_undecodable(cleaned, batch_no, folder)
             if firsts is not None:
-                of_these_jobs = firsts.join(decoded.select("job_id").distinct(), "job_id", "left_semi")
-                rows = rows.unionByName(of_these_jobs.join(decoded, MESSAGE_ID, "left_anti"))
-            with cached(rows) as checked:
-                complete_load(decide_load(warehouse, checked, f"stream_{batch_no}", rules))
+                of_these_jobs = firsts.join(checked.select("job_id").distinct(), "job_id", "left_semi")
+                checked = checked.unionByName(of_these_jobs.join(checked, MESSAGE_ID, "left_anti"))
+            complete_load(decide_load(warehouse, checked, f"stream_{batch_no}", rules))
 
     drain(topic.read_stream(), folder, load)
 
 
 def _first_messages(topic: Topic) -> DataFrame:
-    loadable = with_problems(clean_messages(decode(topic.read()))).where(~is_rejected())
+    loadable = with_problems(clean_messages(topic.read())).where(~is_rejected())
     return loadable.groupBy("job_id").agg(F.min_by(F.struct("*"), "arrival").alias("first")).select("first.*")

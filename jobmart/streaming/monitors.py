@@ -11,11 +11,11 @@ from jobmart.functions.arrival import ARRIVAL_TYPE, message_arrival
 from jobmart.functions.numbers import grand_total, rounded_percent
 from jobmart.functions.postings import skill_names
 from jobmart.functions.text import is_filled
-from jobmart.functions.times import utc_date, written_date
+from jobmart.functions.times import today, utc_date, written_date
 from jobmart.operators.file_quality import CRITICAL_FIELDS, gate_failures, gate_files, run_verdicts
-from jobmart.operators.messages import decode, distinct_messages
+from jobmart.operators.messages import decode, distinct_messages, is_decoded
 from jobmart.operators.sightings import identified
-from jobmart.sources.raw_files import file_postings, stream_raw_files
+from jobmart.sources.raw_files import blank_files, file_postings, is_archive, stream_raw_files
 from jobmart.sources.scratch import cached
 from jobmart.sources.tables import spread
 from jobmart.sources.topic import MESSAGE_ID, Topic
@@ -33,15 +33,14 @@ def track_progress(topic: Topic, folder: str) -> DataFrame:
 
     deliveries = topic.read_stream()
     messages = decode(distinct_messages(deliveries), ["job_id"]).select(*MESSAGE_ID, "status", "job_id")
-    is_ok = F.col("status") == "ok"
     progress = (
         messages.unionByName(deliveries.select("topic_partition"), allowMissingColumns=True)
         .groupBy("topic_partition")
         .agg(
             F.count_if(F.col("message_offset").isNull()).alias("deliveries"),
             F.count("message_offset").alias("messages"),
-            F.count_if(~is_ok).alias("undecodable"),
-            F.count_if(is_ok & ~is_filled(F.col("job_id"))).alias("without_id"),
+            F.count_if(~is_decoded()).alias("undecodable"),
+            F.count_if(is_decoded() & ~is_filled(F.col("job_id"))).alias("without_id"),
             F.min("message_offset").alias("first_offset"),
             (F.max("message_offset") + 1).alias("next_offset"),
         )
@@ -69,7 +68,7 @@ def track_daily_scrapes(topic: Topic, folder: str) -> DataFrame:
     is_message = F.col("kind") == "message"
     daily = (
         decode(topic.read_stream(), ["job_id", "scraped_at"])
-        .where(F.col("status") == "ok")
+        .where(is_decoded())
         .withColumn("scrape_date", F.coalesce(written_date(F.col("scraped_at")), appended_on))
         .withColumn("is_late", appended_on > F.col("scrape_date"))
         .select("scrape_date", "is_late", F.explode(sighted).alias("kind", "id"))
@@ -137,6 +136,10 @@ def watch_raw_files(spark: SparkSession, path: str, folder: str, max_files_per_b
     failures = BatchTable(spark, f"{folder}/failures", {"file_name": "string", "problem": "string", "run_date": "date"})
 
     def update(files: DataFrame, batch_no: int) -> None:
+        if not is_archive(path):
+            reported = failures.read().where(F.col("batch_no") < batch_no)
+            new_blanks = blank_files(spark, [path]).join(reported, "file_name", "left_anti")
+            files = files.unionByName(new_blanks.withColumn("run_date", F.lit(today())))
         with cached(gate_files(file_postings(spread(files, "file_name"), CRITICAL_FIELDS))) as gated:
             failures.write(gate_failures(gated), batch_no)
             verdicts = (
