@@ -19,7 +19,6 @@ from jobmart.sources.keyword_store import KeywordStore, raw_store
 from jobmart.sources.raw_files import read_raw_files
 from jobmart.sources.tables import read_parquet
 from jobmart.sources.topic import FolderTopic, KafkaTopic, Topic
-from jobmart.sources.warehouse import Warehouse
 from jobmart.streaming import consumer, facts, monitors
 
 Arguments = argparse.Namespace
@@ -31,6 +30,7 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder for what the job writes"},
     "--topic": {"required": True, "help": "kafka://host:port/name, or a folder that stands in for the topic"},
     "--via": {"help": "topic to pass the postings through; without it, or if it is unreachable, they go directly"},
+    "--warehouse": {"help": "folder of the warehouse, such as a purged generation (default: <mart>/warehouse)"},
     "--database": {"default": "job_market", "help": "catalog database of the warehouse (default: %(default)s)"},
     "--run-id": {"help": "marks what the run writes; give the same one to retry (default: manual_<time>)"},
     "--page-limit": {"type": int, "help": "pages to take from each search"},
@@ -135,9 +135,9 @@ def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def purge(spark: SparkSession, args: Arguments) -> None:
-    """Write a new generation of the warehouse without the old postings, and point the database to it."""
+    """Write a new generation of the warehouse without the old postings, and print its folder."""
     cutoff = datetime.combine(args.before, time(), timezone.utc)
-    retention.purge_old_postings(_mart(spark, args).warehouse, Warehouse(spark, args.output, args.database), cutoff)
+    print(retention.purge_old_postings(_mart(spark, args).warehouse, args.output, cutoff).folder)
 
 
 def export_json(spark: SparkSession, args: Arguments) -> None:
@@ -157,21 +157,21 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 
 COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
-    daily: "--pages --mart --via --page-limit --run-id --database --load-date",
-    catch_up: "--files --mart --database --load-date",
+    daily: "--pages --mart --via --page-limit --run-id --warehouse --database --load-date",
+    catch_up: "--files --mart --warehouse --database --load-date",
     scrape: "--pages --mart --page-limit",
     validate: "--files --output",
     gate: "--files --output",
     publish: "--files --topic --output --run-id",
     consume: "--topic --mart --max",
     stage: "--files --mart",
-    init: "--mart --database",
-    load: "--mart --run-id --database --load-date",
-    stream_load: "--topic --mart --database --load-date",
+    init: "--mart --warehouse --database",
+    load: "--mart --run-id --warehouse --database --load-date",
+    stream_load: "--topic --mart --warehouse --database --load-date",
     track: "subject --topic --output",
     watch: "--files --output",
-    refresh: "--mart --output --database",
-    purge: "--mart --before --output --database",
+    refresh: "--mart --output --warehouse --database",
+    purge: "--mart --before --output --warehouse --database",
     export_json: "--mart --store --output",
     import_json: "--files --mart --store",
     query: "name --data-dir --save",
@@ -179,7 +179,7 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
 
 
 def _mart(spark: SparkSession, args: Arguments) -> runs.Mart:
-    return runs.Mart.under(spark, args.mart, getattr(args, "database", None))
+    return runs.Mart.under(spark, args.mart, getattr(args, "database", None), getattr(args, "warehouse", None))
 
 
 def _store(spark: SparkSession, args: Arguments) -> KeywordStore:

@@ -123,7 +123,9 @@ def staging_drift(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     compared = latest.join(warehouse.table(FACT), "job_id").join(companies, COMPANY.id, "left")
     fields = [
         F.struct(
-            F.lit(name).alias("field_name"), F.col("staged")[name].alias("staged_value"), F.col(name).alias("fact_value")
+            F.lit(name).alias("field_name"),
+            F.col("staged")[name].alias("staged_value"),
+            F.col(name).alias("fact_value"),
         )
         for name in (*DRIFTING_TEXTS, "company")
     ]

@@ -127,6 +127,7 @@ def filter_totals(warehouse: Warehouse) -> DataFrame:
         F.coalesce("level", F.lit(UNKNOWN_LEVEL)).alias("level"),
         COMPANY.id,
     ).count()
-    totals = cells.cube(*FILTERS).agg(F.sum("count").alias("job_count"), F.count_distinct(COMPANY.id).alias("companies"))
+    employers = F.count_distinct(COMPANY.id)
+    totals = cells.cube(*FILTERS).agg(F.sum("count").alias("job_count"), employers.alias("companies"))
     active = F.concat_ws(",", *[F.when(F.col(name).isNotNull(), name) for name in FILTERS])
     return totals.select(active.alias("filters"), "*").fillna(ALL_VALUES, list(FILTERS))

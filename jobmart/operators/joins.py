@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.session import parallelism
+from jobmart.sizing import fits_broadcast, parallelism
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
@@ -15,13 +15,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str,
     rows are salted by ``spread_by``, a column that varies within a key, and each table row is copied only to the salts
     that ask for it. Adaptive execution cannot split a hot key here, because the table is usually an aggregate.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(table, list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parallelism(rows.sparkSession))))
     wanted = salted.select(*on, "_salt").distinct().join(table, list(on))
     return salted.join(wanted, [*on, "_salt"], how).drop("_salt")
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

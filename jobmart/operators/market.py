@@ -64,7 +64,8 @@ def top_skills_per_keyword(warehouse: Warehouse, limit: int = 10) -> DataFrame:
     """The skills most asked for under each search keyword, with their share of the keyword's postings."""
     groups = warehouse.table(FACT).select("posting_id", keyword_or_unknown(F.col("keyword")).alias("keyword"))
     top = top_per_group(_demand(groups, "keyword", warehouse), ["keyword"], [F.desc("job_count"), "skill_name"], limit)
-    return _with_share(top, groups, "keyword").select("keyword", "rank_no", "skill_name", "job_count", "pct_of_postings")
+    with_share = _with_share(top, groups, "keyword")
+    return with_share.select("keyword", "rank_no", "skill_name", "job_count", "pct_of_postings")
 
 
 def weekly_skill_trend(warehouse: Warehouse) -> DataFrame:

@@ -95,7 +95,7 @@ def _best_vote(votes: DataFrame, key: str) -> DataFrame:
     top = F.col("ballots")[0]
     mass = F.aggregate("ballots", F.lit(0.0), lambda total, vote: total + vote.mass * F.exp(vote.score - top.score))
     counted = votes.groupBy(key, "label").agg(ballots.alias("ballots"))
-    return counted.select(key, "label", top.prediction.alias("prediction"), top.score.alias("score"), mass.alias("mass"))
+    return counted.withColumns({"prediction": top.prediction, "score": top.score, "mass": mass})
 
 
 def k_means(rows: DataFrame, clusters: int, min_gain: float = 0.005) -> DataFrame:
@@ -108,7 +108,7 @@ def k_means(rows: DataFrame, clusters: int, min_gain: float = 0.005) -> DataFram
     points = materialize(rows.withColumn("buckets", F.array_distinct(hashed_terms(F.col("terms")))))
 
     def sums_by(cluster: Column) -> np.ndarray:
-        members = points.select(cluster.alias("cluster"), "buckets").select("cluster", F.explode("buckets").alias("term"))
+        members = points.withColumn("cluster", cluster).select("cluster", F.explode("buckets").alias("term"))
         counted = members.groupBy("term", "cluster").count().toArrow().to_pandas()
         sums = np.zeros((_TERMS, clusters))
         sums[counted["term"], counted["cluster"]] = counted["count"]

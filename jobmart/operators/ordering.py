@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.session import parallelism
+from jobmart.sizing import parallelism, tasks_for
 
 # ``monotonically_increasing_id`` keeps a row's number within its task in this many low bits, and the task above them.
 _ROW_BITS = 33
@@ -16,7 +16,7 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
 
     Ranges are sampled anew by every action, so write the result before using ``place`` more than once.
     """
-    ranged = rows.repartitionByRange(parallelism(rows.sparkSession), *order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(tasks_for(rows), *order).sortWithinPartitions(*order)
     return ranged.withColumn("place", F.monotonically_increasing_id())
 
 

@@ -91,7 +91,8 @@ def _elements(pages: DataFrame, layout: Layout) -> DataFrame:
 
         path = F.regexp_replace(element["href"], r"\Ahttps?://[^/]*", "")
         stable_path = first_match(path, r"\A/[^?#']+/", r"(?<=\?)[^=&']+")
-        by_class = F.transform(F.split(F.nvl(element["classes"], F.lit("")), r"[\s']+"), lambda name: having("class", name))
+        class_names = F.split(F.coalesce(element["classes"], F.lit("")), r"[\s']+")
+        by_class = F.transform(class_names, lambda name: having("class", name))
         by_job_id = F.when(element["job_id"].isNotNull(), F.concat(element["tag"], F.lit("[data-jobid]")))
         selectors = F.concat(F.array(element["tag"], having("href", stable_path), by_job_id), by_class)
         return F.array_distinct(F.array_compact(selectors))

@@ -40,7 +40,8 @@ def keyword_slugs(raw: DataFrame) -> DataFrame:
     counts = raw.groupBy(keyword_or_unknown(F.col("keyword")).alias("keyword")).agg(F.count("*").alias("postings"))
     keywords = materialize(counts.select("keyword", _slug(), "postings"))
     sharing = keywords.groupBy("keyword_slug").agg(F.count("*").alias("keywords_in_slug"))
-    return lookup(keywords, sharing, ["keyword_slug"], spread_by="keyword").select(*keywords.columns, "keywords_in_slug")
+    with_sharing = lookup(keywords, sharing, ["keyword_slug"], spread_by="keyword")
+    return with_sharing.select(*keywords.columns, "keywords_in_slug")
 
 
 def keyword_overlap(raw: DataFrame) -> DataFrame:

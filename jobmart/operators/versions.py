@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.operators.sightings import identified
-from jobmart.session import parallelism
+from jobmart.sizing import tasks_for
 from jobmart.sources.scratch import materialize
 
 VERSIONED_FIELDS = ("title", "company", "location", "job_type", "experience")
@@ -36,7 +36,7 @@ def _versions_within_slices(raw: DataFrame) -> DataFrame:
     return (
         identified(raw)
         .select("job_id", "arrival_id", F.struct(*VERSIONED_FIELDS).alias("content"))
-        .repartitionByRange(parallelism(raw.sparkSession) * _SLICES_PER_TASK, "job_id", "arrival_id")
+        .repartitionByRange(tasks_for(raw) * _SLICES_PER_TASK, "job_id", "arrival_id")
         .withColumn("slice", F.spark_partition_id())
         .withColumn("differs", differs)
         .withColumn("version_no", F.count_if("differs").over(by_arrival))

@@ -8,7 +8,6 @@ from jobmart.functions.arrival import file_arrival
 from jobmart.functions.postings import keyword_or_unknown
 from jobmart.functions.times import now_text
 from jobmart.schemas import ddl
-from jobmart.session import parallelism
 from jobmart.sources.damage import report_damage
 from jobmart.sources.keyword_store import KeywordStore, Upsert, with_job_no
 from jobmart.sources.raw_files import open_files, read_raw_files
@@ -31,8 +30,7 @@ def export_json_files(store: KeywordStore, output_dir: str, jobs_per_file: int =
         with_job_no(store.read())
         .groupBy("keyword_slug", F.ceil(F.col("job_no") / jobs_per_file).alias("file_no"))
         .agg(metadata.alias("metadata"), jobs.alias("jobs"))
-        .repartitionByRange(parallelism(store.spark), "keyword_slug", "file_no")
-        .sortWithinPartitions("keyword_slug", "file_no")
+        .orderBy("keyword_slug", "file_no")
     )
     files.select("metadata", "jobs").write.option("maxRecordsPerFile", 1).json(output_dir, ignoreNullFields=False)
 

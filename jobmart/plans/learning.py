@@ -35,7 +35,7 @@ def predict_keywords(warehouse: Warehouse, output_dir: str) -> DataFrame:
 
 def _with_terms(facts: DataFrame, warehouse: Warehouse, label: Column, *more: Column) -> DataFrame:
     skill_term = F.concat_ws(":", F.lit("skill"), SKILL.id)
-    skills = warehouse.table(BRIDGE).groupBy("posting_id").agg(F.collect_list(skill_term).alias("skills"))
+    skills = warehouse.table(BRIDGE).groupBy("posting_id").agg(F.collect_set(skill_term).alias("skills"))
     words = F.col("words")
     word_pairs = F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1)))
     title_terms = F.flatten(F.array_repeat(F.concat(words, F.array_compact(word_pairs)), TITLE_WEIGHT))

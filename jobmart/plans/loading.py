@@ -24,7 +24,7 @@ from jobmart.session import run_together
 from jobmart.sources import folders
 from jobmart.sources.keyword_store import staging_store
 from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import read_parquet, save
+from jobmart.sources.tables import save
 from jobmart.sources.warehouse import Warehouse
 
 _DECIDED, _COMPLETE = "_DECIDED", "_COMPLETE"
@@ -82,11 +82,13 @@ def load_staging_folder(
 
 
 def in_load_order(records: DataFrame) -> DataFrame:
-    """Records of the staging store as rows to load. A job under two keywords is loaded for the one that had it first."""
+    """Records of the staging store as rows to load. A job under two keywords goes to the one that had it first."""
     return records.select(F.col("first_arrival").alias("arrival"), *STAGED_POSTING)
 
 
-def load_warehouse(warehouse: Warehouse, staged: DataFrame, run_id: str | Column, rules: LoadRules | None = None) -> Load:
+def load_warehouse(
+    warehouse: Warehouse, staged: DataFrame, run_id: str | Column, rules: LoadRules | None = None
+) -> Load:
     """Set up the warehouse and insert the first ``arrival`` of each staged job that it lacks.
 
     Stored rows never change, so loading the same rows again adds nothing. ``run_id`` marks the new facts; it may be a

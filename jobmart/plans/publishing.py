@@ -10,7 +10,7 @@ from jobmart.operators.messages import OUTGOING_COLUMNS, decode, distinct_messag
 from jobmart.schemas import RAW_POSTING
 from jobmart.sources.raw_files import read_raw_files
 from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import save
+from jobmart.sources.tables import save, save_report
 from jobmart.sources.topic import MESSAGE_ID, Topic
 
 
@@ -24,7 +24,8 @@ def publish_raw_files(
     rows = materialize(file_messages(read_raw_files(spark, path)))
     messages = rows.where(F.col("payload").isNotNull()).select(*OUTGOING_COLUMNS)
     topic.publish(messages, publication_id or uuid.uuid4().hex)
-    save(rows.groupBy("source_file", "status").agg(F.count("payload").alias("sent")), f"{report_dir}/sent_per_file")
+    sent = rows.groupBy("source_file", "status").agg(F.count("payload").alias("sent"))
+    save_report(sent, f"{report_dir}/sent_per_file")
     return messages
 
 

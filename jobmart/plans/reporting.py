@@ -10,7 +10,7 @@ from jobmart.operators.market import flat_postings
 from jobmart.operators.sketches import distinct_counts, run_sketches
 from jobmart.session import run_together
 from jobmart.sources import folders
-from jobmart.sources.tables import replace_partitions, save
+from jobmart.sources.tables import rewrite, rewrite_partitions
 from jobmart.sources.warehouse import Warehouse
 
 
@@ -40,7 +40,7 @@ def refresh_dashboard(warehouse: Warehouse, dashboard_dir: str, database: str) -
 
 def export_flat_postings(warehouse: Warehouse, export_dir: str) -> DataFrame:
     """Write the star as the one wide table ``flat_postings``, replacing the last export."""
-    return save(flat_postings(warehouse), f"{export_dir}/flat_postings")
+    return rewrite(flat_postings(warehouse), f"{export_dir}/flat_postings")
 
 
 def update_distinct_counts(raw: DataFrame, sketch_dir: str) -> DataFrame:
@@ -50,5 +50,5 @@ def update_distinct_counts(raw: DataFrame, sketch_dir: str) -> DataFrame:
     """
     sketches = run_sketches(raw)
     path = f"{sketch_dir}/run_sketches"
-    replace_partitions(sketches.hint("rebalance", "run_date"), path, "run_date")
+    rewrite_partitions(sketches.hint("rebalance", "run_date"), path, "run_date")
     return distinct_counts(raw.sparkSession.read.schema(sketches.schema).parquet(path))

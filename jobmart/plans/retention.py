@@ -13,18 +13,17 @@ from jobmart.sources.tables import save, table_path
 from jobmart.sources.warehouse import Warehouse
 
 
-def purge_old_postings(source: Warehouse, target: Warehouse, cutoff: datetime) -> None:
-    """Write ``source`` to ``target`` without the facts loaded before ``cutoff`` and without their skill links.
+def purge_old_postings(source: Warehouse, generations_dir: str, cutoff: datetime) -> Warehouse:
+    """Write and return a warehouse without the facts loaded before ``cutoff`` and without their skill links.
 
-    Deleting from Parquet means rewriting, so the purge makes a new generation of the warehouse and only reads the old
-    one. A purge that is stopped can therefore simply be repeated. If ``target`` has a database, its tables and views
-    switch to the new generation once that is complete.
+    Deleting from Parquet means rewriting, so every purge makes a new ``generation=<n>`` in ``generations_dir`` and only
+    reads the old one. A purge that is stopped can therefore simply be repeated. The warehouse's database, if it has
+    one, switches to the new generation once that is complete.
     """
     spark = source.spark
-    if folders.qualified(spark, source.folder) == folders.qualified(spark, target.folder):
-        raise ValueError("A purge needs a target folder other than its source.")
     if cutoff.tzinfo is None:
         raise ValueError("The cut-off needs a time zone.")
+    target = Warehouse(spark, folders.next_numbered(spark, generations_dir, "generation"), source.database)
     facts = source.table(FACT)
     is_old = F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp")
     remaining = {
@@ -34,3 +33,4 @@ def purge_old_postings(source: Warehouse, target: Warehouse, cutoff: datetime) -
     }
     run_together(spark, *[partial(save, rows, table_path(target.folder, name)) for name, rows in remaining.items()])
     define_views(target)
+    return target

@@ -20,7 +20,7 @@ from jobmart.session import run_together
 from jobmart.sources.keyword_store import KeywordStore, staging_store
 from jobmart.sources.raw_files import file_postings
 from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import partition_path, read_parquet, replace_partitions
+from jobmart.sources.tables import conform, partition_path, read_parquet, rewrite_partitions
 from jobmart.sources.topic import Topic
 from jobmart.sources.warehouse import Warehouse
 from jobmart.streaming.consumer import consume_to_staging
@@ -52,9 +52,11 @@ class Mart:
     runs_dir: str
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str, database: str | None = None) -> "Mart":
+    def under(
+        cls, spark: SparkSession, folder: str, database: str | None = None, warehouse_dir: str | None = None
+    ) -> "Mart":
         """The mart whose parts are the subfolders ``raw``, ``staging``, ``warehouse`` and ``runs`` of one folder."""
-        warehouse = Warehouse(spark, f"{folder}/warehouse", database)
+        warehouse = Warehouse(spark, warehouse_dir or f"{folder}/warehouse", database)
         return cls(f"{folder}/raw", staging_store(spark, f"{folder}/staging"), warehouse, f"{folder}/runs")
 
     def consumer_dir(self, topic: Topic, group: str = "staging") -> str:
@@ -67,8 +69,7 @@ class Mart:
 
     def record(self, summaries: DataFrame) -> None:
         """Store summaries. The summary of a retried run replaces that of its earlier attempt."""
-        typed = summaries.select(*[F.col(name).cast(kind) for name, kind in SUMMARY_COLUMNS.items()])
-        replace_partitions(typed, f"{self.runs_dir}/summaries", "run_id")
+        rewrite_partitions(conform(summaries, SUMMARY_COLUMNS), f"{self.runs_dir}/summaries", "run_id")
 
 
 @dataclass
@@ -104,7 +105,7 @@ def daily_run(
     summary = _Summary(run_id)
     try:
         summary.run_date = pages.agg(F.max("run_date")).first()[0]
-        records = materialize(scrape_to_raw_store(pages, mart.raw_dir, page_limit, batch_id=run_id).records)
+        records = scrape_to_raw_store(pages, mart.raw_dir, page_limit, batch_id=run_id).records
         as_files = _as_file_postings(records, summary.run_date)
         gate = gate_postings(as_files, partition_path(f"{mart.runs_dir}/gates", "run_id", run_id))
         summary.raw_jobs, summary.passed = gate.enforce(), True
@@ -119,10 +120,10 @@ def daily_run(
 
         # The stored counters also cover what an earlier attempt of this run has staged but not loaded.
         counters = mart.staging.counters().where(F.col("metadata")["run_id"] == run_id)
-        slugs, cleaned = counters.agg(F.collect_set("keyword_slug"), F.sum("received")).first()
-        summary.cleaned, summary.staging_files = cleaned or 0, len(slugs)
+        totals = counters.agg(F.sum("received"), F.count_distinct("keyword_slug"))
+        summary.cleaned, summary.staging_files = totals.fillna(0).first()
 
-        load_warehouse(mart.warehouse, in_load_order(mart.staging.read(slugs)), run_id, rules)
+        load_warehouse(mart.warehouse, in_load_order(mart.staging.read(touched_by=counters)), run_id, rules)
         summary.warehouse_loaded = mart.warehouse.table(FACT).where(F.col("run_id") == run_id).count()
         summary.completed = True
     finally:

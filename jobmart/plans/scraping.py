@@ -9,9 +9,10 @@ from jobmart.operators.pages import only_cards, page_problems, read_cards
 from jobmart.operators.paging import DEFAULT_PAGE_LIMIT, collected_cards, page_outcomes, within_limit
 from jobmart.schemas import RAW_POSTING
 from jobmart.session import run_together
+from jobmart.sizing import spread
 from jobmart.sources.keyword_store import Upsert, raw_store
 from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import save, spread
+from jobmart.sources.tables import save, save_report
 
 
 def extract_archive(pages: DataFrame, output_dir: str, layout: Layout = BOARD_LAYOUT) -> DataFrame:
@@ -21,7 +22,7 @@ def extract_archive(pages: DataFrame, output_dir: str, layout: Layout = BOARD_LA
     title, are listed in ``page_problems`` and do not stop the others.
     """
     card_rows = save(read_cards(spread(pages, "page_id"), layout), f"{output_dir}/cards")
-    save(page_problems(card_rows), f"{output_dir}/page_problems")
+    save_report(page_problems(card_rows), f"{output_dir}/page_problems")
     return only_cards(card_rows).select("page_id", "card_no", *RAW_POSTING)
 
 
@@ -46,7 +47,7 @@ def scrape_to_raw_store(
     collected, _ = run_together(
         spark,
         lambda: materialize(collected_cards(card_rows, page_limit).select(card_arrival(), *RAW_POSTING)),
-        lambda: save(page_problems(card_rows), f"{raw_dir}/page_problems"),
+        lambda: save_report(page_problems(card_rows), f"{raw_dir}/page_problems"),
     )
     metadata = {"pages_scraped": str(page_limit), "source": layout.site}
     return raw_store(spark, raw_dir).upsert(collected, batch_id, metadata=metadata)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from jobmart.functions.arrival import file_arrival, sighting_arrival, stored_arrival
 from jobmart.operators.cleaning import REDERIVED_COLUMNS, clean_postings, reclean
 from jobmart.schemas import TABLES
+from jobmart.sizing import spread
 from jobmart.sources.damage import read_undamaged
 from jobmart.sources.keyword_store import KeywordStore, Upsert, staging_store
 from jobmart.sources.raw_files import file_postings, read_raw_files
 from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import save, spread, table_path
+from jobmart.sources.tables import save, table_path
 
 
 def stage_raw_postings(raw: DataFrame, store: KeywordStore, batch_id: str | None = None) -> Upsert:

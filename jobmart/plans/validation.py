@@ -12,7 +12,7 @@ from jobmart.schemas import RAW_POSTING
 from jobmart.session import run_together
 from jobmart.sources.raw_files import file_postings, read_raw_files
 from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import save
+from jobmart.sources.tables import save, save_report
 
 FAILURES_IN_MESSAGE = 10
 
@@ -54,10 +54,12 @@ def validate_raw_files(spark: SparkSession, path: str | Sequence[str], report_di
     """Write and return ``quality_report``: a row for every file, good or bad, with its commonest values."""
     rows = materialize(file_postings(read_raw_files(spark, path), absent=file_quality.RANKED_FIELDS))
     report = file_quality.quality_report(rows).join(file_quality.top_value_lists(rows), "file_name", "left")
-    return save(report, f"{report_dir}/quality_report")
+    return save_report(report, f"{report_dir}/quality_report")
 
 
-def gate_raw_files(spark: SparkSession, path: str | Sequence[str], report_dir: str, run_date: date | None = None) -> Gate:
+def gate_raw_files(
+    spark: SparkSession, path: str | Sequence[str], report_dir: str, run_date: date | None = None
+) -> Gate:
     """Test every file and record the outcome. Call ``enforce`` on the result to stop a failed run."""
     return gate_postings(file_postings(read_raw_files(spark, path, run_date), file_quality.CRITICAL_FIELDS), report_dir)
 
@@ -70,7 +72,7 @@ def gate_postings(rows: DataFrame, report_dir: str) -> Gate:
     return Gate(
         *run_together(
             rows.sparkSession,
-            lambda: save(file_quality.gate_failures(gated), f"{report_dir}/gate_failures"),
-            lambda: save(verdicts, f"{report_dir}/gate_verdicts"),
+            lambda: save_report(file_quality.gate_failures(gated), f"{report_dir}/gate_failures"),
+            lambda: save_report(verdicts, f"{report_dir}/gate_verdicts"),
         )
     )

@@ -44,7 +44,8 @@ def days_ago(text: str) -> str:
     """The age in days that a text states."""
     age = rf"(?i)(\p{{Nd}}+){SPACE}*(hour|day|week|month)"
     return f"""try_cast(CASE lower(regexp_extract({text}, '{age}', 2))
-        WHEN 'hour' THEN 0 WHEN 'day' THEN 1 WHEN 'week' THEN 7 WHEN 'month' THEN 30 END * {number(text, age)} AS INT)"""
+        WHEN 'hour' THEN 0 WHEN 'day' THEN 1 WHEN 'week' THEN 7 WHEN 'month' THEN 30
+        END * {number(text, age)} AS INT)"""
 
 
 def written_date(text: str) -> str:
@@ -56,7 +57,8 @@ def written_date(text: str) -> str:
 
 def instant(text: str) -> str:
     """The moment of a valid ISO 8601 text, in UTC."""
-    zoned = rf"CASE WHEN regexp_matches({text}, '(Z|[+-]\d\d:\d\d)$') THEN timezone('UTC', try_cast({text} AS TIMESTAMPTZ))"
+    zoned = rf"""CASE WHEN regexp_matches({text}, '(Z|[+-]\d\d:\d\d)$')
+        THEN timezone('UTC', try_cast({text} AS TIMESTAMPTZ))"""
     return f"CASE WHEN {written_date(text)} IS NOT NULL THEN {zoned} ELSE try_cast({text} AS TIMESTAMP) END END"
 
 
@@ -67,7 +69,8 @@ def cleaned(source: str, keep: str) -> str:
         SELECT {keep}, job_id, url, keyword, {strip("coalesce(title, '')")} AS title,
             {strip("coalesce(nullif(company, ''), 'Unknown')")} AS company,
             {strip("coalesce(nullif(job_type, ''), 'Unknown')")} AS job_type,
-            location AS location_raw, {city("location")} AS location_city, names AS skills, len(names)::INT AS skills_count,
+            location AS location_raw, {city("location")} AS location_city,
+            names AS skills, len(names)::INT AS skills_count,
             CASE WHEN lower(coalesce(experience, '')) IN ('', 'unknown', 'not specified') THEN 'Not specified'
                 ELSE coalesce(low || '-' || high || ' years', open_ || '+ years', only_ || ' years', experience)
             END AS experience_label,
@@ -118,7 +121,8 @@ FILES = f"""
 FILE_POSTINGS = f"""
     SELECT *, {_posting("job")}
     FROM (
-        SELECT file_name, run_date, total, file_keyword, generate_subscripts(jobs, 1)::INT AS job_no, unnest(jobs) AS job
+        SELECT file_name, run_date, total, file_keyword,
+            generate_subscripts(jobs, 1)::INT AS job_no, unnest(jobs) AS job
         FROM (
             SELECT *, {json_string("envelope", "$.metadata.keyword")} AS file_keyword,
                 json_extract(envelope, '$.jobs[*]') AS jobs

@@ -104,10 +104,13 @@ WEEKLY_SKILL_TREND = f"""
         FROM facts JOIN {_LINKS} USING (posting_id) GROUP BY skill_name, week_start, postings
     )
     SELECT this.*, coalesce(prior.job_count, 0) AS previous_count, this.job_count - previous_count AS count_change
-    FROM weekly this LEFT JOIN weekly prior ON prior.skill_name = this.skill_name AND prior.week_start = this.week_start - 7"""
+    FROM weekly this
+    LEFT JOIN weekly prior ON prior.skill_name = this.skill_name AND prior.week_start = this.week_start - 7"""
 
 COMPANY_PROFILES = f"""
-    WITH demand AS (SELECT company_name, skill_name, count(*) AS n FROM {_STAR} JOIN {_LINKS} USING (posting_id) GROUP BY ALL),
+    WITH demand AS (
+        SELECT company_name, skill_name, count(*) AS n FROM {_STAR} JOIN {_LINKS} USING (posting_id) GROUP BY ALL
+    ),
     asked AS (SELECT company_name, list(skill_name ORDER BY n DESC, skill_name) AS names FROM demand GROUP BY 1)
     SELECT company_name, count(*) AS job_count, min(full_date) AS first_date, max(full_date) AS last_date,
         count(DISTINCT city) AS cities, count(*) FILTER (level IN ('senior', 'lead')) AS senior_jobs,

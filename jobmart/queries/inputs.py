@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmart.functions.arrival import stored_arrival
 from jobmart.operators.star_rows import LoadRules
 from jobmart.schemas import STAR_TABLES
+from jobmart.sizing import spread
 from jobmart.sources.keyword_store import KeywordStore, staging_store
 from jobmart.sources.scratch import work_folder
-from jobmart.sources.tables import read_table, spread, table_path
+from jobmart.sources.tables import read_table, table_path
 from jobmart.sources.topic import FolderTopic
 from jobmart.sources.warehouse import Warehouse
 

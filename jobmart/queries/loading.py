@@ -97,7 +97,7 @@ def load_skill_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: table sizes before a load that stops short of its links, after the next load and after a third."""
+    """A recovery drill: table sizes before a load that stops short of its links, and after each of two more loads."""
     warehouse = working_warehouse(spark, data_dir)
     stages = {"stored_rows": _table_sizes(warehouse)}
     dimensions.init_warehouse(warehouse, RULES)
@@ -117,8 +117,7 @@ def _table_sizes(warehouse: Warehouse) -> DataFrame:
 
 def purge_old_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill links that are left once the postings loaded before September 2025 have been deleted."""
-    purged = Warehouse(spark, work_folder(spark, "warehouse"))
-    retention.purge_old_postings(Warehouse(spark, data_dir), purged, PURGE_CUTOFF)
+    purged = retention.purge_old_postings(Warehouse(spark, data_dir), work_folder(spark, "warehouse"), PURGE_CUTOFF)
     return purged.table(BRIDGE)
 
 

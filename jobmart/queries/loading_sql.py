@@ -174,8 +174,8 @@ STAGING_DRIFT = f"""
     WITH latest AS (FROM staged_postings QUALIFY staged_id = max(staged_id) OVER (PARTITION BY job_id))
     FROM (
         SELECT job_id, unnest(['title', 'company', 'job_type', 'keyword', 'location_raw']) AS field_name,
-            unnest([left(s.title, 255), {_COMPANY}, left(s.job_type, 50), left(s.keyword, 50), left(s.location_raw, 255)])
-                AS staged_value,
+            unnest([left(s.title, 255), {_COMPANY}, left(s.job_type, 50), left(s.keyword, 50),
+                left(s.location_raw, 255)]) AS staged_value,
             unnest([f.title, company_name, f.job_type, f.keyword, f.location_raw]) AS fact_value
         FROM latest s JOIN fact_job_postings f USING (job_id) LEFT JOIN dim_company USING (company_id)
     )

@@ -26,7 +26,8 @@ FILE_INVENTORY = f"""
 FILE_QUALITY = f"""
     WITH postings AS (SELECT *, count(*) OVER (PARTITION BY file_name, job_id) AS copies FROM ({FILE_POSTINGS})),
     findings AS (
-        SELECT file_name, coalesce(file_keyword, '?') AS keyword, count(DISTINCT [job_id]) FILTER (copies > 1) AS duplicates,
+        SELECT file_name, coalesce(file_keyword, '?') AS keyword,
+            count(DISTINCT [job_id]) FILTER (copies > 1) AS duplicates,
             count(*) FILTER (coalesce(len(skills), 0) = 0) AS empty_skills,
             100 * empty_skills / count(*) AS empty_skills_pct,
             {", ".join(f"count(*) FILTER {lacks(field)} AS missing_{field}" for field in REQUIRED)}

@@ -6,7 +6,9 @@ _OPENING = "trim(regexp_replace(lower(concat(title, '-', company, '-', location)
 
 KEYWORD_SLUGS = f"""
     SELECT keyword, {SLUG} AS keyword_slug, postings, count(*) OVER (PARTITION BY {SLUG}) AS keywords_in_slug
-    FROM (SELECT coalesce(nullif(keyword, ''), 'unknown') AS keyword, count(*) AS postings FROM raw_postings GROUP BY 1)"""
+    FROM (
+        SELECT coalesce(nullif(keyword, ''), 'unknown') AS keyword, count(*) AS postings FROM raw_postings GROUP BY 1
+    )"""
 
 KEYWORD_OVERLAP = """
     WITH found AS (
@@ -81,7 +83,9 @@ REPOST_CLUSTERS = f"""
         SELECT DISTINCT job_id, {_OPENING} AS slug FROM raw_postings
         WHERE job_id <> '' AND slug <> '' AND NOT ({lacks("title")} OR {lacks("company")} OR {lacks("location")})
     ),
-    links AS MATERIALIZED (SELECT DISTINCT a.job_id AS origin, b.job_id AS target FROM slugs a JOIN slugs b USING (slug)),
+    links AS MATERIALIZED (
+        SELECT DISTINCT a.job_id AS origin, b.job_id AS target FROM slugs a JOIN slugs b USING (slug)
+    ),
     reached(job_id, other) AS (
         SELECT job_id, job_id FROM jobs UNION SELECT job_id, target FROM reached JOIN links ON origin = other
     )

@@ -35,13 +35,11 @@ def raw_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.records.select("keyword_slug", *RAW_POSTING)
 
 
-def export_raw_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the raw store as JSON files for tools that read those, and count per keyword what the files hold."""
+def export_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the staging store as JSON files for tools that read those, and count per keyword what the files hold."""
     folder = work_folder(spark, "export")
-    store = raw_store(spark, f"{folder}/raw")
-    store.upsert(_sightings(spark, data_dir))
-    exchange.export_json_files(store, f"{folder}/files")
-    files = inventory(read_raw_files(spark, f"{folder}/files"))
+    exchange.export_json_files(working_staging(spark, data_dir), folder)
+    files = inventory(read_raw_files(spark, folder)).where(F.col("status") == "ok")
     return files.groupBy(keyword_slug(F.col("keyword")).alias("keyword_slug")).agg(
         F.count("*").alias("files"), F.sum("jobs").alias("jobs"), F.bool_and("count_matches").alias("counts_match")
     )

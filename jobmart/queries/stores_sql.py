@@ -16,9 +16,9 @@ PARTLY_REFRESHED_RAW_RECORDS = f"""
     FROM ({LATEST_RAW_RECORDS}) new JOIN raw_postings old ON old.arrival_id = new.first_arrival_id"""
 
 EXPORTED_FILES = f"""
-    SELECT keyword_slug, ceil(count(DISTINCT job_id) / 1000)::BIGINT AS files, count(DISTINCT job_id) AS jobs,
-        true AS counts_match
-    FROM ({_SIGHTINGS}) GROUP BY keyword_slug"""
+    SELECT {SLUG} AS keyword_slug, ceil(count(DISTINCT job_id) / 1000)::BIGINT AS files,
+        count(DISTINCT job_id) AS jobs, true AS counts_match
+    FROM staged_postings WHERE job_id <> '' GROUP BY keyword_slug"""
 
 MERGED_STAGING = f"""
     WITH applied AS (

@@ -41,7 +41,8 @@ STREAMED_FACTS = f"""
 
 PARTITION_PROGRESS = f"""
     SELECT topic_partition, deliveries, count(*) AS messages, count(*) FILTER (status <> 'ok') AS undecodable,
-        count(*) FILTER (status = 'ok' AND coalesce(job_id, '') = '') AS without_id, min(message_offset) AS first_offset,
+        count(*) FILTER (status = 'ok' AND coalesce(job_id, '') = '') AS without_id,
+        min(message_offset) AS first_offset,
         max(message_offset) + 1 AS next_offset, next_offset - first_offset - messages AS skipped_offsets
     FROM ({MESSAGES})
     JOIN (SELECT topic_partition, count(*) AS deliveries FROM topic_messages GROUP BY 1) USING (topic_partition)

@@ -28,11 +28,6 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks a full-width shuffle has: the configured number, but at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time and return their results. A failure is raised once all have ended."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

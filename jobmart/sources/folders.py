@@ -40,6 +40,11 @@ def highest_number(spark: SparkSession, folder: str, column: str) -> int | None:
     return int(in_name_order[-1].getPath().getName().partition("=")[2]) if in_name_order else None
 
 
+def next_numbered(spark: SparkSession, folder: str, column: str) -> str:
+    """The first ``numbered`` folder, from 1, after those that exist."""
+    return numbered(folder, column, (highest_number(spark, folder, column) or 0) + 1)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _open(spark, path)

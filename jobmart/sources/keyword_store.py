@@ -10,7 +10,7 @@ One job at a time may write to a store.
 """
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +21,12 @@ from jobmart.functions.text import text_array
 from jobmart.operators.merge import RECORD_COLUMNS, as_records, count_merge, merge_records
 from jobmart.operators.ordering import in_order, number_within
 from jobmart.schemas import RAW_POSTING, STAGED_POSTING, Columns
-from jobmart.session import parallelism, set_defaults
+from jobmart.session import set_defaults
+from jobmart.sizing import parallelism
 from jobmart.sources import folders
 from jobmart.sources.damage import SPARK_FAILURES, read_undamaged
-from jobmart.sources.tables import empty_table, partition_path, read_parquet, replace_partitions, save
+from jobmart.sources.scratch import materialize
+from jobmart.sources.tables import empty_table, partition_path, read_parquet, rewrite, rewrite_partitions
 
 COUNTER_COLUMNS: Columns = {
     "keyword_slug": "string",
@@ -44,9 +46,8 @@ _LONGEST_OUTPUT_NAME = 200
 
 @dataclass(frozen=True)
 class Upsert:
-    """What a batch did: the keyword slugs it touched, all their records afterwards and a row of counters for each."""
+    """What a batch did: all records of the keywords that it touched, and a row of counters for each keyword."""
 
-    slugs: list[str]
     records: DataFrame
     counters: DataFrame
 
@@ -66,12 +67,13 @@ class KeywordStore:
     requires_job_id: bool
     initial: DataFrame | None = None
 
-    def read(self, slugs: Sequence[str] | None = None) -> DataFrame:
-        """All records, or those of some keyword slugs, in which case the other keywords' files are not opened."""
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """All records, or only those of the keywords in some rows of ``counters``."""
         if self._exists():
-            return _only(self._scan(), slugs)
-        records = self._initial_records()
-        return _only(_laid_out(merge_records(records, records.limit(0), "initial", self.fields)), slugs)
+            return _only(self._scan(), touched_by)
+        initial = self._initial_records()
+        records = merge_records(initial, initial.limit(0), "initial", self.fields)
+        return _only(materialize(_laid_out(records)), touched_by)
 
     def counters(self) -> DataFrame:
         """The counters of every batch so far."""
@@ -94,37 +96,37 @@ class KeywordStore:
         once, so materialize it if it is costly.
         """
         batch_id = batch_id or uuid.uuid4().hex
-        # One row per folder to be rewritten. Naming the folders lets Spark prune all others while planning.
         slug = keyword_slug(F.col("keyword")).alias("keyword_slug")
-        received = batch.groupBy(slug).agg(F.count("*").alias("received")).toArrow()
-        slugs = received["keyword_slug"].to_pylist()
+        touched = materialize(batch.groupBy(slug).agg(F.count("*").alias("received")))
 
-        def rewrite(stored: DataFrame) -> None:
+        def merge_into(stored: DataFrame) -> None:
             latest_fields = batch.columns if refreshed is None else refreshed
             merged = merge_records(stored, self._as_records(batch), batch_id, latest_fields)
-            replace_partitions(_laid_out(merged), self._path, "output")
+            rewrite_partitions(_laid_out(merged), self._path, "output")
 
         if not self._exists():
-            rewrite(self._initial_records())
+            merge_into(self._initial_records())
         else:
             try:
-                rewrite(self.read(slugs))
+                merge_into(self.read(touched))
             except SPARK_FAILURES as failure:
                 if "FAILED_READ_FILE" not in str(failure):
                     raise
-                rewrite(_only(read_undamaged(self.spark, self._path, self._columns, f"{self.folder}/damage"), slugs))
-
-        records = self.read(slugs)
-        entries = [F.lit(part) for entry in (metadata or {}).items() for part in entry]
-        counters = (
-            self.spark.createDataFrame(received)
-            .join(count_merge(records), "keyword_slug", "left")
-            .fillna(0)
-            .withColumn("stage", F.lit(self.stage))
-            .withColumn("last_updated", F.current_timestamp())
-            .withColumn("metadata", F.create_map(*entries).cast(COUNTER_COLUMNS["metadata"]))
-        )
-        return Upsert(slugs, records, save(counters, partition_path(f"{self.folder}/counters", "batch_id", batch_id)))
+                undamaged = read_undamaged(self.spark, self._path, self._columns, f"{self.folder}/damage")
+                merge_into(_only(undamaged, touched))
+
+        records = self.read(touched)
+        counters = touched.join(count_merge(records), "keyword_slug", "left").fillna(0)
+        return Upsert(records, self._record_counters(counters, batch_id, metadata or {}))
+
+    def _record_counters(self, counters: DataFrame, batch_id: str, metadata: Mapping[str, str]) -> DataFrame:
+        about_batch = {
+            "stage": F.lit(self.stage),
+            "last_updated": F.current_timestamp(),
+            "metadata": F.map_from_arrays(text_array(metadata), text_array(metadata.values())),
+        }
+        path = partition_path(f"{self.folder}/counters", "batch_id", batch_id)
+        return rewrite(counters.withColumns(about_batch), path)
 
     @property
     def _path(self) -> str:
@@ -177,7 +179,9 @@ def _laid_out(records: DataFrame) -> DataFrame:
     return in_order(records.withColumn("output", _output_name(F.col("keyword_slug"))), "output", "first_arrival")
 
 
-def _only(records: DataFrame, slugs: Sequence[str] | None) -> DataFrame:
-    if slugs is not None:
-        records = records.where(F.array_contains(F.transform(text_array(slugs), _output_name), F.col("output")))
+def _only(records: DataFrame, touched: DataFrame | None) -> DataFrame:
+    if touched is not None:
+        # A join with a filtered table on the partition column makes Spark skip the other keywords' files.
+        outputs = touched.where(F.col("received") > 0).select(_output_name(F.col("keyword_slug")).alias("output"))
+        records = records.join(outputs, "output", "left_semi")
     return records.drop("output")

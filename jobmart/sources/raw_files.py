@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from jobmart.functions.json_values import json_integer, json_string, posting_fields, posting_json_fields
 from jobmart.functions.times import today, utc_date
 from jobmart.schemas import RAW_POSTING, TABLES, ddl
+from jobmart.sizing import spread
 from jobmart.sources import folders
 from jobmart.sources.json_documents import with_json_object
-from jobmart.sources.tables import read_parquet, spread, text_table
+from jobmart.sources.tables import read_parquet, text_table
 
 _WHOLE_JSON_FILES = {"wholetext": "true", "pathGlobFilter": "*.json", "ignoreMissingFiles": "true"}
 _METADATA = "metadata: struct<keyword: variant, total_jobs: variant, source: variant>"

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.schemas import TABLES, Columns, ddl
+from jobmart.sources import folders
 
 
 def table_path(folder: str, table: str) -> str:
@@ -39,18 +40,32 @@ def text_table(spark: SparkSession, column: str, values: Sequence[str]) -> DataF
     return spark.createDataFrame(pa.table({column: pa.array(values, pa.string())}))
 
 
-def save(rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
-    """Write one of a job's output tables, replacing an earlier version of it, and return it as written."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def conform(rows: DataFrame, columns: Columns) -> DataFrame:
+    """Exactly the given columns of ``rows``, in their order and with their types."""
+    return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()])
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
-    """Rewrite the partitions of a table that ``rows`` falls into and leave all others as they are."""
+def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new table and return it as written. It is an error if something is at ``path`` already."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return _as_written(rows, path)
+
+
+def save_report(rows: DataFrame, path: str) -> DataFrame:
+    """Add the next ``edition`` to a small report table and return it. Earlier editions stay as its history."""
+    return save(rows, folders.next_numbered(rows.sparkSession, path, "edition"))
+
+
+def rewrite(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Write a table or partition that the library itself names and maintains, in place of its last version."""
+    rows.write.mode("overwrite").parquet(path, compression=compression)
+    return _as_written(rows, path)
+
+
+def rewrite_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Like ``rewrite``, for the partitions of a table that ``rows`` falls into. All others stay as they are."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
 
 
-def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Give every core a share of a small scan before costly work on its rows. A large scan is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *unique_key) if rows.rdd.getNumPartitions() < cores else rows
+def _as_written(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

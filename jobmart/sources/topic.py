@@ -15,7 +15,7 @@ from jobmart.operators.ordering import in_order
 from jobmart.schemas import TABLES, ddl
 from jobmart.sources import folders
 from jobmart.sources.damage import SPARK_FAILURES
-from jobmart.sources.tables import empty_table, partition_path, save
+from jobmart.sources.tables import empty_table, partition_path, rewrite
 
 MESSAGE_COLUMNS = TABLES["topic_messages"]
 MESSAGE_ID = ["topic_partition", "message_offset"]
@@ -84,7 +84,8 @@ class FolderTopic:
             "message_offset": first_free + F.col("place"),
             "appended_at": now_text().cast("timestamp"),
         }
-        save(in_order(messages, *SEND_ORDER).withColumns(address).select(*MESSAGE_COLUMNS), folder, compression="gzip")
+        addressed = in_order(messages, *SEND_ORDER).withColumns(address)
+        rewrite(addressed.select(*MESSAGE_COLUMNS), folder, compression="gzip")
         folders.mark(self.spark, f"{folder}/_PUBLISHED")
 
 

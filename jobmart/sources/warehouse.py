@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmart.schemas import STAR_TABLES, ddl
 from jobmart.session import run_together
 from jobmart.sources import folders
-from jobmart.sources.tables import empty_table, read_table, table_path
+from jobmart.sources.tables import conform, empty_table, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        typed = rows.selectExpr(*[f"CAST(`{column}` AS {kind}) `{column}`" for column, kind in STAR_TABLES[name].items()])
+        typed = conform(rows, STAR_TABLES[name])
         # With the default attempt number, a write would also publish the finished tasks of one that crashed before it.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         typed.write.mode("append").options(**attempt).parquet(table_path(self.folder, name))

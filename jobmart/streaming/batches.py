@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmart.schemas import Columns
 from jobmart.session import set_defaults
 from jobmart.sources import folders
-from jobmart.sources.tables import empty_table, read_parquet, save
+from jobmart.sources.tables import empty_table, read_parquet, rewrite
 
 # No message may be dropped for being late, so state has no horizon. RocksDB keeps it on disk instead of the heap.
 STATE_SETTINGS = {
@@ -40,7 +40,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store the rows of a batch and return them as written."""
-        written = save(rows.select(*self.columns), self._partition(batch_no))
+        written = rewrite(rows.select(*self.columns), self._partition(batch_no))
         folders.mark(self.spark, f"{self._partition(batch_no)}/_WRITTEN")
         return written
 

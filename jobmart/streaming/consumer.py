@@ -30,7 +30,9 @@ def set_aside_undecodable(cleaned: DataFrame, batch_no: int, folder: str) -> Dat
     return cleaned.where(is_decoded())
 
 
-def consume_to_staging(topic: Topic, store: KeywordStore, folder: str, metadata: Mapping[str, str] | None = None) -> None:
+def consume_to_staging(
+    topic: Topic, store: KeywordStore, folder: str, metadata: Mapping[str, str] | None = None
+) -> None:
     """Upsert every unread message into the staging store, then stop.
 
     Records remember the arrival of their message, so an older message never overwrites a newer one, whichever batch
@@ -39,7 +41,8 @@ def consume_to_staging(topic: Topic, store: KeywordStore, folder: str, metadata:
 
     def stage(messages: DataFrame, batch_no: int) -> None:
         with cached(clean_messages(messages)) as cleaned:
-            store.upsert(set_aside_undecodable(cleaned, batch_no, folder), _batch_id(folder, batch_no), metadata=metadata)
+            postings = set_aside_undecodable(cleaned, batch_no, folder)
+            store.upsert(postings, _batch_id(folder, batch_no), metadata=metadata)
 
     drain(distinct_messages(topic.read_stream()), folder, stage)
 
@@ -77,7 +80,8 @@ def clean_to_batches(topic: Topic, folder: str) -> DataFrame:
 
     def append(messages: DataFrame, batch_no: int) -> None:
         written = batches.write(clean_messages(messages).where(is_decoded()), batch_no)
-        manifest.write(written.agg(F.count("*").alias("job_count"), F.current_timestamp().alias("written_at")), batch_no)
+        entry = written.agg(F.count("*").alias("job_count"), F.current_timestamp().alias("written_at"))
+        manifest.write(entry, batch_no)
 
     drain(distinct_messages(topic.read_stream()), folder, append)
     return batches.read().select(*MESSAGE_ID, "batch_no", *STAGED_POSTING)

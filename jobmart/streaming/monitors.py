@@ -15,9 +15,9 @@ from jobmart.functions.times import today, utc_date, written_date
 from jobmart.operators.file_quality import CRITICAL_FIELDS, gate_failures, gate_files, run_verdicts
 from jobmart.operators.messages import decode, distinct_messages, is_decoded
 from jobmart.operators.sightings import identified
+from jobmart.sizing import spread
 from jobmart.sources.raw_files import blank_files, file_postings, is_archive, stream_raw_files
 from jobmart.sources.scratch import cached
-from jobmart.sources.tables import spread
 from jobmart.sources.topic import MESSAGE_ID, Topic
 from jobmart.streaming.batches import BatchTable, drain
 
@@ -28,7 +28,8 @@ def track_progress(topic: Topic, folder: str) -> DataFrame:
     ``consumed`` records how many rows each batch took.
     """
     counters = ("deliveries", "messages", "undecodable", "without_id", "first_offset", "next_offset", "skipped_offsets")
-    result = BatchTable(topic.spark, f"{folder}/result", {"topic_partition": "int", **dict.fromkeys(counters, "bigint")})
+    columns = {"topic_partition": "int", **dict.fromkeys(counters, "bigint")}
+    result = BatchTable(topic.spark, f"{folder}/result", columns)
     consumed = BatchTable(topic.spark, f"{folder}/consumed", {"rows": "bigint"})
 
     deliveries = topic.read_stream()

@@ -4,7 +4,10 @@ import re
 from collections import defaultdict
 from html.parser import HTMLParser
 
-WORK_TERM = "(?:on-site|hybrid|remote|full time|part time|internship|freelance / project|freelance|contract|temporary|volunteer)"
+WORK_TERM = (
+    "(?:on-site|hybrid|remote"
+    "|full time|part time|internship|freelance / project|freelance|contract|temporary|volunteer)"
+)
 
 
 class Node:
@@ -119,7 +122,10 @@ def read_card(card):
             card.texts("a@href=/jobs/c/", "a@href=/company/"),
             [*link_texts(rf"^(?!.*(?-i:/jobs/p/)).*\n(?!{WORK_TERM}$)."), "Unknown"],
         ),
-        "experience": (card.texts("span@class=xp") or after_icon, [*matching(r"^(?=.{0,49}$).*\d.*yr", prose), "Not specified"]),
+        "experience": (
+            card.texts("span@class=xp") or after_icon,
+            [*matching(r"^(?=.{0,49}$).*\d.*yr", prose), "Not specified"],
+        ),
         "skills": (tag_texts and [list(filter(None, tag_texts))], [link_texts(f"^.*(skill|tag)|{short_link}")]),
         "posted_date": (stamps, [*matching(rf"\d ?(hour|day|week|month)s? ?ago|{month}", prose), "Unknown"]),
     }
@@ -160,7 +166,8 @@ def read_page(page):
 
 def walk(pages, limit):
     """The pages of ``read_page`` in merge order, each with its outcome and its new cards."""
-    last_fetch = {(page["scrape_id"], page["page_no"]): page for page in sorted(pages, key=lambda page: page["page_id"])}
+    by_fetch = sorted(pages, key=lambda page: page["page_id"])
+    last_fetch = {(page["scrape_id"], page["page_no"]): page for page in by_fetch}
     earlier = defaultdict(list)
     for page in sorted(pages, key=lambda page: page["page_no"]):
         before = earlier[page["scrape_id"]]

@@ -166,7 +166,7 @@ INVALID_TIMES = [
 
 def test_times_agree_with_the_standard_library(spark):
     parsed = {text: datetime.fromisoformat(text) for text in VALID_TIMES}
-    moments = {text: moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc) for text, moment in parsed.items()}
+    moments = {text: moment.replace(tzinfo=moment.tzinfo or timezone.utc) for text, moment in parsed.items()}
     days = {text: moment.date() for text, moment in parsed.items()}
     assert_maps(spark, times.instant, moments | dict.fromkeys(INVALID_TIMES))
     assert_maps(spark, times.written_date, days | dict.fromkeys(INVALID_TIMES))

@@ -37,7 +37,8 @@ def assert_frequent(reported, exact):
     total = sum(exact.values())
     assert {name for name, mentions in exact.items() if mentions >= 0.002 * total} <= {row[0] for row in reported}
     for name, mentions, total_mentions in reported:
-        assert exact[name] >= 0.001 * total and abs(mentions - exact[name]) <= 0.0005 * total and total_mentions == total
+        assert exact[name] >= 0.001 * total and total_mentions == total
+        assert abs(mentions - exact[name]) <= 0.0005 * total
 
 
 def test_frequent_skills(spark, data_dir, database):
@@ -62,12 +63,13 @@ def test_age_quantiles_are_within_one_percent_of_their_rank(spark, data_dir, dat
 
 
 @pytest.mark.parametrize(("job", "margin"), [(learning.predict_levels, 0.10), (learning.predict_keywords, 0.25)])
-def test_predictions_beat_the_majority_and_do_not_depend_on_partitioning(spark, data_dir, database, tmp_path, job, margin):
+def test_predictions_beat_the_majority_whatever_the_partitioning(spark, data_dir, database, tmp_path, job, margin):
     predictions = tuples(job(Warehouse(spark, data_dir), str(tmp_path)))
     with settings(spark, OTHER_PARTITIONING):
-        assert tuples(job(Warehouse(spark, data_dir), str(tmp_path))) == predictions
+        assert tuples(job(Warehouse(spark, data_dir), str(tmp_path / "again"))) == predictions
 
-    assert [row[:1] for row in predictions] == database.sql("SELECT posting_id FROM fact_job_postings ORDER BY 1").fetchall()
+    facts = database.sql("SELECT posting_id FROM fact_job_postings ORDER BY 1").fetchall()
+    assert [row[:1] for row in predictions] == facts
     known = Counter(label for _, label, _, _ in predictions if label is not None)
     assert all(predicted in known and 0 <= confidence <= 1 for _, _, predicted, confidence in predictions)
     accuracy = sum(label == predicted for _, label, predicted, _ in predictions) / known.total()
@@ -78,11 +80,14 @@ def test_predictions_beat_the_majority_and_do_not_depend_on_partitioning(spark,
 
 def test_no_row_is_predicted_from_its_own_label(spark):
     rows = [{"id": no, "label": f"label {no}", "terms": [f"term {no}"] * 50} for no in range(40)]
-    assert all(row["prediction"] != row["label"] for row in dicts(models.predict_held_out(frame(spark, EXAMPLE, rows), "id", "?")))
+    predicted = dicts(models.predict_held_out(frame(spark, EXAMPLE, rows), "id", "?"))
+    assert len(predicted) == 40 and all(row["prediction"] != row["label"] for row in predicted)
 
 
 def test_splitting_labels_over_several_models_changes_no_prediction(spark):
-    rows = [{"id": no, "label": str(no % 9) if no % 11 else None, "terms": [f"a{no % 9}", f"b{no}"]} for no in range(400)]
+    rows = [
+        {"id": no, "label": str(no % 9) if no % 11 else None, "terms": [f"a{no % 9}", f"b{no}"]} for no in range(400)
+    ]
     whole, split = (tuples(models.predict_held_out(frame(spark, EXAMPLE, rows), "id", "?", size)) for size in (9, 2))
     assert [row[2] for row in split] == [row[2] for row in whole] == [str(no % 9) for no in range(400)]
     assert [row[3] for row in split] == pytest.approx([row[3] for row in whole], abs=1e-4)
@@ -97,7 +102,7 @@ def test_predictions_without_anything_to_learn_from_have_no_confidence(spark, la
 def test_role_segments_explain_variance_and_do_not_depend_on_partitioning(spark, data_dir, database, tmp_path):
     segments = dict(tuples(learning.segment_roles(Warehouse(spark, data_dir), str(tmp_path))))
     with settings(spark, OTHER_PARTITIONING):
-        assert dict(tuples(learning.segment_roles(Warehouse(spark, data_dir), str(tmp_path)))) == segments
+        assert dict(tuples(learning.segment_roles(Warehouse(spark, data_dir), str(tmp_path / "again")))) == segments
 
     links = "SELECT posting_id, list(skill_id) FROM bridge_job_skill SEMI JOIN dim_skill USING (skill_id) GROUP BY 1"
     skills = {posting_id: frozenset(ids) for posting_id, ids in database.sql(links).fetchall()}
@@ -111,7 +116,8 @@ def test_role_segments_explain_variance_and_do_not_depend_on_partitioning(spark,
     assert segments.keys() == skills.keys() and len(members) >= 12 and members.keys() <= set(range(24))
     assert sum(len(set(vectors)) for vectors in members.values()) == len(set(skills.values()))
     assert sum(map(squared_distances, members.values())) <= 0.94 * squared_distances(skills.values())
-    described = tuples(spark.read.parquet(str(tmp_path / "segments")), "segment", "postings", F.size("typical_skills") > 0)
+    summary = spark.read.parquet(str(tmp_path / "segments"))
+    described = tuples(summary, "segment", "postings", F.size("typical_skills") > 0)
     assert described == sorted((segment, len(vectors), True) for segment, vectors in members.items())
 
 

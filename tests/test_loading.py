@@ -61,7 +61,8 @@ def test_the_first_loadable_row_of_a_job_wins_for_good(warehouse):
     )
     load(warehouse, staged(0, "a", title="Changed"), staged(1, "b", company="", skills=None), run_id="later")
 
-    assert tuples(market.wide_postings(warehouse), "job_id", "title", "company_name", "full_date", "skills", "run_id") == [
+    facts = market.wide_postings(warehouse)
+    assert tuples(facts, "job_id", "title", "company_name", "full_date", "skills", "run_id") == [
         ("a", "t" * 255, "Acme", RULES.load_date, ["go"], "run"),
         ("b", "Data Engineer", "Unknown", date(2026, 1, 11), [], "later"),
     ]
@@ -126,7 +127,8 @@ def test_views_follow_every_load_and_a_refresh_replaces_the_last(spark, tmp_path
     def refreshed():
         report = reporting.refresh_dashboard(warehouse, str(tmp_path / "dashboard"), f"{database}_published")
         assert {left_out for (left_out,) in tuples(report, "left_out")} == {0}
-        assert tuples(spark.table(f"{database}_published.top_skills")) == tuples(spark.table(f"{database}.vw_top_skills"))
+        published = spark.table(f"{database}_published.top_skills")
+        assert tuples(published) == tuples(spark.table(f"{database}.vw_top_skills"))
         return tuples(spark.table(f"{database}.vw_top_skills"))
 
     dimensions.init_warehouse(warehouse)
@@ -145,13 +147,14 @@ def test_views_come_in_order(spark, data_dir):
     for ranking in (dashboard_queries.top_skills, dashboard_queries.jobs_by_city, dashboard_queries.top_companies):
         counts = column(ranking, "job_count")
         assert counts == sorted(counts, reverse=True)
-    years, days = column(dashboard_queries.jobs_by_experience, "min_years"), column(dashboard_queries.daily_trend, "full_date")
+    years = column(dashboard_queries.jobs_by_experience, "min_years")
+    days = column(dashboard_queries.daily_trend, "full_date")
     assert years == sorted(years, key=lambda least: (least is None, least)) and days == sorted(days)
 
 
 def test_a_purge_deletes_old_facts_with_their_links_and_can_be_repeated(spark, tmp_path, monkeypatch):
     cutoff, database = datetime(2025, 9, 1, tzinfo=timezone.utc), f"test_{uuid.uuid4().hex}"
-    source, target = (Warehouse(spark, str(tmp_path / name), database) for name in ("source", "target"))
+    source, generations = Warehouse(spark, str(tmp_path / "source"), database), str(tmp_path / "generations")
     loaded = {1: cutoff - timedelta(microseconds=1), 2: cutoff, 3: None}
     fill(source, FACT, *[{"posting_id": key, "loaded_at": moment} for key, moment in loaded.items()])
     fill(source, BRIDGE, *[{"posting_id": key, "skill_id": 7} for key in (1, 2, 3, 4)])
@@ -159,11 +162,10 @@ def test_a_purge_deletes_old_facts_with_their_links_and_can_be_repeated(spark, t
 
     fail_once(monkeypatch, retention, "save", when=lambda rows, path: BRIDGE in path)
     with pytest.raises(RuntimeError, match="staged crash"):
-        retention.purge_old_postings(source, target, cutoff)
+        retention.purge_old_postings(source, generations, cutoff)
     assert spark.table(f"{database}.{FACT}").count() == 3
-    retention.purge_old_postings(source, target, cutoff)
+    target = retention.purge_old_postings(source, generations, cutoff)
 
     assert tuples(spark.table(f"{database}.{FACT}"), "posting_id") == [(2,), (3,)]
     assert tuples(target.table(BRIDGE), "posting_id") == [(2,), (3,), (4,)]
-    with pytest.raises(ValueError, match="other than its source"):
-        retention.purge_old_postings(source, Warehouse(spark, f"{source.folder}/"), cutoff)
+    assert sizes(retention.purge_old_postings(target, generations, cutoff)) == sizes(target)

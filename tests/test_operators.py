@@ -55,17 +55,19 @@ def test_versions_of_a_job_that_spans_many_slices(spark):
     for arrival_id in range(3000):
         changes_often = arrival_id < 1000
         title = generator.choice([None, "a", "A"]) if generator.random() < (0.6 if changes_often else 0.004) else title
-        rows.append({"arrival_id": arrival_id * 3, "job_id": generator.choice(["hot"] * 9 + ["x", "y"]), "title": title})
+        job_id = generator.choice(["hot"] * 9 + ["x", "y"])
+        rows.append({"arrival_id": arrival_id * 3, "job_id": job_id, "title": title})
     expected = []
     for job_id in ("hot", "x", "y"):
         own = [row for row in rows if row["job_id"] == job_id]
         versions = [list(run) for _, run in itertools.groupby(own, key=lambda row: row["title"])]
         starts = [run[0]["arrival_id"] for run in versions] + [None]
-        expected += [(job_id, no + 1, run[0]["title"], *starts[no : no + 2], len(run)) for no, run in enumerate(versions)]
+        for no, run in enumerate(versions):
+            expected.append((job_id, no + 1, run[0]["title"], starts[no], starts[no + 1], len(run)))
 
     history = change_history(frame(spark, "raw_postings", [*rows, {"arrival_id": 1, "job_id": ""}]))
 
-    assert tuples(history, "job_id", "version_no", "title", "from_arrival_id", "until_arrival_id", "sightings") == expected
+    assert tuples(history.drop("company", "location", "job_type", "experience")) == expected
 
 
 def test_components_of_a_long_chain_a_huge_group_and_a_hub(spark):
@@ -73,7 +75,8 @@ def test_components_of_a_long_chain_a_huge_group_and_a_hub(spark):
     crowd = [range(1000, 3000), range(1000, 3000)]
     hub = [(5000, no) for no in range(5001, 5200)]
     components = {}
-    for node, component in tuples(connected_components(links_of(spark, [*chain, *crowd, *hub, [9, 9], [7000]]), "item", "owner")):
+    memberships = links_of(spark, [*chain, *crowd, *hub, [9, 9], [7000]])
+    for node, component in tuples(connected_components(memberships, "item", "owner")):
         components.setdefault(component, []).append(node)
     assert list(components.values()) == [list(range(601)), list(range(1000, 3000)), list(range(5000, 5200))]
 
@@ -94,14 +97,16 @@ def test_pairs_of_a_very_long_basket_count_in_full(spark):
 def test_frequent_itemsets_stop_at_their_largest_size(spark):
     generator = random.Random(6)
     baskets = [range(18)] * 3 + [generator.choices(range(25), k=7) for _ in range(150)]
-    counts = Counter(s for items in baskets for size in (2, 3, 4) for s in itertools.combinations(sorted(set(items)), size))
+    distinct = [sorted(set(basket)) for basket in baskets]
+    counts = Counter(found for items in distinct for size in (2, 3, 4) for found in itertools.combinations(items, size))
     found = frequent_itemsets(links_of(spark, baskets), "owner", "item", min_owners=4, max_size=4)
     assert tuples(found, F.sort_array("itemset"), "owners") == sorted((list(s), n) for s, n in counts.items() if n >= 4)
 
 
 def test_categories_spread_along_a_chain_and_no_further(spark):
     names = ["a", "b", "c", "d", "island", "unused"]
-    skills = [{"skill_id": no, "skill_name": name, "category": "x" if name == "a" else None} for no, name in enumerate(names)]
+    skills = [{"skill_id": no, "skill_name": name} for no, name in enumerate(names)]
+    skills[0]["category"] = "x"
     bridge = links_of(spark, [[0, 1], [1, 2], [2, 3], [4, 99], [3, 99]]).toDF("posting_id", "skill_id")
     assert tuples(spread_categories(bridge, frame(spark, "dim_skill", skills))) == [
         *[(name, "x", step) for step, name in enumerate("abcd")],

@@ -120,7 +120,8 @@ def test_pages_with_problems_are_reported_and_do_not_stop_the_rest(spark, tmp_pa
 
     assert tuples(postings, "page_id", "job_id") == [(2, "a")]
     problems = spark.read.parquet(str(tmp_path / "page_problems"))
-    assert tuples(problems, "page_id", problems.parse_error.isNotNull(), "untitled_cards") == [(1, True, 0), (2, False, 1)]
+    has_error = problems.parse_error.isNotNull()
+    assert tuples(problems, "page_id", has_error, "untitled_cards") == [(1, True, 0), (2, False, 1)]
 
 
 def test_paging_rules(spark):
@@ -148,7 +149,8 @@ def test_scraping_again_changes_no_row_and_spares_keywords_without_postings(spar
     def scrape(*pages):
         upsert = scraping.scrape_to_raw_store(frame(spark, "result_pages", pages), str(tmp_path))
         stored = with_job_no(raw_store(spark, str(tmp_path)).read())
-        return tuples(upsert.counters, "keyword_slug", "appended_count", "updated_count"), tuples(stored, "job_no", *RAW_POSTING)
+        counters = tuples(upsert.counters, "keyword_slug", "appended_count", "updated_count")
+        return counters, tuples(stored, "job_no", *RAW_POSTING)
 
     first_counters, first = scrape(page(1, card("b") + card("a")), page(2, card("c"), scrape_id=2, keyword="other"))
     second_counters, second = scrape(page(1, card("b") + card("a")), page(2, None, scrape_id=2, keyword="other"))

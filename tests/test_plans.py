@@ -8,9 +8,10 @@ import pytest
 from jobmart.functions.arrival import sighting_arrival
 from jobmart.operators.messages import clean_messages, is_decoded
 from jobmart.queries import cleaning, dashboard, pages, raw_files, sightings, stores
+from jobmart.sizing import spread
 from jobmart.sources.keyword_store import raw_store
 from jobmart.sources.scratch import materialize, shared_folder
-from jobmart.sources.tables import read_table, spread
+from jobmart.sources.tables import read_table
 from tests.support import frame, posting, settings, tuples
 
 
@@ -71,10 +72,10 @@ def test_nothing_is_broadcast_by_force_and_only_aggregates_reach_a_single_task(s
 def test_reading_some_keywords_does_not_open_the_files_of_others(spark, tmp_path):
     rows = [posting("a", keyword=keyword, arrival_id=0) for keyword in ("wanted", "other")]
     store = raw_store(spark, str(tmp_path))
-    store.upsert(frame(spark, "raw_postings", rows).withColumn("arrival", sighting_arrival()))
+    counters = store.upsert(frame(spark, "raw_postings", rows).withColumn("arrival", sighting_arrival())).counters
     (other,) = (tmp_path / "postings" / "output=other").glob("*.parquet")
     other.write_text("corrupted for the test")
-    assert tuples(store.read(["wanted"]), "keyword") == [("wanted",)]
+    assert tuples(store.read(counters.where("keyword_slug = 'wanted'")), "keyword") == [("wanted",)]
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

@@ -40,7 +40,7 @@ CASES = [
     (cleaning.clean_postings, cleaning_sql.CLEANED_POSTINGS, ["cleaned_at"]),
     (stores.raw_upsert, stores_sql.LATEST_RAW_RECORDS, []),
     (stores.raw_partial_upsert, stores_sql.PARTLY_REFRESHED_RAW_RECORDS, []),
-    (stores.export_raw_envelopes, stores_sql.EXPORTED_FILES, []),
+    (stores.export_staging_files, stores_sql.EXPORTED_FILES, []),
     (stores.stage_without_broker, stores_sql.DIRECT_STAGING_COUNTERS, []),
     (stores.compact_staging, stores_sql.COMPACTION_COUNTS, []),
     (stores.upsert_counters, stores_sql.COUNTERS_PER_RUN, []),

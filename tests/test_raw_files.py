@@ -72,7 +72,8 @@ def test_a_folder_is_read_with_its_broken_and_blank_files_set_aside(spark, tmp_p
 
     postings = validation.unpack_raw_files(spark, folder, str(tmp_path))
 
-    assert tuples(postings, "file_name", "job_no", "job_id") == [(good["file_name"], 1, "a"), (good["file_name"], 2, "b")]
+    assert tuples(postings, "job_no", "job_id") == [(1, "a"), (2, "b")]
+    assert tuples(postings, "file_name") == [(good["file_name"],)] * 2
     aside = spark.read.parquet(str(tmp_path / "unpacked" / "status=unreadable"))
     assert tuples(aside, "file_name", "unreadable_body") == [("blank.json", ""), ("cut.json", cut["body"])]
     assert tuples(read_raw_files(spark, [f"{folder}/cut.json", f"{folder}/gone.json"]), "file_name", "body") == [
@@ -101,7 +102,8 @@ def test_the_gate_lets_exactly_half_pass_and_names_every_failure(spark, tmp_path
     write_files(tmp_path / "raw", raw_file("bad.json", [posting("a", title="", url=5)]), raw_file("none.json", []))
     with pytest.raises(validation.GateFailure, match=r"3 checks.*bad.json \(title\).*\(url\).*none.json \(no_jobs\)"):
         validation.gate_raw_files(spark, folder, str(tmp_path)).enforce()
-    assert tuples(spark.read.parquet(str(tmp_path / "gate_verdicts")), "passed", "raw_jobs") == [(False, 0)]
+    verdicts = spark.read.parquet(str(tmp_path / "gate_verdicts"))
+    assert tuples(verdicts, "edition", "passed", "raw_jobs") == [(1, True, 2), (2, False, 0)]
 
 
 @pytest.mark.parametrize("name", ["empty", "absent"])
@@ -138,8 +140,8 @@ def test_publishing_keeps_the_order_of_each_key_and_can_be_retried(spark, tmp_pa
     assert len({partition for _, partition, _ in keyed}) == 1
     ((payload,),) = tuples(topic.read().where("message_key IS NULL"), "payload")
     assert "é🚀" in payload and json.loads(payload) == odd | {"_source_file": "odd.json", "_pipeline_stage": "raw"}
-    report = spark.read.parquet(str(tmp_path / "sent_per_file")).where("sent < 3")
-    assert tuples(report) == [("none.json", "empty", 0), ("odd.json", "ok", 1)]
+    report = spark.read.parquet(str(tmp_path / "sent_per_file")).where("sent < 3 AND edition = 3")
+    assert tuples(report.drop("edition")) == [("none.json", "empty", 0), ("odd.json", "ok", 1)]
 
 
 def test_messages_survive_the_shape_of_kafka_records(spark):
@@ -150,7 +152,7 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
 
     received = tuples(from_kafka_records(records.withColumns(position)), "message_key", "message_offset", "payload")
 
-    assert [(key, payload) for key, _, payload in received] == [("é", "first"), ("é", "second"), ("é", "third"), (None, "🚀")]
+    assert [row[::2] for row in received] == [("é", "first"), ("é", "second"), ("é", "third"), (None, "🚀")]
 
 
 def test_a_kafka_topic_without_a_broker_is_unreachable(spark):

@@ -41,7 +41,8 @@ def test_daily_run_matches_the_plain_reading_of_the_pages(spark, data_dir, datab
     new_jobs = {job_id for slug, job_id in loadable if slug in records} - known
     last_day = max(each["run_date"] for each in modelled_pages)
 
-    assert tuples(queries.daily_run(spark, data_dir)) == [(last_day, *[len(raw)] * 3, len(records), "folder", len(new_jobs))]
+    summary = (last_day, len(raw), len(raw), len(raw), len(records), "folder", len(new_jobs))
+    assert tuples(queries.daily_run(spark, data_dir)) == [summary]
 
 
 def test_a_run_that_fails_leaves_a_summary_and_its_retry_adds_no_duplicates(spark, mart, tmp_path, monkeypatch):
@@ -69,7 +70,8 @@ def test_a_run_goes_direct_when_no_broker_answers(spark, mart):
 @pytest.mark.parametrize("pages", [[*PAGES, page(9, card("z", title=""), scrape_id=9, keyword="bad")], [page(1, None)]])
 def test_nothing_is_published_when_the_gate_fails(spark, mart, tmp_path, pages):
     with pytest.raises(GateFailure):
-        runs.daily_run(frame(spark, "result_pages", pages), mart, "run", topic=FolderTopic(spark, str(tmp_path / "topic")))
+        topic = FolderTopic(spark, str(tmp_path / "topic"))
+        runs.daily_run(frame(spark, "result_pages", pages), mart, "run", topic=topic)
 
     assert tuples(mart.summaries(), "run_date", *FIGURES) == [(FIRST_DAY, False, 0, 0, 0, 0, "unknown", 0)]
     assert not (tmp_path / "topic").exists() and mart.staging.read().isEmpty()
@@ -88,7 +90,8 @@ def test_catching_up_loads_what_staging_held_after_each_run(spark, mart):
 
     summaries = runs.catch_up(frame(spark, "raw_files", files), mart)
 
-    counts = [row[1:] for row in tuples(summaries, "run_date", "passed", "raw_jobs", "staging_files", "warehouse_loaded")]
+    by_date = tuples(summaries, "run_date", "passed", "raw_jobs", "staging_files", "warehouse_loaded")
+    counts = [row[1:] for row in by_date]
     assert counts == [(True, 5, 2, 1), (False, 0, 0, 0), (True, 2, 1, 1), (True, 0, 0, 0)]
     assert tuples(mart.summaries()) == tuples(summaries)
     assert tuples(mart.staging.read(), "job_id", "title") == [("a", "Third run"), ("b", "Third run")]

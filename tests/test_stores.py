@@ -33,7 +33,8 @@ def test_merging_in_pieces_equals_merging_one_by_one(spark, tmp_path, refreshed)
     pick = random.Random(1).choice
     keywords = ["C++", "c#", None, "", "محاسب", "007", "7", "long " * 100, "hot", "hot", "hot"]
     feed = [
-        posting(pick([None, "", *"abcdefghij"]), keyword=pick(keywords), title=pick([None, str(no)]), job_type=pick([None, str(no)]))
+        posting(pick([None, "", *"abcdefghij"]), keyword=pick(keywords))
+        | {"title": pick([None, str(no)]), "job_type": pick([None, str(no)])}
         for no in range(400)
     ]
     expected = {}
@@ -66,7 +67,7 @@ def test_an_upsert_rewrites_only_its_keywords_and_a_replay_changes_nothing(spark
 
     assert untouched and files_of(tmp_path, "other") == untouched
     assert tuples(with_job_no(upsert.records), "job_no", "job_id", "title")[0] == (1, "a", "New")
-    assert tuples(store.read(["other"]), "cleaned_at") == [(staged(2, "z")["cleaned_at"],)]
+    assert tuples(store.read().where("job_id = 'z'"), "cleaned_at") == [(staged(2, "z")["cleaned_at"],)]
     assert store.counters().where("batch_id = 'run/2'").count() == 2
 
 

@@ -112,7 +112,7 @@ def test_skill_demand_withdraws_replaced_skills(run_interrupted, assert_equals_s
     assert_equals_sql(run_interrupted(monitors.track_skill_demand, BatchTable, "write"), topic_sql.CURRENT_SKILL_DEMAND)
 
 
-def test_the_first_message_makes_the_fact_whichever_batch_it_is_in(spark, tmp_path, parts, monkeypatch, assert_equals_sql):
+def test_the_first_message_makes_the_fact_in_any_batch(spark, tmp_path, parts, monkeypatch, assert_equals_sql):
     for part in parts:
         land(tmp_path / "topic", "topic_messages", part)
     topic = FolderTopic(spark, str(tmp_path / "topic"), max_files_per_batch=1)
@@ -141,7 +141,8 @@ def test_a_bounded_consumer_goes_on_where_it_stopped(spark, tmp_path):
 
 
 def test_a_topic_without_messages_gives_an_empty_result(spark, tmp_path):
-    assert tuples(monitors.track_skill_demand(FolderTopic(spark, str(tmp_path / "absent")), str(tmp_path / "job"))) == []
+    topic = FolderTopic(spark, str(tmp_path / "absent"))
+    assert tuples(monitors.track_skill_demand(topic, str(tmp_path / "job"))) == []
 
 
 def test_landing_files_keep_the_verdict_current_and_count_once(spark, tmp_path, monkeypatch):
@@ -159,4 +160,5 @@ def test_landing_files_keep_the_verdict_current_and_count_once(spark, tmp_path,
         watch(raw_file("bad.json", [posting("c", title="", url="")]), {"file_name": "blank.json", "body": ""})
     assert watch() == watch() == [(3, 3, 2, False)]
     failures = spark.read.parquet(str(tmp_path / "job" / "failures"))
-    assert tuples(failures, "file_name", "problem") == [("bad.json", "title"), ("bad.json", "url"), ("blank.json", "unreadable")]
+    problems = [("bad.json", "title"), ("bad.json", "url"), ("blank.json", "unreadable")]
+    assert tuples(failures, "file_name", "problem") == problems
