@@ -31,9 +31,10 @@ OPTIONS = {
     "--topic": {"required": True, "help": "kafka://host:port/name, or a folder that stands in for the topic"},
     "--via": {"help": "topic to pass the postings through; without it, or if it is unreachable, they go directly"},
     "--warehouse": {"help": "folder of the warehouse, such as a purged generation (default: <mart>/warehouse)"},
-    "--database": {"default": "job_market", "help": "catalog database of the warehouse (default: %(default)s)"},
+    "--database": {"help": "catalog database in which SQL clients find what the job writes"},
     "--run-id": {"help": "marks what the run writes; give the same one to retry (default: manual_<time>)"},
     "--page-limit": {"type": int, "help": "pages to take from each search"},
+    "--batch-size": {"type": int, "help": "most Kafka messages, or files of a folder topic, in one batch"},
     "--max": {"type": int, "help": "stop after this many messages"},
     "--load-date": {"type": date.fromisoformat, "help": "date for postings without a valid scrape time"},
     "--before": {"required": True, "type": date.fromisoformat, "help": "first UTC day of loads to keep"},
@@ -48,7 +49,7 @@ OPTIONS = {
 def daily(spark: SparkSession, args: Arguments) -> DataFrame:
     """Take fetched pages through the gate, the topic and staging into the warehouse."""
     mart, run_id = _mart(spark, args), args.run_id or loading.manual_run_id()
-    topic = _topic(spark, args.via) if args.via else None
+    topic = _topic(spark, args)
     runs.daily_run(_pages(spark, args), mart, run_id, args.page_limit or runs.DAILY_PAGE_LIMIT, topic, _rules(args))
     summaries = mart.summaries()
     return summaries.where(summaries.run_id == run_id)
@@ -79,12 +80,12 @@ def gate(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Send the postings of raw files to the topic."""
-    publishing.publish_raw_files(spark, args.files, _topic(spark, args.topic), args.output, args.run_id)
+    publishing.publish_raw_files(spark, args.files, _topic(spark, args), args.output, args.run_id)
 
 
 def consume(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Clean the topic's unread messages into the staging store."""
-    mart, topic = _mart(spark, args), _topic(spark, args.topic)
+    mart, topic = _mart(spark, args), _topic(spark, args)
     if args.max is not None:
         return consumer.consume_next_messages(topic, mart.staging, mart.consumer_dir(topic, "bounded"), args.max)
     return consumer.consume_to_staging(topic, mart.staging, mart.consumer_dir(topic))
@@ -108,7 +109,7 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def stream_load(spark: SparkSession, args: Arguments) -> None:
     """Load the topic's unread messages straight into the warehouse."""
-    mart, topic = _mart(spark, args), _topic(spark, args.topic)
+    mart, topic = _mart(spark, args), _topic(spark, args)
     facts.load_facts(topic, mart.warehouse, mart.consumer_dir(topic, "facts"), _rules(args))
 
 
@@ -119,7 +120,7 @@ def track(spark: SparkSession, args: Arguments) -> DataFrame:
         "daily-scrapes": monitors.track_daily_scrapes,
         "skill-demand": monitors.track_skill_demand,
     }
-    return trackers[args.subject](_topic(spark, args.topic), args.output)
+    return trackers[args.subject](_topic(spark, args), args.output)
 
 
 def watch(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -128,10 +129,10 @@ def watch(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Publish the dashboard's tables in the database <database>_dashboard, and export the flat table of postings."""
+    """Publish the dashboard's tables in a database, by default "dashboard", and export the flat table of postings."""
     warehouse = _mart(spark, args).warehouse
     reporting.export_flat_postings(warehouse, args.output)
-    return reporting.refresh_dashboard(warehouse, args.output, f"{args.database}_dashboard")
+    return reporting.refresh_dashboard(warehouse, args.output, args.database or "dashboard")
 
 
 def purge(spark: SparkSession, args: Arguments) -> None:
@@ -163,12 +164,12 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     validate: "--files --output",
     gate: "--files --output",
     publish: "--files --topic --output --run-id",
-    consume: "--topic --mart --max",
+    consume: "--topic --batch-size --mart --max",
     stage: "--files --mart",
     init: "--mart --warehouse --database",
     load: "--mart --run-id --warehouse --database --load-date",
-    stream_load: "--topic --mart --warehouse --database --load-date",
-    track: "subject --topic --output",
+    stream_load: "--topic --batch-size --mart --warehouse --database --load-date",
+    track: "subject --topic --batch-size --output",
     watch: "--files --output",
     refresh: "--mart --output --warehouse --database",
     purge: "--mart --before --output --warehouse --database",
@@ -179,7 +180,7 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
 
 
 def _mart(spark: SparkSession, args: Arguments) -> runs.Mart:
-    return runs.Mart.under(spark, args.mart, getattr(args, "database", None), getattr(args, "warehouse", None))
+    return runs.Mart.under(spark, args.mart, args.database, args.warehouse)
 
 
 def _store(spark: SparkSession, args: Arguments) -> KeywordStore:
@@ -195,15 +196,19 @@ def _rules(args: Arguments) -> LoadRules:
     return LoadRules(load_date=args.load_date or today())
 
 
-def _topic(spark: SparkSession, address: str) -> Topic:
+def _topic(spark: SparkSession, args: Arguments) -> Topic | None:
+    address, batch_size = args.topic or args.via, args.batch_size
+    if not address:
+        return None
     if address.startswith("kafka://"):
-        return KafkaTopic(spark, *address.removeprefix("kafka://").split("/", 1))
-    return FolderTopic(spark, address)
+        return KafkaTopic(spark, *address.removeprefix("kafka://").split("/", 1), max_messages_per_batch=batch_size)
+    return FolderTopic(spark, address, max_files_per_batch=batch_size)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, show the first rows of its report and return the exit status."""
     parser = argparse.ArgumentParser(prog="jobmart", description=__doc__)
+    parser.set_defaults(topic=None, via=None, batch_size=None, warehouse=None, database=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, options in COMMANDS.items():
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)

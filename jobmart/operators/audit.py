@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions import experience
 from jobmart.operators.dashboard import facts_per_member
+from jobmart.operators.star_joins import facts_with
 from jobmart.operators.star_rows import CUT_TO, MUST_FIT, SKILL_WIDTH, SMALLINT_RANGE, company_name, cut_text
 from jobmart.schemas import BRIDGE, COMPANY, DIMENSIONS, EXPERIENCE, FACT, STAR_TABLES, Dimension
 from jobmart.sources.warehouse import Warehouse
@@ -119,8 +120,8 @@ def staging_drift(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The fields in which a job's last staged row, by ``arrival``, differs from its fact, which is never updated."""
     as_loaded = F.struct(*map(cut_text, DRIFTING_TEXTS), company_name().alias("company"))
     latest = staged.groupBy("job_id").agg(F.max_by(as_loaded, "arrival").alias("staged"))
-    companies = warehouse.table(COMPANY.table).select(COMPANY.id, F.col("company_name").alias("company"))
-    compared = latest.join(warehouse.table(FACT), "job_id").join(companies, COMPANY.id, "left")
+    facts = facts_with(warehouse, {COMPANY: ["company_name"]}).withColumnRenamed("company_name", "company")
+    compared = latest.join(facts, "job_id")
     fields = [
         F.struct(
             F.lit(name).alias("field_name"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.joins import lookup
+from jobmart.operators.joins import lookup, lookup_all
 from jobmart.sources.scratch import materialize, materialize_and_count
 
 
@@ -25,12 +25,11 @@ def connected_components(memberships: DataFrame, node: str, group: str) -> DataF
         around = edges.withColumn("end", ends).select(F.col("end").alias("node"), ends.alias("candidate"))
         renaming = materialize(around.groupBy("node").agg(_lowest("candidate", len(renamings)).alias("component")))
         renamings.append(renaming)
-        contracted = _renamed(_renamed(edges, "node", renaming), "neighbour", renaming)
-        edges, remaining = materialize_and_count(_distinct_edges(contracted))
+        edges, remaining = materialize_and_count(_contracted(edges, renaming))
 
     labels = renamings.pop() if renamings else edges.toDF("node", "component")
     for renaming in reversed(renamings):
-        labels = _renamed(renaming, "component", labels)
+        labels = _followed_by(renaming, labels)
     return labels.select(F.col("node").alias(node), "component")
 
 
@@ -43,7 +42,13 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct()
 
 
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    # Both sides are shuffled just for this join, so adaptive execution splits the edges of a hub over many tasks.
-    new_names = renaming.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-    return rows.join(new_names, column, "left").withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    new_names = [(renaming.toDF(end, f"new_{end}"), [end]) for end in ("node", "neighbour")]
+    renamed = lookup_all(edges.withColumn("edge", F.xxhash64("node", "neighbour")), new_names, spread_by="edge")
+    return _distinct_edges(renamed.select("new_node", "new_neighbour").toDF("node", "neighbour"))
+
+
+def _followed_by(renaming: DataFrame, later: DataFrame) -> DataFrame:
+    # Both sides are shuffled just for this join, so adaptive execution splits a giant component over many tasks.
+    joined = renaming.join(later.toDF("component", "final"), "component", "left")
+    return joined.select("node", F.coalesce("final", "component").alias("component"))

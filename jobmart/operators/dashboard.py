@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.experience import UNKNOWN_LEVEL
 from jobmart.functions.numbers import grand_total, rounded_percent
 from jobmart.functions.postings import UNKNOWN, keyword_or_unknown
+from jobmart.operators.star_joins import facts_with
 from jobmart.schemas import BRIDGE, COMPANY, DATE, EXPERIENCE, FACT, LOCATION, SKILL, Dimension
 from jobmart.sources.warehouse import Warehouse
 
@@ -115,11 +116,7 @@ def level_shares(warehouse: Warehouse) -> DataFrame:
 
 def filter_totals(warehouse: Warehouse) -> DataFrame:
     """Postings and exact distinct employers for every setting of the keyword, city and level filters."""
-    facts = (
-        warehouse.table(FACT)
-        .join(warehouse.table(LOCATION.table).select(LOCATION.id, "city"), LOCATION.id, "left")
-        .join(warehouse.table(EXPERIENCE.table).select(EXPERIENCE.id, "level"), EXPERIENCE.id, "left")
-    )
+    facts = facts_with(warehouse, {LOCATION: ["city"], EXPERIENCE: ["level"]})
     # Counting the finest cells first keeps the cube from multiplying every fact by eight.
     cells = facts.groupBy(
         keyword_or_unknown(F.col("keyword")).alias("keyword"),

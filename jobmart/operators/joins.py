@@ -1,6 +1,6 @@
-"""A lookup join that stays balanced when one key holds much of the data."""
+"""Lookup joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str,
 
     A table within the session's broadcast threshold is joined directly, and Spark broadcasts it. For a larger one the
     rows are salted by ``spread_by``, a column that varies within a key, and each table row is copied only to the salts
-    that ask for it. Adaptive execution cannot split a hot key here, because the table is usually an aggregate.
+    that ask for it. Finding those reads the keys of ``rows`` a second time, so ``rows`` should be a scan.
     """
-    if fits_broadcast(table):
-        return rows.join(table, list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parallelism(rows.sparkSession))))
-    wanted = salted.select(*on, "_salt").distinct().join(table, list(on))
-    return salted.join(wanted, [*on, "_salt"], how).drop("_salt")
+    return lookup_all(rows, [(table, on)], spread_by, how)
+
+
+def lookup_all(
+    rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Like ``lookup``, for several tables whose keys are all columns of ``rows``."""
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(parallelism(rows.sparkSession))).alias("_salt")
+    joined = rows
+    for table, on in tables:
+        if fits_broadcast(table):
+            joined = joined.join(table, list(on), how)
+        else:
+            wanted = rows.select(*on, salt).distinct().join(table, list(on))
+            joined = joined.select("*", salt).join(wanted, [*on, "_salt"], how).drop("_salt")
+    return joined

@@ -7,7 +7,7 @@ from jobmart.functions.numbers import percent
 from jobmart.functions.postings import keyword_or_unknown
 from jobmart.functions.times import week_start
 from jobmart.operators.ordering import top_per_group
-from jobmart.operators.skills import named_links
+from jobmart.operators.star_joins import facts_with, named_links
 from jobmart.operators.star_rows import SMALLINT_RANGE
 from jobmart.schemas import BRIDGE, COMPANY, DATE, EXPERIENCE, FACT, LOCATION, SKILL
 from jobmart.sources.warehouse import Warehouse
@@ -16,25 +16,11 @@ SHOWN_ATTRIBUTES = {COMPANY: ["company_name"], LOCATION: ["city"], EXPERIENCE: [
 SENIOR_LEVELS = ("senior", "lead")
 
 
-def with_members(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add each fact's company name, city, label, level and date; they are null where its key matches nothing.
-
-    These are plain joins of scans, which Spark broadcasts while a dimension is small and otherwise splits at hot keys.
-    """
-    for dimension, attributes in SHOWN_ATTRIBUTES.items():
-        members = warehouse.table(dimension.table).select(F.col(dimension.id).alias(dimension.foreign_key), *attributes)
-        facts = facts.join(members, dimension.foreign_key, "left")
-    return facts
-
-
-def wide_postings(warehouse: Warehouse, condition: Column | None = None) -> DataFrame:
-    """Every fact with its members by value and its sorted ``skills``. ``condition`` may narrow ``posting_id``."""
-    facts, bridge = warehouse.table(FACT), warehouse.table(BRIDGE)
-    if condition is not None:
-        facts, bridge = facts.where(condition), bridge.where(condition)
-    links = named_links(bridge, warehouse.table(SKILL.table))
-    skills = links.groupBy("posting_id").agg(F.sort_array(F.collect_set("skill_name")).alias("skills"))
-    return with_members(facts, warehouse).join(skills, "posting_id", "left").withColumn("skills", _or_empty("skills"))
+def wide_postings(warehouse: Warehouse) -> DataFrame:
+    """Every fact with its members by value and its sorted ``skills``."""
+    skills = named_links(warehouse).groupBy("posting_id").agg(F.sort_array(F.collect_set("skill_name")).alias("skills"))
+    facts = facts_with(warehouse, SHOWN_ATTRIBUTES)
+    return facts.join(skills, "posting_id", "left").withColumn("skills", _or_empty("skills"))
 
 
 def flat_postings(warehouse: Warehouse) -> DataFrame:
@@ -70,8 +56,8 @@ def top_skills_per_keyword(warehouse: Warehouse, limit: int = 10) -> DataFrame:
 
 def weekly_skill_trend(warehouse: Warehouse) -> DataFrame:
     """Each skill's postings per week, their share of the week's postings and the change from the week before."""
-    weeks = warehouse.table(DATE.table).select(DATE.id, week_start(F.col("full_date")))
-    groups = warehouse.table(FACT).join(weeks.toDF(DATE.foreign_key, "week_start"), DATE.foreign_key)
+    dated = facts_with(warehouse, {DATE: ["full_date"]}, "inner")
+    groups = dated.withColumn("week_start", week_start(F.col("full_date")))
     by_week = Window.partitionBy("skill_name").orderBy("week_start")
     follows_directly = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7
     return (
@@ -85,7 +71,7 @@ def weekly_skill_trend(warehouse: Warehouse) -> DataFrame:
 def company_profiles(warehouse: Warehouse, top_skills: int = 3) -> DataFrame:
     """Per employer: its postings, period, cities, senior roles, number of skills and the skills it asks for most."""
     hiring = (
-        with_members(warehouse.table(FACT), warehouse)
+        facts_with(warehouse, SHOWN_ATTRIBUTES)
         .where(F.col("company_name").isNotNull())
         .groupBy("company_name")
         .agg(
@@ -96,7 +82,7 @@ def company_profiles(warehouse: Warehouse, top_skills: int = 3) -> DataFrame:
             F.count_if(F.col("level").isin(*SENIOR_LEVELS)).alias("senior_jobs"),
         )
     )
-    groups = warehouse.table(FACT).join(warehouse.table(COMPANY.table), COMPANY.id)
+    groups = facts_with(warehouse, {COMPANY: ["company_name"]}, "inner")
     demand = _demand(groups, "company_name", warehouse)
     breadth = demand.groupBy("company_name").agg(F.count("job_count").alias("skills"))
     favourites = (

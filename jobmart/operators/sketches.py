@@ -59,13 +59,12 @@ def frequent_skills(raw: DataFrame, min_share: float = 0.0015) -> DataFrame:
     )
 
 
-def age_quantiles(facts: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per city, the median and the 90th and 99th percentile of the postings' age when they were scraped."""
+def age_quantiles(facts: DataFrame) -> DataFrame:
+    """Per ``city``, the median and the 90th and 99th percentile of the postings' age when they were scraped."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("days_ago", list(shares.values()), QUANTILE_ACCURACY)
     return (
         facts.where(F.col("days_ago").isNotNull())
-        .join(locations, "location_id")
         .groupBy("city")
         .agg(F.count("*").alias("postings"), *[quantiles[index].alias(name) for index, name in enumerate(shares)])
     )

@@ -13,11 +13,6 @@ from jobmart.operators.ordering import top_per_group
 from jobmart.sources.scratch import materialize, materialize_and_count
 
 
-def named_links(bridge: DataFrame, skills: DataFrame) -> DataFrame:
-    """``(posting_id, skill_name)`` for the links whose skill is known."""
-    return bridge.join(skills, "skill_id").select("posting_id", "skill_name")
-
-
 def _counted_pairs(links: DataFrame) -> tuple[DataFrame, int]:
     baskets, postings = materialize_and_count(to_baskets(links, "posting_id", "skill_name").select("items"))
     return pair_counts(baskets).toDF("skill_a", "skill_b", "both_count", "count_a", "count_b"), postings
@@ -57,12 +52,12 @@ def nearest_skills(links: DataFrame, limit: int) -> DataFrame:
     return top_per_group(neighbours, ["skill_name"], [F.desc("closeness"), "neighbour"], limit)
 
 
-def spread_categories(bridge: DataFrame, skills: DataFrame, neighbours: int = 5) -> DataFrame:
+def spread_categories(links: DataFrame, skills: DataFrame, neighbours: int = 5) -> DataFrame:
     """Hand each skill without a category that of its closest categorised neighbour, until nothing changes.
 
     ``round_no`` says how many steps a skill lies from a category that was set by hand.
     """
-    nearest = materialize(nearest_skills(named_links(bridge, skills), neighbours))
+    nearest = materialize(nearest_skills(links, neighbours))
     stored = skills.groupBy("skill_name").agg(F.min("category").alias("category"))
     settled, size = materialize_and_count(stored.dropna(subset="category").withColumn("round_no", F.lit(0)))
     for step in count(1):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.experience import STANDARD_LABELS
 from jobmart.operators.dashboard import VIEWS
-from jobmart.operators.joins import lookup
+from jobmart.operators.joins import lookup_all
 from jobmart.operators.ordering import with_new_ids
 from jobmart.operators.star_rows import MEMBER_SOURCES, LoadRules, column_problems, member_attributes, member_keys
 from jobmart.schemas import EXPERIENCE, Dimension
@@ -24,10 +24,10 @@ def init_warehouse(warehouse: Warehouse, rules: LoadRules | None = None) -> None
     define_views(warehouse)
 
 
-def define_views(warehouse: Warehouse) -> None:
+def define_views(warehouse: Warehouse, relocate: bool = False) -> None:
     """Enter the tables and the dashboard's views, named ``vw_...``, into the warehouse's database, if it has one."""
     if warehouse.database:
-        warehouse.register({f"vw_{name}": query for name, query in VIEWS.items()})
+        warehouse.register({f"vw_{name}": query for name, query in VIEWS.items()}, relocate)
 
 
 def staged_members(staged: DataFrame, dimension: Dimension, rules: LoadRules) -> DataFrame:
@@ -59,8 +59,10 @@ def highest_id(warehouse: Warehouse, columns: Iterable[tuple[str, str]]) -> Colu
     return F.greatest(*highest, F.lit(0))
 
 
-def with_member_ids(rows: DataFrame, warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    """Add the dimension's foreign key to rows that have its natural key and a ``posting_id``."""
-    members = warehouse.table(dimension.table).groupBy(*dimension.natural_key)
-    ids = members.agg(F.min(dimension.id).alias(dimension.foreign_key))
-    return lookup(rows, ids, dimension.natural_key, spread_by="posting_id", how="left")
+def with_member_ids(rows: DataFrame, warehouse: Warehouse, *dimensions: Dimension) -> DataFrame:
+    """Add each dimension's foreign key to rows that have its natural key and a ``posting_id``."""
+    tables = []
+    for dimension in dimensions:
+        members = warehouse.table(dimension.table).groupBy(*dimension.natural_key)
+        tables.append((members.agg(F.min(dimension.id).alias(dimension.foreign_key)), dimension.natural_key))
+    return lookup_all(rows, tables, spread_by="posting_id")

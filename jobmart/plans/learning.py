@@ -9,7 +9,7 @@ from jobmart.functions.postings import UNKNOWN_KEYWORD
 from jobmart.functions.text import or_default
 from jobmart.operators.models import k_means, predict_held_out
 from jobmart.operators.ordering import top_per_group
-from jobmart.operators.skills import named_links
+from jobmart.operators.star_joins import facts_with, named_links
 from jobmart.schemas import BRIDGE, EXPERIENCE, FACT, SKILL
 from jobmart.sources.tables import save
 from jobmart.sources.warehouse import Warehouse
@@ -21,9 +21,9 @@ DEFAULT_LEVEL = "mid"
 
 def predict_levels(warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Predict every fact's seniority from its title, job type and skills; write ``predictions`` and ``accuracy``."""
-    levels = warehouse.table(EXPERIENCE.table).where(F.col("level").isin(*LEVELS)).select(EXPERIENCE.id, "level")
-    facts = warehouse.table(FACT).join(levels, EXPERIENCE.id, "left")
-    rows = _with_terms(facts, warehouse, F.col("level"), F.concat_ws(":", F.lit("type"), "job_type"))
+    facts = facts_with(warehouse, {EXPERIENCE: ["level"]})
+    known_level = F.when(F.col("level").isin(*LEVELS), F.col("level"))
+    rows = _with_terms(facts, warehouse, known_level, F.concat_ws(":", F.lit("type"), "job_type"))
     return _publish(predict_held_out(rows, "posting_id", DEFAULT_LEVEL), "level", output_dir)
 
 
@@ -70,7 +70,7 @@ def segment_roles(warehouse: Warehouse, output_dir: str, segments: int = 24, typ
 
     ``segments`` lists each segment's size and the skills whose share in it exceeds their overall share the most.
     """
-    links = named_links(warehouse.table(BRIDGE), warehouse.table(SKILL.table))
+    links = named_links(warehouse)
     postings = links.groupBy("posting_id").agg(F.collect_set("skill_name").alias("terms"))
     clustered = k_means(postings, segments).withColumnsRenamed({"cluster": "segment", "terms": "skills"})
     members = save(clustered, f"{output_dir}/members")

@@ -155,9 +155,7 @@ def complete_load(load: Load, resumed: bool = False) -> Load:
 
 def write_facts(load: Load, resumed: bool = False) -> None:
     """Append a fact for each job of the journal."""
-    rows = load.new_jobs
-    for dimension in FACT_DIMENSIONS:
-        rows = with_member_ids(rows, load.warehouse, dimension)
+    rows = with_member_ids(load.new_jobs, load.warehouse, *FACT_DIMENSIONS)
     keys = [dimension.foreign_key for dimension in FACT_DIMENSIONS]
     facts = rows.select("posting_id", "job_id", *keys, "fact.*", F.current_timestamp().alias("loaded_at"))
     if resumed:
@@ -189,4 +187,4 @@ def inserted_postings(warehouse: Warehouse, from_load: int = 1) -> DataFrame:
     journals = warehouse.spark.read.schema(f"posting_id bigint, arrival {ARRIVAL_TYPE}").parquet(*paths)
     # Ids rise from load to load, so this bound lets the scans skip the files of all earlier loads.
     lowest_id = journals.agg(F.min("posting_id")).first()[0]
-    return wide_postings(warehouse, F.col("posting_id") >= lowest_id).join(journals, "posting_id")
+    return wide_postings(warehouse).where(F.col("posting_id") >= lowest_id).join(journals, "posting_id")

@@ -32,5 +32,5 @@ def purge_old_postings(source: Warehouse, generations_dir: str, cutoff: datetime
         **{dimension.table: source.table(dimension.table) for dimension in DIMENSIONS},
     }
     run_together(spark, *[partial(save, rows, table_path(target.folder, name)) for name, rows in remaining.items()])
-    define_views(target)
+    define_views(target, relocate=True)
     return target

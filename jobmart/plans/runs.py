@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.arrival import backlog_arrival, file_arrival
 from jobmart.functions.postings import keyword_slug
+from jobmart.functions.selectors import BOARD_LAYOUT, Layout
 from jobmart.operators.cleaning import clean_postings
 from jobmart.operators.messages import record_messages
 from jobmart.operators.sightings import identified
@@ -95,6 +96,7 @@ def daily_run(
     page_limit: int = DAILY_PAGE_LIMIT,
     topic: Topic | None = None,
     rules: LoadRules | None = None,
+    layout: Layout = BOARD_LAYOUT,
 ) -> None:
     """Scrape, gate, publish, stage and load, and record a summary even if a stage fails.
 
@@ -105,7 +107,7 @@ def daily_run(
     summary = _Summary(run_id)
     try:
         summary.run_date = pages.agg(F.max("run_date")).first()[0]
-        records = scrape_to_raw_store(pages, mart.raw_dir, page_limit, batch_id=run_id).records
+        records = scrape_to_raw_store(pages, mart.raw_dir, page_limit, layout, batch_id=run_id).records
         as_files = _as_file_postings(records, summary.run_date)
         gate = gate_postings(as_files, partition_path(f"{mart.runs_dir}/gates", "run_id", run_id))
         summary.raw_jobs, summary.passed = gate.enforce(), True

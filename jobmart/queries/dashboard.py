@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators import dashboard, market, sketches, skills
+from jobmart.operators.star_joins import facts_with, named_links
 from jobmart.plans import reporting
-from jobmart.schemas import BRIDGE, FACT, LOCATION, SKILL
+from jobmart.schemas import LOCATION, SKILL
 from jobmart.sources.scratch import work_folder
-from jobmart.sources.tables import read_table
 from jobmart.sources.warehouse import Warehouse
 
 PREVIEW_DATABASE = "job_market_preview"
@@ -79,23 +79,20 @@ def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how old postings are when they are first scraped."""
-    return sketches.age_quantiles(read_table(spark, data_dir, FACT), read_table(spark, data_dir, LOCATION.table))
-
-
-def _skill_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, BRIDGE), read_table(spark, data_dir, SKILL.table)
+    return sketches.age_quantiles(facts_with(Warehouse(spark, data_dir), {LOCATION: ["city"]}, "inner"))
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills that are asked for together, and how much more often than by chance."""
-    return skills.skill_pairs(skills.named_links(*_skill_tables(spark, data_dir)))
+    return skills.skill_pairs(named_links(Warehouse(spark, data_dir)))
 
 
 def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacks of three to five skills that employers often ask for together."""
-    return skills.skill_bundles(skills.named_links(*_skill_tables(spark, data_dir)))
+    return skills.skill_bundles(named_links(Warehouse(spark, data_dir)))
 
 
 def spread_skill_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every skill that shared postings connect to a hand-set one."""
-    return skills.spread_categories(*_skill_tables(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir)
+    return skills.spread_categories(named_links(warehouse), warehouse.table(SKILL.table))

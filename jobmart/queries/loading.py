@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators import audit, star_rows
+from jobmart.operators.joins import lookup
 from jobmart.plans import dimensions, loading, retention
 from jobmart.queries.inputs import RULES, RUN_ID, staged_postings, working_warehouse
 from jobmart.schemas import BRIDGE, COMPANY, DATE, EXPERIENCE, FACT, LOCATION, SKILL, STAR_TABLES, Dimension
@@ -90,10 +91,9 @@ def load_skill_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that loading the staging store adds, showing which of their skills are new."""
     warehouse = working_warehouse(spark, data_dir)
     load = loading.load_warehouse(warehouse, staged_postings(spark, data_dir), RUN_ID, RULES)
-    links = warehouse.table(BRIDGE).join(load.new_jobs, "posting_id")
-    return links.join(_members(warehouse, SKILL, data_dir), SKILL.id).select(
-        "job_id", "skill_name", F.col("added").alias("new_skill"), "posting_id", "skill_id"
-    )
+    skills = materialize(_members(warehouse, SKILL, data_dir).withColumnRenamed("added", "new_skill"))
+    links = lookup(warehouse.table(BRIDGE), skills, [SKILL.id], "posting_id").join(load.new_jobs, "posting_id")
+    return links.select("job_id", "skill_name", "new_skill", "posting_id", "skill_id")
 
 
 def load_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,20 +49,19 @@ class Warehouse:
         if self.database and self.spark.catalog.tableExists(self._catalog_name(name)):
             self.spark.catalog.refreshTable(self._catalog_name(name))
 
-    def register(self, views: Mapping[str, str]) -> None:
+    def register(self, views: Mapping[str, str], relocate: bool = False) -> None:
         """Enter the tables into the catalog, with ``views`` whose SQL names tables as ``{table}``.
 
-        A database that described another folder describes this one afterwards.
+        Tables that the catalog has already are left as they are, unless ``relocate`` points them to this folder.
         """
         folder = folders.qualified(self.spark, self.folder)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :folder", {"folder": folder})
         names = {table: self._catalog_name(table) for table in STAR_TABLES}
         for table, name in names.items():
-            if self.spark.catalog.tableExists(name):
-                statement = f"ALTER TABLE {name} SET LOCATION :path"
-            else:
-                statement = f"CREATE TABLE {name} ({ddl(STAR_TABLES[table])}) USING parquet LOCATION :path"
-            self.spark.sql(statement, {"path": table_path(folder, table)})
+            location, columns = {"path": table_path(folder, table)}, ddl(STAR_TABLES[table])
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION :path", location)
+            if relocate:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", location)
         for view, query in views.items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._catalog_name(view)} AS {query.format(**names)}")
 

@@ -58,31 +58,35 @@ def track_progress(topic: Topic, folder: str) -> DataFrame:
 
 
 def track_daily_scrapes(topic: Topic, folder: str) -> DataFrame:
-    """Per scrape date: its messages, its distinct jobs and the messages that reached the topic on a later day."""
-    counters = dict.fromkeys(("messages", "jobs", "late_messages"), "bigint")
-    result = BatchTable(topic.spark, f"{folder}/result", {"scrape_date": "date", **counters})
+    """Per scrape date: its messages, its distinct jobs and the messages that reached the topic on a later day.
+
+    A stream cannot count distinct values. So the state has one entry for each message and one for each job of a day,
+    and a batch adds to the last snapshot the entries that no earlier batch has seen. Unlike ``dropDuplicates``, the
+    aggregation that keeps this state reduces a much-repeated job before the shuffle.
+    """
+    counters = ("messages", "jobs", "late_messages")
+    result = BatchTable(topic.spark, f"{folder}/result", {"scrape_date": "date", **dict.fromkeys(counters, "bigint")})
 
     appended_on = utc_date(F.col("appended_at"))
-    # A stream cannot count distinct values, so each message yields one row for itself and one for its job, and a
-    # single deduplication drops both the redeliveries and the jobs that their day has seen before.
-    sighted = F.create_map(F.lit("message"), F.concat_ws(":", *MESSAGE_ID), F.lit("job"), F.col("job_id"))
-    is_message = F.col("kind") == "message"
-    daily = (
+    sighted = F.create_map(F.lit(True), F.concat_ws(":", *MESSAGE_ID), F.lit(False), F.col("job_id"))
+    entries = (
         decode(topic.read_stream(), ["job_id", "scraped_at"])
         .where(is_decoded())
         .withColumn("scrape_date", F.coalesce(written_date(F.col("scraped_at")), appended_on))
-        .withColumn("is_late", appended_on > F.col("scrape_date"))
-        .select("scrape_date", "is_late", F.explode(sighted).alias("kind", "id"))
+        .withColumns({"is_late": appended_on > F.col("scrape_date"), "batch_time": F.current_timestamp()})
+        .select("scrape_date", "is_late", "batch_time", F.explode(sighted).alias("is_message", "id"))
         .where(is_filled(F.col("id")))
-        .dropDuplicates(["scrape_date", "kind", "id"])
-        .groupBy("scrape_date")
-        .agg(
-            F.count_if(is_message).alias("messages"),
-            F.count_if(~is_message).alias("jobs"),
-            F.count_if(is_message & F.col("is_late")).alias("late_messages"),
-        )
+        .groupBy("scrape_date", "is_message", "id")
+        .agg(F.bool_or("is_late").alias("is_late"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    drain(daily, folder, result.write, mode="complete")
+
+    def update(touched: DataFrame, batch_no: int) -> None:
+        is_message = F.col("is_message")
+        increments = [flag.cast("bigint") for flag in (is_message, ~is_message, is_message & F.col("is_late"))]
+        counts = result.latest(before=batch_no).union(touched.where("is_new").select("scrape_date", *increments))
+        result.write(counts.groupBy("scrape_date").agg(*[F.sum(name).alias(name) for name in counters]), batch_no)
+
+    drain(entries, folder, update, mode="update")
     return result.latest()
 
 

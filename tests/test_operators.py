@@ -108,7 +108,8 @@ def test_categories_spread_along_a_chain_and_no_further(spark):
     skills = [{"skill_id": no, "skill_name": name} for no, name in enumerate(names)]
     skills[0]["category"] = "x"
     bridge = links_of(spark, [[0, 1], [1, 2], [2, 3], [4, 99], [3, 99]]).toDF("posting_id", "skill_id")
-    assert tuples(spread_categories(bridge, frame(spark, "dim_skill", skills))) == [
+    dimension = frame(spark, "dim_skill", skills)
+    assert tuples(spread_categories(bridge.join(dimension, "skill_id"), dimension)) == [
         *[(name, "x", step) for step, name in enumerate("abcd")],
         ("island", None, None),
         ("unused", None, None),
