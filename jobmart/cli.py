@@ -219,7 +219,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         report = args.command(spark or create_session(), args)
-    except validation.GateFailure as failure:
+    except (validation.GateFailure, FileNotFoundError) as failure:
         logging.getLogger(__name__).error("%s", failure)
         return 1
     if report is not None:

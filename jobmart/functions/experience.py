@@ -43,7 +43,7 @@ def label_years(label: Column) -> Column:
 
 def min_years(years: Column) -> Column:
     """The lower bound of ``label_years``; null if it overflows an int."""
-    return F.rtrim(F.substring_index(years, "-", 1), F.lit("+")).try_cast("int")
+    return F.btrim(F.substring_index(years, "-", 1), F.lit("+")).try_cast("int")
 
 
 def max_years(years: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import NUMBER, SPACES, WHITE_SPACE, ascii_digits, fold, or_default, slugify, strip
+from jobmart.functions.text import NUMBER, SPACES, ascii_digits, fold, or_default, slugify, strip
 
 UNKNOWN = "Unknown"
 UNKNOWN_KEYWORD = "unknown"
@@ -33,7 +33,7 @@ def skill_names(tags: Column) -> Column:
 
 def unbulleted_skill(tag: Column) -> Column:
     """A skill name without the list bullets that scraping leaves in front of it."""
-    return F.ltrim(fold(tag), F.lit(BULLET + WHITE_SPACE))
+    return F.regexp_replace(fold(tag), rf"\A(?:{BULLET}{SPACES})++", "")
 
 
 def days_ago(posted_date: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.arrival import ARRIVAL_TYPE
-from jobmart.functions.postings import keyword_slug
+from jobmart.functions.postings import keyword_or_unknown, keyword_slug
 from jobmart.schemas import Columns
 
 RECORD_KEY = ("keyword_slug", "job_id")
@@ -74,6 +74,14 @@ def sightings_applied() -> Column:
     return F.col("earlier_sightings") + F.col("batch_sightings")
 
 
+def count_received(sightings: DataFrame) -> DataFrame:
+    """Per keyword slug, its commonest ``keyword`` and the sightings ``received``, with or without a job id."""
+    spellings = sightings.groupBy(keyword_or_unknown(F.col("keyword")).alias("keyword")).count()
+    return spellings.groupBy(keyword_slug(F.col("keyword")).alias("keyword_slug")).agg(
+        F.max_by("keyword", F.struct("count", "keyword")).alias("keyword"), F.sum("count").alias("received")
+    )
+
+
 def count_merge(records: DataFrame) -> DataFrame:
     """Per keyword slug, what the last merge did. A new job that came twice was appended once and updated once."""
     appended = F.count_if(F.col("earlier_sightings") == 0)

@@ -34,6 +34,16 @@ def hashed_terms(terms: Column) -> Column:
     return F.array_append(F.sort_array(buckets), _BIAS)
 
 
+def _term_counts(rows: DataFrame, *group: str) -> dict[tuple, np.ndarray]:
+    """How often each bucket occurs in the ``buckets`` of each group's rows. One bounded row per group is fetched."""
+    counts = rows.select(*group, F.explode("buckets").alias("bucket")).groupBy(*group, "bucket").count()
+    packed = counts.groupBy(*group).agg(F.flatten(F.collect_list(F.array("bucket", "count"))).alias("pairs"))
+    return {
+        tuple(key): np.bincount(pairs[0::2], weights=pairs[1::2], minlength=_TERMS)
+        for *key, pairs in packed.toArrow().to_pandas().itertuples(index=False)
+    }
+
+
 def _best_class(spark: SparkSession, terms: Column, weights: np.ndarray) -> Column:
     """The class whose weights sum highest over a row's terms, its score, and all scores' ``exp`` relative to it."""
     shared = spark.sparkContext.broadcast(weights)
@@ -54,8 +64,8 @@ def predict_held_out(rows: DataFrame, key: str, default: str, labels_per_model:
     Rows fall into folds by their terms, and each fold is predicted from the labels of the others, so no row meets a
     model that has seen it. ``default`` is predicted only if no row has a label.
     """
-    hashed = rows.withColumn("terms", hashed_terms(F.col("terms")))
-    examples = materialize(hashed.withColumn("fold", F.pmod(F.hash("terms"), F.lit(FOLDS))))
+    hashed = rows.select(key, "label", hashed_terms(F.col("terms")).alias("buckets"))
+    examples = materialize(hashed.withColumn("fold", F.pmod(F.hash("buckets"), F.lit(FOLDS))))
     labelled = examples.where(F.col("label").isNotNull())
     models = math.ceil(labelled.select("label").distinct().count() / labels_per_model)
     if not models:
@@ -69,16 +79,16 @@ def predict_held_out(rows: DataFrame, key: str, default: str, labels_per_model:
 
 
 def _vote(examples: DataFrame, training: DataFrame, key: str) -> DataFrame | None:
-    terms = training.select("label", "fold", F.explode("terms").alias("term"))
-    counted = terms.groupBy("fold", "term", "label").count().toArrow().to_pandas()
-    if counted.empty:
+    counted = _term_counts(training, "label", "fold")
+    labels = sorted({label for label, _ in counted})
+    if not labels:
         return None
-    label_no, labels = pd.factorize(counted["label"], sort=True)
     counts = np.zeros((FOLDS, _TERMS, len(labels)), np.float32)
-    counts[counted["fold"], counted["term"], label_no] = counted["count"]
+    for (label, fold), of_label in counted.items():
+        counts[fold, :, labels.index(label)] = of_label
     weights = np.concatenate([_log_probabilities(np.delete(counts, fold, axis=0).sum(axis=0)) for fold in range(FOLDS)])
 
-    terms_in_fold = F.transform("terms", lambda term: F.col("fold") * _TERMS + term)
+    terms_in_fold = F.transform("buckets", lambda bucket: F.col("fold") * _TERMS + bucket)
     best = examples.select(key, "label", _best_class(examples.sparkSession, terms_in_fold, weights).alias("best"))
     prediction = text_array(labels)[F.col("best.index")]
     return best.select(key, "label", prediction.alias("prediction"), "best.score", "best.mass")
@@ -108,10 +118,9 @@ def k_means(rows: DataFrame, clusters: int, min_gain: float = 0.005) -> DataFram
     points = materialize(rows.withColumn("buckets", F.array_distinct(hashed_terms(F.col("terms")))))
 
     def sums_by(cluster: Column) -> np.ndarray:
-        members = points.withColumn("cluster", cluster).select("cluster", F.explode("buckets").alias("term"))
-        counted = members.groupBy("term", "cluster").count().toArrow().to_pandas()
         sums = np.zeros((_TERMS, clusters))
-        sums[counted["term"], counted["cluster"]] = counted["count"]
+        for (number,), of_cluster in _term_counts(points.withColumn("cluster", cluster), "cluster").items():
+            sums[:, number] = of_cluster
         return sums
 
     def nearest(centres: np.ndarray) -> Column:

@@ -18,6 +18,8 @@ from jobmart.sources.scratch import materialize
 
 # An element is an example of a card if it holds exactly one title and this many different fields in all.
 FIELDS_IN_A_CARD = 5
+# An element with more descendants than this is a container, not a field.
+ELEMENTS_IN_A_FIELD = 6
 
 
 def propose_selectors(pages: DataFrame, layout: Layout = BOARD_LAYOUT, proposals: int = 3) -> DataFrame:
@@ -104,13 +106,13 @@ def _elements(pages: DataFrame, layout: Layout) -> DataFrame:
 
         parent = F.try_element_at(element["ancestors"], F.lit(-1))
         selectors = F.concat(own[index], next_to(parent, " > "), next_to(element["previous"], " + "))
-        carried = [element[name].alias(name) for name in ("tag", "text", "ancestors")]
+        carried = [element[name].alias(name) for name in ("tag", "text", "size", "ancestors")]
         return F.struct(index.alias("index"), selectors.alias("selectors"), *carried)
 
     return (
         locate_cards(parse_pages(pages, layout), layout)
         .withColumn("own_selectors", F.transform(page, own_selectors))
         .select("page_id", "card_rule", F.inline(F.transform(page, describe)))
-        .withColumn("value", _value(F.col("text")))
-        .drop("text")
+        .withColumn("value", F.when(F.col("size") <= ELEMENTS_IN_A_FIELD, _value(F.col("text"))))
+        .drop("text", "size")
     )

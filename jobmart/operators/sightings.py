@@ -84,7 +84,8 @@ def upsert_history(raw: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.when(~is_stored, F.min("run_date")).alias("run_date"))
         .select("run_date", "keyword_slug", F.lit(1).alias("appended"), F.lit(0).alias("merged"))
     )
-    merged = incoming.select("run_date", "keyword_slug", F.lit(0), is_filled(F.col("job_id")).cast("int"))
+    per_keyword = raw.groupBy("run_date", "keyword").agg(F.count_if(is_filled(F.col("job_id"))).alias("merged"))
+    merged = per_keyword.select("run_date", _slug(), F.lit(0).alias("appended"), "merged")
     runs_so_far = Window.partitionBy("keyword_slug").orderBy(F.asc_nulls_first("run_date"))
     return (
         appended.union(merged)

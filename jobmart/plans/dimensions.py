@@ -1,8 +1,6 @@
 """Setting up the warehouse and adding members to its dimensions."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.experience import STANDARD_LABELS
@@ -45,20 +43,11 @@ def add_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame,
     # One aggregation does the work of a distinct and an anti join, and reduces a much-repeated member in every task.
     seen = members.select(*key, F.lit(False).alias("is_stored")).union(stored)
     new = seen.groupBy(*key).agg(F.bool_or("is_stored").alias("is_stored")).where(~F.col("is_stored"))
-    used = highest_id(warehouse, [(dimension.table, dimension.id), (dimension.used_by, dimension.foreign_key)])
+    used = warehouse.highest_id(dimension.table, dimension.id, dimension.foreign_key)
     numbered = with_new_ids(new, key, dimension.id, used)
     warehouse.append(dimension.table, numbered.withColumns(member_attributes(dimension, rules)))
 
 
-def highest_id(warehouse: Warehouse, columns: Iterable[tuple[str, str]]) -> Column:
-    """The highest value in the given ``(table, column)`` pairs, at least 0.
-
-    Pass the referring column too: otherwise a new row could take the id of a dangling key and inherit its rows.
-    """
-    highest = [warehouse.table(table).agg(F.max(column)).scalar() for table, column in columns if warehouse.has(table)]
-    return F.greatest(*highest, F.lit(0))
-
-
 def with_member_ids(rows: DataFrame, warehouse: Warehouse, *dimensions: Dimension) -> DataFrame:
     """Add each dimension's foreign key to rows that have its natural key and a ``posting_id``."""
     tables = []

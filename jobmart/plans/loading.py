@@ -18,7 +18,7 @@ from jobmart.operators import star_rows
 from jobmart.operators.market import wide_postings
 from jobmart.operators.ordering import with_new_ids
 from jobmart.operators.star_rows import LoadRules
-from jobmart.plans.dimensions import add_members, highest_id, init_warehouse, with_member_ids
+from jobmart.plans.dimensions import add_members, init_warehouse, with_member_ids
 from jobmart.schemas import BRIDGE, FACT, FACT_DIMENSIONS, SKILL, STAGED_POSTING
 from jobmart.session import run_together
 from jobmart.sources import folders
@@ -77,8 +77,10 @@ def load_staging_folder(
     warehouse: Warehouse, staging_dir: str, run_id: str | None = None, rules: LoadRules | None = None
 ) -> Load:
     """Load a whole staging store."""
-    records = staging_store(warehouse.spark, staging_dir).read()
-    return load_warehouse(warehouse, in_load_order(records), run_id or manual_run_id(), rules)
+    store = staging_store(warehouse.spark, staging_dir)
+    if not store.exists():
+        raise FileNotFoundError(f"Nothing is staged in {staging_dir}.")
+    return load_warehouse(warehouse, in_load_order(store.read()), run_id or manual_run_id(), rules)
 
 
 def in_load_order(records: DataFrame) -> DataFrame:
@@ -114,12 +116,10 @@ def decide_load(warehouse: Warehouse, checked: DataFrame, run_id: str | Column,
 
     Skipped duplicates add members too, because members are added before duplicates are known.
     """
-    previous = Load.latest(warehouse)
-    if previous.is_decided() and not previous.is_complete():
-        complete_load(previous, resumed=True)
-    load = Load(warehouse, previous.number + 1)
+    load = Load(warehouse, recover(warehouse).number + 1)
     accepted = checked.where(~star_rows.is_rejected()).drop("problems")
     member_keys = [key.alias(name) for name, key in star_rows.member_keys(rules).items()]
+    used = warehouse.highest_id(FACT, "posting_id", "posting_id")
 
     def write_journal() -> None:
         new_jobs = star_rows.first_of_new_jobs(accepted, warehouse.table(FACT)).select(
@@ -130,7 +130,6 @@ def decide_load(warehouse: Warehouse, checked: DataFrame, run_id: str | Column,
             skill_names(F.col("skills")).alias("skills"),
             F.struct(*star_rows.fact_attributes(), F.lit(run_id).alias("run_id")).alias("fact"),
         )
-        used = highest_id(warehouse, [(FACT, "posting_id"), (BRIDGE, "posting_id")])
         journal = save(with_new_ids(new_jobs, ["job_id"], "posting_id", used), load.path("new_jobs"))
         save(star_rows.count_load(checked, journal), load.path("counters"))
 
@@ -145,6 +144,12 @@ def decide_load(warehouse: Warehouse, checked: DataFrame, run_id: str | Column,
     return load
 
 
+def recover(warehouse: Warehouse) -> Load:
+    """Complete the latest load if it was decided and then stopped, and return it."""
+    latest = Load.latest(warehouse)
+    return complete_load(latest, resumed=True) if latest.is_decided() and not latest.is_complete() else latest
+
+
 def complete_load(load: Load, resumed: bool = False) -> Load:
     """The second half of a load. When ``resumed``, whatever an earlier attempt has written is left out."""
     run_together(load.warehouse.spark, lambda: write_facts(load, resumed), lambda: add_skills(load))

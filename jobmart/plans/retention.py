@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from jobmart.plans.dimensions import define_views
+from jobmart.plans.loading import recover
 from jobmart.schemas import BRIDGE, DIMENSIONS, FACT
 from jobmart.session import run_together
 from jobmart.sources import folders
@@ -16,13 +17,14 @@ from jobmart.sources.warehouse import Warehouse
 def purge_old_postings(source: Warehouse, generations_dir: str, cutoff: datetime) -> Warehouse:
     """Write and return a warehouse without the facts loaded before ``cutoff`` and without their skill links.
 
-    Deleting from Parquet means rewriting, so every purge makes a new ``generation=<n>`` in ``generations_dir`` and only
-    reads the old one. A purge that is stopped can therefore simply be repeated. The warehouse's database, if it has
+    Deleting from Parquet means rewriting, so every purge makes a new ``generation=<n>`` in ``generations_dir`` and
+    keeps the old one. A purge that is stopped can therefore simply be repeated. The warehouse's database, if it has
     one, switches to the new generation once that is complete.
     """
     spark = source.spark
     if cutoff.tzinfo is None:
         raise ValueError("The cut-off needs a time zone.")
+    recover(source)
     target = Warehouse(spark, folders.next_numbered(spark, generations_dir, "generation"), source.database)
     facts = source.table(FACT)
     is_old = F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp")

@@ -98,13 +98,12 @@ def load_skill_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: table sizes before a load that stops short of its links, and after each of two more loads."""
-    warehouse = working_warehouse(spark, data_dir)
+    warehouse, staged = working_warehouse(spark, data_dir), staged_postings(spark, data_dir)
     stages = {"stored_rows": _table_sizes(warehouse)}
     dimensions.init_warehouse(warehouse, RULES)
-    checked = loading.check_rows(staged_postings(spark, data_dir))
-    loading.write_facts(loading.decide_load(warehouse, checked, RUN_ID, RULES))
+    loading.write_facts(loading.decide_load(warehouse, loading.check_rows(staged), RUN_ID, RULES))
     for stage in ("rows_after_resume", "rows_after_repeat"):
-        loading.complete_load(loading.decide_load(warehouse, checked, RUN_ID, RULES))
+        loading.load_warehouse(Warehouse(spark, warehouse.folder), staged, RUN_ID, RULES)
         stages[stage] = _table_sizes(warehouse)
     sizes = reduce(DataFrame.union, [rows.withColumn("stage", F.lit(stage)) for stage, rows in stages.items()])
     return sizes.groupBy("table_name").pivot("stage", list(stages)).sum("rows")

@@ -16,9 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.functions.postings import keyword_slug
 from jobmart.functions.text import text_array
-from jobmart.operators.merge import RECORD_COLUMNS, as_records, count_merge, merge_records
+from jobmart.operators.merge import RECORD_COLUMNS, as_records, count_merge, count_received, merge_records
 from jobmart.operators.ordering import in_order, number_within
 from jobmart.schemas import RAW_POSTING, STAGED_POSTING, Columns
 from jobmart.session import set_defaults
@@ -30,6 +29,7 @@ from jobmart.sources.tables import empty_table, partition_path, read_parquet, re
 
 COUNTER_COLUMNS: Columns = {
     "keyword_slug": "string",
+    "keyword": "string",
     "received": "bigint",
     "total_jobs": "bigint",
     "appended_count": "bigint",
@@ -67,9 +67,13 @@ class KeywordStore:
     requires_job_id: bool
     initial: DataFrame | None = None
 
+    def exists(self) -> bool:
+        """Whether any record has been written."""
+        return folders.holds_data(self.spark, self._path)
+
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """All records, or only those of the keywords in some rows of ``counters``."""
-        if self._exists():
+        if self.exists():
             return _only(self._scan(), touched_by)
         initial = self._initial_records()
         records = merge_records(initial, initial.limit(0), "initial", self.fields)
@@ -96,15 +100,14 @@ class KeywordStore:
         once, so materialize it if it is costly.
         """
         batch_id = batch_id or uuid.uuid4().hex
-        slug = keyword_slug(F.col("keyword")).alias("keyword_slug")
-        touched = materialize(batch.groupBy(slug).agg(F.count("*").alias("received")))
+        touched = materialize(count_received(batch))
 
         def merge_into(stored: DataFrame) -> None:
             latest_fields = batch.columns if refreshed is None else refreshed
             merged = merge_records(stored, self._as_records(batch), batch_id, latest_fields)
             rewrite_partitions(_laid_out(merged), self._path, "output")
 
-        if not self._exists():
+        if not self.exists():
             merge_into(self._initial_records())
         else:
             try:
@@ -136,9 +139,6 @@ class KeywordStore:
     def _columns(self) -> Columns:
         return {**self.fields, **RECORD_COLUMNS, "place": "bigint", "output": "string"}
 
-    def _exists(self) -> bool:
-        return folders.holds_data(self.spark, self._path)
-
     def _scan(self) -> DataFrame:
         # Left alone, Spark starts one task per folder just to list a store.
         listing_tasks = str(parallelism(self.spark))

@@ -4,6 +4,7 @@ Files are read into rows of ``(file_name, run_date, body)``. ``path`` may name o
 Parquet archive that already has these columns, in which a null body stands for a file that no longer exists.
 """
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
@@ -22,6 +23,8 @@ from jobmart.sources.tables import read_parquet, text_table
 _WHOLE_JSON_FILES = {"wholetext": "true", "pathGlobFilter": "*.json", "ignoreMissingFiles": "true"}
 _METADATA = "metadata: struct<keyword: variant, total_jobs: variant, source: variant>"
 
+logger = logging.getLogger(__name__)
+
 
 def read_raw_files(spark: SparkSession, path: str | Sequence[str], run_date: date | None = None) -> DataFrame:
     """The files at one path, or the JSON files of a list; a listed file that has vanished has a null body.
@@ -34,6 +37,8 @@ def read_raw_files(spark: SparkSession, path: str | Sequence[str], run_date: dat
     present = [each for each, exists in found.items() if exists]
     vanished = [] if isinstance(path, str) else [each.rpartition("/")[2] for each in path if not found[each]]
     files = text_table(spark, "file_name", vanished).withColumn("body", F.lit(None).cast("string"))
+    if len(present) < len(found):
+        logger.warning("%d of %d paths of raw files do not exist.", len(found) - len(present), len(found))
     if present:
         bodies = spark.read.format("text").options(**_WHOLE_JSON_FILES).load(present).select(_file_name(), "value")
         files = files.union(bodies).union(blank_files(spark, present))

@@ -3,14 +3,15 @@
 import secrets
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobmart.schemas import STAR_TABLES, ddl
+from jobmart.schemas import BRIDGE, FACT, FACT_DIMENSIONS, STAR_TABLES, ddl
 from jobmart.session import run_together
 from jobmart.sources import folders
-from jobmart.sources.tables import conform, empty_table, read_table, table_path
+from jobmart.sources.tables import conform, empty_table, read_parquet, read_table, rewrite, table_path
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,30 @@ class Warehouse:
         if self.database and self.spark.catalog.tableExists(self._catalog_name(name)):
             self.spark.catalog.refreshTable(self._catalog_name(name))
 
+    def highest_id(self, table: str, id_column: str, foreign_key: str) -> Column:
+        """The id above which a table's new rows are numbered.
+
+        It also covers keys that point to no row: a new row with such an id would inherit the rows that hold it.
+        """
+        stored = self.table(table).agg(F.max(id_column)).scalar()
+        return F.greatest(stored, F.lit(self.highest_foreign_keys.get(foreign_key)), F.lit(0))
+
+    @cached_property
+    def highest_foreign_keys(self) -> dict[str, int | None]:
+        """The highest value of each key column of the fact and the bridge before the first load.
+
+        Loads add no dangling keys, so the large tables are scanned for them only once and the answer is stored.
+        """
+        path, columns = f"{self.folder}/highest_foreign_keys", {"key": "string", "highest": "bigint"}
+        keys = {FACT: [dimension.foreign_key for dimension in FACT_DIMENSIONS], BRIDGE: list(STAR_TABLES[BRIDGE])}
+        present = [table for table in keys if self.has(table)]
+        if not present:
+            return {}
+        if not folders.holds_data(self.spark, path):
+            highest = [self.table(table).agg(*[F.max(key).alias(key) for key in keys[table]]) for table in present]
+            rewrite(reduce(DataFrame.union, [row.unpivot([], None, *columns) for row in highest]).coalesce(1), path)
+        return dict(read_parquet(self.spark, path, columns).collect())
+
     def register(self, views: Mapping[str, str], relocate: bool = False) -> None:
         """Enter the tables into the catalog, with ``views`` whose SQL names tables as ``{table}``.
 

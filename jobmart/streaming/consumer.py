@@ -58,14 +58,11 @@ def consume_next_messages(topic: Topic, store: KeywordStore, folder: str, limit:
     if batch_no:
         unread = unread.where(position > taken_before.agg(F.max(position)).scalar())
     # Only ids compete for the first places; payloads are fetched for the winners.
-    chosen = unread.select(*MESSAGE_ORDER).distinct().orderBy(*MESSAGE_ORDER).limit(limit)
-    with cached(clean_messages(distinct_messages(unread.join(chosen, MESSAGE_ID, "left_semi")))) as cleaned:
+    first = unread.select(*MESSAGE_ORDER).distinct().orderBy(*MESSAGE_ORDER).limit(limit)
+    chosen = first.select(*MESSAGE_ID, F.row_number().over(Window.orderBy(*MESSAGE_ORDER)).alias("message_no"))
+    with cached(clean_messages(distinct_messages(unread.join(chosen, MESSAGE_ID)))) as cleaned:
         store.upsert(set_aside_undecodable(cleaned, batch_no, folder), _batch_id(folder, batch_no))
-        listed = {
-            "message_no": F.row_number().over(Window.orderBy(*MESSAGE_ORDER)),
-            "job_id": or_default(F.col("job_id"), None),
-        }
-        taken = log.write(cleaned.withColumns(listed), batch_no)
+        taken = log.write(cleaned.withColumn("job_id", or_default(F.col("job_id"), None)), batch_no)
     return taken.select("message_no", *MESSAGE_ID, "job_id", F.col("job_id").isNotNull().alias("staged"))
 
 
