@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.operators.joins import lookup
+from jobmart.sizing import spread
 from jobmart.sources.scratch import materialize, materialize_and_count
 
 # A long basket is cut into rows that each pair this many of its items with the later ones, to share out the work.
@@ -51,10 +53,11 @@ def frequent_itemsets(links: DataFrame, owner: str, item: str, min_owners: int,
     Sets grow one item at a time from frequent sets only, rarest item first, so the commonest items start no search.
     MLlib's FP-growth has no size limit and would list every subset of a long basket that recurs.
     """
-    item_counts = materialize(links.groupBy(item).count().where(F.col("count") >= min_owners))
+    common = materialize(links.groupBy(item).count().where(F.col("count") >= min_owners))
     rarest_first = F.sort_array(F.collect_set(F.struct("count", item)))[item]
-    baskets = links.join(item_counts, item).groupBy(owner).agg(rarest_first.alias("items"))
-    weighted = materialize(baskets.groupBy("items").agg(F.count("*").alias("weight")))
+    baskets = lookup(links, common, [item], spread_by=owner).groupBy(owner).agg(rarest_first.alias("items"))
+    # Few bytes of baskets make many candidates, so they are spread wider than Spark would by their size.
+    weighted = spread(materialize(baskets.groupBy("items").agg(F.count("*").alias("weight"))), "items")
 
     candidates = _extended(weighted.withColumn("itemset", F.slice("items", 1, 0)))
     levels = []

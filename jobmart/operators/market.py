@@ -7,9 +7,9 @@ from jobmart.functions.numbers import percent
 from jobmart.functions.postings import keyword_or_unknown
 from jobmart.functions.times import week_start
 from jobmart.operators.ordering import top_per_group
-from jobmart.operators.star_joins import facts_with, named_links
+from jobmart.operators.star_joins import facts_with, named_links, skill_sets
 from jobmart.operators.star_rows import SMALLINT_RANGE
-from jobmart.schemas import BRIDGE, COMPANY, DATE, EXPERIENCE, FACT, LOCATION, SKILL
+from jobmart.schemas import COMPANY, DATE, EXPERIENCE, FACT, LOCATION, SKILL
 from jobmart.sources.warehouse import Warehouse
 
 SHOWN_ATTRIBUTES = {COMPANY: ["company_name"], LOCATION: ["city"], EXPERIENCE: ["label", "level"], DATE: ["full_date"]}
@@ -34,8 +34,7 @@ def flat_postings(warehouse: Warehouse) -> DataFrame:
 
 def _demand(groups: DataFrame, group: str, warehouse: Warehouse) -> DataFrame:
     """``job_count`` per group and skill name, given each ``posting_id``'s group. Names are joined after counting."""
-    skill_sets = warehouse.table(BRIDGE).groupBy("posting_id").agg(F.collect_set(SKILL.id).alias("skill_ids"))
-    links = skill_sets.join(groups, "posting_id").select(group, F.explode("skill_ids").alias(SKILL.id))
+    links = skill_sets(warehouse).join(groups, "posting_id").select(group, F.explode("skill_ids").alias(SKILL.id))
     by_id = links.groupBy(group, SKILL.id).count()
     named = by_id.join(warehouse.table(SKILL.table), SKILL.id)
     return named.groupBy(group, "skill_name").agg(F.sum("count").alias("job_count"))

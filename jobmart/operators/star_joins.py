@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.joins import lookup, lookup_all
 from jobmart.schemas import BRIDGE, FACT, SKILL, Dimension
+from jobmart.sizing import spread
 from jobmart.sources.warehouse import Warehouse
 
 
@@ -22,4 +23,14 @@ def facts_with(warehouse: Warehouse, attributes: Mapping[Dimension, Sequence[str
 def named_links(warehouse: Warehouse) -> DataFrame:
     """``(posting_id, skill_name)`` for the links whose skill is known."""
     names = warehouse.table(SKILL.table).select(SKILL.id, "skill_name")
-    return lookup(warehouse.table(BRIDGE), names, [SKILL.id], "posting_id").select("posting_id", "skill_name")
+    return lookup(_links(warehouse), names, [SKILL.id], "posting_id").select("posting_id", "skill_name")
+
+
+def skill_sets(warehouse: Warehouse) -> DataFrame:
+    """``(posting_id, skill_ids)`` for every posting that has a link."""
+    return _links(warehouse).groupBy("posting_id").agg(F.collect_set(SKILL.id).alias("skill_ids"))
+
+
+def _links(warehouse: Warehouse) -> DataFrame:
+    # Links compress so well that a million of them would otherwise be the work of one task.
+    return spread(warehouse.table(BRIDGE), "posting_id")

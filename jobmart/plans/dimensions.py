@@ -9,6 +9,7 @@ from jobmart.operators.joins import lookup_all
 from jobmart.operators.ordering import with_new_ids
 from jobmart.operators.star_rows import MEMBER_SOURCES, LoadRules, column_problems, member_attributes, member_keys
 from jobmart.schemas import EXPERIENCE, Dimension
+from jobmart.sources.scratch import materialize_and_count
 from jobmart.sources.tables import text_table
 from jobmart.sources.warehouse import Warehouse
 
@@ -42,10 +43,13 @@ def add_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame,
     stored = warehouse.table(dimension.table).select(*key, F.lit(True).alias("is_stored"))
     # One aggregation does the work of a distinct and an anti join, and reduces a much-repeated member in every task.
     seen = members.select(*key, F.lit(False).alias("is_stored")).union(stored)
-    new = seen.groupBy(*key).agg(F.bool_or("is_stored").alias("is_stored")).where(~F.col("is_stored"))
-    used = warehouse.highest_id(dimension.table, dimension.id, dimension.foreign_key)
-    numbered = with_new_ids(new, key, dimension.id, used)
-    warehouse.append(dimension.table, numbered.withColumns(member_attributes(dimension, rules)))
+    marked = seen.groupBy(*key).agg(F.bool_or("is_stored").alias("is_stored"))
+    new, count = materialize_and_count(marked.where(~F.col("is_stored")).select(*key))
+    # Most loads bring no new date or label, and an empty append would still leave a file behind.
+    if count:
+        used = warehouse.highest_id(dimension.table, dimension.id, dimension.foreign_key)
+        numbered = with_new_ids(new, key, dimension.id, used)
+        warehouse.append(dimension.table, numbered.withColumns(member_attributes(dimension, rules)))
 
 
 def with_member_ids(rows: DataFrame, warehouse: Warehouse, *dimensions: Dimension) -> DataFrame:

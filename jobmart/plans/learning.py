@@ -9,8 +9,8 @@ from jobmart.functions.postings import UNKNOWN_KEYWORD
 from jobmart.functions.text import or_default
 from jobmart.operators.models import k_means, predict_held_out
 from jobmart.operators.ordering import top_per_group
-from jobmart.operators.star_joins import facts_with, named_links
-from jobmart.schemas import BRIDGE, EXPERIENCE, FACT, SKILL
+from jobmart.operators.star_joins import facts_with, named_links, skill_sets
+from jobmart.schemas import EXPERIENCE, FACT
 from jobmart.sources.tables import save
 from jobmart.sources.warehouse import Warehouse
 
@@ -34,14 +34,13 @@ def predict_keywords(warehouse: Warehouse, output_dir: str) -> DataFrame:
 
 
 def _with_terms(facts: DataFrame, warehouse: Warehouse, label: Column, *more: Column) -> DataFrame:
-    skill_term = F.concat_ws(":", F.lit("skill"), SKILL.id)
-    skills = warehouse.table(BRIDGE).groupBy("posting_id").agg(F.collect_set(skill_term).alias("skills"))
+    skill_terms = F.transform("skill_ids", lambda skill_id: F.concat_ws(":", F.lit("skill"), skill_id))
     words = F.col("words")
     word_pairs = F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1)))
     title_terms = F.flatten(F.array_repeat(F.concat(words, F.array_compact(word_pairs)), TITLE_WEIGHT))
-    terms = F.concat(title_terms, F.coalesce("skills", F.array()), F.array(*more))
+    terms = F.concat(title_terms, F.coalesce(skill_terms, F.array()), F.array(*more))
     return (
-        facts.join(skills, "posting_id", "left")
+        facts.join(skill_sets(warehouse), "posting_id", "left")
         .withColumn("words", F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
         .select("posting_id", label.alias("label"), terms.alias("terms"))
     )

@@ -152,8 +152,9 @@ def recover(warehouse: Warehouse) -> Load:
 
 def complete_load(load: Load, resumed: bool = False) -> Load:
     """The second half of a load. When ``resumed``, whatever an earlier attempt has written is left out."""
-    run_together(load.warehouse.spark, lambda: write_facts(load, resumed), lambda: add_skills(load))
-    write_links(load, resumed)
+    if not load.new_jobs.isEmpty():
+        run_together(load.warehouse.spark, lambda: write_facts(load, resumed), lambda: add_skills(load))
+        write_links(load, resumed)
     folders.mark(load.warehouse.spark, load.path(_COMPLETE))
     return load
 

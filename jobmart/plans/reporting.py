@@ -10,7 +10,7 @@ from jobmart.operators.market import flat_postings
 from jobmart.operators.sketches import distinct_counts, run_sketches
 from jobmart.session import run_together
 from jobmart.sources import folders
-from jobmart.sources.tables import rewrite, rewrite_partitions
+from jobmart.sources.tables import create_database, rewrite, rewrite_partitions
 from jobmart.sources.warehouse import Warehouse
 
 
@@ -21,7 +21,7 @@ def refresh_dashboard(warehouse: Warehouse, dashboard_dir: str, database: str) -
     """
     spark = warehouse.spark
     folder = folders.qualified(spark, dashboard_dir)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :folder", {"folder": folder})
+    create_database(spark, database, folder)
     table = cache(warehouse.table)
 
     def publish(name: str, rows: DataFrame) -> DataFrame:

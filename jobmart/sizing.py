@@ -28,7 +28,7 @@ def tasks_for(rows: DataFrame) -> int:
     return min(max(math.ceil(estimated_bytes(rows) / _BYTES_PER_TASK), _FEWEST_TASKS), parallelism(rows.sparkSession))
 
 
-def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Give every core a share of a small scan before costly work on its rows. A large scan is left as it is."""
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share a small scan out over all cores, by a key without hot values. A large scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *unique_key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < cores else rows

@@ -40,6 +40,12 @@ def text_table(spark: SparkSession, column: str, values: Sequence[str]) -> DataF
     return spark.createDataFrame(pa.table({column: pa.array(values, pa.string())}))
 
 
+def create_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Create a catalog database for external tables in ``folder``, unless it exists. Dropping it drops no data."""
+    location = folders.qualified(spark, f"{folder}/_database")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION :location", {"location": location})
+
+
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Exactly the given columns of ``rows``, in their order and with their types."""
     return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobmart.schemas import BRIDGE, FACT, FACT_DIMENSIONS, STAR_TABLES, ddl
 from jobmart.session import run_together
 from jobmart.sources import folders
-from jobmart.sources.tables import conform, empty_table, read_parquet, read_table, rewrite, table_path
+from jobmart.sources.tables import conform, create_database, empty_table, read_parquet, read_table, rewrite, table_path
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class Warehouse:
         Tables that the catalog has already are left as they are, unless ``relocate`` points them to this folder.
         """
         folder = folders.qualified(self.spark, self.folder)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :folder", {"folder": folder})
+        create_database(self.spark, self.database, folder)
         names = {table: self._catalog_name(table) for table in STAR_TABLES}
         for table, name in names.items():
             location, columns = {"path": table_path(folder, table)}, ddl(STAR_TABLES[table])
