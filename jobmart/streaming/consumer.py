@@ -10,11 +10,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobmart.functions.arrival import message_of
 from jobmart.functions.text import or_default
+from jobmart.operators.merge import RECORD_KEY, sightings_applied
 from jobmart.operators.messages import clean_messages, distinct_messages, is_decoded
 from jobmart.schemas import STAGED_POSTING
 from jobmart.sources.keyword_store import KeywordStore
-from jobmart.sources.scratch import cached
+from jobmart.sources.scratch import cached, materialize
 from jobmart.sources.topic import MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_ORDER, Topic
 from jobmart.streaming.batches import BatchTable, drain
 
@@ -47,6 +49,19 @@ def consume_to_staging(
     drain(distinct_messages(topic.read_stream()), folder, stage)
 
 
+def applied_messages(store: KeywordStore) -> DataFrame:
+    """Per staged job, how many messages have been ``applied`` to it so far. Later batches do not change the result."""
+    return materialize(store.read().select(*RECORD_KEY, sightings_applied().alias("applied")))
+
+
+def reconcile_restart(store: KeywordStore, at_stop: DataFrame) -> DataFrame:
+    """Per staged job, the messages applied up to the ``applied_messages`` of a stop and since, and its last message."""
+    before = F.coalesce("applied", F.lit(0))
+    sessions = [before.alias("first_session"), (sightings_applied() - before).alias("second_session")]
+    records = store.read().join(at_stop, list(RECORD_KEY), "left")
+    return records.select(*RECORD_KEY, *sessions, *message_of(F.col("last_arrival")))
+
+
 def consume_next_messages(topic: Topic, store: KeywordStore, folder: str, limit: int) -> DataFrame:
     """Stage the next ``limit`` messages in order of arrival and list them. The next call goes on after the last."""
     columns = {"message_no": "int", **{name: MESSAGE_COLUMNS[name] for name in MESSAGE_ORDER}, "job_id": "string"}

@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving time, so that a result that depends on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = create_session("local[*]", settings)
+    # A task gets a second attempt, as on a cluster.
+    session = create_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from jobmart.operators.components import connected_components
@@ -39,6 +40,17 @@ def test_new_ids_are_unique_and_nearly_dense(skewed):
     assert len(set(ids)) == 6000 and min(ids) > 100 and max(ids) < 100 + 2 * 6000
 
 
+def test_tasks_that_fail_and_run_again_hand_out_the_same_ids(skewed):
+    def fail_first_attempt(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() % 2 == 0:
+            raise RuntimeError("staged task failure")
+
+    numbered = with_new_ids(skewed.repartition(4, "id"), ["id"], "new", F.lit(0))
+    assert tuples(materialize(numbered.mapInArrow(fail_first_attempt, numbered.schema))) == tuples(numbered)
+
+
 def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, skewed):
     table = spark.range(6).select(F.col("id").alias("key"), (F.col("id") * 10).alias("value"))
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}

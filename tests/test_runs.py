@@ -106,7 +106,7 @@ def test_the_command_line_takes_pages_to_the_dashboard_step_by_step(spark, tmp_p
         return cli.main(command.replace("@", f"{tmp_path}/").split(), spark)
 
     land(tmp_path / "pages", "result_pages", PAGES)
-    assert run("gate --files @files --output @reports") == 1
+    assert run("gate --files @files --output @reports") == run("load --mart @mart") == 1
     for command in (
         "scrape --pages @pages --mart @mart --page-limit 3",
         "export-json --mart @mart --store raw --output @files",
