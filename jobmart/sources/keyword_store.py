@@ -20,7 +20,7 @@ from jobmart.functions.text import text_array
 from jobmart.operators.merge import RECORD_COLUMNS, as_records, count_merge, count_received, merge_records
 from jobmart.operators.ordering import in_order, number_within
 from jobmart.schemas import RAW_POSTING, STAGED_POSTING, Columns
-from jobmart.session import set_defaults
+from jobmart.session import run_together, set_defaults
 from jobmart.sizing import parallelism
 from jobmart.sources import folders
 from jobmart.sources.damage import SPARK_FAILURES, read_undamaged
@@ -100,7 +100,9 @@ class KeywordStore:
         once, so materialize it if it is costly.
         """
         batch_id = batch_id or uuid.uuid4().hex
-        touched = materialize(count_received(batch))
+
+        def count_batch() -> DataFrame:
+            return materialize(count_received(batch))
 
         def merge_into(stored: DataFrame) -> None:
             latest_fields = batch.columns if refreshed is None else refreshed
@@ -108,8 +110,9 @@ class KeywordStore:
             rewrite_partitions(_laid_out(merged), self._path, "output")
 
         if not self.exists():
-            merge_into(self._initial_records())
+            touched, _ = run_together(self.spark, count_batch, lambda: merge_into(self._initial_records()))
         else:
+            touched = count_batch()
             try:
                 merge_into(self.read(touched))
             except SPARK_FAILURES as failure:

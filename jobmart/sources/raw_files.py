@@ -2,17 +2,18 @@
 
 Files are read into rows of ``(file_name, run_date, body)``. ``path`` may name one JSON file, a folder of them, or a
 Parquet archive that already has these columns, in which a null body stands for a file that no longer exists.
+The files of a backlog lie in subfolders ``run_date=YYYY-MM-DD``, which then count as part of their name.
 """
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.json_values import json_integer, json_string, posting_fields, posting_json_fields
+from jobmart.functions.text import first_match
 from jobmart.functions.times import today, utc_date
 from jobmart.schemas import RAW_POSTING, TABLES, ddl
 from jobmart.sizing import spread
@@ -29,7 +30,7 @@ logger = logging.getLogger(__name__)
 def read_raw_files(spark: SparkSession, path: str | Sequence[str], run_date: date | None = None) -> DataFrame:
     """The files at one path, or the JSON files of a list; a listed file that has vanished has a null body.
 
-    JSON files do not say which run they belong to; they get ``run_date``, by default today.
+    JSON files outside a run's subfolder get ``run_date``, by default today.
     """
     if isinstance(path, str) and is_archive(path):
         return spread(read_parquet(spark, path, TABLES["raw_files"]), "file_name")
@@ -42,7 +43,7 @@ def read_raw_files(spark: SparkSession, path: str | Sequence[str], run_date: dat
     if present:
         bodies = spark.read.format("text").options(**_WHOLE_JSON_FILES).load(present).select(_file_name(), "value")
         files = files.union(bodies).union(blank_files(spark, present))
-    return files.select("file_name", F.lit(run_date or today()).alias("run_date"), "body")
+    return files.select("file_name", run_of_file(F.lit(run_date or today())), "body")
 
 
 def blank_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -51,20 +52,20 @@ def blank_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     Spark lists such files but neither scans nor streams them.
     """
     scan = spark.read.format("binaryFile").options(**_WHOLE_JSON_FILES).load(paths)
-    listed = text_table(spark, "file_name", [unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()])
+    listed = text_table(spark, "file_name", scan.inputFiles()).select(_file_name("file_name"))
     return listed.join(scan.select(_file_name()), "file_name", "left_anti").withColumn("body", F.lit(""))
 
 
 def stream_raw_files(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The files as they land. A JSON file belongs to the run of the UTC day on which it was written."""
+    """The files as they land. Outside a run's subfolder, a JSON file belongs to the UTC day on which it was written."""
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if is_archive(path):
         return reader.schema(ddl(TABLES["raw_files"])).parquet(folders.as_pattern(path))
-    scan = reader.format("text").options(**_WHOLE_JSON_FILES).load(path)
-    run_date = utc_date(F.col("_metadata.file_modification_time"))
-    return scan.select(_file_name(), run_date.alias("run_date"), F.col("value").alias("body"))
+    scan = reader.format("text").options(**_WHOLE_JSON_FILES, recursiveFileLookup="true").load(path)
+    files = scan.select(_file_name(), "_metadata.file_modification_time", F.col("value").alias("body"))
+    return files.select("file_name", run_of_file(utc_date(F.col("file_modification_time"))), "body")
 
 
 def is_archive(path: str) -> bool:
@@ -72,8 +73,15 @@ def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _file_name() -> Column:
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+def run_of_file(default: Column) -> Column:
+    """The ``run_date`` that a ``file_name`` starts with, else the default."""
+    named = first_match(F.col("file_name"), "(?<=^run_date=)[^/]+(?=/)")
+    return F.coalesce(named.try_cast("date"), default).alias("run_date")
+
+
+def _file_name(uri_column: str = "_metadata.file_path") -> Column:
+    path = F.url_decode(F.replace(F.col(uri_column), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, "/((run_date=[^/]+/)?[^/]+)$", 1).alias("file_name")
 
 
 def open_files(files: DataFrame, element_type: str) -> DataFrame:

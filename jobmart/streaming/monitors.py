@@ -16,7 +16,7 @@ from jobmart.operators.file_quality import CRITICAL_FIELDS, gate_failures, gate_
 from jobmart.operators.messages import decode, distinct_messages, is_decoded
 from jobmart.operators.sightings import identified
 from jobmart.sizing import spread
-from jobmart.sources.raw_files import blank_files, file_postings, is_archive, stream_raw_files
+from jobmart.sources.raw_files import blank_files, file_postings, is_archive, run_of_file, stream_raw_files
 from jobmart.sources.scratch import cached
 from jobmart.sources.topic import MESSAGE_ID, Topic
 from jobmart.streaming.batches import BatchTable, drain
@@ -144,7 +144,7 @@ def watch_raw_files(spark: SparkSession, path: str, folder: str, max_files_per_b
         if not is_archive(path):
             reported = failures.read().where(F.col("batch_no") < batch_no)
             new_blanks = blank_files(spark, [path]).join(reported, "file_name", "left_anti")
-            files = files.unionByName(new_blanks.withColumn("run_date", F.lit(today())))
+            files = files.unionByName(new_blanks.select("*", run_of_file(F.lit(today()))))
         with cached(gate_files(file_postings(spread(files, "file_name"), CRITICAL_FIELDS))) as gated:
             failures.write(gate_failures(gated), batch_no)
             verdicts = (

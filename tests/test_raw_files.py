@@ -11,11 +11,12 @@ from jobmart.plans import publishing, validation
 from jobmart.queries import raw_files as queries
 from jobmart.sources.raw_files import file_postings, read_raw_files
 from jobmart.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
+from jobmart.streaming.monitors import watch_raw_files
 from tests.support import FIRST_DAY, FIRST_MOMENT, delivery, dicts, frame, posting, raw_file, tuples
 
 
 def write_files(folder, *files):
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     for file in files:
         (folder / file["file_name"]).write_text(file["body"], encoding="utf-8")
     return str(folder)
@@ -82,6 +83,18 @@ def test_a_folder_is_read_with_its_broken_and_blank_files_set_aside(spark, tmp_p
     ]
 
 
+def test_subfolders_give_the_files_of_a_backlog_their_runs(spark, tmp_path):
+    backlog, second_day = tmp_path / "backlog", FIRST_DAY.replace(day=12)
+    write_files(backlog / f"run_date={FIRST_DAY}", raw_file("same.json", [posting("a")]))
+    write_files(backlog / f"run_date={second_day}", text_file("same.json", ""))
+
+    gated = validation.gate_raw_files(spark, str(backlog), str(tmp_path / "reports")).verdicts
+    watched = watch_raw_files(spark, str(backlog), str(tmp_path / "watch"))
+
+    expected = [(FIRST_DAY, 1, 1, 0, True), (second_day, 1, 0, 1, False)]
+    assert tuples(gated.drop("raw_jobs")) == tuples(watched) == expected
+
+
 def test_the_report_on_a_single_file_lists_its_commonest_values(spark, tmp_path):
     without_company = {name: value for name, value in posting("").items() if name != "company"}
     jobs = [without_company, posting("", company=None), posting(None, skills=[]), posting(None, skills=None)]
