@@ -15,7 +15,7 @@ from jobmart.sources.warehouse import Warehouse
 
 
 def init_warehouse(warehouse: Warehouse, rules: LoadRules | None = None) -> None:
-    """Create the tables that are absent, add the standard experience labels that are, and define the views."""
+    """Create the tables and add the standard experience labels where they are absent, and define the views."""
     rules = rules or LoadRules()
     warehouse.create_tables()
     if rules.standard_labels:

@@ -10,6 +10,7 @@ from jobmart.functions.arrival import backlog_arrival, file_arrival
 from jobmart.functions.postings import keyword_slug
 from jobmart.functions.selectors import BOARD_LAYOUT, Layout
 from jobmart.operators.cleaning import clean_postings
+from jobmart.operators.joins import lookup
 from jobmart.operators.messages import record_messages
 from jobmart.operators.sightings import identified
 from jobmart.operators.star_rows import LoadRules
@@ -148,7 +149,8 @@ def catch_up(files: DataFrame, mart: Mart, rules: LoadRules | None = None) -> Da
     """
     rows = materialize(file_postings(files))
     verdicts = gate_postings(rows, f"{mart.runs_dir}/backlog_gate").verdicts
-    passing = rows.where(F.col("job_no").isNotNull()).join(verdicts.where("passed"), "run_date", "left_semi")
+    passed_runs = verdicts.where("passed").select("run_date")
+    passing = lookup(rows.where(F.col("job_no").isNotNull()), passed_runs, ["run_date"], spread_by="file_name")
     cleaned = materialize(clean_postings(passing, "run_date", backlog_arrival()))
 
     slug = keyword_slug(F.col("keyword"))
