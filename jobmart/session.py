@@ -1,10 +1,11 @@
 """Creating a Spark session for the mart, and running independent Spark jobs side by side."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -36,6 +37,11 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+def send_code_with_tasks() -> None:
+    """Let this package's Python functions travel with their tasks, so that executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time and return their results. A failure is raised once all have ended."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
