@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.joins import lookup, lookup_all
-from jobmart.sources.scratch import materialize, materialize_and_count
+from jobmart.sources.scratch import discard, materialize, materialize_and_count
 
 
 def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
@@ -25,7 +25,8 @@ def connected_components(memberships: DataFrame, node: str, group: str) -> DataF
         around = edges.withColumn("end", ends).select(F.col("end").alias("node"), ends.alias("candidate"))
         renaming = materialize(around.groupBy("node").agg(_lowest("candidate", len(renamings)).alias("component")))
         renamings.append(renaming)
-        edges, remaining = materialize_and_count(_contracted(edges, renaming))
+        spent, (edges, remaining) = edges, materialize_and_count(_contracted(edges, renaming))
+        discard(spent)
 
     labels = renamings.pop() if renamings else edges.toDF("node", "component")
     for renaming in reversed(renamings):

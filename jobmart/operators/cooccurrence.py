@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.joins import lookup
 from jobmart.sizing import spread
-from jobmart.sources.scratch import materialize, materialize_and_count
+from jobmart.sources.scratch import discard, materialize, materialize_and_count
 
 # A long basket is cut into rows that each pair this many of its items with the later ones, to share out the work.
 _HEADS_PER_ROW = 64
@@ -59,16 +59,17 @@ def frequent_itemsets(links: DataFrame, owner: str, item: str, min_owners: int,
     # Few bytes of baskets make many candidates, so they are spread wider than Spark would by their size.
     weighted = spread(materialize(baskets.groupBy("items").agg(F.count("*").alias("weight"))), "items")
 
-    candidates = _extended(weighted.withColumn("itemset", F.slice("items", 1, 0)))
-    levels = []
-    for _ in range(2, max_size + 1):
-        candidates = _extended(candidates)
-        counts = candidates.groupBy("itemset").agg(F.sum("weight").alias("owners"))
+    candidates, levels = _extended(weighted.withColumn("itemset", F.slice("items", 1, 0))), []
+    for size in range(2, max_size + 1):
+        extended = _extended(spread(candidates, "items") if levels else candidates)
+        counts = extended.groupBy("itemset").agg(F.sum("weight").alias("owners"))
         frequent, found = materialize_and_count(counts.where(F.col("owners") >= min_owners))
         levels.append(frequent)
-        if not found:
+        if not found or size == max_size:
             break
-        candidates = candidates.join(frequent, "itemset", "left_semi")
+        survivors = lookup(extended.where(F.size("items") > 0), frequent.select("itemset"), ["itemset"], "items")
+        spent, candidates = candidates, materialize(survivors)
+        discard(spent)
     return reduce(DataFrame.union, levels)
 
 

@@ -9,6 +9,7 @@ from jobmart.sizing import parallelism, tasks_for
 
 # ``monotonically_increasing_id`` keeps a row's number within its task in this many low bits, and the task above them.
 _ROW_BITS = 33
+PLACES_PER_TASK = 1 << _ROW_BITS
 
 
 def in_order(rows: DataFrame, *order: str) -> DataFrame:
@@ -33,14 +34,14 @@ def number_within(placed: DataFrame, group: str, name: str) -> DataFrame:
     return numbered.drop("_slice", "_shift")
 
 
-def with_new_ids(rows: DataFrame, key: Sequence[str], name: str, highest_used: Column) -> DataFrame:
+def with_new_ids(rows: DataFrame, key: Sequence[str], name: str, highest_used: int) -> DataFrame:
     """Give each row an id of its own above ``highest_used``, without a shuffle.
 
     Tasks take ids in turns, so the gaps stay small enough for any number of loads. Rows are sorted by their ``key``
     first, so that a task that runs again hands out the same ids.
     """
     tasks = parallelism(rows.sparkSession)
-    row_no = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    row_no = F.monotonically_increasing_id() % PLACES_PER_TASK
     new_id = highest_used + 1 + row_no * tasks + F.spark_partition_id()
     return rows.coalesce(tasks).sortWithinPartitions(*key).withColumn(name, new_id)
 

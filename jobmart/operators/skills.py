@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.numbers import percent
 from jobmart.operators.cooccurrence import frequent_itemsets, pair_counts, to_baskets
 from jobmart.operators.ordering import top_per_group
-from jobmart.sources.scratch import materialize, materialize_and_count
+from jobmart.sources.scratch import discard, materialize, materialize_and_count
 
 
 def _counted_pairs(links: DataFrame) -> tuple[DataFrame, int]:
@@ -67,8 +67,9 @@ def spread_categories(links: DataFrame, skills: DataFrame, neighbours: int = 5)
             .groupBy("skill_name")
             .agg(F.min_by("category", "rank_no").alias("category"), F.lit(step).alias("round_no"))
         )
-        size_before = size
+        spent, size_before = settled, size
         settled, size = materialize_and_count(settled.unionByName(reached))
+        discard(spent)
         if size == size_before:
             break
     return stored.select("skill_name").join(settled, "skill_name", "left")

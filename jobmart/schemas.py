@@ -39,17 +39,22 @@ STAGED_POSTING: Columns = {
     "cleaned_at": "string",
 }
 
+_PAGE: Columns = {
+    "page_id": "bigint",
+    "scrape_id": "bigint",
+    "run_date": "date",
+    "keyword": "string",
+    "page_no": "int",
+    "scraped_at": "string",
+    "html": "string",
+}
+_FILE: Columns = {"file_name": "string", "run_date": "date", "body": "string"}
+
 FEED_TABLES: Mapping[str, Columns] = {
-    "result_pages": {
-        "page_id": "bigint",
-        "scrape_id": "bigint",
-        "run_date": "date",
-        "keyword": "string",
-        "page_no": "int",
-        "scraped_at": "string",
-        "html": "string",
-    },
-    "raw_files": {"file_name": "string", "run_date": "date", "body": "string"},
+    "result_pages": _PAGE,
+    "redesigned_pages": {**_PAGE, "front_end": "string"},
+    "raw_files": _FILE,
+    "staging_files": _FILE,
     "raw_postings": {"arrival_id": "bigint", "run_date": "date", **RAW_POSTING},
     "topic_messages": {
         "message_offset": "bigint",

@@ -1,12 +1,13 @@
 """The few file-system calls that jobs need, through Hadoop so that they work on any shared storage."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,10 +23,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, names anything."""
+    file_system, location = _open(spark, pattern)
+    return len(file_system.globStatus(location) or ()) > 0
+
+
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether anything lies in ``folder`` apart from what Spark hides, such as the leftovers of a failed write."""
-    file_system, pattern = _open(spark, f"{folder}/[^_.]*")
-    return len(file_system.globStatus(pattern) or ()) > 0
+    return matches_any(spark, f"{folder}/[^_.]*")
 
 
 def numbered(folder: str, column: str, number: int) -> str:
@@ -51,6 +57,33 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It is an error if there is one already."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    file_system, location = _open(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _open(spark, new_path)[1]):
+        raise FileExistsError(f"Cannot rename {path} to {new_path}.")
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _open(spark, folder)
+    file_system.mkdirs(location)
+
+
 def create_temporary(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new name in ``parent``, which is removed again when the application ends."""
     folder = f"{parent}/jobmart-scratch-{uuid.uuid4().hex}"
@@ -60,6 +93,13 @@ def create_temporary(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def remove_temporary(spark: SparkSession, folder: str) -> None:
+    """Remove, ahead of time, a folder that ``create_temporary`` has made in this application. Any other stays."""
+    file_system, location = _open(spark, folder)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def as_pattern(path: str) -> str:
     """A pattern that matches only ``path``. A file stream takes a plain path only if it is an existing folder."""
     parent, separator, name = path.rstrip("/").rpartition("/")

@@ -1,28 +1,35 @@
 """Intermediate results and work folders, kept in the shared folder ``spark.checkpoint.dir``."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.session import is_local
 from jobmart.sources import folders
 from jobmart.sources.tables import save
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[DataFrame]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on a single machine may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    Only a session on a single machine may do without one. It then uses the folder that ``JOBMART_SCRATCH_DIR`` names,
+    or else one inside Spark's warehouse folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="jobmart-"))
-    return context.getCheckpointDir()
+    return os.environ.get("JOBMART_SCRATCH_DIR") or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,16 +41,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a written copy.
 
     The copy cuts the lineage, outlives lost executors, lets later steps read only their columns and tells the planner
-    its true size. It is removed when the application ends.
+    its true size. It lasts until it is discarded, its ``scratch_scope`` is left or the application ends.
     """
     spark = rows.sparkSession
-    return save(rows, f"{folders.create_temporary(spark, shared_folder(spark))}/rows")
+    folder = folders.create_temporary(spark, shared_folder(spark))
+    copy = save(rows, f"{folder}/rows")
+    _folder_of[copy] = folder
+    _made_in_scope.get([]).append(copy)
+    return copy
 
 
-def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, also counting the rows as they are written. Loops use it to see when they are done."""
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    """Like ``materialize``, also computing one aggregate over the rows as they are written."""
     written = Observation()
-    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+    return materialize(rows.observe(written, measure.alias("measure"))), written.get["measure"]
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, also counting the rows. Loops use it to see when they are done."""
+    return materialize_and_measure(rows, F.count("*"))
+
+
+def discard(*copies: DataFrame) -> None:
+    """Free the files of copies that ``materialize`` has made and that nothing will read again. Others are ignored."""
+    for copy in copies:
+        if folder := _folder_of.pop(copy, None):
+            folders.remove_temporary(copy.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard all copies that are made within a block when it ends."""
+    made: list[DataFrame] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        discard(*made)
 
 
 @contextmanager

@@ -40,6 +40,14 @@ def text_table(spark: SparkSession, column: str, values: Sequence[str]) -> DataF
     return spark.createDataFrame(pa.table({column: pa.array(values, pa.string())}))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, those of no bytes too. The list stays in the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     """Create a catalog database for external tables in ``folder``, unless it exists. Dropping it drops no data."""
     location = folders.qualified(spark, f"{folder}/_database")
@@ -62,9 +70,9 @@ def save_report(rows: DataFrame, path: str) -> DataFrame:
     return save(rows, folders.next_numbered(rows.sparkSession, path, "edition"))
 
 
-def rewrite(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+def rewrite(rows: DataFrame, path: str) -> DataFrame:
     """Write a table or partition that the library itself names and maintains, in place of its last version."""
-    rows.write.mode("overwrite").parquet(path, compression=compression)
+    rows.write.mode("overwrite").parquet(path)
     return _as_written(rows, path)
 
 

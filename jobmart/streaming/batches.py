@@ -1,13 +1,14 @@
 """What all streaming jobs share: draining a stream, and tables that are written batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.schemas import Columns
+from jobmart.schemas import Columns, ddl
 from jobmart.session import set_defaults
 from jobmart.sources import folders
+from jobmart.sources.scratch import scratch_scope
 from jobmart.sources.tables import empty_table, read_parquet, rewrite
 
 # No message may be dropped for being late, so state has no horizon. RocksDB keeps it on disk instead of the heap.
@@ -24,10 +25,11 @@ def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], obj
 
     Progress is kept in ``<folder>/progress`` and moves on only after ``handle`` has returned. After a crash the same
     batch comes again under the same number, so ``handle`` must give the same outcome when it is repeated.
+    Whatever a batch materializes is freed after it.
     """
     set_defaults(stream.sparkSession, STATE_SETTINGS)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(scratch_scope()(handle)).trigger(availableNow=True).start().awaitTermination()
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,12 @@ class BatchTable:
             return empty_table(self.spark, columns)
         return read_parquet(self.spark, self.path, columns)
 
+    def read_batches(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of some written batches. The others are not even listed."""
+        paths = list(map(self._partition, numbers))
+        reader = self.spark.read.schema(ddl(self.columns))
+        return reader.parquet(*paths) if paths else empty_table(self.spark, self.columns)
+
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch that is completely written, for a table whose batches are snapshots."""
         end = (folders.highest_number(self.spark, self.path, "batch_no") or 0) + 1 if before is None else before

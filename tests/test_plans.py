@@ -6,11 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from jobmart.functions.arrival import sighting_arrival
+from jobmart.operators.key_filter import KeyFilter, without_keys
 from jobmart.operators.messages import clean_messages, is_decoded
 from jobmart.queries import cleaning, dashboard, pages, raw_files, sightings, stores
+from jobmart.session import run_together
 from jobmart.sizing import spread
+from jobmart.sources import folders
 from jobmart.sources.keyword_store import raw_store
-from jobmart.sources.scratch import materialize, shared_folder
+from jobmart.sources.scratch import materialize, scratch_scope, shared_folder
 from jobmart.sources.tables import read_table
 from tests.support import frame, posting, settings, tuples
 
@@ -83,6 +86,21 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_frees_its_own_intermediate_results_and_no_others(spark):
+    (outside,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: materialize(spark.range(1, numPartitions=1)))[0].inputFiles()
+    assert folders.exists(spark, outside) and not folders.exists(spark, inside)
+
+
+def test_a_key_filter_keeps_every_key_and_nearly_nothing_else_without_a_shuffle(spark):
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 10)
+    hits = KeyFilter(keys).hits(rows, "id")
+    assert "Exchange hash" not in plan_of(hits)
+    assert hits.where("id % 10 = 0").count() == 10_000 and hits.count() < 10_010
+    assert without_keys(rows, keys).count() == 90_000
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
