@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import ASCII_NUMBER, NUMBER, SPACES, ascii_digits, first_match
+from jobmart.functions.text import ASCII_NUMBER, NUMBER, SPACES, ascii_digits, first_match, lower
 
 NOT_SPECIFIED = "Not specified"
 UNKNOWN_LEVEL = "unknown"
@@ -24,7 +24,7 @@ LEVELS = tuple(LEVEL_FROM_YEARS)
 
 def specified(text: Column) -> Column:
     """The text, with every way of stating nothing turned into "Not specified"."""
-    says_nothing = text.isNull() | F.lower(text).isin("", "unknown", NOT_SPECIFIED.lower())
+    says_nothing = text.isNull() | lower(text).isin("", "unknown", NOT_SPECIFIED.lower())
     return F.when(says_nothing, NOT_SPECIFIED).otherwise(text)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import NUMBER, SPACES, ascii_digits, fold, or_default, slugify, strip
+from jobmart.functions.text import NUMBER, SPACES, ascii_digits, fold, lower, or_default, slugify, strip
 
 UNKNOWN = "Unknown"
 UNKNOWN_KEYWORD = "unknown"
@@ -17,9 +17,9 @@ DAYS_PER_UNIT = {"hour": 0, "day": 1, "week": 7, "month": 30}
 def city(location: Column) -> Column:
     """The last piece of "District, City, Country" that is not the home country; abroad, that is the country."""
     pieces = F.transform(F.split(location, ","), strip)
-    last_piece = F.try_element_at(F.filter(pieces, lambda piece: F.lower(piece) != HOME_COUNTRY.lower()), F.lit(-1))
+    last_piece = F.try_element_at(F.filter(pieces, lambda piece: lower(piece) != HOME_COUNTRY.lower()), F.lit(-1))
     return (
-        F.when(F.lower(or_default(location, UNKNOWN)) == UNKNOWN.lower(), UNKNOWN)
+        F.when(lower(or_default(location, UNKNOWN)) == UNKNOWN.lower(), UNKNOWN)
         .when(fold(location).startswith("remote"), "Remote")
         .otherwise(F.coalesce(last_piece, strip(location)))
     )
@@ -42,7 +42,7 @@ def days_ago(posted_date: Column) -> Column:
     digits = ascii_digits(F.regexp_extract(posted_date, age, 1))
     amount = F.least(F.concat(F.lit("0"), digits).try_cast("double"), F.lit(2.0**31))
     unit_days = F.create_map(*[F.lit(part) for entry in DAYS_PER_UNIT.items() for part in entry])
-    return (F.try_element_at(unit_days, F.lower(F.regexp_extract(posted_date, age, 2))) * amount).try_cast("int")
+    return (F.try_element_at(unit_days, lower(F.regexp_extract(posted_date, age, 2))) * amount).try_cast("int")
 
 
 def keyword_or_unknown(keyword: Column) -> Column:

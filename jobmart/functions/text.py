@@ -23,9 +23,14 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def lower(text: Column | str) -> Column:
+    """Lower-case by Unicode's rules. Spark's plain ``lower`` follows the JVM's locale, so that I may lose its dot."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def fold(text: Column) -> Column:
     """Strip and lower-case."""
-    return F.lower(strip(text))
+    return lower(strip(text))
 
 
 def is_filled(text: Column) -> Column:
@@ -40,7 +45,7 @@ def or_default(text: Column, default: str | None) -> Column:
 
 def slugify(text: Column, separator: str) -> Column:
     """Keep the lower-cased runs of a-z and 0-9, joined by ``separator``."""
-    return F.btrim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", separator), F.lit(separator))
+    return F.btrim(F.regexp_replace(lower(text), "[^a-z0-9]+", separator), F.lit(separator))
 
 
 def first_match(text: Column, *patterns: str) -> Column:
