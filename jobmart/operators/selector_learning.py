@@ -1,69 +1,71 @@
-"""Learning selectors for a new layout from the values that the known layouts have yielded.
+"""Learning selectors for new layouts from the values that the known layouts have yielded.
 
-A redesign changes the markup, but the board keeps showing the same employers, places and skills. An element whose text
-is a known value of a field is therefore taken as an example of that field, and selectors are scored on the examples.
+A redesign changes the markup, but the board keeps showing the same jobs, employers, places and skills. An element whose
+text is a known value of a field is therefore an example of that field. The largest element around the links to one job,
+where its parent links to others too, is an example of a card. Selectors are scored on the examples.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions import cards
-from jobmart.functions.selectors import BOARD_LAYOUT, Layout
-from jobmart.functions.text import first_match, or_default
+from jobmart.functions.selectors import BOARD_LAYOUT, Layout, text_of
+from jobmart.functions.text import first_match, lower, or_default, text_array
 from jobmart.operators.joins import lookup
 from jobmart.operators.ordering import top_per_group
-from jobmart.operators.pages import CARD_FIELDS, locate_cards, only_cards, parse_pages, read_cards
+from jobmart.operators.pages import CARD_FIELDS, only_cards, read_cards
 from jobmart.session import run_together
+from jobmart.sources.html import with_elements
 from jobmart.sources.scratch import materialize
 
-# An element is an example of a card if it holds exactly one title and this many different fields in all.
-FIELDS_IN_A_CARD = 5
-# An element with more descendants than this is a container, not a field.
-ELEMENTS_IN_A_FIELD = 6
+LAYOUT_FIELDS = ("card", "title", *CARD_FIELDS)
+# Below these, what looks like examples is taken for chance: their share of a selector's matches, and of the cards.
+MIN_PRECISION = 0.2
+MIN_SHARE_OF_CARDS = 0.1
 
 
-def propose_selectors(pages: DataFrame, layout: Layout = BOARD_LAYOUT, proposals: int = 3) -> DataFrame:
-    """The best CSS selectors for the card and for each field, per ``card_rule``; rule 0 means unrecognised pages.
+def propose_selectors(new_pages: DataFrame, known_pages: DataFrame, layout: Layout = BOARD_LAYOUT) -> DataFrame:
+    """Per ``front_end`` of the new pages and ``field``, the best CSS ``selector``; null if none convinces.
 
-    ``precision`` is the share of a selector's matches that are examples, ``coverage`` compares its examples with those
-    of the selector that finds the most, and ``score`` is their harmonic mean.
+    ``known_pages`` are read with ``layout``. ``precision`` is the share of a selector's matches that are examples,
+    ``coverage`` compares its examples with the most that any selector finds, and ``score`` is their harmonic mean.
     """
     elements, known = run_together(
-        pages.sparkSession,
-        lambda: materialize(_elements(pages, layout)),
-        lambda: materialize(_known_values(pages, layout)),
+        new_pages.sparkSession,
+        lambda: materialize(_elements(new_pages.select("front_end", "html"), layout)),
+        lambda: materialize(_known_values(known_pages.select("html"), layout)),
     )
-    valued = lookup(elements.where(F.col("value").isNotNull()), known, ["value"], spread_by="page_id")
-    fields = valued.withColumn("field", F.explode("fields")).where((F.col("field") != "title") | (F.col("tag") == "a"))
-    containers = (
-        fields.select("page_id", F.explode("ancestors").alias("index"), "field")
-        .groupBy("page_id", "index")
-        .agg(*[F.count_if(F.col("field") == field).alias(field) for field in ("title", *CARD_FIELDS)])
-        .where((F.col("title") == 1) & (sum(F.signum(field) for field in ("title", *CARD_FIELDS)) >= FIELDS_IN_A_CARD))
-    )
-    card_examples = elements.join(containers, ["page_id", "index"], "left_semi").withColumn("field", F.lit("card"))
-
-    def count_by_selector(rows: DataFrame, *more: str) -> DataFrame:
-        return rows.withColumn("selector", F.explode("selectors")).groupBy("card_rule", "selector", *more).count()
-
-    hits = materialize(count_by_selector(fields.unionByName(card_examples, allowMissingColumns=True), "field"))
-    most_hits = hits.groupBy("card_rule", "field").agg(F.max("count").alias("most_examples"))
+    valued = lookup(elements.where(F.col("value").isNotNull()), known, ["value"], spread_by="selectors")
+    fields = valued.withColumn("field", F.explode("fields")).where((F.col("field") == "title") == F.col("is_job_link"))
+    card_examples = elements.where("is_card").withColumn("field", F.lit("card"))
+    examples = fields.unionByName(card_examples, allowMissingColumns=True)
+
+    def by_selector(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        selected = rows.withColumn("selector", F.explode("selectors"))
+        return selected.groupBy("front_end", "selector", *more).agg(F.sum("count").alias(name))
+
+    hits = materialize(by_selector(examples, "examples", "field"))
+    most_hits = hits.groupBy("front_end", "field").agg(F.max("examples").alias("most_examples"))
+    card_counts = elements.groupBy("front_end").agg(F.sum(F.col("count") * F.col("is_card").cast("int")).alias("cards"))
     precision, coverage = F.col("examples") / F.col("matches"), F.col("examples") / F.col("most_examples")
     scored = (
-        hits.withColumnRenamed("count", "examples")
-        .join(count_by_selector(elements).withColumnRenamed("count", "matches"), ["card_rule", "selector"])
-        .join(most_hits, ["card_rule", "field"])
+        hits.join(by_selector(elements, "matches"), ["front_end", "selector"])
+        .join(most_hits, ["front_end", "field"])
+        .join(card_counts, "front_end")
+        .where((precision >= MIN_PRECISION) & (F.col("examples") >= MIN_SHARE_OF_CARDS * F.col("cards")))
         .withColumns({"precision": precision, "coverage": coverage, "score": 2 / (1 / precision + 1 / coverage)})
     )
-    best_first = [F.desc("score"), F.col("selector").contains(" "), ~F.col("selector").contains("["), "selector"]
-    return top_per_group(scored, ["card_rule", "field"], best_first, proposals).select(
-        "card_rule", "field", "rank_no", "selector", "examples", "matches", "precision", "coverage", "score"
+    best_first = [F.desc("score"), F.col("selector").contains(" "), ~F.col("selector").rlike(r"[.\[]"), "selector"]
+    best = top_per_group(scored, ["front_end", "field"], best_first, 1)
+    wanted = new_pages.select("front_end").distinct().withColumn("field", F.explode(text_array(LAYOUT_FIELDS)))
+    return wanted.join(best, ["front_end", "field"], "left").select(
+        "front_end", "field", "selector", "examples", "matches", "precision", "coverage", "score"
     )
 
 
 def _value(text: Column) -> Column:
-    """What stays the same in a field's text from layout to layout: its letters and digits, without work terms."""
-    return or_default(F.regexp_replace(F.lower(cards.location(text)), r"[^\p{L}\p{N}]+", ""), None)
+    """A hash of what stays the same in a field's text from layout to layout: letters and digits, without work terms."""
+    return F.md5(F.nullif(F.regexp_replace(lower(cards.location(text)), r"[^\p{L}\p{N}]+", ""), F.lit("")))
 
 
 def _known_values(pages: DataFrame, layout: Layout) -> DataFrame:
@@ -83,36 +85,56 @@ def _known_values(pages: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _own_selectors(element: Column) -> Column:
+    """The selectors without a combinator that match an element."""
+
+    def having(name: Column, test: str, value: Column) -> Column:
+        quotable = F.when(~value.contains("'"), or_default(value, None))
+        return F.concat(element["tag"], F.lit("["), name, F.lit(f"{test}'"), quotable, F.lit("']"))
+
+    path = F.regexp_replace(element["href"], r"\Ahttps?://[^/]*", "")
+    by_path = having(F.lit("href"), "*=", first_match(path, r"\A/[^?#']+/", r"(?<=\?)[^=&']+"))
+    by_job_id = F.when(element["job_id"].isNotNull(), F.concat(element["tag"], F.lit("[data-jobid]")))
+    class_names = F.regexp_extract_all(element["classes"], F.lit(r"(?<!\S)[\w-]+(?!\S)"), 0)
+    attributes = F.filter(F.map_entries(element["other_attributes"]), lambda pair: pair["key"].rlike(r"\A[\w:-]+\z"))
+    listed = [
+        F.array(element["tag"], by_path, by_job_id),
+        F.transform(class_names, lambda name: F.concat_ws(".", element["tag"], name)),
+        F.transform(attributes, lambda pair: having(pair["key"], "=", pair["value"])),
+    ]
+    return F.array_distinct(F.array_compact(F.flatten(F.array_compact(F.array(*listed)))))
+
+
 def _elements(pages: DataFrame, layout: Layout) -> DataFrame:
-    """One row per element with its value and the ``selectors`` that would match it."""
-    page, own = F.col("elements"), F.col("own_selectors")
+    """The ``count`` of elements that are alike in value, in what they are examples of and in matching ``selectors``."""
+    page, own, jobs = F.col("elements"), F.col("own_selectors"), F.col("jobs_inside")
 
-    def own_selectors(element: Column) -> Column:
-        def having(attribute: str, value: Column) -> Column:
-            return F.concat(element["tag"], F.lit(f"[{attribute}*='"), or_default(value, None), F.lit("']"))
+    def job_of(element: Column) -> Column:
+        is_job_link = (element["tag"] == "a") & element["href"].contains(layout.job_path)
+        return F.when(is_job_link, cards.job_id(F.lit(""), element["href"], layout))
 
-        path = F.regexp_replace(element["href"], r"\Ahttps?://[^/]*", "")
-        stable_path = first_match(path, r"\A/[^?#']+/", r"(?<=\?)[^=&']+")
-        class_names = F.split(F.coalesce(element["classes"], F.lit("")), r"[\s']+")
-        by_class = F.transform(class_names, lambda name: having("class", name))
-        by_job_id = F.when(element["job_id"].isNotNull(), F.concat(element["tag"], F.lit("[data-jobid]")))
-        selectors = F.concat(F.array(element["tag"], having("href", stable_path), by_job_id), by_class)
-        return F.array_distinct(F.array_compact(selectors))
+    def jobs_inside(element: Column, index: Column) -> Column:
+        return F.size(F.array_compact(F.array_distinct(F.slice("jobs", index + 1, element["size"] + 1))))
 
     def describe(element: Column, index: Column) -> Column:
         def next_to(other: Column, combinator: str) -> Column:
             joined = F.transform(F.get(own, other), lambda context: F.concat_ws(combinator, context, element["tag"]))
             return F.coalesce(joined, F.array())
 
-        parent = F.try_element_at(element["ancestors"], F.lit(-1))
-        selectors = F.concat(own[index], next_to(parent, " > "), next_to(element["previous"], " + "))
-        carried = [element[name].alias(name) for name in ("tag", "text", "size", "ancestors")]
-        return F.struct(index.alias("index"), selectors.alias("selectors"), *carried)
+        selectors = F.concat(own[index], next_to(element["parent"], " > "), next_to(element["previous"], " + "))
+        is_card = (jobs[index] == 1) & (F.coalesce(F.get(jobs, element["parent"]), F.lit(0)) > 1)
+        return F.struct(
+            selectors.alias("selectors"),
+            is_card.alias("is_card"),
+            F.col("jobs")[index].isNotNull().alias("is_job_link"),
+            text_of(element, F.col("texts")).alias("text"),
+        )
 
     return (
-        locate_cards(parse_pages(pages, layout), layout)
-        .withColumn("own_selectors", F.transform(page, own_selectors))
-        .select("page_id", "card_rule", F.inline(F.transform(page, describe)))
-        .withColumn("value", F.when(F.col("size") <= ELEMENTS_IN_A_FIELD, _value(F.col("text"))))
-        .drop("text", "size")
+        with_elements(pages)
+        .withColumns({"own_selectors": F.transform(page, _own_selectors), "jobs": F.transform(page, job_of)})
+        .withColumn("jobs_inside", F.transform(page, jobs_inside))
+        .select("front_end", F.inline(F.transform(page, describe)))
+        .groupBy("front_end", "selectors", "is_card", "is_job_link", _value(F.col("text")).alias("value"))
+        .count()
     )

@@ -1,15 +1,18 @@
 """Extraction and paging, against a plain Python reading of the same pages."""
 
+import json
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from jobmart.functions.selectors import Layout, Selector
+from jobmart.functions.selectors import Selector
 from jobmart.operators.pages import only_cards, read_cards
 from jobmart.operators.selector_learning import propose_selectors
-from jobmart.plans import scraping
+from jobmart.plans import redesign, scraping
 from jobmart.queries import pages as queries
 from jobmart.schemas import RAW_POSTING
+from jobmart.sources import html
 from jobmart.sources.keyword_store import raw_store, with_job_no
 from tests import page_model
 from tests.support import assert_same_rows, card, dicts, frame, page, tuples
@@ -105,16 +108,33 @@ def test_card_rules_and_job_ids(spark):
         heading("/jobs/p/bare"): ["bare"],
         card("whole") + card("cut")[:70]: ["whole", "cut"],
     }
-    pages = frame(spark, "result_pages", [page(no, html) for no, html in enumerate(expected)])
+    pages = frame(spark, "result_pages", [page(no, source) for no, source in enumerate(expected)])
     assert tuples(only_cards(read_cards(pages, fields=())), "page_id", "card_no", "job_id") == [
         (no, card_no, job_id) for no, ids in enumerate(expected.values()) for card_no, job_id in enumerate(ids, 1)
     ]
 
 
-def test_pages_with_problems_are_reported_and_do_not_stop_the_rest(spark, tmp_path):
-    # The character number is made up to be too long for Python to convert.
-    unparsable = f"<p>&#{'9' * 5000};</p>"
-    pages = [page(1, unparsable), page(2, card("a") + '<article data-jobid="ad"></article>'), page(3, None)]
+def test_pages_are_read_as_a_browser_would(spark):
+    def within_card(body, title="T"):
+        return f'<div class="job-card"><h2><a href="/jobs/p/1">{title}</a></h2>{body}</div>'
+
+    cases = [
+        ("<svg><title/></svg>" + card("a"), "job_id", "a"),
+        (f"&#{'9' * 5000};" + card("a"), "job_id", "a"),
+        ("<div>" * 600 + card("a"), "company", "Acme"),
+        (within_card('<a href="/jobs/c/1">Acme<div></a>Cairo</div> more'), "company", "Acme"),
+        (within_card('<li><a class="tag" href="/t">Go<li>SQL</a>'), "skills", ["Go", "SQL"]),
+        (within_card("", title="<svg><title>Hot</title></svg> Dev"), "title", "Hot Dev"),
+    ]
+    pages = frame(spark, "result_pages", [page(no, case[0]) for no, case in enumerate(cases)])
+    found = {row["page_id"]: row for row in dicts(read_cards(pages))}
+    assert [found[no][field] for no, (_, field, _) in enumerate(cases)] == [case[2] for case in cases]
+
+
+def test_pages_with_problems_are_reported_and_do_not_stop_the_rest(spark, tmp_path, monkeypatch):
+    parse = html.parse_html
+    monkeypatch.setattr(html, "parse_html", lambda source, tags: parse(None if source == "fatal" else source, tags))
+    pages = [page(1, "fatal"), page(2, card("a") + '<article data-jobid="ad"></article>'), page(3, None)]
 
     postings = scraping.extract_archive(frame(spark, "result_pages", pages), str(tmp_path))
 
@@ -140,7 +160,7 @@ def test_paging_rules(spark):
         (2, 3, "<h1>0 jobs</h1>", "empty", 0),
         (2, 4, None, "after_stop", 0),
     ]
-    pages = [page(no, html, page_no, scrape) for no, (scrape, page_no, html, _, _) in enumerate(fetches)]
+    pages = [page(no, source, page_no, scrape) for no, (scrape, page_no, source, _, _) in enumerate(fetches)]
     outcomes = scraping.explain_paging(frame(spark, "result_pages", pages), page_limit=6)
     assert tuples(outcomes, "page_id", "outcome", "new_cards") == [(no, *each[3:]) for no, each in enumerate(fetches)]
 
@@ -160,42 +180,71 @@ def test_scraping_again_changes_no_row_and_spares_keywords_without_postings(spar
     assert second == first
 
 
-def test_selectors_are_learnt_for_a_redesign_and_can_then_be_used(spark):
-    def redesigned(no):
-        return (
-            f'<li class="offer x{no}"><h3><a href="/offers/{no}">Role {no}</a></h3><em class="firm">Firm {no} -</em>'
-            '<em class="where">Maadi, Cairo, Egypt</em><em class="years">2 - 4 Yrs of Exp</em>'
-            '<ul><li class="chip">Python</li><li class="chip">SQL</li><li>Share</li></ul></li>'
-        )
-
-    old = [page(no, card(no, f"Role {no}", f"Firm {no}")) for no in range(6)]
-    new = [page(10 + no, f'<a href="/">Home</a><ol>{redesigned(no)}{redesigned(no + 3)}</ol>') for no in range(3)]
+def redesigned(no):
+    firm = "".join(f"<u>{letter}</u>" for letter in f"The Firm {no} -")
+    return (
+        f'<li class="offer x{no}"><h3><a href="/jobs/p/{no}">Role {no}</a></h3><em data-part="firm">{firm}</em>'
+        '<i class="pin"></i><em>Maadi, Cairo, Egypt</em><i></i><em class="years">2 - 4 Yrs of Exp</em>'
+        f'<ul><li class="chip">Python</li><li class="chip">SQL</li><li><a href="/jobs/p/{no}">Apply</a></li></ul></li>'
+    )
 
-    proposals = propose_selectors(frame(spark, "result_pages", [*old, *new, page(99, None)]))
 
-    assert dict(tuples(proposals.where("card_rule = 0 AND rank_no = 1"), "field", "selector")) == {
-        "card": "li[class*='offer']",
-        "title": "a[href*='/offers/']",
-        "company": "em[class*='firm']",
-        "location": "em[class*='where']",
-        "experience": "em[class*='years']",
-        "skills": "li[class*='chip']",
-    }
-    layout = Layout(
-        card=(Selector("li", classes="offer"),),
-        title_link=Selector("a", href="/offers/"),
-        company=(Selector("em", after=Selector("h3")),),
-        skills=(Selector("li", classes="chip", child_of=Selector("ul")),),
-    )
-    cards = read_cards(frame(spark, "result_pages", new[:1]), layout)
-    assert tuples(cards, "job_id", "company", "skills") == [(no, f"Firm {no}", ["Python", "SQL"]) for no in "03"]
+def test_selectors_are_learnt_for_a_redesign_and_find_jobs_never_seen(spark, tmp_path):
+    def new_pages(*numbers):
+        listed = [page(no, f'<a href="/">Home</a><ol>{redesigned(no)}{redesigned(no + 3)}</ol>') for no in numbers]
+        return frame(spark, "redesigned_pages", [each | {"front_end": "new"} for each in [*listed, page(99, None)]])
 
+    old = frame(spark, "result_pages", [page(no, card(no, f"Role {no}", f"The Firm {no}")) for no in range(6)])
+    proposals = propose_selectors(new_pages(0, 1, 2), old)
 
-def test_learnt_selectors_agree_with_the_marked_layouts(spark, data_dir):
-    best = queries.propose_card_selectors(spark, data_dir).where("field = 'card' AND rank_no = 1 AND card_rule < 5")
-    assert tuples(best, "card_rule", "selector") == [
-        (1, "article[data-jobid]"),
-        (2, "div[data-jobid]"),
-        (3, "div[class*='JobCard']"),
-        (4, "div[class*='job-card']"),
-    ]
+    assert dict(tuples(proposals, "field", "selector")) == {
+        "card": "li.offer",
+        "title": "h3 > a",
+        "company": "em[data-part='firm']",
+        "location": "i.pin + em",
+        "job_type": None,
+        "experience": "em.years",
+        "skills": "li.chip",
+        "posted_date": None,
+    }
+    redesign.write_layouts(proposals, str(tmp_path / "layouts"))
+    layouts = redesign.read_layouts(spark, str(tmp_path / "layouts"))
+    found = redesign.extract_by_front_end(new_pages(50), layouts, str(tmp_path))
+    expected = [(no, f"The Firm {no}", ["Python", "SQL"]) for no in ("50", "53")]
+    assert tuples(found, "job_id", "company", "skills") == expected
+
+
+def test_a_layout_written_by_hand_applies_to_its_front_end_alone(spark, tmp_path):
+    layout = {"front_end": "new", "card": ["#none", "ol > [class^=off]"], "title": ['li h3 a[href$="7"]']}
+    (tmp_path / "layout.json").write_text(json.dumps(layout, indent=2))
+    pages = [page(1, f"<ol>{redesigned(7)}{card('x')}") | {"front_end": "new"}]
+    pages.append(page(2, card("a")) | {"front_end": "old"})
+
+    layouts = redesign.read_layouts(spark, str(tmp_path / "layout.json"))
+    found = redesign.extract_by_front_end(frame(spark, "redesigned_pages", pages), layouts, str(tmp_path))
+
+    assert tuples(found, "front_end", "job_id", "title") == [("new", "7", "Role 7"), ("old", "a", "Data Engineer")]
+
+
+@pytest.mark.parametrize("css", ["", "a >", "> a", "a:first-child", "a, b", "a[href"])
+def test_unsupported_selectors_are_refused(css):
+    with pytest.raises(ValueError, match="selector"):
+        Selector.parse(css)
+
+
+def test_nearly_all_postings_of_the_redesigned_pages_are_recovered(spark, data_dir, database, modelled_pages):
+    known = defaultdict(list)
+    for each in (each for page in modelled_pages for each in page["cards"]):
+        known[each["job_id"]].append(each)
+    recovered = dicts(queries.recover_redesigned_postings(spark, data_dir))
+    assert not any(None in row.values() for row in recovered)
+    found = {(row["page_id"], row["job_id"]): row for row in recovered}
+
+    sightings = defaultdict(list)
+    for page_id, front_end, source in database.sql("SELECT page_id, front_end, html FROM redesigned_pages").fetchall():
+        linked = re.findall(r'/jobs/p/([^/?#"]+)', re.sub("<aside>.*?</aside>", "", source or ""))
+        sightings[front_end] += [found.get((page_id, job_id)) for job_id in known.keys() & linked]
+    for rows in filter(lambda rows: len(rows) >= 100, sightings.values()):
+        for field, share in {"job_id": 0.95, "title": 0.8, "company": 0.7, "location": 0.6, "skills": 0.3}.items():
+            agreeing = [row for row in rows if row and row[field] in [each[field] for each in known[row["job_id"]]]]
+            assert len(agreeing) >= share * len(rows), field
