@@ -27,6 +27,13 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
+def json_typed(value: Column, kind: str) -> Column:
+    """The value as a "string", an "int" or an "array<string>"; null where it, or an element, is something else."""
+    if kind == "array<string>":
+        return F.transform(value.try_cast("array<variant>"), json_string)
+    return json_integer(value).try_cast(kind) if kind == "int" else json_string(value)
+
+
 def json_text_field(value: Column, absent: str = "") -> Column:
     """Like ``json_string``, but a field that is not there at all gives ``absent``."""
     return F.when(value.isNull(), absent).otherwise(json_string(value))

@@ -10,7 +10,7 @@ from jobmart.functions.json_values import json_string, json_text_field, posting_
 from jobmart.functions.text import is_filled, or_default
 from jobmart.operators.cleaning import clean_postings
 from jobmart.schemas import RAW_POSTING
-from jobmart.sources.json_documents import with_json_object
+from jobmart.sources.json_documents import is_shielded_number, restore_numbers, shield_numbers, with_json_object
 from jobmart.sources.raw_files import open_files
 from jobmart.sources.topic import MESSAGE_ID
 
@@ -26,18 +26,19 @@ def file_messages(files: DataFrame) -> DataFrame:
 
     ``payload`` is null for an element that is no object, and in the single row of a file without jobs.
     """
-    jobs = open_files(files, element_type="map<string, variant>").select(
+    jobs = open_files(files.withColumn("body", shield_numbers(F.col("body"))), "map<string, variant>").select(
         F.col("file_name").alias("source_file"), "status", F.posexplode_outer("jobs").alias("index", "job")
     )
     lineage = _lineage(F.col("source_file"))
     own_fields = F.map_filter("job", lambda name, _: ~name.isin(*lineage))
     lineage_fields = [F.create_map(F.lit(name), value.cast("variant")) for name, value in lineage.items()]
+    job_id = or_default(json_string(F.col("job")["job_id"]), None)
     return jobs.select(
         "source_file",
         "status",
         (F.col("index") + 1).alias("job_no"),
-        or_default(json_string(F.col("job")["job_id"]), None).alias("message_key"),
-        F.to_json(F.map_concat(own_fields, *lineage_fields)).alias("payload"),
+        F.when(~is_shielded_number(job_id), job_id).alias("message_key"),
+        restore_numbers(F.to_json(F.map_concat(own_fields, *lineage_fields))).alias("payload"),
     )
 
 
@@ -62,7 +63,8 @@ def decode(messages: DataFrame, fields: Collection[str] = RAW_POSTING) -> DataFr
 
     ``payload`` is kept only where it could not be decoded.
     """
-    parsed = with_json_object(messages, "payload", "posting", f"{posting_json_fields(fields)}, _source_file: variant")
+    shape, in_pieces = posting_json_fields(fields), ", ".join(f"{name}: variant" for name in (*fields, "_source_file"))
+    parsed = with_json_object(messages, "payload", "posting", f"{shape}, _source_file: variant", in_pieces)
     posting = F.col("posting")
     is_ok = posting.isNotNull()
     content = F.struct(*posting_fields(posting, fields), json_text_field(posting["_source_file"]).alias("source_file"))

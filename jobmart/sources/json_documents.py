@@ -1,22 +1,61 @@
 """Strict parsing of a column of JSON documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.session import set_defaults
 
+_UNLIMITED = str(2**31 - 1)
+_STRICT_AT_ANY_SIZE = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+}
 
-def with_json_object(rows: DataFrame, text_column: str, name: str, fields: str) -> DataFrame:
+# Numbers that a VARIANT may round: those with an exponent or with many digits.
+_EXTREME_NUMBER = r"-?(?=[0-9.]{19}|[0-9.]++[eE])(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+(?=\s*+[,\]}])"
+_UP_TO_EXTREME_NUMBER = rf'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!{_EXTREME_NUMBER})[-+.0-9eE]++)*+)'
+_NUMBER_MARK = "verbatim-number-5f0c1a7e9b3d4c26:"
+
+
+def with_json_object(rows: DataFrame, text_column: str, name: str, fields: str, in_pieces: str) -> DataFrame:
     """Add the struct ``name`` with the given fields; it is null unless the text is exactly one JSON object.
 
-    A field whose value does not have the declared shape is null and does not spoil the others.
+    A field whose value does not have the declared shape is null and does not spoil the others. One VARIANT holds at
+    most 128 MiB and no very long number, so a text that it refuses is parsed again as the fields ``in_pieces``: the
+    same names, each a ``variant`` or an ``array<variant>``.
     """
     set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     # Spark ignores whatever follows the first value. Parsing "[<text>, <checksum>]" and finding the checksum in second
     # place proves that the text held one value and nothing else.
     checksum = F.xxhash64(text_column).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text_column, F.lit(","), checksum, F.lit("]")))
-    is_single = F.try_variant_get("_pair", "$[1]", "string") == checksum
-    document = F.when(is_single, F.try_variant_get("_pair", "$[0]", f"struct<{fields}>"))
+    listed = F.concat(F.lit('{"pair":['), text_column, F.lit(',{"_checksum":"'), checksum, F.lit('"}]}'))
+    loose_shape = f"pair array<struct<_checksum: string, {in_pieces}>>, malformed string"
+    pieces = F.when(F.isnull("_whole"), F.from_json(listed, loose_shape, _STRICT_AT_ANY_SIZE))
+    parsed = rows.withColumn("_whole", F.try_parse_json(listed)).withColumn("_pieces", pieces)
+
+    pair, shape = F.col("_pieces.pair"), f"struct<{fields}>"
+    whole_is_single = F.try_variant_get("_whole", "$.pair[1]._checksum", "string") == checksum
+    pieces_are_single = F.col("_pieces.malformed").isNull() & (F.get(pair, 1)["_checksum"] == checksum)
+    document = F.when(whole_is_single, F.try_variant_get("_whole", "$.pair[0]", shape))
+    document = document.when(pieces_are_single, F.get(pair, 0).dropFields("_checksum").try_cast(shape))
     # Filters are not pushed through a generator, where each mention of a field would parse the text again.
-    return rows.withColumn("_pair", pair).withColumn(name, F.explode(F.array(document))).drop("_pair")
+    return parsed.withColumn(name, F.explode(F.array(document))).drop("_whole", "_pieces")
+
+
+def shield_numbers(json_text: Column) -> Column:
+    """Turn the numbers that parsing might round into marked strings."""
+    shielded = F.regexp_replace(json_text, f"{_UP_TO_EXTREME_NUMBER}({_EXTREME_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+    return F.when(json_text.rlike(rf"[:,\[]\s*+{_EXTREME_NUMBER}"), shielded).otherwise(json_text)
+
+
+def is_shielded_number(text: Column) -> Column:
+    """Whether a parsed string stands for a number."""
+    return text.startswith(_NUMBER_MARK)
+
+
+def restore_numbers(json_text: Column) -> Column:
+    """Undo ``shield_numbers`` in JSON that was written from the parsed values."""
+    return F.regexp_replace(json_text, f'"{_NUMBER_MARK}([^"]++)"', "$1")

@@ -2,10 +2,13 @@
 
 Files are read into rows of ``(file_name, run_date, body)``. ``path`` may name one JSON file, a folder of them, or a
 Parquet archive that already has these columns, in which a null body stands for a file that no longer exists.
-The files of a backlog lie in subfolders ``run_date=YYYY-MM-DD``, which then count as part of their name.
+The files of a backlog lie in subfolders ``run_date=YYYY-MM-DD``, which then count as part of their name, as do the
+subfolders of an exported store.
 """
 
 import logging
+import re
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
@@ -13,15 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.json_values import json_integer, json_string, posting_fields, posting_json_fields
-from jobmart.functions.text import first_match
+from jobmart.functions.text import first_match, text_array
 from jobmart.functions.times import today, utc_date
 from jobmart.schemas import RAW_POSTING, TABLES, ddl
 from jobmart.sizing import spread
 from jobmart.sources import folders
 from jobmart.sources.json_documents import with_json_object
-from jobmart.sources.tables import read_parquet, text_table
+from jobmart.sources.tables import empty_table, listed_files, read_parquet, text_table
 
 _WHOLE_JSON_FILES = {"wholetext": "true", "pathGlobFilter": "*.json", "ignoreMissingFiles": "true"}
+_NAME_IN_PATH = "/(((run_date|output|edition)=[^/]+/)*[^/]+)$"
+_NAMED_BODY = {"file_name": "string", "body": "string"}
 _METADATA = "metadata: struct<keyword: variant, total_jobs: variant, source: variant>"
 
 logger = logging.getLogger(__name__)
@@ -34,25 +39,36 @@ def read_raw_files(spark: SparkSession, path: str | Sequence[str], run_date: dat
     """
     if isinstance(path, str) and is_archive(path):
         return spread(read_parquet(spark, path, TABLES["raw_files"]), "file_name")
-    found = {each: folders.exists(spark, each) for each in ([path] if isinstance(path, str) else path)}
-    present = [each for each, exists in found.items() if exists]
-    vanished = [] if isinstance(path, str) else [each.rpartition("/")[2] for each in path if not found[each]]
-    files = text_table(spark, "file_name", vanished).withColumn("body", F.lit(None).cast("string"))
-    if len(present) < len(found):
-        logger.warning("%d of %d paths of raw files do not exist.", len(found) - len(present), len(found))
-    if present:
-        bodies = spark.read.format("text").options(**_WHOLE_JSON_FILES).load(present).select(_file_name(), "value")
-        files = files.union(bodies).union(blank_files(spark, present))
+    files = _json_files(spark, path) if isinstance(path, str) else _listed_json_files(spark, path)
     return files.select("file_name", run_of_file(F.lit(run_date or today())), "body")
 
 
+def _json_files(spark: SparkSession, path: str) -> DataFrame:
+    if not folders.matches_any(spark, path):
+        logger.warning("There are no raw files at %s.", path)
+        return empty_table(spark, _NAMED_BODY)
+    bodies = spark.read.format("text").options(**_WHOLE_JSON_FILES).load(path).select(_file_name(), "value")
+    return bodies.toDF(*_NAMED_BODY).union(blank_files(spark, [path]))
+
+
+def _listed_json_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each folder is listed once, instead of asking the file system for every file. Other files are not opened."""
+    names_in, files = defaultdict(list), empty_table(spark, _NAMED_BODY)
+    for path in dict.fromkeys(paths):
+        names_in[path.rpartition("/")[0] or "."].append(re.search(_NAME_IN_PATH, f"/{path}")[1])
+    for folder, names in names_in.items():
+        present = _json_files(spark, folder).where(F.array_contains(text_array(names), F.col("file_name")))
+        files = files.union(text_table(spark, "file_name", names).join(present, "file_name", "left"))
+    return files
+
+
 def blank_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``(file_name, body)`` of the JSON files of no bytes, as a crashed scraper leaves them.
 
     Spark lists such files but neither scans nor streams them.
     """
     scan = spark.read.format("binaryFile").options(**_WHOLE_JSON_FILES).load(paths)
-    listed = text_table(spark, "file_name", scan.inputFiles()).select(_file_name("file_name"))
+    listed = listed_files(scan).select(_file_name("path"))
     return listed.join(scan.select(_file_name()), "file_name", "left_anti").withColumn("body", F.lit(""))
 
 
@@ -81,7 +97,7 @@ def run_of_file(default: Column) -> Column:
 
 def _file_name(uri_column: str = "_metadata.file_path") -> Column:
     path = F.url_decode(F.replace(F.col(uri_column), F.lit("+"), F.lit("%2B")))
-    return F.regexp_extract(path, "/((run_date=[^/]+/)?[^/]+)$", 1).alias("file_name")
+    return F.regexp_extract(path, _NAME_IN_PATH, 1).alias("file_name")
 
 
 def open_files(files: DataFrame, element_type: str) -> DataFrame:
@@ -89,7 +105,8 @@ def open_files(files: DataFrame, element_type: str) -> DataFrame:
 
     Each job is read as ``element_type``. ``unreadable_body`` keeps the text of the files that could not be parsed.
     """
-    parsed = with_json_object(files, "body", "envelope", f"{_METADATA}, jobs: array<{element_type}>")
+    fields = f"{_METADATA}, jobs: array<{element_type}>"
+    parsed = with_json_object(files, "body", "envelope", fields, in_pieces="metadata: variant, jobs: array<variant>")
     unreadable = F.col("envelope").isNull()
     status = (
         F.when(F.col("body").isNull(), "gone")
