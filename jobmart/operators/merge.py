@@ -12,7 +12,7 @@ from jobmart.schemas import Columns
 RECORD_KEY = ("keyword_slug", "job_id")
 
 # What a record holds besides the fields of its posting. Sightings are counted apart for the last batch, so that a
-# batch that is replayed after a crash is not counted twice.
+# batch that is replayed after a crash is not counted twice. ``version`` and ``place`` are null until it is stored.
 RECORD_COLUMNS: Columns = {
     "keyword_slug": "string",
     "first_arrival": ARRIVAL_TYPE,
@@ -20,7 +20,11 @@ RECORD_COLUMNS: Columns = {
     "batch_id": "string",
     "earlier_sightings": "bigint",
     "batch_sightings": "bigint",
+    "version": "int",
+    "place": "bigint",
 }
+# An optional column of sightings: the names of the fields about which a sighting says nothing.
+LACKING = "lacking"
 
 # The raw fields that may change while a job is listed. The others say which job it is.
 CHANGEABLE_FIELDS = ("scraped_at", "posted_date", "skills", "experience", "job_type")
@@ -28,17 +32,18 @@ CHANGEABLE_FIELDS = ("scraped_at", "posted_date", "skills", "experience", "job_t
 
 def as_records(sightings: DataFrame, fields: Columns) -> DataFrame:
     """Each posting with an ``arrival`` as a record of its own. Fields that it lacks are null, a null id is ''."""
-    lacking = {name: F.lit(None).cast(kind) for name, kind in fields.items() if name not in sightings.columns}
+    unset = {name: F.lit(None).cast(kind) for name, kind in fields.items() if name not in sightings.columns}
     bookkeeping = {
         "job_id": F.coalesce("job_id", F.lit("")),
         "keyword_slug": keyword_slug(F.col("keyword")),
         "first_arrival": F.col("arrival"),
         "last_arrival": F.col("arrival"),
-        "batch_id": F.lit(None).cast("string"),
+        **{name: F.lit(None).cast(RECORD_COLUMNS[name]) for name in ("batch_id", "version", "place")},
         "earlier_sightings": F.lit(0).cast("bigint"),
         "batch_sightings": F.lit(1).cast("bigint"),
     }
-    return sightings.withColumns(lacking | bookkeeping).select(*fields, *RECORD_COLUMNS)
+    optional = [LACKING] if LACKING in sightings.columns else []
+    return sightings.withColumns(unset | bookkeeping).select(*fields, *RECORD_COLUMNS, *optional)
 
 
 def merge_records(stored: DataFrame, batch: DataFrame, batch_id: str, refreshed: Collection[str]) -> DataFrame:
@@ -51,24 +56,37 @@ def merge_records(stored: DataFrame, batch: DataFrame, batch_id: str, refreshed:
     before_batch = stored.withColumns(
         {"earlier_sightings": F.col("earlier_sightings") + counted_before, "batch_sightings": F.lit(0)}
     )
-    fields = [name for name in batch.columns if name not in RECORD_COLUMNS and name not in RECORD_KEY]
+    columns = [name for name in batch.columns if name != LACKING]
+    fields = [name for name in columns if name not in RECORD_COLUMNS and name not in RECORD_KEY]
     latest = [name for name in fields if name in refreshed]
     earliest = [name for name in fields if name not in refreshed]
+    last_whole = F.max_by(F.struct(*latest, "last_arrival"), "last_arrival")
+    last = _last_stated(latest) if LACKING in batch.columns else last_whole
     return (
-        before_batch.select(*batch.columns)
-        .unionByName(batch)
+        before_batch.select(*columns)
+        .unionByName(batch, allowMissingColumns=True)
         .groupBy(*RECORD_KEY)
         .agg(
             F.min_by(F.struct(*earliest, "first_arrival"), "first_arrival").alias("first"),
-            F.max_by(F.struct(*latest, "last_arrival"), "last_arrival").alias("last"),
-            F.sum("earlier_sightings").alias("earlier_sightings"),
-            F.sum("batch_sightings").alias("batch_sightings"),
+            last.alias("last"),
+            *[F.sum(name).alias(name) for name in ("earlier_sightings", "batch_sightings")],
+            *[F.max(name).alias(name) for name in ("version", "place")],
         )
         .select("*", "first.*", "last.*", F.lit(batch_id).alias("batch_id"))
-        .select(*batch.columns)
+        .select(*columns)
     )
 
 
+def _last_stated(fields: Collection[str]) -> Column:
+    """Each field from the last arrival that does not lack it."""
+
+    def stated_at(name: str) -> Column:
+        return F.when(F.array_contains(LACKING, name), None).otherwise(F.col("last_arrival"))
+
+    values = [F.max_by(name, stated_at(name)).alias(name) for name in fields]
+    return F.struct(*values, F.max("last_arrival").alias("last_arrival"))
+
+
 def sightings_applied() -> Column:
     """How many sightings have been merged into a record so far."""
     return F.col("earlier_sightings") + F.col("batch_sightings")
@@ -82,11 +100,15 @@ def count_received(sightings: DataFrame) -> DataFrame:
     )
 
 
-def count_merge(records: DataFrame) -> DataFrame:
-    """Per keyword slug, what the last merge did. A new job that came twice was appended once and updated once."""
-    appended = F.count_if(F.col("earlier_sightings") == 0)
-    return records.groupBy("keyword_slug").agg(
-        F.count("*").alias("total_jobs"),
+def count_merge(written: DataFrame, version: int) -> DataFrame:
+    """Per keyword slug, what the merge that wrote ``version`` did, given all rows of a store, replaced ones included.
+
+    A new job that came twice was appended once and updated once.
+    """
+    in_batch = F.col("version") == version
+    appended = F.count_if(in_batch & (F.col("earlier_sightings") == 0))
+    return written.groupBy("keyword_slug").agg(
+        F.count_if(F.col("replaces").isNull()).alias("total_jobs"),
         appended.alias("appended_count"),
-        (F.sum("batch_sightings") - appended).alias("updated_count"),
+        (F.sum(F.when(in_batch, F.col("batch_sightings"))) - appended).alias("updated_count"),
     )

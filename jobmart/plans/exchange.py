@@ -5,44 +5,70 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 
 from jobmart.functions.arrival import file_arrival
+from jobmart.functions.json_values import json_typed
 from jobmart.functions.postings import keyword_or_unknown
 from jobmart.functions.times import now_text
+from jobmart.operators.merge import LACKING
 from jobmart.schemas import ddl
 from jobmart.sources.damage import report_damage
-from jobmart.sources.keyword_store import KeywordStore, Upsert, with_job_no
+from jobmart.sources.keyword_store import KeywordStore, Upsert, output_name, with_job_no
+from jobmart.sources.ledger import Ledger
 from jobmart.sources.raw_files import open_files, read_raw_files
-from jobmart.sources.scratch import materialize
+from jobmart.sources.scratch import materialize_and_measure
+
+_BATCH_COUNTERS = ("appended_count", "updated_count")
 
 
 def export_json_files(store: KeywordStore, output_dir: str, jobs_per_file: int = 1000) -> None:
-    """Write a store to a new folder of JSON files, in order of keyword and first arrival.
+    """Write a store as JSON files to ``output=<keyword slug>/edition=<n>``, in order of first appearance.
 
-    A file is built by one task, so a large keyword is cut into several files of ``jobs_per_file`` postings.
+    Every export adds an edition and leaves the earlier ones. A file is built by one task, so a large keyword is cut
+    into files of ``jobs_per_file`` postings. Each carries the counters of the last batch that touched its keyword.
     """
-    metadata = F.struct(
-        F.min_by(keyword_or_unknown(F.col("keyword")), "job_no").alias("keyword"),
-        F.count("*").alias("total_jobs"),
-        now_text().alias("last_updated"),
-        F.lit(store.stage).alias("stage"),
-    )
+    editions = Ledger(store.spark, f"{output_dir}/_ledger")
+    edition = editions.latest().get("edition", 0) + 1
+    editions.update(edition=edition)
+
     jobs = F.sort_array(F.collect_list(F.struct("job_no", F.struct(*store.fields).alias("job"))))["job"]
     files = (
         with_job_no(store.read())
         .groupBy("keyword_slug", F.ceil(F.col("job_no") / jobs_per_file).alias("file_no"))
-        .agg(metadata.alias("metadata"), jobs.alias("jobs"))
-        .orderBy("keyword_slug", "file_no")
+        .agg(F.min_by(keyword_or_unknown(F.col("keyword")), "job_no").alias("keyword"), jobs.alias("jobs"))
     )
-    files.select("metadata", "jobs").write.option("maxRecordsPerFile", 1).json(output_dir, ignoreNullFields=False)
+    last_batch = F.max_by(F.struct(*_BATCH_COUNTERS), "last_updated").alias("last_batch")
+    metadata = F.struct(
+        "keyword",
+        F.size("jobs").alias("total_jobs"),
+        now_text().alias("last_updated"),
+        *[F.coalesce(F.col("last_batch")[name], F.lit(0)).alias(name) for name in _BATCH_COUNTERS],
+        F.lit(store.stage).alias("stage"),
+    )
+    described = (
+        files.join(store.counters().groupBy("keyword_slug").agg(last_batch), "keyword_slug", "left")
+        .withColumns({"output": output_name(), "edition": F.lit(f"{edition:09d}"), "metadata": metadata})
+        .orderBy("output", "edition", "file_no")
+        .select("output", "edition", "metadata", "jobs")
+    )
+    writer = described.write.mode("append").partitionBy("output", "edition").option("maxRecordsPerFile", 1)
+    writer.json(output_dir, ignoreNullFields=False)
 
 
 def import_json_files(store: KeywordStore, path: str | Sequence[str]) -> Upsert:
     """Merge JSON files whose jobs already have the store's fields into it, by file name and place in the file.
 
-    Nothing is cleaned. A file that cannot be parsed counts as empty and is listed in the store's ``damage`` table.
+    A posting overwrites the fields that it has, nulls included, and leaves the others. A value of the wrong type is
+    null, and nothing is cleaned. A file that is gone or corrupt counts as empty and is listed in ``damage``.
     """
-    files = open_files(read_raw_files(store.spark, path), f"struct<{ddl(store.fields)}>")
-    rows = materialize(files.select("file_name", "status", F.posexplode_outer("jobs").alias("job_no", "job")))
-    unreadable = rows.where(F.col("status") == "unreadable").select("file_name")
-    if not unreadable.isEmpty():
-        report_damage(unreadable, "unreadable", f"{store.folder}/damage")
-    return store.upsert(rows.where(F.col("job").isNotNull()).select(file_arrival(), "job.*"))
+    files = open_files(read_raw_files(store.spark, path), f"struct<{ddl(dict.fromkeys(store.fields, 'variant'))}>")
+    job, is_damaged = F.col("job"), F.col("status").isin("gone", "unreadable")
+    postings = files.select("file_name", "status", F.posexplode_outer("jobs").alias("job_no", "job")).select(
+        "status",
+        file_arrival(),
+        F.array_compact(F.array(*[F.when(job[name].isNull(), name) for name in store.fields])).alias(LACKING),
+        *[json_typed(job[name], kind).alias(name) for name, kind in store.fields.items()],
+    )
+    rows, any_damaged = materialize_and_measure(postings, F.bool_or(is_damaged))
+    if any_damaged:
+        damaged = rows.where(is_damaged).withColumn("path", F.col("arrival.source"))
+        report_damage(damaged, F.col("status"), f"{store.folder}/damage")
+    return store.upsert(rows.where(F.col("job_id") != "" if store.requires_job_id else F.col("job_id").isNotNull()))

@@ -9,11 +9,12 @@ from jobmart.functions.arrival import file_arrival, sighting_arrival, stored_arr
 from jobmart.operators.cleaning import REDERIVED_COLUMNS, clean_postings, reclean
 from jobmart.schemas import TABLES
 from jobmart.sizing import spread
-from jobmart.sources.damage import read_undamaged
+from jobmart.sources import folders
+from jobmart.sources.damage import SPARK_FAILURES, find_unreadable, is_read_failure, report_damage, without_files
 from jobmart.sources.keyword_store import KeywordStore, Upsert, staging_store
 from jobmart.sources.raw_files import file_postings, read_raw_files
 from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import save, table_path
+from jobmart.sources.tables import empty_table, read_parquet, save, table_path, text_table
 
 
 def stage_raw_postings(raw: DataFrame, store: KeywordStore, batch_id: str | None = None) -> Upsert:
@@ -33,8 +34,7 @@ def compact_staging(spark: SparkSession, staged_path: str, staging_dir: str) ->
     Rows without a job id and all but the last row of a job are dropped. A missing table and unreadable files count as
     empty and are reported in the store's ``damage`` table.
     """
-    stored = read_undamaged(spark, staged_path, TABLES["staged_postings"], f"{staging_dir}/damage")
-    upsert = staging_store(spark, staging_dir).upsert(stored.withColumn("arrival", stored_arrival()))
+    upsert = _take_over(staged_path, staging_store(spark, staging_dir))
     skills = upsert.records.groupBy("keyword_slug").agg(F.sum(F.array_size("skills")).alias("skills_kept"))
     return upsert.counters.join(skills, "keyword_slug", "left").select(
         "keyword_slug",
@@ -46,6 +46,23 @@ def compact_staging(spark: SparkSession, staged_path: str, staging_dir: str) ->
     )
 
 
+def _take_over(path: str, store: KeywordStore) -> Upsert:
+    spark, columns, report_path = store.spark, TABLES["staged_postings"], f"{store.folder}/damage"
+
+    def merge(stored: DataFrame) -> Upsert:
+        return store.upsert(stored.withColumn("arrival", stored_arrival()), batch_id="compaction")
+
+    if not folders.exists(spark, path):
+        report_damage(text_table(spark, "path", [path]), "missing", report_path)
+        return merge(empty_table(spark, columns))
+    try:
+        return merge(read_parquet(spark, path, columns))
+    except SPARK_FAILURES as failure:
+        if not (is_read_failure(failure) and (unreadable := find_unreadable(spark, path, columns, report_path))):
+            raise
+    return merge(without_files(read_parquet(spark, path, columns), unreadable))
+
+
 def reclean_staging(staged: DataFrame, output_dir: str) -> DataFrame:
     """Write all staged rows, brought up to today's rules, as ``staged_postings``; return the rows that changed.
 

@@ -9,9 +9,9 @@ from jobmart.operators.file_quality import inventory
 from jobmart.operators.merge import CHANGEABLE_FIELDS
 from jobmart.operators.sightings import upsert_history
 from jobmart.plans import exchange, staging
-from jobmart.queries.inputs import working_staging
+from jobmart.queries.inputs import staged_postings, working_staging
 from jobmart.schemas import RAW_POSTING, STAGED_POSTING
-from jobmart.sources.keyword_store import raw_store, with_job_no
+from jobmart.sources.keyword_store import raw_store, staging_store, with_job_no
 from jobmart.sources.raw_files import read_raw_files
 from jobmart.sources.scratch import work_folder
 from jobmart.sources.tables import read_table, table_path
@@ -36,13 +36,20 @@ def raw_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the staging store as JSON files for tools that read those, and count per keyword what the files hold."""
-    folder = work_folder(spark, "export")
-    exchange.export_json_files(working_staging(spark, data_dir), folder)
-    files = inventory(read_raw_files(spark, folder)).where(F.col("status") == "ok")
-    return files.groupBy(keyword_slug(F.col("keyword")).alias("keyword_slug")).agg(
-        F.count("*").alias("files"), F.sum("jobs").alias("jobs"), F.bool_and("count_matches").alias("counts_match")
-    )
+    """Export the staging store as JSON files, and compare per keyword what the files hold with what the store does."""
+    folder, store = work_folder(spark, "export"), staging_store(spark, work_folder(spark, "staging"))
+    stored = store.upsert(staged_postings(spark, data_dir)).counters.where(F.col("total_jobs") > 0)
+    exchange.export_json_files(store, folder)
+    files = inventory(read_raw_files(spark, folder)).groupBy(keyword_slug(F.col("keyword")).alias("keyword_slug"))
+    exported = stored.join(files.agg(F.count("*").alias("files"), F.sum("jobs").alias("jobs")), "keyword_slug", "left")
+    return exported.select("keyword_slug", "files", "jobs", F.equal_null("jobs", "total_jobs").alias("counts_match"))
+
+
+def import_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging store after the JSON staging files of other consumers have been merged into it."""
+    store = working_staging(spark, data_dir)
+    exchange.import_json_files(store, table_path(data_dir, "staging_files"))
+    return with_job_no(store.read()).select("keyword_slug", "job_no", *STAGED_POSTING)
 
 
 def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

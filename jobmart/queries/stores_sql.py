@@ -1,6 +1,7 @@
 """DuckDB SQL for the queries on the raw store and the staging store."""
 
-from jobmart.queries.common_sql import FILE_POSTINGS, RAW_FIELDS, SLUG, STAGED_FIELDS, cleaned
+from jobmart.queries.common_sql import FILE_POSTINGS, RAW_FIELDS, SLUG, STAGED_FIELDS, cleaned, json_object, json_string
+from jobmart.schemas import STAGED_POSTING
 
 _SIGHTINGS = f"SELECT * REPLACE (coalesce(job_id, '') AS job_id), {SLUG} AS keyword_slug FROM raw_postings"
 
@@ -33,6 +34,41 @@ MERGED_STAGING = f"""
     FROM applied
     JOIN (SELECT min(step) AS first_step, max(step) AS step FROM applied GROUP BY keyword_slug, job_id) USING (step)"""
 
+
+def _imported_value(field: str, kind: str) -> str:
+    path = f"$.{field}"
+    if kind == "int":
+        return f"CASE WHEN json_type(job, '{path}') LIKE '%BIGINT' THEN try_cast(job ->> '{path}' AS INT) END"
+    tags = f"[{json_string('tag', '$')} FOR tag IN json_extract(job, '{path}[*]')]"
+    listed = f"CASE WHEN json_type(job, '{path}') = 'ARRAY' THEN {tags} END"
+    return json_string("job", path) if kind == "string" else listed
+
+
+_IMPORTED_VALUES = ", ".join(_imported_value(*field) for field in STAGED_POSTING.items())
+_LAST_STATED = ", ".join(
+    f"last({field} ORDER BY step) FILTER (job IS NULL OR json_exists(job, '$.{field}')) AS {field}"
+    for field in STAGED_POSTING
+    if field != "job_id"
+)
+
+STAGING_AFTER_IMPORT = f"""
+    WITH elements AS (
+        SELECT file_name, generate_subscripts(jobs, 1) AS id, unnest(jobs) AS job
+        FROM (SELECT file_name, json_extract({json_object("body")}, '$.jobs[*]') AS jobs FROM staging_files)
+    ),
+    applied AS (
+        SELECT *, {SLUG} AS keyword_slug, row_number() OVER (ORDER BY file_name NULLS FIRST, id) AS step
+        FROM (
+            SELECT NULL::VARCHAR AS file_name, staged_id AS id, NULL::JSON AS job, {STAGED_FIELDS}, cleaned_at
+            FROM staged_postings
+            UNION ALL SELECT file_name, id, job, {_IMPORTED_VALUES} FROM elements
+        )
+        WHERE job_id <> ''
+    )
+    SELECT keyword_slug, row_number() OVER (PARTITION BY keyword_slug ORDER BY min(step)) AS job_no, job_id,
+        {_LAST_STATED}
+    FROM applied GROUP BY keyword_slug, job_id"""
+
 DIRECT_STAGING_COUNTERS = f"""
     SELECT {SLUG} AS keyword_slug, count(DISTINCT nullif(job_id, '')) AS total_jobs,
         total_jobs - count(DISTINCT nullif(job_id, '')) FILTER (stored) AS appended_count,

@@ -1,56 +1,75 @@
-"""Reading what is left of a damaged Parquet table."""
+"""Finding the damaged files of a Parquet table, so that a job can go on without them.
+
+Jobs read strictly, because ``ignoreCorruptFiles`` would lose rows without a trace. Only after a read has failed are the
+files examined, by the executors.
+"""
 
 import logging
-from urllib.parse import unquote
+from collections.abc import Callable, Collection
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.schemas import Columns, ddl
-from jobmart.sources import folders
-from jobmart.sources.tables import empty_table, read_parquet, text_table
+from jobmart.sources.tables import text_table
 
 SPARK_FAILURES = (Py4JJavaError, PySparkException)
-_SIGNS_OF_CORRUPTION = ("CANNOT_READ_FILE_FOOTER", "ChecksumException", "can not read class", "EOFException")
+_MAGIC = b"PAR1"
+# A file without rows is little more than its schema.
+_LARGEST_EMPTY_FILE = 1 << 16
 
 logger = logging.getLogger(__name__)
 
 
-def read_undamaged(spark: SparkSession, path: str, columns: Columns, report_path: str) -> DataFrame:
-    """Read a table, treating it as empty if it is missing and leaving out files that are not Parquet.
+def is_read_failure(failure: Exception) -> bool:
+    """Whether a Spark job failed on a file that it could not read."""
+    return "FAILED_READ_FILE" in str(failure)
+
+
+def find_unreadable(
+    spark: SparkSession,
+    path: str,
+    columns: Columns,
+    report_path: str,
+    among: Callable[[DataFrame], DataFrame] | None = None,
+) -> list[str]:
+    """The files without a footer, or with fewer readable rows than it declares, after reporting them.
 
-    What is left out is logged and appended to the table at ``report_path``. The rows are still read strictly:
-    ``ignoreCorruptFiles`` would also swallow a passing network error and lose good rows without a trace.
+    ``among`` narrows a scan of the table to the partitions that are to be examined.
     """
-    if not folders.exists(spark, path):
-        report_damage(text_table(spark, "path", [path]), "missing", report_path)
-        return empty_table(spark, columns)
-    scan = read_parquet(spark, path, columns)
-    file_path = F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
-    listed = text_table(spark, "path", [uri.replace(":///", ":/") for uri in scan.inputFiles()])
-    lenient_scan = spark.read.schema(ddl(columns)).option("ignoreCorruptFiles", "true").parquet(path)
-    without_rows = listed.join(lenient_scan.select(file_path.alias("path")).distinct(), "path", "left_anti")
-    unreadable = [row.path for row in without_rows.collect() if not _has_footer(spark, unquote(row.path))]
-    if not unreadable:
-        return scan
-    report_damage(text_table(spark, "path", unreadable), "unreadable", report_path)
-    return scan.where(~file_path.isin(unreadable))
-
-
-def report_damage(paths: DataFrame, problem: str, report_path: str) -> None:
-    """Log that the outputs in a column of paths are treated as empty, and append them to the table ``report_path``."""
-    logger.warning("Treating %s outputs as empty; they are listed in %s", problem, report_path)
-    noticed = {"problem": F.lit(problem), "noticed_at": F.current_timestamp()}
-    paths.toDF("path").withColumns(noticed).write.mode("append").parquet(report_path)
-
-
-def _has_footer(spark: SparkSession, file_path: str) -> bool:
-    try:
-        spark.read.parquet(file_path)
-    except SPARK_FAILURES as failure:
-        if any(sign in str(failure) for sign in _SIGNS_OF_CORRUPTION):
-            return False
-        raise
-    return True
+
+    def lenient(kind: str, schema: str | None = None) -> DataFrame:
+        scan = spark.read.load(path, kind, schema, ignoreCorruptFiles=True).withColumn("file", _file())
+        return among(scan) if among else scan
+
+    rows, files = lenient("parquet", ddl(columns)), lenient("binaryFile")
+    declared = rows.groupBy("file").count()
+    # Counting a value that needs every column makes Spark decode them all.
+    readable = rows.groupBy("file").agg(F.count(F.nullifzero(F.xxhash64(*columns).bitwiseOR(1))).alias("count"))
+    framed = F.col("content").startswith(F.lit(_MAGIC)) & F.col("content").endswith(F.lit(_MAGIC))
+    empty = files.where((F.col("length") <= _LARGEST_EMPTY_FILE) & framed).join(declared, "file", "left_anti")
+    sound = declared.join(readable, ["file", "count"]).select("file").union(empty.select("file"))
+
+    unreadable = files.select("file").subtract(sound).toArrow()["file"].to_pylist()
+    if unreadable:
+        report_damage(text_table(spark, "path", unreadable), "unreadable", report_path)
+    return unreadable
+
+
+def without_files(scan: DataFrame, unreadable: Collection[str]) -> DataFrame:
+    """A scan that does not open the files that ``find_unreadable`` has named."""
+    return scan.where(~_file().isin(*unreadable)) if unreadable else scan
+
+
+def report_damage(paths: DataFrame, problem: str | Column, report_path: str) -> None:
+    """Log that the outputs in the column ``path`` count as empty, and append them to the table ``report_path``."""
+    logger.warning("Treating missing or unreadable outputs as empty; they are listed in %s", report_path)
+    noticed = [F.lit(problem).alias("problem"), F.current_timestamp().alias("noticed_at")]
+    paths.select("path", *noticed).write.mode("append").parquet(report_path)
+
+
+def _file() -> Column:
+    """A file's folder and name, which stay the same when the table is moved."""
+    return F.substring_index("_metadata.file_path", "/", -2)

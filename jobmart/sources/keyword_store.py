@@ -2,30 +2,36 @@
 
 ::
 
-    <folder>/postings/output=<keyword slug>/    the records, in order of first arrival
+    <folder>/postings/output=<keyword slug>/    the records that each ``version`` of the store added or changed
+    <folder>/ledger/                            which versions are in force
     <folder>/counters/batch_id=<batch id>/      what each batch did to each keyword
-    <folder>/damage/                            outputs that had to be treated as empty
+    <folder>/damage/                            files that had to be treated as empty
 
+A batch writes only its own jobs, each naming the version of the record that it ``replaces``, and is then entered in the
+ledger. No file is ever changed, so a crash at any moment leaves the store as it was before the batch or after it.
 One job at a time may write to a store.
 """
 
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import text_array
-from jobmart.operators.merge import RECORD_COLUMNS, as_records, count_merge, count_received, merge_records
-from jobmart.operators.ordering import in_order, number_within
+from jobmart.operators.key_filter import KeyFilter, without_keys
+from jobmart.operators.merge import RECORD_COLUMNS, RECORD_KEY, as_records, count_merge, count_received, merge_records
+from jobmart.operators.ordering import PLACES_PER_TASK, in_order, number_within, top_per_group
 from jobmart.schemas import RAW_POSTING, STAGED_POSTING, Columns
 from jobmart.session import run_together, set_defaults
 from jobmart.sizing import parallelism
 from jobmart.sources import folders
-from jobmart.sources.damage import SPARK_FAILURES, read_undamaged
+from jobmart.sources.damage import SPARK_FAILURES, find_unreadable, is_read_failure, without_files
+from jobmart.sources.ledger import Ledger
 from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import empty_table, partition_path, read_parquet, rewrite, rewrite_partitions
+from jobmart.sources.tables import empty_table, partition_path, read_parquet, rewrite
 
 COUNTER_COLUMNS: Columns = {
     "keyword_slug": "string",
@@ -46,11 +52,16 @@ _LONGEST_OUTPUT_NAME = 200
 
 @dataclass(frozen=True)
 class Upsert:
-    """What a batch did: all records of the keywords that it touched, and a row of counters for each keyword."""
+    """What a batch did to a store: ``counters`` has a row for each keyword that it touched."""
 
-    records: DataFrame
+    store: "KeywordStore"
     counters: DataFrame
 
+    @property
+    def records(self) -> DataFrame:
+        """All records that those keywords now have."""
+        return self.store.read(self.counters)
+
 
 @dataclass(frozen=True)
 class KeywordStore:
@@ -68,16 +79,21 @@ class KeywordStore:
     initial: DataFrame | None = None
 
     def exists(self) -> bool:
-        """Whether any record has been written."""
-        return folders.holds_data(self.spark, self._path)
+        """Whether any batch has been committed."""
+        return "versions" in self._ledger.latest()
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """All records, or only those of the keywords in some rows of ``counters``."""
-        if self.exists():
-            return _only(self._scan(), touched_by)
-        initial = self._initial_records()
-        records = merge_records(initial, initial.limit(0), "initial", self.fields)
-        return _only(materialize(_laid_out(records)), touched_by)
+        versions = self._ledger.latest().get("versions")
+        if not versions:
+            initial = self._initial_records()
+            records = merge_records(initial, initial.limit(0), "initial", self.fields)
+            return _only(materialize(_laid_out(records, 0)), touched_by).drop("output")
+        rows = _only(self._committed(), touched_by)
+        if len(versions) > 1:
+            replaced = rows.select("place", F.col("replaces").alias("version")).dropna()
+            rows = without_keys(rows, materialize(replaced))
+        return rows.select(*self.fields, *RECORD_COLUMNS)
 
     def counters(self) -> DataFrame:
         """The counters of every batch so far."""
@@ -93,60 +109,104 @@ class KeywordStore:
         refreshed: Collection[str] | None = None,
         metadata: Mapping[str, str] | None = None,
     ) -> Upsert:
-        """Merge postings with an ``arrival`` into the store, rewriting only the keywords among them.
+        """Merge postings with an ``arrival`` into the store. Only the batch's own jobs are shuffled and written.
 
         The last arrival of a job supplies the ``refreshed`` fields, by default all that the batch has. Repeating the
-        last batch under the same ``batch_id`` changes neither records nor counters. The batch is evaluated more than
-        once, so materialize it if it is costly.
+        last batch under the same ``batch_id`` changes neither records nor counters. Unreadable files of the touched
+        keywords count as empty from now on. The batch is evaluated more than once, so materialize it if it is costly.
         """
-        batch_id = batch_id or uuid.uuid4().hex
+        latest_fields = batch.columns if refreshed is None else refreshed
+        attempt = partial(self._upsert, batch, batch_id or uuid.uuid4().hex, latest_fields, metadata or {})
+        try:
+            return attempt()
+        except SPARK_FAILURES as failure:
+            if not (is_read_failure(failure) and self.exists() and self._give_up_unreadable(count_received(batch))):
+                raise
+        return attempt()
+
+    def compact(self) -> DataFrame:
+        """Write all records as one version, and return the ``path`` of each file that may then be deleted."""
+        self._commit(self.read().withColumn("version", F.lit(None).cast("int")), replace_all=True)
+        is_current = F.col("version").isin(self._ledger.latest()["versions"])
+        return self._scan().where(~is_current).select(F.col("_metadata.file_path").alias("path")).distinct()
+
+    def _upsert(
+        self, batch: DataFrame, batch_id: str, refreshed: Collection[str], metadata: Mapping[str, str]
+    ) -> Upsert:
+        incoming = self._as_records(batch)
 
         def count_batch() -> DataFrame:
             return materialize(count_received(batch))
 
-        def merge_into(stored: DataFrame) -> None:
-            latest_fields = batch.columns if refreshed is None else refreshed
-            merged = merge_records(stored, self._as_records(batch), batch_id, latest_fields)
-            rewrite_partitions(_laid_out(merged), self._path, "output")
+        def merge_with(stored: DataFrame) -> DataFrame:
+            return merge_records(stored, incoming, batch_id, refreshed)
 
-        if not self.exists():
-            touched, _ = run_together(self.spark, count_batch, lambda: merge_into(self._initial_records()))
+        if self.exists():
+            keys = incoming.select(*RECORD_KEY)
+            touched, wanted = run_together(self.spark, count_batch, partial(KeyFilter, keys))
+            candidates = wanted.hits(_only(self._committed(), touched), *RECORD_KEY)
+            matched = candidates.join(keys.distinct(), list(RECORD_KEY), "left_semi")
+            self._commit(materialize(merge_with(top_per_group(matched, RECORD_KEY, [F.desc("version")], 1))))
         else:
-            touched = count_batch()
-            try:
-                merge_into(self.read(touched))
-            except SPARK_FAILURES as failure:
-                if "FAILED_READ_FILE" not in str(failure):
-                    raise
-                undamaged = read_undamaged(self.spark, self._path, self._columns, f"{self.folder}/damage")
-                merge_into(_only(undamaged, touched))
-
-        records = self.read(touched)
-        counters = touched.join(count_merge(records), "keyword_slug", "left").fillna(0)
-        return Upsert(records, self._record_counters(counters, batch_id, metadata or {}))
-
-    def _record_counters(self, counters: DataFrame, batch_id: str, metadata: Mapping[str, str]) -> DataFrame:
+            first_version = merge_with(self._initial_records())
+            touched, _ = run_together(self.spark, count_batch, partial(self._commit, first_version))
+
+        state, written = self._ledger.latest(), _only(self._committed(), touched)
+        if state.get("unreadable"):
+            # A record may have outlived the one that it replaced, so jobs cannot be counted by their first records.
+            written = self.read(touched).withColumn("replaces", F.lit(None))
+        merged = count_merge(written, state["versions"][-1])
         about_batch = {
             "stage": F.lit(self.stage),
             "last_updated": F.current_timestamp(),
             "metadata": F.map_from_arrays(text_array(metadata), text_array(metadata.values())),
         }
-        path = partition_path(f"{self.folder}/counters", "batch_id", batch_id)
-        return rewrite(counters.withColumns(about_batch), path)
+        counters = touched.join(merged, "keyword_slug", "left").fillna(0).withColumns(about_batch)
+        return Upsert(self, rewrite(counters, partition_path(f"{self.folder}/counters", "batch_id", batch_id)))
+
+    def _commit(self, records: DataFrame, replace_all: bool = False) -> None:
+        """Write records as a new version. Its number is used up first, so that a crashed attempt stays invisible."""
+        state = self._ledger.latest()
+        version, first_place = state.get("begun", 0) + 1, state.get("next_place", 0)
+        self._ledger.update(begun=version)
+        rows = _laid_out(records, first_place).withColumns({"replaces": F.col("version"), "version": F.lit(version)})
+        rows.write.mode("append").partitionBy("output").parquet(self._path)
+        earlier = [] if replace_all else state.get("versions", [])
+        next_place = first_place + parallelism(self.spark) * PLACES_PER_TASK
+        self._ledger.update(versions=[*earlier, version], next_place=next_place)
+
+    def _give_up_unreadable(self, touched: DataFrame) -> bool:
+        known = self._ledger.latest().get("unreadable", [])
+        touched = materialize(touched)
+
+        def suspects(scan: DataFrame) -> DataFrame:
+            return _only(without_files(scan, known), touched)
+
+        found = find_unreadable(self.spark, self._path, self._columns, f"{self.folder}/damage", suspects)
+        self._ledger.update(unreadable=known + found)
+        return bool(found)
 
     @property
     def _path(self) -> str:
         return f"{self.folder}/postings"
 
+    @property
+    def _ledger(self) -> Ledger:
+        return Ledger(self.spark, f"{self.folder}/ledger")
+
     @property
     def _columns(self) -> Columns:
-        return {**self.fields, **RECORD_COLUMNS, "place": "bigint", "output": "string"}
+        return {**self.fields, **RECORD_COLUMNS, "replaces": "int", "output": "string"}
 
     def _scan(self) -> DataFrame:
         # Left alone, Spark starts one task per folder just to list a store.
         listing_tasks = str(parallelism(self.spark))
         set_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
-        return read_parquet(self.spark, self._path, self._columns)
+        scan = read_parquet(self.spark, self._path, self._columns)
+        return without_files(scan, self._ledger.latest().get("unreadable", []))
+
+    def _committed(self) -> DataFrame:
+        return self._scan().where(f"version IN ({', '.join(map(str, self._ledger.latest()['versions']))})")
 
     def _as_records(self, postings: DataFrame) -> DataFrame:
         usable = postings.where(F.col("job_id") != "") if self.requires_job_id else postings
@@ -169,22 +229,29 @@ def staging_store(spark: SparkSession, folder: str, initial: DataFrame | None =
 
 
 def with_job_no(records: DataFrame) -> DataFrame:
-    """Number the written records of each keyword from 1 by first arrival, so that an update keeps its place."""
+    """Number the written records of each keyword from 1 by first appearance, so that an update keeps its place."""
     return number_within(records, "keyword_slug", "job_no")
 
 
-def _output_name(slug: Column) -> Column:
+def output_name() -> Column:
+    """The name of the folder of a ``keyword_slug``."""
+    slug = F.col("keyword_slug")
     return F.when(F.length(slug).between(1, _LONGEST_OUTPUT_NAME), slug).otherwise(F.concat(F.lit("-"), F.md5(slug)))
 
 
-def _laid_out(records: DataFrame) -> DataFrame:
-    # Ranges cut through a large keyword, so it is written by many tasks while a small one stays a single file.
-    return in_order(records.withColumn("output", _output_name(F.col("keyword_slug"))), "output", "first_arrival")
+def _laid_out(records: DataFrame, first_place: int) -> DataFrame:
+    """Sort records for writing, and give the new ones a ``place`` after all stored ones.
+
+    Ranges cut through a large keyword, so it is written by many tasks while a small one stays a single file.
+    """
+    named = records.withColumn("output", output_name()).withColumnRenamed("place", "stored_place")
+    ordered = in_order(named, "output", "stored_place", "first_arrival")
+    return ordered.withColumn("place", F.coalesce("stored_place", F.col("place") + first_place)).drop("stored_place")
 
 
 def _only(records: DataFrame, touched: DataFrame | None) -> DataFrame:
-    if touched is not None:
-        # A join with a filtered table on the partition column makes Spark skip the other keywords' files.
-        outputs = touched.where(F.col("received") > 0).select(_output_name(F.col("keyword_slug")).alias("output"))
-        records = records.join(outputs, "output", "left_semi")
-    return records.drop("output")
+    if touched is None:
+        return records
+    # A join with a filtered table on the partition column makes Spark skip the other keywords' files.
+    outputs = touched.where(F.col("received") > 0).select(output_name().alias("output"))
+    return records.join(outputs, "output", "left_semi")

@@ -1,5 +1,6 @@
 """Merging into the raw store and the staging store."""
 
+import json
 import random
 
 import pytest
@@ -9,8 +10,9 @@ from jobmart.operators.merge import CHANGEABLE_FIELDS
 from jobmart.plans import exchange, staging
 from jobmart.schemas import RAW_POSTING, STAGED_POSTING
 from jobmart.sources.keyword_store import raw_store, staging_store, with_job_no
+from jobmart.sources.ledger import Ledger
 from tests.page_model import slug_of
-from tests.support import assert_same_rows, frame, land, posting, staged, tuples
+from tests.support import assert_same_rows, fail_once, frame, land, posting, raw_file, staged, tuples
 
 COUNTERS = ("keyword_slug", "total_jobs", "appended_count", "updated_count")
 
@@ -88,32 +90,76 @@ def test_a_keyword_with_most_rows_is_written_by_several_tasks(spark, tmp_path):
     assert len(files_of(tmp_path, "hot")) >= 4
 
 
-def test_an_unreadable_output_counts_as_empty_and_is_reported(spark, tmp_path):
+def overwrite_whole(file):
+    file.write_text("corrupted for the test")
+
+
+def overwrite_data_pages(file):
+    content = file.read_bytes()
+    file.write_bytes(content[:4] + b"\xff" * 196 + content[200:])
+
+
+@pytest.mark.parametrize("damage", [overwrite_whole, overwrite_data_pages])
+def test_an_unreadable_output_counts_as_empty_and_is_reported(spark, tmp_path, damage):
     folder = tmp_path / "a store"
     store = raw_store(spark, str(folder))
     store.upsert(sightings(spark, posting("lost", keyword="broken"), posting("kept", keyword="sound")))
     (damaged,) = files_of(folder, "broken")
-    damaged.write_text("corrupted for the test")
+    damage(damaged)
 
     upsert = store.upsert(sightings(spark, posting("new", keyword="broken"), posting("new", keyword="sound")))
 
     assert tuples(upsert.counters, *COUNTERS) == [("broken", 1, 1, 0), ("sound", 2, 1, 0)]
+    assert tuples(store.read(), "job_id") == [("kept",), ("new",), ("new",)]
     ((path, problem),) = tuples(spark.read.parquet(str(folder / "damage")), "path", "problem")
     assert path.endswith(damaged.name) and problem == "unreadable"
 
 
+def test_a_small_batch_writes_only_its_own_jobs_and_compaction_changes_no_record(spark, tmp_path):
+    store = raw_store(spark, str(tmp_path))
+    store.upsert(sightings(spark, *[posting(str(no)) for no in range(300)]))
+    before = set(files_of(tmp_path, "data_engineer"))
+    store.upsert(sightings(spark, posting("new"), posting("7", title="Changed")))
+    written = set(files_of(tmp_path, "data_engineer"))
+    assert tuples(spark.read.parquet(*map(str, written - before)), "job_id") == [("7",), ("new",)]
+
+    records = tuples(with_job_no(store.read()), "job_no", "job_id", "title")
+    assert len(records) == 301 and records[7] == (8, "7", "Changed") and records[-1][:2] == (301, "new")
+    assert store.compact().count() == len(written)
+    assert tuples(with_job_no(store.read()), "job_no", "job_id", "title") == records
+
+
+@pytest.mark.parametrize(
+    ("field", "after", "title"), [("begun", True, "Old"), ("versions", False, "Old"), ("versions", True, "New")]
+)
+def test_a_crash_at_any_step_of_a_commit_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, field, after, title):
+    store, batch = raw_store(spark, str(tmp_path)), [posting("a", title="New"), posting("c")]
+    store.upsert(sightings(spark, posting("a", title="Old"), posting("b", title="Old")))
+    fail_once(monkeypatch, Ledger, "update", after, when=lambda _, **changes: field in changes)
+    with pytest.raises(RuntimeError, match="staged crash"):
+        store.upsert(sightings(spark, *batch), "second")
+    assert tuples(store.read().where("job_id < 'c'"), "job_id", "title") == [("a", title), ("b", "Old")]
+
+    upsert = store.upsert(sightings(spark, *batch), "second")
+
+    assert tuples(upsert.counters, *COUNTERS) == [("data_engineer", 3, 1, 1)]
+    assert tuples(with_job_no(store.read()), "job_no", "title") == [(1, "New"), (2, "Old"), (3, "Data Engineer")]
+
+
 def test_compaction_survives_unreadable_and_missing_input(spark, tmp_path):
     source = tmp_path / "staged"
     land(source, "staged_postings", [staged(2, "a", skills=None), staged(1, "a"), staged(3, None), staged(4, "b")])
     land(source, "staged_postings", [])
-    (source / "broken.parquet").write_text("corrupted for the test")
+    land(source, "staged_postings", [staged(5, "lost")])
+    overwrite_data_pages(source / "part-2.parquet")
+    overwrite_whole(source / "broken.parquet")
 
     report = staging.compact_staging(spark, str(source), str(tmp_path / "one"))
     nothing = staging.compact_staging(spark, str(tmp_path / "absent"), str(tmp_path / "two"))
 
     assert tuples(report) == [("data_engineer", 4, 1, 1, 2, 2)] and tuples(nothing) == []
     damage = spark.read.parquet(str(tmp_path / "one" / "damage"), str(tmp_path / "two" / "damage"))
-    assert tuples(damage, "problem") == [("missing",), ("unreadable",)]
+    assert tuples(damage, "problem") == [("missing",), ("unreadable",), ("unreadable",)]
 
 
 def test_a_store_survives_the_trip_through_json_files(spark, tmp_path):
@@ -122,9 +168,35 @@ def test_a_store_survives_the_trip_through_json_files(spark, tmp_path):
     source.upsert(stored(spark, *rows))
 
     exchange.export_json_files(source, str(tmp_path / "files"), jobs_per_file=2)
+    source.upsert(stored(spark, staged(99, "job -1", keyword="b", title="Changed")))
+    exchange.export_json_files(source, str(tmp_path / "files"))
+    (latest,) = (tmp_path / "files" / "output=b" / "edition=000000002").glob("*.json")
+    counters = {"keyword": "b", "total_jobs": 12, "appended_count": 0, "updated_count": 1, "stage": "cleaned"}
+    assert counters.items() <= json.loads(latest.read_text())["metadata"].items()
     (tmp_path / "files" / "broken.json").write_text("corrupted for the test")
     exchange.import_json_files(target, str(tmp_path / "files"))
 
     exported, imported = (tuples(with_job_no(store.read()), "job_no", *STAGED_POSTING) for store in (source, target))
     assert imported == exported and len(imported) == 25
     assert tuples(spark.read.parquet(str(tmp_path / "target" / "damage")), "path") == [("broken.json",)]
+
+
+def test_an_import_overwrites_the_fields_that_a_posting_has_and_can_be_repeated(spark, tmp_path):
+    files = [
+        raw_file("b", [{"job_id": "a", "keyword": "K", "title": "Last", "days_ago": 1.0}, 7, {"job_id": 5}]),
+        raw_file("a", [{"job_id": "a", "keyword": "k", "title": "First", "company": None, "skills": ["x", 1]}]),
+        raw_file("c", [{"job_id": "a", "skills": "x", "days_ago": 2**31}, {"job_id": "new", "days_ago": -3}]),
+        raw_file("gone", []) | {"body": None},
+    ]
+    land(tmp_path / "files.parquet", "staging_files", files)
+    store = staging_store(spark, str(tmp_path / "store"), stored(spark, staged(1, "a", keyword="k")))
+
+    for counters in ([("k", 1, 0, 2), ("unknown", 2, 2, 0)], [("k", 1, 0, 2), ("unknown", 2, 0, 2)]):
+        upsert = exchange.import_json_files(store, str(tmp_path / "files.parquet"))
+        assert tuples(upsert.counters, *COUNTERS) == counters
+        assert tuples(store.read(), "keyword_slug", "job_id", "title", "company", "job_type", "skills", "days_ago") == [
+            ("k", "a", "Last", None, "Full Time", ["x", None], None),
+            ("unknown", "a", None, None, None, None, None),
+            ("unknown", "new", None, None, None, None, -3),
+        ]
+    assert set(tuples(spark.read.parquet(str(tmp_path / "store" / "damage")), "path", "problem")) == {("gone", "gone")}
