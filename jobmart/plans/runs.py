@@ -25,7 +25,7 @@ from jobmart.sources.scratch import materialize
 from jobmart.sources.tables import conform, partition_path, read_parquet, rewrite_partitions
 from jobmart.sources.topic import Topic
 from jobmart.sources.warehouse import Warehouse
-from jobmart.streaming.consumer import consume_to_staging
+from jobmart.streaming.consumer import StagingConsumer
 
 DAILY_PAGE_LIMIT = 3
 DIRECT = "direct"
@@ -114,11 +114,10 @@ def daily_run(
         summary.raw_jobs, summary.passed = gate.enforce(), True
 
         if topic and topic.is_reachable():
-            topic.publish(record_messages(records), run_id)
-            summary.published, summary.transport = summary.raw_jobs, topic.transport
-            consume_to_staging(topic, mart.staging, mart.consumer_dir(topic), {"run_id": run_id})
+            summary.published, summary.transport = topic.publish(record_messages(records), run_id), topic.transport
+            StagingConsumer(topic, mart.staging, mart.consumer_dir(topic), {"run_id": run_id}).consume()
         else:
-            summary.published, summary.transport = summary.raw_jobs, DIRECT
+            summary.published, summary.transport = as_files.count(), DIRECT
             mart.staging.upsert(clean_postings(as_files, file_arrival()), run_id, metadata={"run_id": run_id})
 
         # The stored counters also cover what an earlier attempt of this run has staged but not loaded.
@@ -166,14 +165,18 @@ def catch_up(files: DataFrame, mart: Mart, rules: LoadRules | None = None) -> Da
         lambda: load_warehouse(mart.warehouse, after_each_run, _backlog_run_id(), rules),
     )
 
-    touched = cleaned.groupBy("run_date").agg(F.count_distinct(slug).alias("staging_files"))
+    handed_on = passing.groupBy("run_date").agg(F.count("*").alias("published"))
+    touched = cleaned.groupBy("run_date").agg(
+        F.count("*").alias("cleaned"), F.count_distinct(slug).alias("staging_files")
+    )
     loaded = mart.warehouse.table(FACT).groupBy("run_id").agg(F.count("*").alias("warehouse_loaded"))
     summaries = materialize(
         verdicts.withColumn("run_id", _backlog_run_id())
+        .join(handed_on, "run_date", "left")
         .join(touched, "run_date", "left")
         .join(loaded, "run_id", "left")
         .fillna(0)
-        .withColumns({"completed": F.col("passed"), "published": F.col("raw_jobs"), "cleaned": F.col("raw_jobs")})
+        .withColumn("completed", F.col("passed"))
         .withColumn("transport", F.when(F.col("passed"), DIRECT).otherwise(_Summary.transport))
         .select(*SUMMARY_COLUMNS)
     )

@@ -24,14 +24,16 @@ def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging store after the consumer has drained the topic into it."""
     store = working_staging(spark, data_dir)
-    consumer.consume_to_staging(stored_topic(spark, data_dir), store, work_folder(spark, "consumer"))
+    consumer.StagingConsumer(stored_topic(spark, data_dir), store, work_folder(spark, "consumer")).consume()
     return store.read().select("keyword_slug", *STAGED_POSTING)
 
 
 def consume_first_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that a consumer takes when it is limited to the first hundred."""
     topic, store = stored_topic(spark, data_dir), staging_store(spark, work_folder(spark, "staging"))
-    return consumer.consume_next_messages(topic, store, work_folder(spark, "consumer"), MESSAGE_LIMIT)
+    limited = consumer.StagingConsumer(topic, store, work_folder(spark, "consumer"))
+    limited.consume(MESSAGE_LIMIT)
+    return limited.last_session()
 
 
 def stream_clean_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ Both deliver rows of ``topic_messages``, and both take rows of ``(source_file, j
 """
 
 import logging
+import uuid
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.times import now_text
@@ -15,7 +16,8 @@ from jobmart.operators.ordering import in_order
 from jobmart.schemas import TABLES, ddl
 from jobmart.sources import folders
 from jobmart.sources.damage import SPARK_FAILURES
-from jobmart.sources.tables import empty_table, partition_path, rewrite
+from jobmart.sources.ledger import Ledger
+from jobmart.sources.tables import empty_table, partition_path
 
 MESSAGE_COLUMNS = TABLES["topic_messages"]
 MESSAGE_ID = ["topic_partition", "message_offset"]
@@ -32,6 +34,8 @@ PRODUCER_OPTIONS = {
     "kafka.compression.type": "gzip",
 }
 
+_SIGNS_OF_NO_BROKER = ("Failed to find data source: kafka", "TimeoutException", "No resolvable bootstrap urls")
+
 logger = logging.getLogger(__name__)
 
 
@@ -73,20 +77,31 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(folders.as_pattern(self.path))
 
-    def publish(self, messages: DataFrame, publication_id: str) -> None:
-        """Append messages, unless a publication of that id is complete. A key's messages get rising offsets."""
+    def publish(self, messages: DataFrame, publication_id: str) -> int:
+        """Append messages, unless that publication is there already, and return how many it holds.
+
+        A key's messages get rising offsets. They are written to a hidden folder, which gets its name only once they
+        are complete and their offsets are in the ledger, so readers never see a part of a publication.
+        """
         folder = partition_path(self.path, "publication", publication_id)
-        if folders.exists(self.spark, f"{folder}/_PUBLISHED"):
-            return
-        first_free = self.read().agg(F.coalesce(F.max("message_offset") + 1, F.lit(0))).scalar()
-        address = {
-            "topic_partition": F.pmod(F.hash(_route()), F.lit(self.partitions)),
-            "message_offset": first_free + F.col("place"),
-            "appended_at": now_text().cast("timestamp"),
-        }
-        addressed = in_order(messages, *SEND_ORDER).withColumns(address)
-        rewrite(addressed.select(*MESSAGE_COLUMNS), folder, compression="gzip")
-        folders.mark(self.spark, f"{folder}/_PUBLISHED")
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        if not folders.exists(self.spark, folder):
+            ledger, written = Ledger(self.spark, f"{self.path}/_ledger"), Observation()
+            last_used = ledger.latest().get("last_offset")
+            if last_used is None:
+                last_used = self.read().agg(F.coalesce(F.max("message_offset"), F.lit(-1))).first()[0]
+            address = {
+                "topic_partition": F.pmod(F.hash(_route()), F.lit(self.partitions)),
+                "message_offset": last_used + 1 + F.col("place"),
+                "appended_at": now_text().cast("timestamp"),
+            }
+            addressed = in_order(messages, *SEND_ORDER).withColumns(address).select(*MESSAGE_COLUMNS)
+            figures = F.count("*").alias("sent"), F.coalesce(F.max("message_offset"), F.lit(last_used)).alias("last")
+            addressed.observe(written, *figures).write.parquet(draft, compression="gzip")
+            folders.write_text(self.spark, f"{draft}/_SENT", str(written.get["sent"]))
+            ledger.update(last_offset=written.get["last"])
+            folders.rename(self.spark, draft, folder)
+        return int(folders.read_text(self.spark, f"{folder}/_SENT"))
 
 
 @dataclass(frozen=True)
@@ -106,11 +121,13 @@ class KafkaTopic:
         return self.max_messages_per_batch is not None
 
     def is_reachable(self, timeout_ms: int = 5000) -> bool:
-        """Whether the connector is installed and a broker answers."""
+        """Whether the connector is installed and a broker answers. Other failures, like a wrong setting, are raised."""
         timeouts = {"kafka.default.api.timeout.ms": timeout_ms, "kafka.request.timeout.ms": timeout_ms}
         try:
             self.spark.read.format("kafka").options(**self._source_options, **timeouts).load().isEmpty()
         except SPARK_FAILURES as failure:
+            if not any(sign in str(failure) for sign in _SIGNS_OF_NO_BROKER):
+                raise
             logger.warning("No broker at %s: %s", self.servers, str(failure).partition("\n")[0])
             return False
         return True
@@ -126,10 +143,13 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", self.max_messages_per_batch)
         return from_kafka_records(reader.load())
 
-    def publish(self, messages: DataFrame, publication_id: str) -> None:
-        """Send messages at least once. A retry sends them again, which the consumers' merges absorb."""
+    def publish(self, messages: DataFrame, publication_id: str) -> int:
+        """Send messages at least once and count them. A retry sends them again, which the consumers' merges absorb."""
         client = {"kafka.bootstrap.servers": self.servers, "kafka.client.id": f"jobmart-{publication_id}"}
-        to_kafka_records(messages).write.format("kafka").options(topic=self.name, **client, **PRODUCER_OPTIONS).save()
+        written = Observation()
+        records = to_kafka_records(messages).observe(written, F.count("*").alias("sent"))
+        records.write.format("kafka").options(topic=self.name, **client, **PRODUCER_OPTIONS).save()
+        return written.get["sent"]
 
     @property
     def _source_options(self) -> dict[str, str]:

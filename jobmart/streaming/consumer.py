@@ -6,20 +6,35 @@ the messages that it has set aside.
 
 import zlib
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.functions.arrival import message_of
+from jobmart.functions.arrival import message_arrival, message_of
+from jobmart.functions.postings import keyword_slug
 from jobmart.functions.text import or_default
+from jobmart.operators.joins import lookup
 from jobmart.operators.merge import RECORD_KEY, sightings_applied
 from jobmart.operators.messages import clean_messages, distinct_messages, is_decoded
+from jobmart.operators.ordering import in_order, number_within
 from jobmart.schemas import STAGED_POSTING
+from jobmart.session import run_together
 from jobmart.sources.keyword_store import KeywordStore
+from jobmart.sources.ledger import Ledger
 from jobmart.sources.scratch import cached, materialize
 from jobmart.sources.topic import MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_ORDER, Topic
 from jobmart.streaming.batches import BatchTable, drain
 
+_LOG_COLUMNS = {
+    "session_no": "int",
+    **{name: MESSAGE_COLUMNS[name] for name in MESSAGE_ORDER},
+    **dict.fromkeys(RECORD_KEY, "string"),
+}
+# ``batch_no`` is the last logged batch, which is ``pending`` until staging holds it, and ``stream_batch`` the last
+# batch of the stream that is logged. The batches listed as ``ahead`` took messages that the stream has yet to reach.
+_NO_PROGRESS = {"session_no": 0, "batch_no": -1, "pending": False, "stream_batch": -1, "ahead": []}
+
 
 def undecodable_messages(spark: SparkSession, folder: str) -> BatchTable:
     """The empty and malformed messages that a consumer has met, with their original payload."""
@@ -32,21 +47,106 @@ def set_aside_undecodable(cleaned: DataFrame, batch_no: int, folder: str) -> Dat
     return cleaned.where(is_decoded())
 
 
-def consume_to_staging(
-    topic: Topic, store: KeywordStore, folder: str, metadata: Mapping[str, str] | None = None
-) -> None:
-    """Upsert every unread message into the staging store, then stop.
+@dataclass(frozen=True)
+class StagingConsumer:
+    """Upserts a topic's messages into the staging store, each exactly once, in sessions with or without a limit.
 
-    Records remember the arrival of their message, so an older message never overwrites a newer one, whichever batch
-    it comes in. ``metadata`` is stored with each batch's counters.
+    Every batch logs its messages before it stages them, and a session first finishes a batch that a crash has left
+    pending. Records remember the arrival of their message, so an older message never overwrites a newer one, whichever
+    batch it comes in. ``metadata`` is stored with each batch's counters.
     """
 
-    def stage(messages: DataFrame, batch_no: int) -> None:
+    topic: Topic
+    store: KeywordStore
+    folder: str
+    metadata: Mapping[str, str] | None = None
+
+    def consume(self, limit: int | None = None) -> None:
+        """Run one session: stage all landed messages that are unconsumed, or the earliest ``limit`` of them."""
+        progress = self._progress()
+        if progress["pending"]:
+            logged = self.consumed().where(F.col("batch_no") == progress["batch_no"])
+            self._stage(materialize(clean_messages(self._fetch(logged))), progress["batch_no"])
+        self._ledger.update(session_no=progress["session_no"] + 1)
+        if limit is None:
+            drain(distinct_messages(self.topic.read_stream()), self.folder, self._take_from_stream)
+            self._ledger.update(ahead=[])
+        else:
+            # Only ids compete for the first places; payloads are fetched for the winners.
+            unread = self.topic.read().select(*MESSAGE_ORDER).distinct().join(self.consumed(), MESSAGE_ID, "left_anti")
+            earliest = materialize(unread.orderBy(*MESSAGE_ORDER).limit(limit))
+            self._take(self._fetch(earliest), ahead=[*progress["ahead"], progress["batch_no"] + 1])
+
+    def consumed(self) -> DataFrame:
+        """Every message taken so far, with its ``session_no``, ``batch_no`` and, if it is usable, its record's key."""
+        return self._log.read().where(F.col("batch_no") <= self._progress()["batch_no"])
+
+    def last_session(self) -> DataFrame:
+        """The messages of the last session, numbered in order of arrival, and whether each was ``staged``."""
+        taken = self.consumed().where(F.col("session_no") == self._progress()["session_no"])
+        numbered = number_within(materialize(in_order(taken, *MESSAGE_ORDER)), "session_no", "message_no")
+        staged = F.col("job_id").isNotNull().alias("staged")
+        return numbered.select(F.col("message_no").cast("int"), *MESSAGE_ID, "job_id", staged)
+
+    def outcomes(self) -> DataFrame:
+        """For every message taken: its session, its ``outcome`` and whether its job's record ``is_current`` from it.
+
+        The outcome is "dropped" if it is unusable, "appended" for this consumer's first of a key, else "updated".
+        """
+        taken = self.consumed().withColumn("turn", F.struct("session_no", message_arrival()))
+        firsts = taken.groupBy(*RECORD_KEY).agg(F.min("turn").alias("first_turn"))
+        keys = materialize(firsts.join(self.store.read().select(*RECORD_KEY, "last_arrival"), list(RECORD_KEY)))
+        outcome = F.when(F.col("job_id").isNull(), "dropped").when(F.col("turn") == F.col("first_turn"), "appended")
+        return lookup(taken, keys, RECORD_KEY, spread_by="message_offset", how="left").select(
+            *MESSAGE_ID,
+            "session_no",
+            outcome.otherwise("updated").alias("outcome"),
+            F.col("turn.arrival").eqNullSafe(F.col("last_arrival")).alias("is_current"),
+        )
+
+    def _take_from_stream(self, messages: DataFrame, stream_batch: int) -> None:
+        progress = self._progress()
+        # Spark keeps the ids that it has seen only for rows that are read, so the whole batch is read in any case.
+        if stream_batch <= progress["stream_batch"]:
+            messages.count()
+        elif progress["ahead"]:
+            taken_early = self.consumed().where(F.col("batch_no").isin(progress["ahead"]))
+            self._take(materialize(messages).join(taken_early, MESSAGE_ID, "left_anti"), stream_batch=stream_batch)
+        else:
+            self._take(messages, stream_batch=stream_batch)
+
+    def _take(self, messages: DataFrame, **advances: object) -> None:
+        progress = self._progress()
+        batch_no = progress["batch_no"] + 1
         with cached(clean_messages(messages)) as cleaned:
-            postings = set_aside_undecodable(cleaned, batch_no, folder)
-            store.upsert(postings, _batch_id(folder, batch_no), metadata=metadata)
+            key = {"keyword_slug": keyword_slug(F.col("keyword")), "job_id": or_default(F.col("job_id"), None)}
+            self._log.write(cleaned.withColumns({"session_no": F.lit(progress["session_no"]), **key}), batch_no)
+            self._ledger.update(batch_no=batch_no, pending=True, **advances)
+            self._stage(cleaned, batch_no)
+
+    def _stage(self, cleaned: DataFrame, batch_no: int) -> None:
+        # The id tells apart the batches of different consumers that write to one store.
+        batch_id = f"consumer-{zlib.crc32(self.folder.encode()):08x}-{batch_no}"
+        run_together(
+            self.store.spark,
+            lambda: set_aside_undecodable(cleaned, batch_no, self.folder),
+            lambda: self.store.upsert(cleaned.where(is_decoded()), batch_id, metadata=self.metadata),
+        )
+        self._ledger.update(pending=False)
+
+    def _fetch(self, ids: DataFrame) -> DataFrame:
+        return distinct_messages(self.topic.read().join(ids, MESSAGE_ID, "left_semi"))
+
+    def _progress(self) -> dict:
+        return _NO_PROGRESS | self._ledger.latest()
+
+    @property
+    def _ledger(self) -> Ledger:
+        return Ledger(self.store.spark, f"{self.folder}/ledger")
 
-    drain(distinct_messages(topic.read_stream()), folder, stage)
+    @property
+    def _log(self) -> BatchTable:
+        return BatchTable(self.store.spark, f"{self.folder}/consumed", _LOG_COLUMNS)
 
 
 def applied_messages(store: KeywordStore) -> DataFrame:
@@ -62,25 +162,6 @@ def reconcile_restart(store: KeywordStore, at_stop: DataFrame) -> DataFrame:
     return records.select(*RECORD_KEY, *sessions, *message_of(F.col("last_arrival")))
 
 
-def consume_next_messages(topic: Topic, store: KeywordStore, folder: str, limit: int) -> DataFrame:
-    """Stage the next ``limit`` messages in order of arrival and list them. The next call goes on after the last."""
-    columns = {"message_no": "int", **{name: MESSAGE_COLUMNS[name] for name in MESSAGE_ORDER}, "job_id": "string"}
-    log = BatchTable(store.spark, f"{folder}/taken", columns)
-    position = F.struct(*MESSAGE_ORDER)
-    taken_before = log.read()
-    batch_no = taken_before.agg(F.coalesce(F.max("batch_no") + 1, F.lit(0))).first()[0]
-    unread = topic.read()
-    if batch_no:
-        unread = unread.where(position > taken_before.agg(F.max(position)).scalar())
-    # Only ids compete for the first places; payloads are fetched for the winners.
-    first = unread.select(*MESSAGE_ORDER).distinct().orderBy(*MESSAGE_ORDER).limit(limit)
-    chosen = first.select(*MESSAGE_ID, F.row_number().over(Window.orderBy(*MESSAGE_ORDER)).alias("message_no"))
-    with cached(clean_messages(distinct_messages(unread.join(chosen, MESSAGE_ID)))) as cleaned:
-        store.upsert(set_aside_undecodable(cleaned, batch_no, folder), _batch_id(folder, batch_no))
-        taken = log.write(cleaned.withColumn("job_id", or_default(F.col("job_id"), None)), batch_no)
-    return taken.select("message_no", *MESSAGE_ID, "job_id", F.col("job_id").isNotNull().alias("staged"))
-
-
 def clean_to_batches(topic: Topic, folder: str) -> DataFrame:
     """Append the cleaned messages to ``cleaned/batch_no=<n>`` and return all that are there.
 
@@ -97,8 +178,3 @@ def clean_to_batches(topic: Topic, folder: str) -> DataFrame:
 
     drain(distinct_messages(topic.read_stream()), folder, append)
     return batches.read().select(*MESSAGE_ID, "batch_no", *STAGED_POSTING)
-
-
-def _batch_id(folder: str, batch_no: int) -> str:
-    """Tell apart the batches of different consumers that write to one store."""
-    return f"consumer-{zlib.crc32(folder.encode()):08x}-{batch_no}"

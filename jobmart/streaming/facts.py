@@ -7,7 +7,10 @@ from jobmart.operators.messages import clean_messages, distinct_messages
 from jobmart.operators.star_rows import LoadRules, is_rejected, with_problems
 from jobmart.plans.dimensions import init_warehouse
 from jobmart.plans.loading import complete_load, decide_load
+from jobmart.sources import folders
+from jobmart.sources.ledger import Ledger
 from jobmart.sources.scratch import cached, materialize
+from jobmart.sources.tables import rewrite
 from jobmart.sources.topic import MESSAGE_ID, Topic
 from jobmart.sources.warehouse import Warehouse
 from jobmart.streaming.batches import drain
@@ -23,7 +26,8 @@ def load_facts(topic: Topic, warehouse: Warehouse, folder: str, rules: LoadRules
     rules = rules or LoadRules()
     init_warehouse(warehouse, rules)
     # A fact is never revised, so if a job's messages may fall into different batches, its first is looked up ahead.
-    firsts = materialize(_first_messages(topic)) if topic.splits_backlog else None
+    ledger = Ledger(topic.spark, f"{folder}/lookahead/ledger")
+    firsts = _first_unread_messages(topic, f"{folder}/lookahead", ledger) if topic.splits_backlog else None
 
     def load(deliveries: DataFrame, batch_no: int) -> None:
         with cached(with_problems(clean_messages(distinct_messages(deliveries)))) as cleaned:
@@ -34,8 +38,22 @@ def load_facts(topic: Topic, warehouse: Warehouse, folder: str, rules: LoadRules
             complete_load(decide_load(warehouse, checked, f"stream_{batch_no}", rules))
 
     drain(topic.read_stream(), folder, load)
+    if firsts is not None:
+        ledger.update(waiting=[])
 
 
-def _first_messages(topic: Topic) -> DataFrame:
-    loadable = with_problems(clean_messages(topic.read())).where(~is_rejected())
-    return loadable.groupBy("job_id").agg(F.min_by(F.struct("*"), "arrival").alias("first")).select("first.*")
+def _first_unread_messages(topic: Topic, folder: str, ledger: Ledger) -> DataFrame | None:
+    """Each job's first loadable message among those that are not loaded yet. A stream of its own reads only these."""
+
+    def look_ahead(deliveries: DataFrame, batch_no: int) -> None:
+        loadable = with_problems(clean_messages(deliveries)).where(~is_rejected())
+        rewrite(_first_per_job(loadable), folders.numbered(folder, "batch_no", batch_no))
+        ledger.update(waiting=sorted({*ledger.latest().get("waiting", []), batch_no}))
+
+    drain(topic.read_stream(), folder, look_ahead)
+    paths = [folders.numbered(folder, "batch_no", batch_no) for batch_no in ledger.latest().get("waiting", [])]
+    return materialize(_first_per_job(topic.spark.read.parquet(*paths))) if paths else None
+
+
+def _first_per_job(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("job_id").agg(F.min_by(F.struct("*"), "arrival").alias("first")).select("first.*")

@@ -90,28 +90,34 @@ def track_daily_scrapes(topic: Topic, folder: str) -> DataFrame:
     return result.latest()
 
 
-def track_skill_demand(topic: Topic, folder: str) -> DataFrame:
+def track_skill_demand(topic: Topic, folder: str, compact_every: int = 16) -> DataFrame:
     """Per skill, the jobs whose latest message asks for it, and their share of all such mentions.
 
     ``replacements`` logs each time a job's latest message changes, with the old and the new skills. A batch adds the
-    new skills to the last snapshot and withdraws the old ones, so only the batch's jobs are shuffled.
+    new skills to the last snapshot and withdraws the old ones, so only the batch's jobs are shuffled. Now and then the
+    log is compacted into ``latest``, with one row per job, and the batches before are never read again.
     """
     spark = topic.spark
     result = BatchTable(spark, f"{folder}/result", {"skill_name": "string", "job_count": "bigint", "pct": "double"})
-    replacements = BatchTable(
-        spark,
-        f"{folder}/replacements",
-        {"job_id": "string", "arrival": ARRIVAL_TYPE, "skills": "array<string>", "old_skills": "array<string>"},
-    )
+    offer = {"job_id": "string", "arrival": ARRIVAL_TYPE, "skills": "array<string>"}
+    latest = BatchTable(spark, f"{folder}/latest", offer)
+    replacements = BatchTable(spark, f"{folder}/replacements", {**offer, "old_skills": "array<string>"})
 
     def latest_per_job(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("job_id").agg(F.max_by(F.struct("arrival", "skills"), "arrival").alias(name))
 
+    def known_before(batch_no: int, compacted_at: int) -> DataFrame:
+        recent = replacements.read_batches(range(compacted_at, batch_no)).select(*latest.columns)
+        return recent.union(latest.read_batches([compacted_at] if compacted_at else []))
+
     def update(deliveries: DataFrame, batch_no: int) -> None:
+        if batch_no and batch_no % compact_every == 0:
+            compacted = latest_per_job(known_before(batch_no, batch_no - compact_every), "last")
+            latest.write(compacted.select("job_id", "last.*"), batch_no)
         messages = identified(decode(spread(deliveries, *MESSAGE_ID), ["job_id", "skills"]))
         offers = messages.select("job_id", message_arrival(), skill_names(F.col("skills")).alias("skills"))
         with cached(latest_per_job(offers, "new")) as new:
-            history = replacements.read().where(F.col("batch_no") < batch_no).join(new, "job_id", "left_semi")
+            history = known_before(batch_no, batch_no - batch_no % compact_every).join(new, "job_id", "left_semi")
             newer = new.join(latest_per_job(history, "old"), "job_id", "left").where(
                 F.col("old").isNull() | (F.col("new.arrival") > F.col("old.arrival"))
             )

@@ -1,18 +1,22 @@
 """Reading, validating, gating and publishing raw files. The broken JSON in here is made up for the tests."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from jobmart.operators.file_quality import inventory
-from jobmart.operators.messages import decode
+from jobmart.operators.messages import decode, file_messages
 from jobmart.plans import publishing, validation
 from jobmart.queries import raw_files as queries
+from jobmart.sources.ledger import Ledger
 from jobmart.sources.raw_files import file_postings, read_raw_files
 from jobmart.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from jobmart.streaming.monitors import watch_raw_files
-from tests.support import FIRST_DAY, FIRST_MOMENT, delivery, dicts, frame, posting, raw_file, tuples
+from tests.support import FIRST_DAY, FIRST_MOMENT, delivery, dicts, fail_once, frame, posting, raw_file, tuples
 
 
 def write_files(folder, *files):
@@ -30,11 +34,25 @@ def test_only_exactly_one_json_object_is_well_formed(spark):
     malformed = ["{} x", "{}{}", "{},{}", "{}]", "{},1]", '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":"\n"}']
     malformed += ['{"a":"x', "[{}]", "null", '"{}"', "7", " ", "{} // note"]
     good = ["{}", ' \n{"a": [1, {"b": null}]}\t', '{"a":1,"a":2}', '{"a":1e999}']
+    long_number = "1" * 1001
+    good.append(f'{{"a":{long_number},"skills":3}}')
+    endings = ("} x", "},{}", ",}", ',"b":"\n"}', ',"title":"\\x"}', ',"b":NaN}')
+    malformed += [f'{{"a":{long_number}{ending}' for ending in endings]
     expected = dict.fromkeys(malformed, "malformed") | dict.fromkeys(good, "ok") | {"": "empty", None: "empty"}
     messages = frame(spark, "topic_messages", [delivery(no, text) for no, text in enumerate(expected)])
     assert dict(zip(expected, (row[1] for row in tuples(decode(messages), "message_offset", "status")))) == expected
 
 
+def test_a_file_beyond_the_size_of_one_variant_yields_all_its_postings(spark):
+    job = json.dumps(posting("a", title="x" * 100_000))
+    jobs = F.repeat(F.lit(f"{job},"), F.col("id").cast("int"))
+    body = F.concat(F.lit('{"metadata": {"keyword": "k"}, "jobs": ['), jobs, F.lit("7]}"))
+    about_file = {"file_name": F.lit("big"), "run_date": F.lit(FIRST_DAY), "body": body}
+    files = spark.range(1400, 1401, numPartitions=1).withColumns(about_file)
+    found = file_postings(files).groupBy("status", "file_keyword", "company", "skills").count()
+    assert tuples(found) == [("ok", "k", "", None, 1), ("ok", "k", "Acme", ["Python", "SQL"], 1400)]
+
+
 def test_absent_null_and_mistyped_fields_are_told_apart(spark):
     jobs = [{"job_id": 7, "title": None, "url": "7", "skills": ["a", 1, None, ["b"]]}, {"skills": '["a"]'}, 3, None]
     rows = file_postings(frame(spark, "raw_files", [raw_file("a", jobs, keyword=5)]))
@@ -140,7 +158,8 @@ def test_published_payloads_parse_back_to_the_postings(spark, data_dir, database
 
 
 def test_publishing_keeps_the_order_of_each_key_and_can_be_retried(spark, tmp_path):
-    odd = {"job_id": 5, "title": "é🚀", "extra": {"a": [None, 1.5]}, "none": None, "_source_file": "old"}
+    odd = {"title": "é🚀", "extra": {"a": [None, 1.5]}, "none": None, "_source_file": "old"}
+    odd |= {"job_id": int("1" * 45), "text": '\\", 1e5]', "tiny": [-1.5e-300]}
     files = [raw_file(f"{no}.json", [posting("same", title=f"{no}{place}") for place in "abc"]) for no in range(6)]
     folder = write_files(tmp_path / "raw", *files, raw_file("odd.json", ["text", odd]), raw_file("none.json", []))
     topic = FolderTopic(spark, str(tmp_path / "topic"))
@@ -157,6 +176,29 @@ def test_publishing_keeps_the_order_of_each_key_and_can_be_retried(spark, tmp_pa
     assert tuples(report.drop("edition")) == [("none.json", "empty", 0), ("odd.json", "ok", 1)]
 
 
+def test_extreme_numbers_are_published_as_they_were_written(spark):
+    numbers = f"[1e400,0.{'3' * 60},-{'9' * 2000},7]"
+    files = frame(spark, "raw_files", [text_file("a", f'{{"jobs":[{{"n":{numbers}}}]}}')])
+    ((payload,),) = tuples(file_messages(files), "payload")
+    assert numbers in payload
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_crashed_publication_is_invisible_and_its_retry_reads_no_other(spark, tmp_path, monkeypatch, after):
+    topic = FolderTopic(spark, str(tmp_path))
+    messages = file_messages(frame(spark, "raw_files", [raw_file("a", [posting("a"), posting("b")])]))
+    topic.publish(messages, "first")
+    fail_once(monkeypatch, Ledger, "update", after)
+    with pytest.raises(RuntimeError, match="staged crash"):
+        topic.publish(messages, "second")
+    assert topic.read().count() == 2
+
+    with monkeypatch.context() as patched:
+        patched.delattr(FolderTopic, "read")
+        assert topic.publish(messages, "second") == topic.publish(messages.limit(0), "second") == 2
+    assert topic.read().count() == topic.read().select("message_offset").distinct().count() == 4
+
+
 def test_messages_survive_the_shape_of_kafka_records(spark):
     columns = {"source_file": "string", "job_no": "int", "message_key": "string", "payload": "string"}
     sent = [("b", 1, "é", "third"), ("a", 10, "é", "second"), ("a", 2, "é", "first"), ("a", 3, None, "🚀")]
@@ -168,5 +210,14 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
     assert [row[::2] for row in received] == [("é", "first"), ("é", "second"), ("é", "third"), (None, "🚀")]
 
 
-def test_a_kafka_topic_without_a_broker_is_unreachable(spark):
-    assert not KafkaTopic(spark, "broker.invalid:9092").is_reachable()
+def test_only_a_silent_broker_or_a_missing_connector_counts_as_unreachable(spark, monkeypatch):
+    def failing_with(message):
+        monkeypatch.setattr(DataFrameReader, "load", Mock(side_effect=PySparkException(message)))
+
+    topic = KafkaTopic(spark, "broker.invalid:9092")
+    assert not topic.is_reachable()
+    failing_with("org.apache.kafka.common.errors.TimeoutException: no node answered")
+    assert not topic.is_reachable()
+    failing_with("SaslAuthenticationException: wrong password")
+    with pytest.raises(PySparkException, match="wrong password"):
+        topic.is_reachable()

@@ -1,6 +1,7 @@
 """The streaming jobs, fed out of order, in several batches, with redeliveries, crashes and restarts."""
 
 import random
+from functools import partial
 
 import duckdb
 import pytest
@@ -12,7 +13,7 @@ from jobmart.operators.merge import sightings_applied
 from jobmart.plans.loading import inserted_postings
 from jobmart.queries import topic_sql
 from jobmart.queries.inputs import RULES
-from jobmart.schemas import TABLES
+from jobmart.schemas import FACT, TABLES
 from jobmart.sources.keyword_store import KeywordStore, staging_store
 from jobmart.sources.topic import FolderTopic
 from jobmart.sources.warehouse import Warehouse
@@ -80,7 +81,10 @@ def run_interrupted(spark, parts, tmp_path, monkeypatch):
 def test_consumer_applies_every_message_once(spark, tmp_path, run_interrupted, assert_equals_sql):
     store = staging_store(spark, str(tmp_path / "staging"))
 
-    run_interrupted(lambda topic, folder: consumer.consume_to_staging(topic, store, folder), KeywordStore, "upsert")
+    def consume(topic, folder):
+        consumer.StagingConsumer(topic, store, folder).consume()
+
+    run_interrupted(consume, KeywordStore, "upsert")
 
     assert_equals_sql(store.read(), topic_sql.STAGING_AFTER_CONSUMING)
     usable = f"SELECT count(*) AS applied FROM ({topic_sql.DECODED_MESSAGES}) WHERE job_id <> ''"
@@ -109,7 +113,8 @@ def test_daily_scrapes_count_late_messages(run_interrupted, assert_equals_sql):
 
 
 def test_skill_demand_withdraws_replaced_skills(run_interrupted, assert_equals_sql):
-    assert_equals_sql(run_interrupted(monitors.track_skill_demand, BatchTable, "write"), topic_sql.CURRENT_SKILL_DEMAND)
+    track = partial(monitors.track_skill_demand, compact_every=2)
+    assert_equals_sql(run_interrupted(track, BatchTable, "write"), topic_sql.CURRENT_SKILL_DEMAND)
 
 
 def test_the_first_message_makes_the_fact_in_any_batch(spark, tmp_path, parts, monkeypatch, assert_equals_sql):
@@ -125,6 +130,12 @@ def test_the_first_message_makes_the_fact_in_any_batch(spark, tmp_path, parts, m
 
     assert_equals_sql(inserted_postings(warehouse).select("*", *message_of(F.col("arrival"))), topic_sql.STREAMED_FACTS)
 
+    for read_before in (tmp_path / "topic").iterdir():
+        read_before.write_text("corrupted for the test, since a restart must not read it again")
+    land(tmp_path / "topic", "topic_messages", [delivery(999, posting("late"))])
+    facts.load_facts(topic, warehouse, str(tmp_path / "job"), RULES)
+    assert ("late",) in tuples(warehouse.table(FACT), "job_id")
+
 
 def test_a_bounded_consumer_goes_on_where_it_stopped(spark, tmp_path):
     messages = [delivery(3, posting("c")), delivery(0, "[]"), delivery(1, posting("a")), delivery(2, posting(""))]
@@ -132,14 +143,43 @@ def test_a_bounded_consumer_goes_on_where_it_stopped(spark, tmp_path):
     topic, store = FolderTopic(spark, str(tmp_path / "topic")), staging_store(spark, str(tmp_path / "staging"))
 
     def take(limit):
-        taken = consumer.consume_next_messages(topic, store, str(tmp_path / "job"), limit)
-        return tuples(taken, "message_no", "message_offset", "staged"), tuples(store.read(), "job_id")
+        limited = consumer.StagingConsumer(topic, store, str(tmp_path / "job"))
+        limited.consume(limit)
+        return tuples(limited.last_session(), "message_no", "message_offset", "staged"), tuples(store.read(), "job_id")
 
     assert take(2) == ([(1, 0, False), (2, 1, True)], [("a",)])
     assert take(5) == ([(1, 2, False), (2, 3, True)], [("a",), ("c",)])
     assert take(5) == ([], [("a",), ("c",)])
 
 
+def test_limited_and_draining_sessions_share_progress_despite_late_partitions(spark, tmp_path, monkeypatch):
+    store = staging_store(spark, str(tmp_path / "staging"))
+    shared = consumer.StagingConsumer(FolderTopic(spark, str(tmp_path / "topic")), store, str(tmp_path / "job"))
+    early = [delivery(10, posting("a")), delivery(11, "[]"), delivery(12, posting("b"))]
+    land(tmp_path / "topic", "topic_messages", early)
+    shared.consume(1)
+    at_stop = consumer.applied_messages(store)
+
+    land(tmp_path / "topic", "topic_messages", [delivery(9, posting("a"), partition=1), delivery(10, posting("a"))])
+    fail_once(monkeypatch, KeywordStore, "upsert")
+    with pytest.raises(RuntimeError, match="staged crash"):
+        shared.consume(1)
+    shared.consume()
+    land(tmp_path / "topic", "topic_messages", [delivery(10, posting("a")), delivery(13, posting("b"))])
+    shared.consume(5)
+    shared.consume()
+
+    assert tuples(shared.outcomes()) == [
+        (0, 10, 1, "appended", True),
+        (0, 11, 3, "dropped", False),
+        (0, 12, 3, "appended", False),
+        (0, 13, 4, "updated", True),
+        (1, 9, 2, "updated", False),
+    ]
+    restarted = consumer.reconcile_restart(store, at_stop).drop("keyword_slug")
+    assert tuples(restarted) == [("a", 1, 1, 0, 10), ("b", 0, 2, 0, 13)]
+
+
 def test_a_topic_without_messages_gives_an_empty_result(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "absent"))
     assert tuples(monitors.track_skill_demand(topic, str(tmp_path / "job"))) == []
