@@ -8,16 +8,30 @@ from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmart.functions.selectors import BOARD_LAYOUT, Layout
 from jobmart.functions.times import today
 from jobmart.operators.paging import DEFAULT_PAGE_LIMIT
+from jobmart.operators.selector_learning import propose_selectors
 from jobmart.operators.star_rows import LoadRules
-from jobmart.plans import dimensions, exchange, loading, publishing, reporting, retention, runs, scraping, validation
+from jobmart.plans import (
+    dimensions,
+    exchange,
+    loading,
+    publishing,
+    redesign,
+    reporting,
+    retention,
+    runs,
+    scraping,
+    validation,
+)
 from jobmart.plans.staging import stage_raw_files
 from jobmart.schemas import TABLES
 from jobmart.session import create_session
 from jobmart.sources.keyword_store import KeywordStore, raw_store
 from jobmart.sources.raw_files import read_raw_files
-from jobmart.sources.tables import read_parquet
+from jobmart.sources.scratch import materialize
+from jobmart.sources.tables import read_parquet, save_report
 from jobmart.sources.topic import FolderTopic, KafkaTopic, Topic
 from jobmart.streaming import consumer, facts, monitors
 
@@ -30,9 +44,12 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder for what the job writes"},
     "--topic": {"required": True, "help": "kafka://host:port/name, or a folder that stands in for the topic"},
     "--via": {"help": "topic to pass the postings through; without it, or if it is unreachable, they go directly"},
-    "--warehouse": {"help": "folder of the warehouse, such as a purged generation (default: <mart>/warehouse)"},
+    "--warehouse": {"help": "folder of the warehouse (default: <mart>/warehouse)"},
     "--database": {"help": "catalog database in which SQL clients find what the job writes"},
     "--run-id": {"help": "marks what the run writes; give the same one to retry (default: manual_<time>)"},
+    "--layout": {"help": "layout file to read the pages with (default: the board's usual selectors)"},
+    "--new-pages": {"required": True, "help": "Parquet table of pages of redesigned front ends"},
+    "--layouts": {"required": True, "help": "a layout file, or a folder of them"},
     "--page-limit": {"type": int, "help": "pages to take from each search"},
     "--batch-size": {"type": int, "help": "most Kafka messages, or files of a folder topic, in one batch"},
     "--max": {"type": int, "help": "stop after this many messages"},
@@ -49,8 +66,8 @@ OPTIONS = {
 def daily(spark: SparkSession, args: Arguments) -> DataFrame:
     """Take fetched pages through the gate, the topic and staging into the warehouse."""
     mart, run_id = _mart(spark, args), args.run_id or loading.manual_run_id()
-    topic = _topic(spark, args)
-    runs.daily_run(_pages(spark, args), mart, run_id, args.page_limit or runs.DAILY_PAGE_LIMIT, topic, _rules(args))
+    topic, page_limit = _topic(spark, args), args.page_limit or runs.DAILY_PAGE_LIMIT
+    runs.daily_run(_pages(spark, args), mart, run_id, page_limit, topic, _rules(args), _layout(spark, args))
     summaries = mart.summaries()
     return summaries.where(summaries.run_id == run_id)
 
@@ -62,8 +79,21 @@ def catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def scrape(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the cards of fetched pages into the raw store."""
-    page_limit = args.page_limit or DEFAULT_PAGE_LIMIT
-    return scraping.scrape_to_raw_store(_pages(spark, args), _mart(spark, args).raw_dir, page_limit).counters
+    page_limit, layout = args.page_limit or DEFAULT_PAGE_LIMIT, _layout(spark, args)
+    return scraping.scrape_to_raw_store(_pages(spark, args), _mart(spark, args).raw_dir, page_limit, layout).counters
+
+
+def propose(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Learn selectors for redesigned pages from pages that can still be read, and write them as layout files."""
+    proposals = materialize(propose_selectors(_new_pages(spark, args), _pages(spark, args)))
+    redesign.write_layouts(proposals, args.output)
+    return proposals.orderBy("front_end", "field")
+
+
+def recover(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Extract the postings of redesigned pages with the layout files of their front ends."""
+    layouts = redesign.read_layouts(spark, args.layouts)
+    return redesign.extract_by_front_end(_new_pages(spark, args), layouts, args.output)
 
 
 def validate(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -86,9 +116,9 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 def consume(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Clean the topic's unread messages into the staging store."""
     mart, topic = _mart(spark, args), _topic(spark, args)
-    if args.max is not None:
-        return consumer.consume_next_messages(topic, mart.staging, mart.consumer_dir(topic, "bounded"), args.max)
-    return consumer.consume_to_staging(topic, mart.staging, mart.consumer_dir(topic))
+    staging_consumer = consumer.StagingConsumer(topic, mart.staging, mart.consumer_dir(topic))
+    staging_consumer.consume(args.max)
+    return None if args.max is None else staging_consumer.last_session().orderBy("message_no")
 
 
 def stage(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -136,9 +166,14 @@ def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def purge(spark: SparkSession, args: Arguments) -> None:
-    """Write a new generation of the warehouse without the old postings, and print its folder."""
+    """Take the old postings out of the warehouse, and print the folders whose files may now be deleted."""
     cutoff = datetime.combine(args.before, time(), timezone.utc)
-    print(retention.purge_old_postings(_mart(spark, args).warehouse, args.output, cutoff).folder)
+    print(*retention.purge_old_postings(_mart(spark, args).warehouse, cutoff), sep="\n")
+
+
+def compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a store's records as one version, and list the files that may now be deleted."""
+    return save_report(_store(spark, args).compact(), f"{args.output}/obsolete_files")
 
 
 def export_json(spark: SparkSession, args: Arguments) -> None:
@@ -158,9 +193,11 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 
 COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
-    daily: "--pages --mart --via --page-limit --run-id --warehouse --database --load-date",
+    daily: "--pages --mart --via --page-limit --layout --run-id --warehouse --database --load-date",
     catch_up: "--files --mart --warehouse --database --load-date",
-    scrape: "--pages --mart --page-limit",
+    scrape: "--pages --mart --page-limit --layout",
+    propose: "--new-pages --pages --output",
+    recover: "--new-pages --layouts --output",
     validate: "--files --output",
     gate: "--files --output",
     publish: "--files --topic --output --run-id",
@@ -172,7 +209,8 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     track: "subject --topic --batch-size --output",
     watch: "--files --output",
     refresh: "--mart --output --warehouse --database",
-    purge: "--mart --before --output --warehouse --database",
+    purge: "--mart --before --warehouse --database",
+    compact: "--mart --store --output",
     export_json: "--mart --store --output",
     import_json: "--files --mart --store",
     query: "name --data-dir --save",
@@ -192,6 +230,15 @@ def _pages(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_parquet(spark, args.pages, TABLES["result_pages"])
 
 
+def _new_pages(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_parquet(spark, args.new_pages, TABLES["redesigned_pages"])
+
+
+def _layout(spark: SparkSession, args: Arguments) -> Layout:
+    (layout,) = redesign.read_layouts(spark, args.layout).values() if args.layout else [BOARD_LAYOUT]
+    return layout
+
+
 def _rules(args: Arguments) -> LoadRules:
     return LoadRules(load_date=args.load_date or today())
 

@@ -41,8 +41,13 @@ WIDTHS = {
     "dim_location": {"city": MUST_FIT["location_city"], "location_raw": MUST_FIT["location_raw"], "country": 100},
     "dim_experience": {"label": MUST_FIT["experience_label"], "level": 20},
     "dim_skill": {"skill_name": SKILL_WIDTH, "category": 50},
+    "dim_date": {"month_name": 10, "day_name": 10},
+}
+SMALLINTS = {
+    FACT: ("skills_count", "days_ago"),
+    "dim_experience": ("min_years", "max_years"),
+    "dim_date": ("year", "quarter", "month", "week", "day_of_month", "day_of_week"),
 }
-SMALLINTS = {FACT: ("skills_count", "days_ago"), "dim_experience": ("min_years", "max_years")}
 
 DRIFTING_TEXTS = ("title", "job_type", "keyword", "location_raw")
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from jobmart.functions.experience import STANDARD_LABELS
 from jobmart.operators.dashboard import VIEWS
 from jobmart.operators.joins import lookup_all
+from jobmart.operators.key_filter import KeyFilter
 from jobmart.operators.ordering import with_new_ids
 from jobmart.operators.star_rows import MEMBER_SOURCES, LoadRules, column_problems, member_attributes, member_keys
 from jobmart.schemas import EXPERIENCE, Dimension
-from jobmart.sources.scratch import materialize_and_count
+from jobmart.sizing import fits_broadcast
+from jobmart.sources.scratch import materialize, materialize_and_measure
 from jobmart.sources.tables import text_table
 from jobmart.sources.warehouse import Warehouse
 
@@ -23,10 +25,10 @@ def init_warehouse(warehouse: Warehouse, rules: LoadRules | None = None) -> None
     define_views(warehouse)
 
 
-def define_views(warehouse: Warehouse, relocate: bool = False) -> None:
+def define_views(warehouse: Warehouse) -> None:
     """Enter the tables and the dashboard's views, named ``vw_...``, into the warehouse's database, if it has one."""
     if warehouse.database:
-        warehouse.register({f"vw_{name}": query for name, query in VIEWS.items()}, relocate)
+        warehouse.register({f"vw_{name}": query for name, query in VIEWS.items()})
 
 
 def staged_members(staged: DataFrame, dimension: Dimension, rules: LoadRules) -> DataFrame:
@@ -40,22 +42,30 @@ def staged_members(staged: DataFrame, dimension: Dimension, rules: LoadRules) ->
 def add_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame, rules: LoadRules) -> None:
     """Append each natural key in ``members`` that the dimension lacks, once and with a new id."""
     key = list(dimension.natural_key)
-    stored = warehouse.table(dimension.table).select(*key, F.lit(True).alias("is_stored"))
-    # One aggregation does the work of a distinct and an anti join, and reduces a much-repeated member in every task.
-    seen = members.select(*key, F.lit(False).alias("is_stored")).union(stored)
-    marked = seen.groupBy(*key).agg(F.bool_or("is_stored").alias("is_stored"))
-    new, count = materialize_and_count(marked.where(~F.col("is_stored")).select(*key))
+    named = members.select(*key).distinct()
+    stored = _stored_among(named, warehouse, dimension).select(*key, F.lit(True).alias("is_stored"))
+    # An anti join would be pushed below the distinct, and would shuffle every mention of a much-repeated member.
+    new = named.join(stored, key, "left").where(F.col("is_stored").isNull())
+    numbered = with_new_ids(new, key, dimension.id, warehouse.highest_id(dimension.table))
+    added, highest = materialize_and_measure(numbered, F.max(dimension.id))
     # Most loads bring no new date or label, and an empty append would still leave a file behind.
-    if count:
-        used = warehouse.highest_id(dimension.table, dimension.id, dimension.foreign_key)
-        numbered = with_new_ids(new, key, dimension.id, used)
-        warehouse.append(dimension.table, numbered.withColumns(member_attributes(dimension, rules)))
+    if highest is not None:
+        warehouse.use_ids(dimension.table, highest)
+        warehouse.append(dimension.table, added.withColumns(member_attributes(dimension, rules)))
 
 
 def with_member_ids(rows: DataFrame, warehouse: Warehouse, *dimensions: Dimension) -> DataFrame:
     """Add each dimension's foreign key to rows that have its natural key and a ``posting_id``."""
     tables = []
     for dimension in dimensions:
-        members = warehouse.table(dimension.table).groupBy(*dimension.natural_key)
-        tables.append((members.agg(F.min(dimension.id).alias(dimension.foreign_key)), dimension.natural_key))
+        key, members = dimension.natural_key, warehouse.table(dimension.table)
+        if not fits_broadcast(members):
+            members = materialize(_stored_among(rows.select(*key).distinct(), warehouse, dimension))
+        tables.append((members.groupBy(*key).agg(F.min(dimension.id).alias(dimension.foreign_key)), key))
     return lookup_all(rows, tables, spread_by="posting_id")
+
+
+def _stored_among(keys: DataFrame, warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """At least the stored members that have one of the natural keys. A large dimension is filtered as it is scanned."""
+    stored = warehouse.table(dimension.table)
+    return stored if fits_broadcast(stored) else KeyFilter(keys).hits(stored, *dimension.natural_key)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobmart.functions.arrival import ARRIVAL_TYPE
@@ -23,12 +23,11 @@ from jobmart.schemas import BRIDGE, FACT, FACT_DIMENSIONS, SKILL, STAGED_POSTING
 from jobmart.session import run_together
 from jobmart.sources import folders
 from jobmart.sources.keyword_store import staging_store
+from jobmart.sources.ledger import Ledger
 from jobmart.sources.scratch import materialize
 from jobmart.sources.tables import save
 from jobmart.sources.warehouse import Warehouse
 
-_DECIDED, _COMPLETE = "_DECIDED", "_COMPLETE"
-
 
 @dataclass(frozen=True)
 class Load:
@@ -59,13 +58,28 @@ class Load:
         """The rejected rows, whole, each with its ``problems``."""
         return self.warehouse.spark.read.parquet(self.path("quarantine"))
 
+    @property
+    def ledger(self) -> Ledger:
+        """How far the load has come."""
+        return Ledger(self.warehouse.spark, self.path("ledger"))
+
+    @cached_property
+    def decided_at(self) -> str:
+        """When the journal was complete, in UTC. It is the load time of the facts."""
+        return self.ledger.latest()["decided_at"]
+
+    @cached_property
+    def part(self) -> str:
+        """The part of the warehouse that takes the facts and links: that of the load's day."""
+        return self.warehouse.part_of_day(self.decided_at.partition("T")[0])
+
     def is_decided(self) -> bool:
         """Whether the journal has been written."""
-        return folders.exists(self.warehouse.spark, self.path(_DECIDED))
+        return "decided_at" in self.ledger.latest()
 
     def is_complete(self) -> bool:
         """Whether all facts and links of the journal have been written."""
-        return folders.exists(self.warehouse.spark, self.path(_COMPLETE))
+        return "complete" in self.ledger.latest()
 
 
 def manual_run_id() -> str:
@@ -119,7 +133,6 @@ def decide_load(warehouse: Warehouse, checked: DataFrame, run_id: str | Column,
     load = Load(warehouse, recover(warehouse).number + 1)
     accepted = checked.where(~star_rows.is_rejected()).drop("problems")
     member_keys = [key.alias(name) for name, key in star_rows.member_keys(rules).items()]
-    used = warehouse.highest_id(FACT, "posting_id", "posting_id")
 
     def write_journal() -> None:
         new_jobs = star_rows.first_of_new_jobs(accepted, warehouse.table(FACT)).select(
@@ -130,7 +143,10 @@ def decide_load(warehouse: Warehouse, checked: DataFrame, run_id: str | Column,
             skill_names(F.col("skills")).alias("skills"),
             F.struct(*star_rows.fact_attributes(), F.lit(run_id).alias("run_id")).alias("fact"),
         )
-        journal = save(with_new_ids(new_jobs, ["job_id"], "posting_id", used), load.path("new_jobs"))
+        used, written = warehouse.highest_id(FACT), Observation()
+        numbered = with_new_ids(new_jobs, ["job_id"], "posting_id", used)
+        journal = save(numbered.observe(written, F.max("posting_id").alias("highest")), load.path("new_jobs"))
+        warehouse.use_ids(FACT, written.get["highest"] or used)
         save(star_rows.count_load(checked, journal), load.path("counters"))
 
     members = accepted.select(*member_keys)
@@ -140,7 +156,7 @@ def decide_load(warehouse: Warehouse, checked: DataFrame, run_id: str | Column,
         partial(quarantine_rows, checked, load.path("quarantine")),
         *[partial(add_members, warehouse, dimension, members, rules) for dimension in FACT_DIMENSIONS],
     )
-    folders.mark(warehouse.spark, load.path(_DECIDED))
+    load.ledger.update(decided_at=datetime.now(timezone.utc).isoformat())
     return load
 
 
@@ -155,7 +171,7 @@ def complete_load(load: Load, resumed: bool = False) -> Load:
     if not load.new_jobs.isEmpty():
         run_together(load.warehouse.spark, lambda: write_facts(load, resumed), lambda: add_skills(load))
         write_links(load, resumed)
-    folders.mark(load.warehouse.spark, load.path(_COMPLETE))
+    load.ledger.update(complete=True)
     return load
 
 
@@ -163,10 +179,10 @@ def write_facts(load: Load, resumed: bool = False) -> None:
     """Append a fact for each job of the journal."""
     rows = with_member_ids(load.new_jobs, load.warehouse, *FACT_DIMENSIONS)
     keys = [dimension.foreign_key for dimension in FACT_DIMENSIONS]
-    facts = rows.select("posting_id", "job_id", *keys, "fact.*", F.current_timestamp().alias("loaded_at"))
+    facts = rows.select("posting_id", "job_id", *keys, "fact.*", F.lit(load.decided_at).alias("loaded_at"))
     if resumed:
-        facts = facts.join(load.warehouse.table(FACT), "posting_id", "left_anti")
-    load.warehouse.append(FACT, facts)
+        facts = facts.join(load.warehouse.table(FACT, [load.part]), "posting_id", "left_anti")
+    load.warehouse.append(FACT, facts, load.part)
 
 
 def add_skills(load: Load) -> None:
@@ -178,8 +194,8 @@ def write_links(load: Load, resumed: bool = False) -> None:
     """Link each job of the journal to its skills."""
     links = with_member_ids(_skill_mentions(load), load.warehouse, SKILL)
     if resumed:
-        links = links.join(load.warehouse.table(BRIDGE), ["posting_id", SKILL.id], "left_anti")
-    load.warehouse.append(BRIDGE, links)
+        links = links.join(load.warehouse.table(BRIDGE, [load.part]), ["posting_id", SKILL.id], "left_anti")
+    load.warehouse.append(BRIDGE, links, load.part)
 
 
 def _skill_mentions(load: Load) -> DataFrame:

@@ -1,38 +1,41 @@
 """Deleting old postings from the warehouse."""
 
-from datetime import datetime
+import uuid
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import functions as F
 
 from jobmart.plans.dimensions import define_views
 from jobmart.plans.loading import recover
-from jobmart.schemas import BRIDGE, DIMENSIONS, FACT
+from jobmart.schemas import BRIDGE, FACT
 from jobmart.session import run_together
-from jobmart.sources import folders
-from jobmart.sources.tables import save, table_path
-from jobmart.sources.warehouse import Warehouse
+from jobmart.sources.warehouse import PARTED_TABLES, Warehouse, day_of
 
 
-def purge_old_postings(source: Warehouse, generations_dir: str, cutoff: datetime) -> Warehouse:
-    """Write and return a warehouse without the facts loaded before ``cutoff`` and without their skill links.
+def purge_old_postings(warehouse: Warehouse, cutoff: datetime) -> list[str]:
+    """Take the facts loaded before ``cutoff`` and their skill links out of the warehouse.
 
-    Deleting from Parquet means rewriting, so every purge makes a new ``generation=<n>`` in ``generations_dir`` and
-    keeps the old one. A purge that is stopped can therefore simply be repeated. The warehouse's database, if it has
-    one, switches to the new generation once that is complete.
+    Whole load days are dropped without being read, and later days and the dimensions are not touched. Only the day of
+    the cut-off and parts that span several days are written again, if they hold an old fact. Facts and links change in
+    one step, so a purge that is stopped can be repeated. Returns the folders whose files may then be deleted.
     """
-    spark = source.spark
     if cutoff.tzinfo is None:
         raise ValueError("The cut-off needs a time zone.")
-    recover(source)
-    target = Warehouse(spark, folders.next_numbered(spark, generations_dir, "generation"), source.database)
-    facts = source.table(FACT)
+    recover(warehouse)
+    parts, last_day = warehouse.parts(), cutoff.astimezone(timezone.utc).date().isoformat()
+    mixed = [part for part in parts if day_of(part) in (None, last_day)]
+    later = [part for part in parts if part not in mixed and day_of(part) > last_day]
+
+    facts = warehouse.table(FACT, mixed)
     is_old = F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp")
-    remaining = {
-        FACT: facts.where(F.col("loaded_at").isNull() | ~is_old),
-        BRIDGE: source.table(BRIDGE).join(facts.where(is_old), "posting_id", "left_anti"),
-        **{dimension.table: source.table(dimension.table) for dimension in DIMENSIONS},
-    }
-    run_together(spark, *[partial(save, rows, table_path(target.folder, name)) for name, rows in remaining.items()])
-    define_views(target, relocate=True)
-    return target
+    if not facts.where(is_old).isEmpty():
+        remaining = {
+            FACT: facts.where(F.col("loaded_at").isNull() | ~is_old),
+            BRIDGE: warehouse.table(BRIDGE, mixed).join(facts.where(is_old), "posting_id", "left_anti"),
+        }
+        mixed = [f"kept-{uuid.uuid4().hex}"]
+        run_together(warehouse.spark, *[partial(warehouse.append, *table, *mixed) for table in remaining.items()])
+    warehouse.set_parts(mixed + later)
+    define_views(warehouse)
+    return [warehouse.path(table, part) for part in parts if part not in mixed + later for table in PARTED_TABLES]

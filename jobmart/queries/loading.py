@@ -74,7 +74,7 @@ def load_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyword, how many rows a load would insert, skip and reject. Nothing is written."""
     checked = star_rows.with_problems(staged_postings(spark, data_dir))
     accepted = checked.where(~star_rows.is_rejected()).select("job_id", "keyword", "arrival")
-    return star_rows.count_load(checked, star_rows.first_of_new_jobs(accepted, read_table(spark, data_dir, FACT)))
+    return star_rows.count_load(checked, star_rows.first_of_new_jobs(accepted, Warehouse(spark, data_dir).table(FACT)))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +116,9 @@ def _table_sizes(warehouse: Warehouse) -> DataFrame:
 
 def purge_old_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill links that are left once the postings loaded before September 2025 have been deleted."""
-    purged = retention.purge_old_postings(Warehouse(spark, data_dir), work_folder(spark, "warehouse"), PURGE_CUTOFF)
-    return purged.table(BRIDGE)
+    warehouse = working_warehouse(spark, data_dir, [FACT, BRIDGE])
+    retention.purge_old_postings(warehouse, PURGE_CUTOFF)
+    return warehouse.table(BRIDGE)
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

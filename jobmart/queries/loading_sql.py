@@ -204,6 +204,8 @@ _COLUMN_RULES = [
     ("dim_skill", "width", "category", "length({}) > 50"),
     ("dim_date", "not_null", "date_id full_date year quarter month month_name week", _NULL),
     ("dim_date", "not_null", "day_of_month day_of_week day_name is_weekend", _NULL),
+    ("dim_date", "width", "month_name day_name", "length({}) > 10"),
+    ("dim_date", "range", "year quarter month week day_of_month day_of_week", _NO_SMALLINT),
 ]
 
 COLUMN_CHECKS = " UNION ALL ".join(

@@ -1,22 +1,44 @@
-"""The star schema as a folder of Parquet tables, optionally known to the session's catalog."""
+"""The star schema as a folder of Parquet tables, optionally known to the session's catalog.
+
+::
+
+    <folder>/<table>.parquet          a dimension, or the facts or links that the warehouse started from
+    <folder>/parts/<part>/<table>/    the facts and links that were loaded on one UTC day, or that a purge has kept
+    <folder>/ledgers/                 which parts are in force, and the highest id of each table
+"""
 
 import secrets
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.schemas import BRIDGE, FACT, FACT_DIMENSIONS, STAR_TABLES, ddl
+from jobmart.schemas import BRIDGE, DIMENSIONS, FACT, STAR_TABLES, ddl
 from jobmart.session import run_together
 from jobmart.sources import folders
-from jobmart.sources.tables import conform, create_database, empty_table, read_parquet, read_table, rewrite, table_path
+from jobmart.sources.ledger import Ledger
+from jobmart.sources.tables import conform, create_database, empty_table, table_path
+
+PARTED_TABLES = (FACT, BRIDGE)
+INITIAL_PART = "initial"
+
+# Where each table's ids occur. A key that points to no row counts too: a new row with its id would inherit its rows.
+_ID_COLUMNS = {
+    FACT: [(FACT, "posting_id"), (BRIDGE, "posting_id")],
+    **{each.table: [(each.table, each.id), (each.used_by, each.foreign_key)] for each in DIMENSIONS},
+}
+
+
+def day_of(part: str) -> str | None:
+    """The ISO date on which all facts of a part were loaded; None if it may span several days."""
+    return part.rpartition("_")[0] or None
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The fact, the skill bridge and five dimensions in ``folder``. Rows are only ever added, by one job at a time.
+    """The fact, the skill bridge and five dimensions in ``folder``. One job at a time may write.
 
     With a ``database``, SQL clients find the tables and the dashboard's views under that name.
     """
@@ -25,13 +47,36 @@ class Warehouse:
     folder: str
     database: str | None = None
 
-    def table(self, name: str) -> DataFrame:
-        """A table as it is now. Rows that are appended later do not show up in the returned DataFrame."""
-        return read_table(self.spark, self.folder, name)
+    def table(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """A table as it is now, or some of its parts. Rows that are appended later do not show up in the result."""
+        chosen = parts or (self.parts() if name in PARTED_TABLES else [INITIAL_PART])
+        return self.spark.read.schema(ddl(STAR_TABLES[name])).parquet(*[self.path(name, part) for part in chosen])
+
+    def path(self, name: str, part: str = INITIAL_PART) -> str:
+        """Where a table, or one part of it, lies."""
+        return table_path(self.folder, name) if part == INITIAL_PART else f"{self.folder}/parts/{part}/{name}"
 
     def has(self, name: str) -> bool:
         """Whether a table has been created."""
-        return folders.holds_data(self.spark, table_path(self.folder, name))
+        return folders.holds_data(self.spark, self.path(name))
+
+    def parts(self) -> list[str]:
+        """The parts that make up the fact and the bridge."""
+        return self._ledger("parts").latest().get("parts", [INITIAL_PART])
+
+    def part_of_day(self, day: str) -> str:
+        """The part for the loads of an ISO date, which is added if need be. A purged part's name is never reused."""
+        if not any(day_of(part) == day for part in self.parts()):
+            self.set_parts([*self.parts(), f"{day}_{secrets.token_hex(4)}"])
+        return next(part for part in self.parts() if day_of(part) == day)
+
+    def set_parts(self, parts: Sequence[str]) -> None:
+        """Let fact and bridge consist of these parts from now on, both in one step."""
+        for part in set(parts) - set(self.parts()):
+            for table in PARTED_TABLES:
+                folders.create(self.spark, self.path(table, part))
+        self._ledger("parts").update(parts=list(parts))
+        self._register_parts()
 
     def create_tables(self, copy_from: "Warehouse | None" = None, tables: Iterable[str] = STAR_TABLES) -> None:
         """Create those of ``tables`` that are absent, empty or with the rows of another warehouse."""
@@ -41,54 +86,56 @@ class Warehouse:
 
         run_together(self.spark, *[partial(create, name) for name in tables if not self.has(name)])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table."""
+    def append(self, name: str, rows: DataFrame, part: str = INITIAL_PART) -> None:
+        """Add rows to a table. Their new ids must have been passed to ``use_ids``."""
         typed = conform(rows, STAR_TABLES[name])
         # With the default attempt number, a write would also publish the finished tasks of one that crashed before it.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        typed.write.mode("append").options(**attempt).parquet(table_path(self.folder, name))
-        if self.database and self.spark.catalog.tableExists(self._catalog_name(name)):
+        typed.write.mode("append").options(**attempt).parquet(self.path(name, part))
+        if self._is_registered(name):
             self.spark.catalog.refreshTable(self._catalog_name(name))
 
-    def highest_id(self, table: str, id_column: str, foreign_key: str) -> Column:
-        """The id above which a table's new rows are numbered.
-
-        It also covers keys that point to no row: a new row with such an id would inherit the rows that hold it.
-        """
-        stored = self.table(table).agg(F.max(id_column)).scalar()
-        return F.greatest(stored, F.lit(self.highest_foreign_keys.get(foreign_key)), F.lit(0))
-
-    @cached_property
-    def highest_foreign_keys(self) -> dict[str, int | None]:
-        """The highest value of each key column of the fact and the bridge before the first load.
-
-        Loads add no dangling keys, so the large tables are scanned for them only once and the answer is stored.
-        """
-        path, columns = f"{self.folder}/highest_foreign_keys", {"key": "string", "highest": "bigint"}
-        keys = {FACT: [dimension.foreign_key for dimension in FACT_DIMENSIONS], BRIDGE: list(STAR_TABLES[BRIDGE])}
-        present = [table for table in keys if self.has(table)]
-        if not present:
-            return {}
-        if not folders.holds_data(self.spark, path):
-            highest = [self.table(table).agg(*[F.max(key).alias(key) for key in keys[table]]) for table in present]
-            rewrite(reduce(DataFrame.union, [row.unpivot([], None, *columns) for row in highest]).coalesce(1), path)
-        return dict(read_parquet(self.spark, path, columns).collect())
-
-    def register(self, views: Mapping[str, str], relocate: bool = False) -> None:
-        """Enter the tables into the catalog, with ``views`` whose SQL names tables as ``{table}``.
-
-        Tables that the catalog has already are left as they are, unless ``relocate`` points them to this folder.
-        """
-        folder = folders.qualified(self.spark, self.folder)
-        create_database(self.spark, self.database, folder)
+    def highest_id(self, table: str) -> int:
+        """The id above which a table's new rows are numbered. The tables are scanned for it only the first time."""
+        if (highest := self._ledger(table).latest().get("highest_id")) is None:
+            ids = [self.table(name).select(key).toDF("id") for name, key in _ID_COLUMNS[table] if self.has(name)]
+            highest = max(reduce(DataFrame.union, ids).agg(F.max("id")).first()[0] or 0, 0)
+            self.use_ids(table, highest)
+        return highest
+
+    def use_ids(self, table: str, highest: int) -> None:
+        """Note that a table's ids up to ``highest`` are taken, before any row with such an id is added."""
+        self._ledger(table).update(highest_id=highest)
+
+    def register(self, views: Mapping[str, str]) -> None:
+        """Enter the tables into the catalog, with ``views`` whose SQL names tables as ``{table}``."""
+        create_database(self.spark, self.database, self.folder)
         names = {table: self._catalog_name(table) for table in STAR_TABLES}
         for table, name in names.items():
-            location, columns = {"path": table_path(folder, table)}, ddl(STAR_TABLES[table])
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION :path", location)
-            if relocate:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", location)
+            layout = "PARTITIONED BY (part string)" if table in PARTED_TABLES else ""
+            statement = f"CREATE TABLE IF NOT EXISTS {name} ({ddl(STAR_TABLES[table])}) USING parquet {layout}"
+            self.spark.sql(f"{statement} LOCATION :path", {"path": folders.qualified(self.spark, self.path(table))})
+        self._register_parts()
         for view, query in views.items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._catalog_name(view)} AS {query.format(**names)}")
 
+    def _register_parts(self) -> None:
+        """Make the catalog's partitions those of the ledger. The tables are external, so no file is touched."""
+        parts = set(self.parts())
+        for table in filter(self._is_registered, PARTED_TABLES):
+            name = self._catalog_name(table)
+            known = {row[0].removeprefix("part=") for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+            for part in known - parts:
+                self.spark.sql(f"ALTER TABLE {name} DROP PARTITION (part = '{part}')")
+            for part in parts - known:
+                location = {"path": folders.qualified(self.spark, self.path(table, part))}
+                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (part = '{part}') LOCATION :path", location)
+
+    def _is_registered(self, table: str) -> bool:
+        return bool(self.database) and self.spark.catalog.tableExists(self._catalog_name(table))
+
     def _catalog_name(self, table: str) -> str:
         return f"`{self.database}`.{table}"
+
+    def _ledger(self, subject: str) -> Ledger:
+        return Ledger(self.spark, f"{self.folder}/ledgers/{subject}")

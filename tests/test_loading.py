@@ -97,7 +97,10 @@ def test_new_rows_do_not_inherit_dangling_keys(warehouse):
 
 @pytest.mark.parametrize(("table", "after"), [("dim_company", True), (FACT, False), (BRIDGE, False), (BRIDGE, True)])
 def test_the_next_load_completes_one_that_crashed(warehouse, monkeypatch, table, after):
-    fail_once(monkeypatch, Warehouse, "append", after, when=lambda _, name, rows: name == table and not rows.isEmpty())
+    def adds_rows(_, name, rows, *part):
+        return name == table and not rows.isEmpty()
+
+    fail_once(monkeypatch, Warehouse, "append", after, when=adds_rows)
     with pytest.raises(RuntimeError, match="staged crash"):
         load(warehouse, staged(1, "a"))
 
@@ -154,18 +157,32 @@ def test_views_come_in_order(spark, data_dir):
 
 def test_a_purge_deletes_old_facts_with_their_links_and_can_be_repeated(spark, tmp_path, monkeypatch):
     cutoff, database = datetime(2025, 9, 1, tzinfo=timezone.utc), f"test_{uuid.uuid4().hex}"
-    source, generations = Warehouse(spark, str(tmp_path / "source"), database), str(tmp_path / "generations")
+    warehouse = Warehouse(spark, str(tmp_path), database)
     loaded = {1: cutoff - timedelta(microseconds=1), 2: cutoff, 3: None}
-    fill(source, FACT, *[{"posting_id": key, "loaded_at": moment} for key, moment in loaded.items()])
-    fill(source, BRIDGE, *[{"posting_id": key, "skill_id": 7} for key in (1, 2, 3, 4)])
-    dimensions.init_warehouse(source)
+    fill(warehouse, FACT, *[{"posting_id": key, "loaded_at": moment} for key, moment in loaded.items()])
+    fill(warehouse, BRIDGE, *[{"posting_id": key, "skill_id": 7} for key in (1, 2, 3, 4)])
+    dimensions.init_warehouse(warehouse)
 
-    fail_once(monkeypatch, retention, "save", when=lambda rows, path: BRIDGE in path)
+    fail_once(monkeypatch, Warehouse, "append", when=lambda _, name, *rest: name == BRIDGE)
     with pytest.raises(RuntimeError, match="staged crash"):
-        retention.purge_old_postings(source, generations, cutoff)
-    assert spark.table(f"{database}.{FACT}").count() == 3
-    target = retention.purge_old_postings(source, generations, cutoff)
+        retention.purge_old_postings(warehouse, cutoff)
+    assert spark.table(f"{database}.{FACT}").count() == warehouse.table(FACT).count() == 3
+    assert retention.purge_old_postings(warehouse, cutoff) == [warehouse.path(FACT), warehouse.path(BRIDGE)]
 
     assert tuples(spark.table(f"{database}.{FACT}"), "posting_id") == [(2,), (3,)]
-    assert tuples(target.table(BRIDGE), "posting_id") == [(2,), (3,), (4,)]
-    assert sizes(retention.purge_old_postings(target, generations, cutoff)) == sizes(target)
+    assert tuples(warehouse.table(BRIDGE), "posting_id") == [(2,), (3,), (4,)]
+    assert retention.purge_old_postings(warehouse, cutoff) == []
+
+
+def test_purging_whole_days_writes_nothing_and_later_loads_see_the_same_warehouse(spark, tmp_path):
+    database = f"test_{uuid.uuid4().hex}"
+    load(Warehouse(spark, str(tmp_path), database), staged(1, "purged"))
+    files = set(tmp_path.rglob("part-*"))
+
+    retention.purge_old_postings(Warehouse(spark, str(tmp_path)), datetime.now(timezone.utc) + timedelta(days=1))
+    assert set(tmp_path.rglob("part-*")) == files
+    load(Warehouse(spark, str(tmp_path), database), staged(1, "new", skills=["go"]))
+
+    assert tuples(market.wide_postings(Warehouse(spark, str(tmp_path))), "job_id", "skills") == [("new", ["go"])]
+    assert tuples(spark.table(f"{database}.{FACT}"), "job_id") == [("new",)]
+    assert tuples(spark.table(f"{database}.vw_top_skills")) == [("go", 1, 100.0)]
