@@ -4,13 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm import bpe, embedding_dedup, exact_dedup, line_dedup, mixing, near_dedup, personal_data, quality
+from jobmart.llm.main_text import extract_main_text
 from jobmart.llm.tables import CURRICULUM, corpus_table, documents, is_held_out, trusted_documents, word_tokenizer
 from jobmart.llm.words import word_count
+from jobmart.sizing import spread
 from jobmart.sources.scratch import materialize
 
 _COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its article as plain text."""
+    extracted = extract_main_text(spread(corpus_table(spark, data_dir, "pages"), "page_id"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its emails, IP addresses, cards and phone numbers: counts and a digest, and all spans as text."""
 
