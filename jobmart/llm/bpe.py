@@ -123,7 +123,8 @@ def _spliced(encode: Encoder, left: Encoded, right: Encoded, reach: int) -> np.n
         start -= 1
     while end < len(right.text) and category(right.text[end])[0] == "M":
         end += 1
-    tail, head, window = encode(left.text[start:]), encode(right.text[:end]), encode(left.text[start:] + right.text[:end])
+    before, after = left.text[start:], right.text[:end]
+    tail, head, window = encode(before), encode(after), encode(before + after)
 
     same_start = _common_start(tail, window)
     same_end = _common_start(head[::-1], window[same_start:][::-1])
@@ -174,7 +175,8 @@ class _Codec(dict):
         return self.encode_utf8(text.encode())
 
     def encode_utf8(self, text: bytes) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split())) if self.by_words else self._ids(text), np.int32)
+        packed = b"".join(map(self.__getitem__, text.split())) if self.by_words else self._ids(text)
+        return np.frombuffer(packed, np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         known = ids[(ids >= 0) & (ids < len(self.tokens))]

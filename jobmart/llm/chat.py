@@ -23,7 +23,7 @@ from jobmart.session import send_code_with_tasks
 
 TURNS_PER_PART = 512
 _LAST_BLOCK = 2**63 - 1
-_DIGESTS_AT_ONCE = 1000
+_PARTS_AT_ONCE, _DIGESTS_AT_ONCE = 64, 1000
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _FORMATTED = {"formatted": pa.string(), "turn_spans": _SPANS, "loss_spans": _SPANS, "rewrites_history": pa.bool_()}
 _DIGESTS = {
@@ -86,7 +86,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
     schema = pa.schema([*to_arrow_schema(formatted.select("conv_id").schema), *pa.schema(_DIGESTS)])
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for no in range(0, len(batch), 64) for part in batch.slice(no, 64).to_pylist())
+        slices = (batch.slice(no, _PARTS_AT_ONCE) for batch in batches for no in range(0, len(batch), _PARTS_AT_ONCE))
+        parts = (part for some in slices for part in some.to_pylist())
         digests = (_digest(template, key, group) for key, group in groupby(parts, itemgetter("conv_id")))
         while some := list(islice(digests, _DIGESTS_AT_ONCE)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
@@ -94,7 +95,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
     send_code_with_tasks()
     whole = formatted.where(F.col("n_parts") == 1)
     split = formatted.where(F.col("n_parts") > 1).repartition("conv_id").sortWithinPartitions("conv_id", "part_no")
-    return whole.mapInArrow(digest, from_arrow_schema(schema)).union(split.mapInArrow(digest, from_arrow_schema(schema)))
+    return DataFrame.union(*[rows.mapInArrow(digest, from_arrow_schema(schema)) for rows in (whole, split)])
 
 
 def locate_turns(template: ChatTemplate, turns: Sequence[Turn]) -> tuple[str, list[Span], list[Span], bool]:

@@ -62,7 +62,8 @@ def embedding_duplicates(
     totals = links.groupBy("id").agg(F.sum("links").alias("links")).join(components(links), "id", "left")
     stand_in = F.coalesce("original", "id").alias("original")
     named = rows.select("id").join(_originals(items, distinct), "id", "left").select("id", stand_in, "copies")
-    linked = lookup(materialize(named), materialize(totals.withColumnRenamed("id", "original")), ["original"], "id", "left")
+    of_originals = materialize(totals.withColumnRenamed("id", "original"))
+    linked = lookup(materialize(named), of_originals, ["original"], spread_by="id", how="left")
     component = F.coalesce("component", "original")
     return linked.select(
         F.col("id").alias(key),
@@ -123,8 +124,9 @@ def _entries(distinct: DataFrame, closeness: Closeness) -> DataFrame:
 
 
 def _cliques(members: DataFrame, candidates: DataFrame, closeness: Closeness) -> DataFrame:
-    """For vectors close to the centre of a crowd: the clique's smallest id as ``other``, and the ``links`` inside it."""
-    crowded, any_crowded = materialize_and_count(members.groupBy("pivot").count().where(F.col("count") > closeness.block_rows))
+    """For vectors near the centre of a crowd: the clique's smallest id as ``other``, and the ``links`` inside it."""
+    sizes = members.groupBy("pivot").count()
+    crowded, any_crowded = materialize_and_count(sizes.where(F.col("count") > closeness.block_rows))
     if not any_crowded:
         return empty_table(members.sparkSession, dict.fromkeys(("id", "other", "links"), "bigint"))
 
@@ -132,7 +134,8 @@ def _cliques(members: DataFrame, candidates: DataFrame, closeness: Closeness) ->
     crowds = materialize(_normalised(crowds, "vector"))
     parts = crowds.select("pivot", F.posexplode("vector").alias("axis", "value"))
     sums = parts.groupBy("pivot", "axis").agg(F.sum("value").alias("value"))
-    centres = sums.groupBy("pivot").agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
+    centres = sums.groupBy("pivot").agg(centre.alias("centre"))
 
     around = lookup(crowds, materialize(_normalised(centres, "centre")), ["pivot"], spread_by="id")
     central = around.where(_dot("vector", "centre") >= math.cos(math.acos(closeness.cosine) / 2) + _ROUNDING)

@@ -13,7 +13,7 @@ from jobmart.operators.key_filter import KeyFilter
 from jobmart.sources.scratch import materialize
 
 MIN_SITES = 5
-# Sketches have at most 2^12 registers and a standard error of 1.6%. The doubt around the threshold is twelve times that.
+# Sketches have up to 2^12 registers and a standard error of 1.6%. The doubt around the threshold is twelve times that.
 _REGISTER_BITS = 12
 _DOUBT = 0.2
 _WHITE_SPACE = " \t\r\f\v"
@@ -30,7 +30,7 @@ def line_occurrences(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
 
 def site_sketches(occurrences: DataFrame) -> DataFrame:
-    """Per ``line``, a HyperLogLog ``sketch`` of its sites. Tasks sketch their own rows, and only sketches are merged."""
+    """Per ``line``, a HyperLogLog ``sketch`` of its sites. Tasks sketch their own rows, and the sketches are merged."""
     sketch = F.hll_sketch_agg(F.xxhash64("site"), _REGISTER_BITS)
     return occurrences.where(F.col("site").isNotNull()).groupBy("line").agg(sketch.alias("sketch"))
 

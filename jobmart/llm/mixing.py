@@ -88,7 +88,7 @@ def with_sequence_no(stored: DataFrame) -> DataFrame:
         origin = stored.metadataColumn("_metadata")
     except AnalysisException:
         return stored.withColumn("sequence_no", F.lit(None).cast("bigint"))
-    placed = stored.select(F.struct("*").alias("row"), origin["file_path"].alias("file"), origin["row_index"].alias("no"))
+    placed = stored.select(F.struct("*"), origin["file_path"], origin["row_index"]).toDF("row", "file", "no")
     files = placed.groupBy("file").agg(F.count("*").alias("size"))
     # One row per file, which is less than the listing of the files that Spark holds anyway.
     starts = F.broadcast(files.select("file", _size_before([], ["file"]).alias("start")))
@@ -107,9 +107,10 @@ def _size_before(group: Sequence[str], order: Sequence[Column | str]) -> Column:
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
-    """Each schedule with the ``areas`` under it up to each of its points, a step being 1 wide, and its mean ``weight``."""
+    """Each schedule with its mean ``weight`` and the ``areas`` under it up to each point, a step being 1 wide."""
     given = F.col("schedule").cast("array<double>")
-    lines = schedules.select(_name("source"), F.when(F.size(given) == 1, F.concat(given, given)).otherwise(given).alias("weights"))
+    points = F.when(F.size(given) == 1, F.concat(given, given)).otherwise(given)
+    lines = schedules.select(_name("source"), points.alias("weights"))
     weights, steps = F.col("weights"), F.size("weights") - 1
     areas = F.aggregate(
         F.sequence(F.lit(1), steps),

@@ -29,7 +29,8 @@ def loss_sums(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     margins = inputs @ weights
     scores = sigmoid(margins)
     hessian = (inputs.T * (scores * (1 - scores))) @ inputs
-    return np.hstack([len(inputs), np.logaddexp(0, margins).sum(), inputs.sum(axis=0), scores @ inputs, hessian.ravel()])
+    loss = np.logaddexp(0, margins).sum()
+    return np.hstack([len(inputs), loss, inputs.sum(axis=0), scores @ inputs, hessian.ravel()])
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:

@@ -47,7 +47,8 @@ def prose(seed, sentences=12):
     """Something with the statistics of prose."""
     chance = random.Random(seed)
     vocabulary = words(400, "vocabulary") + "the of and to in is it that a".split() * 20
-    return " ".join(" ".join(chance.choices(vocabulary, k=chance.randint(5, 15))).capitalize() + "." for _ in range(sentences))
+    chosen = (chance.choices(vocabulary, k=chance.randint(5, 15)) for _ in range(sentences))
+    return " ".join(" ".join(sentence).capitalize() + "." for sentence in chosen)
 
 
 def smallest_reachable(ids, links):

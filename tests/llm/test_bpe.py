@@ -31,7 +31,8 @@ def test_the_query_matches_the_library(spark, data_dir):
 
 @pytest.mark.parametrize(("name", "leaf_chars"), [("word_bpe_49k", 7), ("word_bpe_49k", 301), ("byte_bpe_50k", 301)])
 def test_joined_leaves_equal_the_whole_text(spark, name, leaf_chars):
-    pieces = [*"'s1! \n\u00a0\x1c😀İΣ中", "ll", "the", "<|endoftext|>", "e\u0301", "\u0323", "\u1100\u1161\u11a8", " " * 40]
+    pieces = [*"'s1! \n \x1c😀İΣ中", "ll", "the", "<|endoftext|>"]
+    pieces += ["é", "̣", "각", " " * 40]
     chance = random.Random(1)
     texts = [
         *["".join(chance.choices(pieces, k=600)) for _ in range(20)],

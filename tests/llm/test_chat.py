@@ -9,7 +9,7 @@ from jobmart.llm.chat import format_conversations, locate_turns, read_back
 from jobmart.llm.chat_templates import INSTRUCTION_TEMPLATE, ChatTemplate, Turn
 from tests.support import dicts, frame, tuples
 
-COLUMNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string", "block": "int", "formatted": "int"}
+COLUMNS = {"conv_id": "bigint", "turn": "int", "role": "string", "text": "string", "block": "int", "formatted": "int"}
 TRICKY = st.lists(st.sampled_from([*INSTRUCTION_TEMPLATE.controls, *"\\<[]>/s\n", "INST", "user"])).map("".join)
 
 
@@ -20,7 +20,8 @@ def table(spark, rows):
 def digests(conv_id, turns):
     said = "".join(f"{role}\n{text}\n" for role, text in turns)
     learnt = "".join(text for role, text in turns if role == "assistant")
-    return conv_id, len(turns), hashlib.sha256(said.encode()).hexdigest(), len(learnt), hashlib.sha256(learnt.encode()).hexdigest()
+    turns_sha256, loss_sha256 = (hashlib.sha256(text.encode()).hexdigest() for text in (said, learnt))
+    return conv_id, len(turns), turns_sha256, len(learnt), loss_sha256
 
 
 def test_markers_escapes_and_spans(spark):
@@ -53,7 +54,8 @@ def test_odd_rows_read_back(spark):
     ]
     first = [("tool[/ROLE]", "x"), ("", ""), *[("assistant", "s")] * 2, ("user", "tie"), ("assistant", "last")]
     found = tuples(read_back(format_conversations(table(spark, rows))))
-    assert [row[:5] for row in found] == [digests(1, first), digests(2, [("assistant", long)]), digests(3, [("assistant", "")])]
+    expected = [digests(1, first), digests(2, [("assistant", long)]), digests(3, [("assistant", "")])]
+    assert [row[:5] for row in found] == expected
 
 
 def test_long_conversations_are_cut_into_bounded_parts_and_lose_nothing(spark):
@@ -61,8 +63,10 @@ def test_long_conversations_are_cut_into_bounded_parts_and_lose_nothing(spark):
     rows = [(1, no, *turn) for no, turn in enumerate(said)] + [(2, 0, "user", "again")] * 100
     formatted = format_conversations(table(spark, rows), turns_per_part=30)
     parts = tuples(formatted.selectExpr("conv_id", "part_no", "n_parts", "size(turn_spans)"))
-    assert parts == [(1, no, 34, 30) for no in range(33)] + [(1, 33, 34, 10)] + [(2, no, 4, 30) for no in range(3)] + [(2, 3, 4, 10)]
-    assert [row[:5] for row in tuples(read_back(formatted))] == [digests(1, said), digests(2, [("user", "again")] * 100)]
+    assert parts[:34] == [(1, no, 34, 30) for no in range(33)] + [(1, 33, 34, 10)]
+    assert parts[34:] == [(2, no, 4, 30) for no in range(3)] + [(2, 3, 4, 10)]
+    expected = [digests(1, said), digests(2, [("user", "again")] * 100)]
+    assert [row[:5] for row in tuples(read_back(formatted))] == expected
 
 
 def test_a_template_that_forgets_earlier_reasoning_is_detected():

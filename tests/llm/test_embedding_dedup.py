@@ -40,7 +40,8 @@ def test_crowds_copies_and_chains_match_brute_force(spark):
     crowd = [centre + noise * unit(chance.standard_normal(64)) for noise in [0.1] * 150 + [0.22] * 25 + [0.5] * 15]
     chain = [math.cos(step / 4) * other + math.sin(step / 4) * loners[0] for step in range(12)]
     vectors = [*crowd, *crowd[:5] * 3, *crowd[160:163], *chain, *loners, *[3 * each for each in loners[:20]]]
-    rows = [(no, vectors[place].tolist(), int(place % 7 == 0)) for no, place in enumerate(chance.permutation(len(vectors)))]
+    order = chance.permutation(len(vectors))
+    rows = [(no, vectors[place].tolist(), int(place % 7 == 0)) for no, place in enumerate(order)]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = tuples(embedding_duplicates(table(spark, rows), Closeness(miss_rate=1e-7, block_rows=20)))
     assert found == brute_force(rows)

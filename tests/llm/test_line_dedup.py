@@ -1,7 +1,13 @@
 from pyspark.sql import functions as F
 
 from jobmart.llm import queries
-from jobmart.llm.line_dedup import boilerplate_lines, line_occurrences, merge_sketches, remove_boilerplate, site_sketches
+from jobmart.llm.line_dedup import (
+    boilerplate_lines,
+    line_occurrences,
+    merge_sketches,
+    remove_boilerplate,
+    site_sketches,
+)
 from jobmart.llm.queries_sql import DOCUMENTS_WITHOUT_BOILERPLATE
 from tests.llm.corpus import docs_of, sql_result
 from tests.support import assert_same_rows, settings, tuples

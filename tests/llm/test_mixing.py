@@ -53,7 +53,13 @@ def test_odd_rows_and_excess_that_fills_a_second_source(spark):
     docs = docs_of(spark, rows)
     plan = materialize(plan_curriculum(docs, rotating_schedules(docs, [[5], [4], [1]]), word_count("text")))
     per_source = plan.groupBy("row.source", "source_size", F.round("target", 3)).sum("taken")
-    assert tuples(per_source) == [("B", 2, 6, 6), ("a", 20, 59.692, 60), ("b", 0, 0, 0), ("é", 78, 74.615, 75), (None, 100, 59.692, 60)]
+    assert tuples(per_source) == [
+        ("B", 2, 6, 6),
+        ("a", 20, 59.692, 60),
+        ("b", 0, 0, 0),
+        ("é", 78, 74.615, 75),
+        (None, 100, 59.692, 60),
+    ]
 
     plan = materialize(plan_curriculum(docs, rotating_schedules(docs, [[5], [5], [1]]), word_count("text")))
     per_source = plan.groupBy("row.source", F.round("target", 3)).sum("taken")

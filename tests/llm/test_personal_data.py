@@ -16,7 +16,8 @@ def digits(text):
 
 def is_card(text):
     backwards = digits(text)[::-1]
-    return 16 <= len(backwards) <= 19 and (sum(backwards[::2]) + sum(sum(divmod(2 * d, 10)) for d in backwards[1::2])) % 10 == 0
+    total = sum(backwards[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in backwards[1::2])
+    return 16 <= len(backwards) <= 19 and total % 10 == 0
 
 
 PATTERNS = {
@@ -49,7 +50,8 @@ def test_the_query_matches_plain_scanning(spark, data_dir):
 
 
 def test_expansion_matches_plain_scanning_on_tangled_text(spark):
-    pieces = [*"@.+- ()aZ7é😀İ٣", "@b.c", "1.2", ".255", ".256", ".007", "+1", "4111", " 1111", "4111111111111111", "5550100"]
+    pieces = [*"@.+- ()aZ7é😀İ٣", "@b.c", "1.2", ".255", ".256", ".007"]
+    pieces += ["+1", "4111", " 1111", "4111111111111111", "5550100"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 25))) for _ in range(20_000)]
     expected = list(map(scanned, texts))

@@ -3,8 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import table_path
+from jobmart.sources.tables import save, table_path
 from tests.llm.corpus import docs_of, prose
 from tests.support import tuples
 
@@ -24,7 +23,7 @@ def corpus_dir(spark, tmp_path_factory):
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, monkeypatch):
     outputs = []
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows: outputs.append(materialize(rows)) or outputs[-1])
+    monkeypatch.setattr(corpus_pipeline, "save", lambda rows, path: outputs.append(save(rows, path)) or outputs[-1])
     tokens = corpus_pipeline.run(spark, corpus_dir)
     assert all(output.dtypes == docs_of(spark, []).dtypes for output in outputs[:-1])
 
