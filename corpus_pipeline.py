@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from jobmart.llm import bpe, exact_dedup, mixing, near_dedup, quality
 from jobmart.llm.tables import CURRICULUM, documents, trusted_documents, word_tokenizer
 from jobmart.llm.words import word_count
-from jobmart.sources.scratch import materialize
+from jobmart.sources.scratch import scratch_scope, work_folder
+from jobmart.sources.tables import save
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, texts without words included. With no trusted document the rest stay."""
+    """Drop texts without words and those that the classifier rejects. It rejects none if no document is trusted."""
     return quality.drop_low_quality(docs, trusted_documents(spark, sf_dir))
 
 
@@ -53,7 +54,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet to the shared folder and read again."""
-    docs = documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = documents(spark, sf_dir), work_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
