@@ -1,140 +1,129 @@
-"""Two linear models over hashed terms: a naive Bayes classifier and k-means.
+"""Two linear models over any number of terms: a naive Bayes classifier and k-means.
 
-Both are trained by counting in Spark. Counts are whole numbers, so the same rows give the same model however they are
-partitioned, which MLlib's seeded algorithms do not promise. Terms are hashed into a fixed number of buckets, so the
-size of a model is known beforehand and does not grow with the data.
+A model is a table with a row per term. Training counts, and scoring joins and sums, so neither terms nor labels are
+limited or ever fetched. All sums are of whole numbers, so the same rows give the same result however they are
+partitioned, which MLlib's seeded algorithms do not promise.
 """
 
-import math
-from functools import reduce
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import text_array
-from jobmart.sources.scratch import materialize
-
-BUCKETS = 1 << 13
-# Every row has this one further term. Counting it counts the rows, and its weight is the model's bias.
-_BIAS = BUCKETS
-_TERMS = BUCKETS + 1
+from jobmart.operators.joins import lookup
+from jobmart.sizing import spread
+from jobmart.sources.scratch import discard, materialize, materialize_and_measure
 
 FOLDS = 4
 SMOOTHING = 0.3
-# A classifier takes FOLDS * BUCKETS * 4 bytes per label, 64 MB for this many. More labels are split over several.
-LABELS_PER_MODEL = 512
-_IMPOSSIBLE = -1e30
-
-
-def hashed_terms(terms: Column) -> Column:
-    """An array of values as the sorted bucket numbers on which both models work."""
-    buckets = F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(BUCKETS)))
-    return F.array_append(F.sort_array(buckets), _BIAS)
-
-
-def _term_counts(rows: DataFrame, *group: str) -> dict[tuple, np.ndarray]:
-    """How often each bucket occurs in the ``buckets`` of each group's rows. One bounded row per group is fetched."""
-    counts = rows.select(*group, F.explode("buckets").alias("bucket")).groupBy(*group, "bucket").count()
-    packed = counts.groupBy(*group).agg(F.flatten(F.collect_list(F.array("bucket", "count"))).alias("pairs"))
-    return {
-        tuple(key): np.bincount(pairs[0::2], weights=pairs[1::2], minlength=_TERMS)
-        for *key, pairs in packed.toArrow().to_pandas().itertuples(index=False)
-    }
-
-
-def _best_class(spark: SparkSession, terms: Column, weights: np.ndarray) -> Column:
-    """The class whose weights sum highest over a row's terms, its score, and all scores' ``exp`` relative to it."""
-    shared = spark.sparkContext.broadcast(weights)
-
-    @F.pandas_udf("index int, score double, mass double")
-    def best(rows: pd.Series) -> pd.DataFrame:
-        matrix = shared.value
-        scores = np.array([matrix[row].sum(axis=0, dtype=np.float64) for row in rows]).reshape(-1, matrix.shape[1])
-        top = scores.max(axis=1)
-        return pd.DataFrame({"index": scores.argmax(axis=1), "score": top, "mass": np.exp(scores.T - top).sum(axis=0)})
-
-    return best(terms)
+_UNITS_PER_ONE = 1_000_000
+# Every row has this one further term, so that counting it counts the rows. Real terms get a prefix.
+_EVERY_ROW = ""
 
 
-def predict_held_out(rows: DataFrame, key: str, default: str, labels_per_model: int = LABELS_PER_MODEL) -> DataFrame:
+def predict_held_out(rows: DataFrame, key: str, default: str) -> DataFrame:
     """Give every row of ``(key, label, terms)`` a ``prediction`` and a ``confidence``; unlabelled rows too.
 
     Rows fall into folds by their terms, and each fold is predicted from the labels of the others, so no row meets a
-    model that has seen it. ``default`` is predicted only if no row has a label.
+    model that has seen it. If those have no label, the first label stands in, or else ``default``, without confidence.
     """
-    hashed = rows.select(key, "label", hashed_terms(F.col("terms")).alias("buckets"))
-    examples = materialize(hashed.withColumn("fold", F.pmod(F.hash("buckets"), F.lit(FOLDS))))
-    labelled = examples.where(F.col("label").isNotNull())
-    models = math.ceil(labelled.select("label").distinct().count() / labels_per_model)
-    if not models:
-        return examples.select(key, "label", F.lit(default).alias("prediction"), F.lit(0.0).alias("confidence"))
-
-    model_no = F.pmod(F.xxhash64("label"), F.lit(models))
-    votes = [_vote(examples, labelled.where(model_no == number), key) for number in range(models)]
-    best = votes[0] if models == 1 else _best_vote(reduce(DataFrame.union, filter(None, votes)), key)
-    confidence = F.when(F.col("score") > _IMPOSSIBLE / 2, 1 / F.col("mass")).otherwise(0.0)
-    return best.select(key, "label", "prediction", F.round(confidence, 6).alias("confidence"))
-
-
-def _vote(examples: DataFrame, training: DataFrame, key: str) -> DataFrame | None:
-    counted = _term_counts(training, "label", "fold")
-    labels = sorted({label for label, _ in counted})
-    if not labels:
-        return None
-    counts = np.zeros((FOLDS, _TERMS, len(labels)), np.float32)
-    for (label, fold), of_label in counted.items():
-        counts[fold, :, labels.index(label)] = of_label
-    weights = np.concatenate([_log_probabilities(np.delete(counts, fold, axis=0).sum(axis=0)) for fold in range(FOLDS)])
-
-    terms_in_fold = F.transform("buckets", lambda bucket: F.col("fold") * _TERMS + bucket)
-    best = examples.select(key, "label", _best_class(examples.sparkSession, terms_in_fold, weights).alias("best"))
-    prediction = text_array(labels)[F.col("best.index")]
-    return best.select(key, "label", prediction.alias("prediction"), "best.score", "best.mass")
-
-
-def _log_probabilities(counts: np.ndarray) -> np.ndarray:
-    smoothed = counts[:_BIAS] + SMOOTHING
-    prior = np.where(counts[_BIAS] > 0, np.log(np.maximum(counts[_BIAS], 1)), _IMPOSSIBLE)
-    return np.vstack([np.log(smoothed / smoothed.sum(axis=0)), prior], dtype=np.float32)
+    fold = F.pmod(F.hash(F.sort_array("terms")), F.lit(FOLDS)).alias("fold")
+    examples, first_label = materialize_and_measure(rows.select(key, "label", fold, _marked("terms")), F.min("label"))
+    mentions = spread(examples, key).select(key, "label", "fold", F.size("terms").alias("length"), _each_term())
+    by_fold = [F.count_if(F.col("fold") != no) for no in range(FOLDS)]
+    counted = mentions.dropna(subset="label").groupBy("term", "label").agg(F.array(*by_fold).alias("counts"))
+    per_fold = counted.select("term", "label", F.posexplode("counts").alias("fold", "count"))
+    counts = materialize(per_fold.where(F.col("count") > 0))
+
+    weighed = lookup(mentions.drop("label"), _weights(counts), ["term", "fold"], spread_by=key)
+    votes = weighed.select(key, "length", F.inline("weights"))
+    score = F.sum(F.col("gain") - (F.col("length") - 1) * F.col("cost")) / _UNITS_PER_ONE
+    scores = votes.groupBy(key, "label").agg(score.alias("score"))
+    best = F.max(F.struct("score", "label")).alias("best")
+    ballots = scores.groupBy(key).agg(F.collect_list("score").alias("scores"), best)
+    odds = F.aggregate(
+        F.sort_array("scores"), F.lit(0.0), lambda total, other: total + F.exp(other - F.col("best.score"))
+    )
+    return examples.join(ballots.select(key, "best", F.round(1 / odds, 6).alias("confidence")), key, "left").select(
+        key,
+        "label",
+        F.coalesce("best.label", F.lit(first_label or default)).alias("prediction"),
+        F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
+    )
+
+
+def _weights(counts: DataFrame) -> DataFrame:
+    """Per term and fold, the labels that it speaks for, in logarithms.
+
+    Each term of a row ``cost``s a label what an unseen term would, and a seen one brings a ``gain`` on top of that, so
+    pairs that were never seen need no weight. The term of every row carries the label's cost and prior.
+    """
+    is_prior = F.col("term") == _EVERY_ROW
+    unseen = SMOOTHING * counts.select("term").distinct().count()
+    totals = counts.groupBy("label", "fold").agg(
+        F.sum(F.when(is_prior, F.col("count"))).alias("rows"),
+        F.sum(F.when(is_prior, 0).otherwise(F.col("count"))).alias("terms"),
+    )
 
+    def weight(gain: Column, cost: Column) -> Column:
+        units = [F.round(F.log(value) * _UNITS_PER_ONE).cast("bigint") for value in (gain, cost)]
+        return F.struct("label", units[0].alias("gain"), units[1].alias("cost")).alias("weight")
 
-def _best_vote(votes: DataFrame, key: str) -> DataFrame:
-    ballots = F.sort_array(F.collect_list(F.struct("score", "prediction", "mass")), asc=False)
-    top = F.col("ballots")[0]
-    mass = F.aggregate("ballots", F.lit(0.0), lambda total, vote: total + vote.mass * F.exp(vote.score - top.score))
-    counted = votes.groupBy(key, "label").agg(ballots.alias("ballots"))
-    return counted.withColumns({"prediction": top.prediction, "score": top.score, "mass": mass})
+    of_terms = counts.where(~is_prior).select("term", "fold", weight(1 + F.col("count") / SMOOTHING, F.lit(1)))
+    priors = totals.select(F.lit(_EVERY_ROW), "fold", weight(F.col("rows"), (F.col("terms") + unseen) / SMOOTHING))
+    return materialize(of_terms.union(priors).groupBy("term", "fold").agg(F.collect_list("weight").alias("weights")))
 
 
-def k_means(rows: DataFrame, clusters: int, min_gain: float = 0.005) -> DataFrame:
-    """Add a ``cluster`` to each row, taking its ``terms`` as a vector of ones and zeros.
+def k_means(rows: DataFrame, key: str, clusters: int, min_gain: float = 0.005) -> DataFrame:
+    """Add a ``cluster`` to each row of ``(key, terms)``, taking its terms as a vector of ones and zeros.
 
     The search starts from the origin and from the terms that divide the rows most evenly. It ends when a step removes
     less than ``min_gain`` of the squared distances.
     """
-    spark = rows.sparkSession
-    points = materialize(rows.withColumn("buckets", F.array_distinct(hashed_terms(F.col("terms")))))
+    points, size = materialize_and_measure(rows, F.count("*"))
+    mentions = spread(points, key).select(key, _marked(F.array_distinct("terms"))).select(key, _each_term())
+    numbers = range(clusters)
+
+    def centres(members: DataFrame) -> tuple[DataFrame, list]:
+        """Per term, its ``counts`` in the clusters; and per cluster its rows, its mentions and their squares' sum."""
+        counts = F.expr(f"array({', '.join(f'count_if(cluster = {no})' for no in numbers)})").alias("counts")
+        figures = (
+            f"struct(sum(IF(term = '', counts[{no}], 0)), sum(IF(term = '', 0, counts[{no}])),"
+            f" sum(IF(term = '', 0, CAST(counts[{no}] AS decimal(18)) * counts[{no}])))"
+            for no in numbers
+        )
+        sums = materialize(members.select("cluster", _each_term()).groupBy("term").agg(counts))
+        return sums, list(sums.selectExpr(*figures).first())
+
+    def nearest(sums: DataFrame, figures: list) -> DataFrame:
+        closeness = (
+            f"2 * sum(counts[{no}]) / {count} - {int(squares) / count**2!r}D" if count else "NULL"
+            for no, (count, _, squares) in enumerate(figures)
+        )
+        weighed = lookup(mentions, sums, ["term"], spread_by=key).groupBy(key)
+        listed = F.expr(f"array({', '.join(closeness)})").alias("closeness")
+        scored = weighed.agg(listed, F.collect_list("term").alias("terms"))
+        return scored.withColumn("cluster", (F.array_position("closeness", F.array_max("closeness")) - 1).cast("int"))
+
+    def squared_distances(figures: list) -> float:
+        return sum(terms - int(squares) / count for count, terms, squares in figures if count)
+
+    if not size:
+        return points.withColumn("cluster", F.lit(0))
+    usage = mentions.where(F.col("term") != _EVERY_ROW).groupBy("term").count()
+    seeds = [row.term for row in usage.orderBy(F.abs(2 * F.col("count") - size), "term").take(clusters - 1)]
+    holds_seed = [F.when(F.array_contains("terms", seed), no) for no, seed in enumerate(seeds, 1)]
+    first_seed = F.coalesce(*holds_seed, F.lit(0))
+    sums, figures = centres(points.select(_marked(F.array_distinct("terms"))).withColumn("cluster", first_seed))
+    while True:
+        spent, distances = sums, squared_distances(figures)
+        sums, figures = centres(nearest(sums, figures))
+        discard(spent)
+        if squared_distances(figures) >= distances * (1 - min_gain):
+            return points.join(nearest(sums, figures).select(key, "cluster"), key)
 
-    def sums_by(cluster: Column) -> np.ndarray:
-        sums = np.zeros((_TERMS, clusters))
-        for (number,), of_cluster in _term_counts(points.withColumn("cluster", cluster), "cluster").items():
-            sums[:, number] = of_cluster
-        return sums
 
-    def nearest(centres: np.ndarray) -> Column:
-        return _best_class(spark, F.col("buckets"), np.vstack([2 * centres, -(centres**2).sum(axis=0)]))["index"]
+def _marked(terms: Column | str) -> Column:
+    return F.array_append(F.transform(terms, lambda term: F.concat(F.lit("+"), term)), _EVERY_ROW).alias("terms")
 
-    def squared_distances(sums: np.ndarray) -> float:
-        return (sums[:_BIAS] - sums[:_BIAS] ** 2 / np.maximum(sums[_BIAS], 1)).sum()
 
-    sums = sums_by(F.lit(0))
-    having, size = sums[:_BIAS, 0], sums[_BIAS, 0]
-    centres = np.zeros((BUCKETS, clusters))
-    centres[np.argsort(having * (having - size), kind="stable")[: clusters - 1], np.arange(1, clusters)] = 1
-    while True:
-        distances, sums = squared_distances(sums), sums_by(nearest(centres))
-        centres = sums[:_BIAS] / np.maximum(sums[_BIAS], 1)
-        if squared_distances(sums) >= distances * (1 - min_gain):
-            return points.withColumn("cluster", nearest(centres)).drop("buckets")
+def _each_term() -> Column:
+    return F.explode("terms").alias("term")

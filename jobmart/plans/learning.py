@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.experience import LEVELS
 from jobmart.functions.numbers import grand_total
 from jobmart.functions.postings import UNKNOWN_KEYWORD
-from jobmart.functions.text import or_default
+from jobmart.functions.text import lower, or_default
 from jobmart.operators.models import k_means, predict_held_out
 from jobmart.operators.ordering import top_per_group
 from jobmart.operators.star_joins import facts_with, named_links, skill_sets
@@ -41,7 +41,7 @@ def _with_terms(facts: DataFrame, warehouse: Warehouse, label: Column, *more: Co
     terms = F.concat(title_terms, F.coalesce(skill_terms, F.array()), F.array(*more))
     return (
         facts.join(skill_sets(warehouse), "posting_id", "left")
-        .withColumn("words", F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+        .withColumn("words", F.regexp_extract_all(lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
         .select("posting_id", label.alias("label"), terms.alias("terms"))
     )
 
@@ -71,7 +71,7 @@ def segment_roles(warehouse: Warehouse, output_dir: str, segments: int = 24, typ
     """
     links = named_links(warehouse)
     postings = links.groupBy("posting_id").agg(F.collect_set("skill_name").alias("terms"))
-    clustered = k_means(postings, segments).withColumnsRenamed({"cluster": "segment", "terms": "skills"})
+    clustered = k_means(postings, "posting_id", segments).withColumnsRenamed({"cluster": "segment", "terms": "skills"})
     members = save(clustered, f"{output_dir}/members")
 
     sizes = members.groupBy("segment").agg(F.count("*").alias("postings"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobmart.operators import models, sketches
 from jobmart.plans import learning, reporting
 from jobmart.queries import dashboard, dashboard_sql, sightings, sightings_sql
+from jobmart.queries import learning as learning_queries
 from jobmart.sources.warehouse import Warehouse
 from tests.support import FIRST_DAY, dicts, frame, posting, settings, tuples
 
@@ -62,11 +63,17 @@ def test_age_quantiles_are_within_one_percent_of_their_rank(spark, data_dir, dat
             assert value in ages[city][max(math.floor((share - 0.01) * size) - 1, 0) : math.ceil((share + 0.01) * size)]
 
 
-@pytest.mark.parametrize(("job", "margin"), [(learning.predict_levels, 0.10), (learning.predict_keywords, 0.25)])
-def test_predictions_beat_the_majority_whatever_the_partitioning(spark, data_dir, database, tmp_path, job, margin):
+@pytest.mark.parametrize(
+    ("job", "query", "margin"),
+    [
+        (learning.predict_levels, learning_queries.predict_experience_level, 0.10),
+        (learning.predict_keywords, learning_queries.predict_missing_keyword, 0.25),
+    ],
+)
+def test_predictions_beat_the_majority_under_any_partitioning(spark, data_dir, database, tmp_path, job, query, margin):
     predictions = tuples(job(Warehouse(spark, data_dir), str(tmp_path)))
     with settings(spark, OTHER_PARTITIONING):
-        assert tuples(job(Warehouse(spark, data_dir), str(tmp_path / "again"))) == predictions
+        assert tuples(query(spark, data_dir)) == predictions
 
     facts = database.sql("SELECT posting_id FROM fact_job_postings ORDER BY 1").fetchall()
     assert [row[:1] for row in predictions] == facts
@@ -84,13 +91,10 @@ def test_no_row_is_predicted_from_its_own_label(spark):
     assert len(predicted) == 40 and all(row["prediction"] != row["label"] for row in predicted)
 
 
-def test_splitting_labels_over_several_models_changes_no_prediction(spark):
-    rows = [
-        {"id": no, "label": str(no % 9) if no % 11 else None, "terms": [f"a{no % 9}", f"b{no}"]} for no in range(400)
-    ]
-    whole, split = (tuples(models.predict_held_out(frame(spark, EXAMPLE, rows), "id", "?", size)) for size in (9, 2))
-    assert [row[2] for row in split] == [row[2] for row in whole] == [str(no % 9) for no in range(400)]
-    assert [row[3] for row in split] == pytest.approx([row[3] for row in whole], abs=1e-4)
+def test_many_labels_are_told_apart_by_one_term_each(spark):
+    label, terms = "CAST(id % 600 AS string) AS label", "array('a' || id % 600, 'b' || id) AS terms"
+    rows = spark.range(600 * 12).selectExpr("id", label, terms)
+    assert models.predict_held_out(rows, "id", "?").where("prediction = label").count() == 600 * 12
 
 
 @pytest.mark.parametrize(("label", "expected"), [(None, "default"), ("only", "only")])
@@ -102,7 +106,7 @@ def test_predictions_without_anything_to_learn_from_have_no_confidence(spark, la
 def test_role_segments_explain_variance_and_do_not_depend_on_partitioning(spark, data_dir, database, tmp_path):
     segments = dict(tuples(learning.segment_roles(Warehouse(spark, data_dir), str(tmp_path))))
     with settings(spark, OTHER_PARTITIONING):
-        assert dict(tuples(learning.segment_roles(Warehouse(spark, data_dir), str(tmp_path / "again")))) == segments
+        assert dict(tuples(learning_queries.role_segments(spark, data_dir))) == segments
 
     links = "SELECT posting_id, list(skill_id) FROM bridge_job_skill SEMI JOIN dim_skill USING (skill_id) GROUP BY 1"
     skills = {posting_id: frozenset(ids) for posting_id, ids in database.sql(links).fetchall()}
@@ -123,5 +127,6 @@ def test_role_segments_explain_variance_and_do_not_depend_on_partitioning(spark,
 
 @pytest.mark.parametrize("baskets", [[], [["a"], ["a"]], [["a"], ["b"], ["a"]]])
 def test_clustering_fewer_kinds_of_rows_than_clusters(spark, baskets):
-    clustered = tuples(models.k_means(frame(spark, EXAMPLE, [{"terms": terms} for terms in baskets]), 24), "cluster")
+    rows = frame(spark, EXAMPLE, [{"id": no, "terms": terms} for no, terms in enumerate(baskets)])
+    clustered = tuples(models.k_means(rows, "id", 24), "cluster")
     assert len(clustered) == len(baskets) and len(set(clustered)) == len(set(map(tuple, baskets)))

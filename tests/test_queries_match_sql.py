@@ -41,6 +41,7 @@ CASES = [
     (stores.raw_upsert, stores_sql.LATEST_RAW_RECORDS, []),
     (stores.raw_partial_upsert, stores_sql.PARTLY_REFRESHED_RAW_RECORDS, []),
     (stores.export_staging_files, stores_sql.EXPORTED_FILES, []),
+    (stores.import_staging_files, stores_sql.STAGING_AFTER_IMPORT, []),
     (stores.stage_without_broker, stores_sql.DIRECT_STAGING_COUNTERS, []),
     (stores.compact_staging, stores_sql.COMPACTION_COUNTS, []),
     (stores.upsert_counters, stores_sql.COUNTERS_PER_RUN, []),
