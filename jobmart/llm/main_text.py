@@ -6,7 +6,8 @@ further parts of the story must reach. What the markup itself declares to be fur
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,30 +61,41 @@ def composite_density(box: Box, link_share: float) -> float:
 
 def _content(body: Box, density: dict[Box, float]) -> set[Box]:
     """The boxes that make up the story, given the densities of all boxes in page order."""
-    sums = {box: sum(map(density.get, box.children)) for box in density}
-    # The body is the page, so it competes only with the text that stands loose in it.
-    loose = [box for box in body.children if box.tag not in _CONTAINERS]
-    sums[body] = sum(map(density.get, loose))
-    headline = next((box for box in density if box.tag == "h1" and box.chars), None)
-    titled = _container(headline or body)
-    for box in titled.downwards():
-        sums[box] *= _HEADLINE_BONUS
-
-    best = max(sums, key=sums.get)
-    main = _container(best)
-    if headline and main in titled.upwards():
-        is_story = titled.tag == "article" or 2 * (titled.chars - headline.chars) > main.chars
-        main = titled if is_story else main
+    headlines = [box for box in density if box.tag == "h1" and (box.in_story or box.chars > box.link_chars)]
+    titled = set(map(_container, headlines))
+    best = _largest_sum(body, density, titled)
+    threshold = min(density[box] for box in best.upwards())
+    main = _narrowed(_container(best), titled)
+    thin = {box for box in _inserts(main, density) if density[box] < threshold and not box.holds_headline}
+    content = set(main.children) - thin
     if main.tag == "article" and main.holds_headline:
-        return {main}
+        return content
+
+    around = set(main.upwards())
+    dense = {box for box in density if density[box] >= threshold} - around
+    before = list(takewhile(lambda box: box is not main, density))
+    near = {box for box in headlines if not main.holds_headline and {box.parent, box.parent.parent} & around}
+    lead = before[max((no for no, box in enumerate(before) if box in near), default=len(before)) :]
+    return {*content, *lead[:1], *dense.intersection(lead), *(box for box in dense if _is_sequel(box, main))}
+
+
+def _largest_sum(body: Box, density: dict[Box, float], titled: Collection[Box]) -> Box:
+    """The first box whose children's densities have the largest sum."""
+    sums, bonus = {}, {None: 1}
+    for box in density:
+        bonus[box] = _HEADLINE_BONUS if box in titled else bonus[box.parent]
+        # The body is the page, so it competes only with the text that stands loose in it.
+        children = [child for child in box.children if box is not body or child.tag not in _CONTAINERS]
+        sums[box] = bonus[box] * sum(map(density.get, children))
+    return max(sums, key=sums.get)
 
-    threshold = min(density[box] for box in best.upwards())
-    dense = {box for box in density if density[box] >= threshold} - set(main.upwards())
-    if main is body:
-        return {*loose, *dense.intersection(body.children)}
-    in_order = list(density)
-    lead = in_order[in_order.index(headline) : in_order.index(main)] if headline else []
-    return {main, *lead[:1], *dense.intersection(lead), *(box for box in dense if _is_sequel(box, main))}
+
+def _narrowed(main: Box, titled: Collection[Box]) -> Box:
+    """Around a short story, a wrapper may have the largest sum. The story is then the titled box inside it."""
+    stories = (
+        box for box in main.downwards() if box in titled and (box.tag == "article" or 2 * box.chars > main.chars)
+    )
+    return next((box for box in stories if box.tags > 1), main)
 
 
 def _container(box: Box) -> Box:
@@ -92,6 +104,19 @@ def _container(box: Box) -> Box:
     return next((each for each in containers if each.tag == "article"), containers[0])
 
 
+def _inserts(main: Box, density: dict[Box, float]) -> list[Box]:
+    """The divisions that stand loose on the page or, with links but no paragraph, between a story's paragraphs.
+
+    Unless they are dense, they are adverts, notices or threads of comments.
+    """
+    divisions = [box for box in main.children if box.tag == "div"]
+    if main.tag == "body":
+        return divisions
+    if sum(density[box] for box in main.children if box.tag == "p") <= sum(map(density.get, divisions)):
+        return []
+    return [box for box in divisions if box.links and all(child.tag != "p" for child in box.children)]
+
+
 def _is_sequel(box: Box, main: Box) -> bool:
     """Whether a box is marked up like the main one, as the parts of a story are that adverts interrupt."""
     name = main.attributes.get("class")

@@ -29,6 +29,10 @@ LAYOUTS = {
     "interrupted": f"<ul>{LINKS}</ul><h1>Headline</h1><div class=k1><p>{ONE}<p>{TWO}</div>"
     f"<div class=k2><a href=/buy>Buy</a> now</div><div class=k1><p>{THREE}</div><div class=k3>Imprint</div>",
     "lead": f"<ul>{LINKS}</ul><div><h1>Headline</h1><p>{ONE}</p><div><p>{TWO}<p>{THREE}</div></div><p>Imprint",
+    "two headlines": f"<div><h1>Site</h1></div><div>{NOISE}</div><div>{STORY}</div>",
+    "inserts": f"<div>{STORY}<div>Advert: <a href=/buy>buy now</a></div><div>{REMARKS}</div></div>",
+    "wrapped": f"<article><h1>Headline</h1><p>{ONE}</p><div><p>{TWO}</div>"
+    f"<div><p><a href=/x>{THREE[:30]}</a>{THREE[30:]}</div></article>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
     "in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><p hidden>{NOISE}</p><noscript>{NOISE}</noscript></form>",
     "line breaks": f"<title>Site</title><ul>{LINKS}</ul>"
