@@ -63,7 +63,7 @@ def plan_curriculum(
     sources = slices.groupBy("name").agg(F.sum("size").alias("source_size"))
     targets = _targets(sources.join(_integrated(schedules), "name", "left"), share, max_repeats)
     starts = slices.select("name", "slice", _size_before(["name"], ["slice"]).alias("start")).join(targets, "name")
-    ahead = F.col("start") + _size_before(["name", "slice"], ["lot", F.col("row")[key], "size", F.xxhash64("row")])
+    ahead = F.col("start") + _size_before(["name", "slice"], ["lot", F.col("row")[key], "size", _content()])
     placed = queued.join(starts, ["name", "slice"]).withColumn("middle", ahead + F.col("size") / 2)
 
     middles = F.array(*[F.col("middle") + lap * F.col("source_size") for lap in range(max_repeats)])
@@ -76,7 +76,7 @@ def plan_curriculum(
 def training_order(plan: DataFrame) -> DataFrame:
     """The rows of a plan with their own columns, once per copy and range-sorted by position."""
     copies = plan.select("row", F.explode("positions").alias("position"))
-    return copies.orderBy("position", F.xxhash64("row")).select("row.*")
+    return copies.orderBy("position", _content()).select("row.*")
 
 
 def with_sequence_no(stored: DataFrame) -> DataFrame:
@@ -101,6 +101,11 @@ def _name(source: str) -> Column:
     return F.coalesce(F.concat(F.lit("+"), F.col(source).cast("string")), F.lit("~")).alias("name")
 
 
+def _content() -> Column:
+    """What breaks the last ties between rows. As text, even columns of types that Spark cannot compare have a hash."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def _size_before(group: Sequence[str], order: Sequence[Column | str]) -> Column:
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")

@@ -16,7 +16,8 @@ def corpus_dir(spark, tmp_path_factory):
     junk = [(1000 + no, prose(-no).replace(" ", "### "), "a") for no in range(60)]
     copies = [(2000, prose(1), "a"), (2001, prose(2) + " More.", "a"), good[3]]
     odd = [(2002, None, "a"), (2003, "", "a"), (None, prose("nameless"), None)]
-    docs_of(spark, good + junk + copies + odd).write.parquet(table_path(folder, "documents"))
+    docs = docs_of(spark, good + junk + copies + odd).selectExpr("*", "map('a', 1) AS `crawl.headers`")
+    docs.write.parquet(table_path(folder, "documents"))
     spark.range(250).selectExpr("id AS doc_id", "1 AS quality").write.parquet(table_path(folder, "labels"))
     return folder
 
@@ -25,7 +26,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, monkeypatc
     outputs = []
     monkeypatch.setattr(corpus_pipeline, "save", lambda rows, path: outputs.append(save(rows, path)) or outputs[-1])
     tokens = corpus_pipeline.run(spark, corpus_dir)
-    assert all(output.dtypes == docs_of(spark, []).dtypes for output in outputs[:-1])
+    columns = spark.read.parquet(table_path(corpus_dir, "documents")).dtypes
+    assert all(output.dtypes == columns for output in outputs[:-1])
 
     good, unique, distinct, mixed, encoded = (Counter(key for (key,) in tuples(each, "doc_id")) for each in outputs)
     assert good == Counter([*range(300), 3, 2000, 2001, None])
