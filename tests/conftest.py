@@ -6,6 +6,9 @@ from jobmart.session import create_session
 from tests.page_model import read_page
 from tests.support import duckdb_tables
 
+# The tests are many small jobs, which the JVM's optimising compiler costs more time than it saves.
+JAVA_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xms3g")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR on which whole queries are tested")
@@ -16,8 +19,9 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
-        # The tests are many small jobs, which the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
+        # Hadoop starts a process for every local file that it writes, so checksum files would double that cost.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
