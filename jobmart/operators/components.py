@@ -50,6 +50,5 @@ def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
 
 
 def _followed_by(renaming: DataFrame, later: DataFrame) -> DataFrame:
-    # Both sides are shuffled just for this join, so adaptive execution splits a giant component over many tasks.
-    joined = renaming.join(later.toDF("component", "final"), "component", "left")
-    return joined.select("node", F.coalesce("final", "component").alias("component"))
+    joined = lookup(renaming, later.toDF("component", "final"), ["component"], spread_by="node", how="left")
+    return materialize(joined.select("node", F.coalesce("final", "component").alias("component")))
