@@ -20,10 +20,13 @@ from jobmart.llm.tasks import Worker, list_array, map_column, map_groups
 from jobmart.llm.union_find import components, smallest_linked
 from jobmart.operators.joins import lookup
 from jobmart.operators.key_filter import KeyFilter
+from jobmart.schemas import ddl
 from jobmart.sources.scratch import materialize, materialize_and_count
 from jobmart.sources.tables import empty_table
 
 _ROUNDING = 1e-9
+_LINK_COLUMNS = dict.fromkeys(("id", "other", "links"), "bigint")
+_NO_LINKS = pa.table(dict.fromkeys(_LINK_COLUMNS, pa.array([], pa.int64())))
 
 
 @dataclass(frozen=True)
@@ -96,7 +99,7 @@ def _links(distinct: DataFrame, closeness: Closeness) -> DataFrame:
     group = F.coalesce("other", "id").alias("group")
     grouped = members.join(cliques, "id", "left").select("pivot", "id", group, F.lit(1).alias("load"))
     tiles = tiles_between_groups(materialize(grouped), closeness.block_rows).join(candidates, "id")
-    verified = map_groups(tiles, TILE, partial(_verify, closeness.cosine), "id bigint, other bigint, links bigint")
+    verified = map_groups(tiles, TILE, partial(_verify, closeness.cosine), ddl(_LINK_COLUMNS))
     return materialize(verified.union(cliques))
 
 
@@ -128,7 +131,7 @@ def _cliques(members: DataFrame, candidates: DataFrame, closeness: Closeness) ->
     sizes = members.groupBy("pivot").count()
     crowded, any_crowded = materialize_and_count(sizes.where(F.col("count") > closeness.block_rows))
     if not any_crowded:
-        return empty_table(members.sparkSession, dict.fromkeys(("id", "other", "links"), "bigint"))
+        return empty_table(members.sparkSession, _LINK_COLUMNS)
 
     crowds = lookup(members, crowded, ["pivot"], spread_by="id").join(candidates.drop("pivots"), "id")
     crowds = materialize(_normalised(crowds, "vector"))
@@ -162,13 +165,14 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _verify(cosine: float, tile: pa.Table) -> pa.Table:
-    ids, groups, blocks, copies = (tile[name].to_numpy() for name in ("id", "group", "block", "copies"))
     units = _units(tile["vector"].combine_chunks())
-    is_link = np.triu(units @ units.T >= cosine, 1) & (groups[:, None] != groups)
+    is_link = np.triu(units @ units.T >= cosine, 1)
+    if not is_link.any():
+        return _NO_LINKS
+    ids, groups, blocks, copies = (tile[name].to_numpy() for name in ("id", "group", "block", "copies"))
+    is_link &= (groups[:, None] != groups) & ~_met_before(tile)
     if tile["low_block"][0] != tile["high_block"][0]:
         is_link &= blocks[:, None] != blocks
-    if is_link.any():
-        is_link &= ~_met_before(tile)
     links, roots = (is_link | is_link.T) @ copies, smallest_linked(ids, *np.nonzero(is_link))
     return pa.table({"id": ids[links > 0], "other": roots[links > 0], "links": links[links > 0]})
 

@@ -1,6 +1,8 @@
 """Running Python over Arrow batches with bounded memory."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ Results = Mapping[str, pa.DataType]
 Worker = Callable[..., Sequence]
 
 _BYTES_AT_ONCE = 2 << 20
+_GROUPS_AT_ONCE = 500
 
 
 def map_column(
@@ -55,9 +58,19 @@ def map_texts(
 
 
 def map_groups(rows: DataFrame, key: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``work`` to each group. The caller sees to it that groups are of bounded size."""
+    """Apply ``work`` to each group of an integer key. The caller sees to it that groups are of bounded size.
+
+    Most groups have two or three rows, so they travel many to a batch, where ``applyInArrow`` would send each alone.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby((each for batch in batches for each in _runs(batch, key)), itemgetter(0))
+        results = (work(pa.Table.from_batches([part for _, part in runs])) for _, runs in groups)
+        while some := list(islice(results, _GROUPS_AT_ONCE)):
+            yield from pa.concat_tables(some).combine_chunks().to_batches()
+
     send_code_with_tasks()
-    return rows.groupBy(*key).applyInArrow(lambda group: work(group), schema)
+    return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, schema)
 
 
 def list_array(lists: Sequence[np.ndarray]) -> pa.ListArray:
@@ -66,6 +79,13 @@ def list_array(lists: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(lists))
 
 
+def _runs(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    keys = np.column_stack([batch[name].to_numpy() for name in key])
+    starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield keys[start].tolist(), batch.slice(start, end - start)
+
+
 def _slices(batch: pa.RecordBatch, column: str, rows_at_once: int) -> Iterator[pa.RecordBatch]:
     shares = np.full(batch.num_rows, 1 / rows_at_once)
     if pa.types.is_binary(batch[column].type):
