@@ -5,6 +5,8 @@ survive a step reach the next one as a filter of fixed size, so no text is shuff
 texts that still have a possible twin are normalised and hashed in full.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,22 +24,24 @@ def text_digest(text: Column | str) -> Column:
     return F.sha2(ascii_lower(or_empty(text)), 256)
 
 
-def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """For every row: ``key``, ``keep_id`` (the largest key among equal texts), ``group_size`` and ``kept``.
+def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """For every row: ``key``, ``keep_id`` (the largest key among equal texts), ``group_size``, ``kept`` and ``carry``.
 
-    Each input row gives one output row and counts in its group, so a repeated row is listed twice with one verdict.
-    A null key loses to every other. Other columns are ignored, and no rows give no rows.
+    Each input row gives one output row and counts in its group, so a repeated row is listed twice with one verdict,
+    and rows that only share their key are each judged by their own text. A null key loses to every other. Other
+    columns are ignored, as are those in ``carry`` that have the name of a result, and no rows give no rows.
     """
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    carried = [name for name in carry if name not in (key, "keep_id", "group_size", "kept")]
+    texts, row = docs.select(F.struct(key, *carried).alias("row"), F.col(text).alias("text")), F.col("row")
     marked = _survivors(texts, "text").mark(texts, "survives", *_cheap_keys("text"))
-    hashed = materialize(marked.select("id", F.when(F.col("survives"), F.unhex(text_digest("text"))).alias("digest")))
+    hashed = materialize(marked.select("row", F.when(F.col("survives"), F.unhex(text_digest("text"))).alias("digest")))
 
-    suspects = hashed.where(F.col("digest").isNotNull())
+    suspects = hashed.where(F.col("digest").isNotNull()).withColumn("id", row[key])
     groups = suspects.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = lookup(suspects, groups, ["digest"], spread_by="id").select("id", "keep_id", "group_size")
-    alone = hashed.where(F.col("digest").isNull()).select("id", "id", F.lit(1))
-    kept = F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
-    return grouped.union(alone).select(F.col("id").alias(key), "keep_id", "group_size", kept)
+    grouped = lookup(suspects, groups, ["digest"], spread_by="id").select("row", "keep_id", "group_size")
+    alone = hashed.where(F.col("digest").isNull()).select("row", row[key], F.lit(1))
+    verdict = [row[key].alias(key), "keep_id", "group_size", row[key].eqNullSafe(F.col("keep_id")).alias("kept")]
+    return grouped.union(alone).select(*verdict, *[row[name].alias(name) for name in carried])
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -38,9 +38,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, which copy of its text stays, with a digest of the text by which that can be audited."""
-    docs = documents(spark, data_dir)
-    digests = docs.select("doc_id", exact_dedup.text_digest("text").alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests.distinct(), "doc_id", "left")
+    docs = documents(spark, data_dir).withColumn("text_sha256", exact_dedup.text_digest("text"))
+    return exact_dedup.exact_duplicates(docs, carry=["text_sha256"])
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

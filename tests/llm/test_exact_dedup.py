@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 from jobmart.llm import queries
 from jobmart.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from jobmart.llm.queries_sql import EXACT_DUPLICATES
@@ -40,6 +42,18 @@ def test_odd_rows(spark):
     ]
 
 
+def test_rows_with_a_repeated_or_null_id_each_get_the_digest_of_their_own_text(spark, tmp_path):
+    docs_of(spark, [(1, "A"), (1, "b"), (2, "a"), (None, "c")]).write.parquet(str(tmp_path / "documents.parquet"))
+    a, b, c = (sha256(text).hexdigest() for text in (b"a", b"b", b"c"))
+    expected = [(1, 1, 1, True, b), (1, 2, 2, False, a), (2, 2, 2, True, a), (None, None, 1, True, c)]
+    assert tuples(queries.exact_duplicates(spark, str(tmp_path))) == expected
+
+
+def test_carried_columns_do_not_clash(spark):
+    found = exact_duplicates(docs_of(spark, [(1, "a"), (2, "a")]), carry=["doc_id", "kept", "digest", "row"])
+    assert tuples(found) == [(1, 2, 2, False, "x", "x"), (2, 2, 2, True, "x", "x")]
+
+
 def test_dropping_leaves_one_row_per_text_with_all_columns(spark):
     docs = docs_of(spark, ROWS)
     kept = drop_exact_duplicates(docs)
