@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Mapping
+from itertools import takewhile
 
 from jobmart.sources.html_tree import Node
 
@@ -25,6 +26,14 @@ _LAYOUT_WORDS = frozenset("and has no with without".split())
 _STORY_WORDS = frozenset("article content entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# What gives reader comments away: words in classes or ids, the title of a thread, and a short line of name and date.
+_REMARK_WORDS = frozenset("comment comments replies reply".split())
+_THREAD_TITLE = re.compile(
+    r"[\d\W]*(?:readers?'? )?(?:comments?|repl(?:y|ies)|responses|kommentare?|commentaires?|comentarios?)[\d\W]*",
+    re.IGNORECASE,
+)
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_SHORT_LINE = 60
 
 
 class Box:
@@ -56,6 +65,10 @@ class Box:
             yield box
             waiting += reversed(box.children)
 
+    def parts(self) -> list["Box"]:
+        """The children that hold any text."""
+        return [child for child in self.children if child.chars]
+
     def count(self) -> None:
         """Bring the sums of this box and of all inside it up to date."""
         for box in reversed([box for box in self.downwards() if box.tag]):
@@ -88,12 +101,14 @@ def visible_body(root: Node) -> Box:
 
 
 def clear_furniture(body: Box) -> None:
-    """Empty the boxes that are declared to be furniture, unless they wrap the story itself."""
-    prose = body.chars - body.link_chars
+    """Empty declared furniture, unless it wraps the story itself, and threads of comments that follow a paragraph."""
+    prose, after_paragraph = body.chars - body.link_chars, False
     for box in body.downwards():
         is_wrapper = box.holds_story or (box.holds_headline and 2 * (box.chars - box.link_chars) > prose)
-        if box.children and not is_wrapper and _is_furniture(box):
+        if box.children and not is_wrapper and (_is_furniture(box) or (after_paragraph and _is_thread(box))):
             box.tag, box.children = ("div" if box.tag in ("h1", "main") else box.tag), []
+        elif box.tag in ("h1", "p") and box.chars:
+            after_paragraph = box.tag == "p"
     body.count()
 
 
@@ -102,12 +117,44 @@ def _is_hidden(attributes: Mapping[str, str]) -> bool:
     return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(by_style)
 
 
-def _is_furniture(box: Box) -> bool:
+def _name_words(box: Box) -> set[str]:
     names = f"{box.attributes.get('class', '')} {box.attributes.get('id', '')}".split()
     parts = [set(map(str.lower, _NAME_WORD.findall(name))) for name in names if not re.search(r"\d[a-z]", name)]
-    words = set().union(*(part for part in parts if part.isdisjoint(_LAYOUT_WORDS)))
+    return set().union(*(part for part in parts if part.isdisjoint(_LAYOUT_WORDS)))
+
+
+def _is_furniture(box: Box) -> bool:
+    words = _name_words(box)
     signs = (words & _FURNITURE_WORDS) | ({box.tag} & _FURNITURE_TAGS)
     signs |= {box.attributes.get("role")} & _FURNITURE_ROLES
     if box.in_story or not words.isdisjoint(_STORY_WORDS):
         signs.discard("header")
     return bool(signs)
+
+
+def _is_thread(box: Box) -> bool:
+    """Whether a box holds nothing but readers' remarks, perhaps under a title. Paragraphs of its own make it prose."""
+    if box.tag not in ("div", "ol", "section", "ul") or box.holds_headline or len(parts := box.parts()) < 2:
+        return False
+    if parts[0].tag not in _SUBHEADINGS:
+        return all(map(_is_remark, parts))
+    title, *entries = parts
+    if title.chars <= _SHORT_LINE and _THREAD_TITLE.fullmatch("".join(each.text for each in title.downwards())):
+        return all(entry.tag not in (None, "p") for entry in entries)
+    if all(not _name_words(entry).isdisjoint(_REMARK_WORDS) for entry in entries):
+        return True
+    remarks = entries if len(entries) > 1 else entries[0].parts()
+    return len(remarks) > 1 and all(map(_is_remark, remarks))
+
+
+def _is_remark(box: Box) -> bool:
+    """Whether a box's paragraphs follow a byline: a short line that has a time, or several pieces, and is no title."""
+    if box.tag not in ("article", "div", "li"):
+        return False
+    parts = box.parts()
+    byline = list(takewhile(lambda part: part.tag != "p" and part.chars <= _SHORT_LINE, parts))
+    if len(byline) == len(parts) or sum(part.chars for part in byline) > _SHORT_LINE:
+        return False
+    inside = [each for part in byline for each in part.downwards()]
+    tags, pieces = {each.tag for each in inside}, sum(any(map(str.isalnum, each.text)) for each in inside)
+    return tags.isdisjoint(_SUBHEADINGS) and ("time" in tags or (pieces > 1 and all(part.tag for part in byline)))

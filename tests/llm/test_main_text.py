@@ -17,6 +17,7 @@ ONE, TWO, THREE, NOISE = (prose(seed, 3) for seed in range(4))
 STORY = f"<h1>Headline</h1><p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 LINKS = "".join(f'<li><a href="/{no}">Section {no}</a>' for no in range(8))
 REMARKS = "".join(f'<div><a href="/u/{no}">reader</a><i>today</i><p>{prose(no, 1)}</p></div>' for no in range(10, 20))
+ESSAYS = "".join(f"<div><b>reader</b> <span>today</span><p>{prose(no, 9)}</p></div>" for no in range(20, 26))
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav>"
@@ -33,6 +34,11 @@ LAYOUTS = {
     "inserts": f"<div>{STORY}<div>Advert: <a href=/buy>buy now</a></div><div>{REMARKS}</div></div>",
     "wrapped": f"<article><h1>Headline</h1><p>{ONE}</p><div><p>{TWO}</div>"
     f"<div><p><a href=/x>{THREE[:30]}</a>{THREE[30:]}</div></article>",
+    "long remarks": f"<div><div>{STORY}</div><div>{ESSAYS}</div></div>",
+    "remarks inside": f"<article>{STORY}<section><h3>Your say</h3><div>{ESSAYS}</div></section></article>",
+    "named remark": f"<article>{STORY}<section><h3>Your say</h3><div class=comment>{NOISE}</div></section></article>",
+    "titled thread": f"<article>{STORY}<div><h2>2 Comments</h2><ol><li>{NOISE}<li>{NOISE}</ol></div></article>",
+    "dated remarks": f"<article>{STORY}<ol>{f'<li>by reader, <time>today</time><p>{NOISE}' * 2}</ol></article>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
     "in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><p hidden>{NOISE}</p><noscript>{NOISE}</noscript></form>",
     "line breaks": f"<title>Site</title><ul>{LINKS}</ul>"
@@ -64,6 +70,25 @@ def test_everything_inside_the_article_stays():
     assert main_text(html, Tags()).split("\n") == ["A & B", "unbroken link", "1", "😀", ONE, "x", "y", "a b", "<end"]
 
 
+@pytest.mark.parametrize(
+    "lookalike",
+    [
+        "<section><h2>Comments</h2><p>{0}</p><p>{0}</p></section>",
+        "<div><div><h3><span>1</span> <span>Mix</span></h3><p>{0}</div><div><h3>2 Bake</h3><p>{0}</div></div>",
+        "<div><div><b>Why?</b><p>{0}</div><div><b>How?</b><p>{0}</div></div>",
+        "<ul><li>Use <code>mix</code> first<p>{0}<li>Use <code>bake</code> then<p>{0}</ul>",
+    ],
+)
+def test_parts_of_a_story_that_resemble_a_thread_stay(lookalike):
+    assert main_text(f"<article>{STORY}{lookalike.format(NOISE)}</article>", Tags()).count(NOISE) == 2
+
+
+def test_a_story_that_consists_of_dated_entries_stays():
+    entries = f"<div><time>noon</time><p>{ONE}</div><div><time>night</time><p>{TWO}</div>"
+    found = main_text(f"<article><h1>Diary</h1><div>{entries}</div></article>", Tags())
+    assert found.split("\n") == ["Diary", "noon", ONE, "night", TWO]
+
+
 def test_the_density_formula():
     body = visible_body(parse_html(f"<p>{'x' * 80}</p><p><a href=y>{'y' * 20}</a></p>", Tags()))
     expected = 100 / 3 * math.log(100 / 20 * 3 / 1) / math.log(math.log(100 / 80 * 20 + 0.2 * 100 + math.e))
