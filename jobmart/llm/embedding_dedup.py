@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.cross_polytope import CrossPolytopeHasher
+from jobmart.llm.exact_dedup import repeated_keys
 from jobmart.llm.neighbourhoods import TILE, neighbourhoods, tiles_between_groups
 from jobmart.llm.tasks import Worker, list_array, map_column, map_groups
 from jobmart.llm.union_find import components, smallest_linked
@@ -56,15 +57,12 @@ def embedding_duplicates(
     label = F.col(within) if within else F.lit(0)
     rows = vectors.select(F.col(key).cast("bigint").alias("id"), label.alias("label"), F.col(vector).alias("vector"))
     rows = rows.dropna(subset="id")
-    usable = rows.where(F.col("label").isNotNull() & _has_direction(F.col("vector")))
-    items = materialize(usable.groupBy("id").agg(F.max(F.struct("label", "vector")).alias("item")))
-    counted = items.groupBy("item").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = materialize(counted.select("id", "copies", "item.*"))
+    distinct, originals = _distinct_vectors(rows)
 
     links = _links(distinct, closeness)
     totals = links.groupBy("id").agg(F.sum("links").alias("links")).join(components(links), "id", "left")
     stand_in = F.coalesce("original", "id").alias("original")
-    named = rows.select("id").join(_originals(items, distinct), "id", "left").select("id", stand_in, "copies")
+    named = rows.select("id").join(originals, "id", "left").select("id", stand_in, "copies")
     of_originals = materialize(totals.withColumnRenamed("id", "original"))
     linked = lookup(materialize(named), of_originals, ["original"], spread_by="id", how="left")
     component = F.coalesce("component", "original")
@@ -80,26 +78,39 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
 
 
-def _originals(items: DataFrame, distinct: DataFrame) -> DataFrame:
-    """For each ``id`` whose vector is repeated: the ``original`` that stands for it, and the number of ``copies``."""
-    item = F.struct("label", "vector").alias("item")
-    repeated = materialize(distinct.where(F.col("copies") > 1).select(item, F.col("id").alias("original"), "copies"))
-    suspects = KeyFilter(repeated.select("item")).hits(items, "item")
-    return lookup(suspects, repeated, ["item"], spread_by="id").drop("item")
+def _distinct_vectors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each usable vector once, with its number of ``copies``, and for each ``id`` of a repeated one its ``original``.
+
+    Only rows whose id or whose content's hash occurs again are shuffled to be compared.
+    """
+    hashed = rows.withColumn("content", F.xxhash64("label", "vector"))
+    marked = hashed.where(F.col("label").isNotNull() & _has_direction(F.col("vector")))
+    for key in ("id", "content"):
+        marked = repeated_keys(hashed, key).mark(marked, f"same_{key}", key)
+    usable = materialize(marked.select(*rows.columns, (F.col("same_id") | F.col("same_content")).alias("suspect")))
+
+    items = materialize(usable.where("suspect").groupBy("id").agg(F.max(F.struct("label", "vector")).alias("item")))
+    counted = materialize(items.groupBy("item").agg(F.min("id").alias("original"), F.count("*").alias("copies")))
+    singles = usable.where(~F.col("suspect")).select("id", F.lit(1).alias("copies"), "label", "vector")
+    originals = lookup(items, counted.where(F.col("copies") > 1), ["item"], spread_by="id").drop("item")
+    return singles.union(counted.select("original", "copies", "item.*")), originals
+
+
+def _vectors_of(members: DataFrame, distinct: DataFrame) -> DataFrame:
+    return KeyFilter(members.select("id")).hits(distinct.drop("label"), "id")
 
 
 def _links(distinct: DataFrame, closeness: Closeness) -> DataFrame:
     """Rows of ``id``, an ``other`` that it reaches, and ``links`` that add up to its links with different vectors."""
     members = neighbourhoods(_entries(distinct, closeness))
     pivots = members.groupBy("id").agg(F.collect_list("pivot").alias("pivots"))
-    wanted = KeyFilter(members.select("id")).hits(distinct.drop("label"), "id")
-    candidates = materialize(wanted.join(pivots, "id"))
 
-    cliques = _cliques(members, candidates, closeness)
+    cliques = _cliques(members, distinct, closeness)
     group = F.coalesce("other", "id").alias("group")
     grouped = members.join(cliques, "id", "left").select("pivot", "id", group, F.lit(1).alias("load"))
-    tiles = tiles_between_groups(materialize(grouped), closeness.block_rows).join(candidates, "id")
-    verified = map_groups(tiles, TILE, partial(_verify, closeness.cosine), ddl(_LINK_COLUMNS))
+    tiles = tiles_between_groups(materialize(grouped), closeness.block_rows)
+    filled = tiles.join(pivots, "id").join(_vectors_of(members, distinct), "id")
+    verified = map_groups(filled, TILE, partial(_verify, closeness.cosine), ddl(_LINK_COLUMNS))
     return materialize(verified.union(cliques))
 
 
@@ -126,15 +137,15 @@ def _entries(distinct: DataFrame, closeness: Closeness) -> DataFrame:
     )
 
 
-def _cliques(members: DataFrame, candidates: DataFrame, closeness: Closeness) -> DataFrame:
+def _cliques(members: DataFrame, distinct: DataFrame, closeness: Closeness) -> DataFrame:
     """For vectors near the centre of a crowd: the clique's smallest id as ``other``, and the ``links`` inside it."""
     sizes = members.groupBy("pivot").count()
     crowded, any_crowded = materialize_and_count(sizes.where(F.col("count") > closeness.block_rows))
     if not any_crowded:
         return empty_table(members.sparkSession, _LINK_COLUMNS)
 
-    crowds = lookup(members, crowded, ["pivot"], spread_by="id").join(candidates.drop("pivots"), "id")
-    crowds = materialize(_normalised(crowds, "vector"))
+    crowds = lookup(members, crowded, ["pivot"], spread_by="id")
+    crowds = materialize(_normalised(crowds.join(_vectors_of(crowds, distinct), "id"), "vector"))
     parts = crowds.select("pivot", F.posexplode("vector").alias("axis", "value"))
     sums = parts.groupBy("pivot", "axis").agg(F.sum("value").alias("value"))
     centre = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]

@@ -57,6 +57,11 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     return survivors.misses(packed, *_cheap_keys(content)).union(winners.select("row")).select("row.*")
 
 
+def repeated_keys(rows: DataFrame, *key: str) -> KeyFilter:
+    """The values of ``key`` that several rows share."""
+    return KeyFilter(rows.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+
+
 def _cheap_keys(text: Column | str) -> tuple[Column, Column]:
     content = or_empty(text)
     return F.octet_length(content), F.xxhash64(ascii_lower(F.substring(content, 1, PREFIX_CHARS)))
@@ -65,9 +70,5 @@ def _cheap_keys(text: Column | str) -> tuple[Column, Column]:
 def _survivors(docs: DataFrame, text: str) -> KeyFilter:
     """The pairs of length and prefix hash that several rows share."""
     keys = materialize(docs.select(*_cheap_keys(text)).toDF("length", "prefix"))
-    of_shared_length = _shared(keys, "length").hits(keys, "length")
-    return _shared(of_shared_length, "length", "prefix")
-
-
-def _shared(rows: DataFrame, *key: str) -> KeyFilter:
-    return KeyFilter(rows.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+    of_shared_length = repeated_keys(keys, "length").hits(keys, "length")
+    return repeated_keys(of_shared_length, "length", "prefix")

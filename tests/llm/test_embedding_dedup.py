@@ -59,6 +59,13 @@ def test_odd_rows(spark):
     assert tuples(embedding_duplicates(table(spark, rows))) == alone + linked
 
 
+def test_an_id_with_several_vectors_counts_as_its_greatest_usable_one(spark):
+    up, right = [0.0, 1.0], [1.0, 0.0]
+    rows = [(1, up, 1), (1, right, 1), (1, None, 1), (2, up, 1), (3, right, 1), (4, [1.0, -0.0], 1)]
+    expected = [*[(1, 2, 1, True)] * 3, (2, 0, 2, True), (3, 2, 1, False), (4, 2, 1, False)]
+    assert tuples(embedding_duplicates(table(spark, rows))) == expected
+
+
 def test_no_rows(spark):
     assert tuples(embedding_duplicates(table(spark, []))) == []
 
