@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.cross_polytope import CrossPolytopeHasher
-from jobmart.llm.exact_dedup import repeated_keys
 from jobmart.llm.neighbourhoods import TILE, neighbourhoods, tiles_between_groups
+from jobmart.llm.row_keys import repeated_keys
 from jobmart.llm.tasks import Worker, list_array, map_column, map_groups
 from jobmart.llm.union_find import components, smallest_linked
 from jobmart.operators.joins import lookup

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.llm.row_keys import repeated_keys
 from jobmart.llm.words import ascii_lower, or_empty
 from jobmart.operators.joins import lookup
 from jobmart.operators.key_filter import KeyFilter
@@ -57,11 +58,6 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     return survivors.misses(packed, *_cheap_keys(content)).union(winners.select("row")).select("row.*")
 
 
-def repeated_keys(rows: DataFrame, *key: str) -> KeyFilter:
-    """The values of ``key`` that several rows share."""
-    return KeyFilter(rows.groupBy(*key).count().where(F.col("count") > 1).select(*key))
-
-
 def _cheap_keys(text: Column | str) -> tuple[Column, Column]:
     content = or_empty(text)
     return F.octet_length(content), F.xxhash64(ascii_lower(F.substring(content, 1, PREFIX_CHARS)))

@@ -8,6 +8,7 @@ Lines end at a line feed and are compared by a 64-bit hash, without the white sp
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.llm.row_keys import DOCUMENT, document_hashes
 from jobmart.operators.joins import lookup
 from jobmart.operators.key_filter import KeyFilter
 from jobmart.sources.scratch import materialize
@@ -17,16 +18,15 @@ MIN_SITES = 5
 _REGISTER_BITS = 12
 _DOUBT = 0.2
 _WHITE_SPACE = " \t\r\f\v"
-_DOCUMENT = ("key_hash", "text_hash")
 
 
 def line_occurrences(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
     """One narrow row per line that is not blank: its ``line`` hash, ``site``, ``line_no`` and document."""
     # Hashed in a step of its own, since next to the explosion a text would be hashed again for each of its lines.
-    named = docs.select(*_document(key, text), F.col(site).cast("string").alias("site"), F.col(text).alias("text"))
-    lines = named.select(*_DOCUMENT, "site", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
+    named = docs.select(*document_hashes(key, text), F.col(site).cast("string").alias("site"), F.col(text).alias("text"))
+    lines = named.select(*DOCUMENT, "site", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
     content = F.btrim("content", F.lit(_WHITE_SPACE))
-    return lines.where(content != "").select(*_DOCUMENT, "site", "line_no", F.xxhash64(content).alias("line"))
+    return lines.where(content != "").select(*DOCUMENT, "site", "line_no", F.xxhash64(content).alias("line"))
 
 
 def site_sketches(occurrences: DataFrame) -> DataFrame:
@@ -67,11 +67,11 @@ def remove_boilerplate(
     boilerplate = boilerplate_lines(site_sketches(occurrences), occurrences, min_sites)
     suspects = KeyFilter(boilerplate).hits(occurrences.drop("site"), "line")
     found = lookup(suspects, boilerplate, ["line"], spread_by="key_hash")
-    removals = materialize(found.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("removed")))
+    removals = materialize(found.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("removed")))
 
-    packed = docs.select(F.struct("*").alias("row"), *_document(key, text))
+    packed = docs.select(F.struct("*").alias("row"), *document_hashes(key, text))
     affected = KeyFilter(removals.select("key_hash"))
-    matched = affected.hits(packed, "key_hash").join(removals, list(_DOCUMENT), "left")
+    matched = affected.hits(packed, "key_hash").join(removals, list(DOCUMENT), "left")
     marked = matched.unionByName(affected.misses(packed, "key_hash"), allowMissingColumns=True)
 
     original, has_removals = F.col("row")[text], F.col("removed").isNotNull()
@@ -82,8 +82,3 @@ def remove_boilerplate(
     counted = row.withField("lines_removed", F.when(has_removals, F.size("removed")).otherwise(0).cast("bigint"))
     # Expanding a struct with a star would compute it again for every field.
     return marked.select("row", "removed", lines).select(F.inline(F.array(counted)))
-
-
-def _document(key: str, text: str) -> list[Column]:
-    """What tells documents apart even if their keys are null or repeated."""
-    return [F.xxhash64(part).alias(name) for part, name in zip((key, text), _DOCUMENT)]

@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.pu_risk import estimate_prior, loss_sums, minimise_risk, sigmoid
+from jobmart.llm.row_keys import DOCUMENT, document_hashes
 from jobmart.llm.tasks import list_array, map_column
 from jobmart.llm.text_features import FEATURES, text_features
 from jobmart.operators.key_filter import without_keys
@@ -87,19 +88,25 @@ def quality_scores(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", tex
     texts are measured whole. A row without a key is scored but never trusted, repeated rows are each scored, and
     repeated trusted keys count once. Other columns are ignored, and no rows give no rows.
     """
-    measured = text_features(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), keep=["id"])
-    vouched = trusted.select(F.col(key).alias("id"), F.lit(True).alias("trusted")).distinct()
-    features = materialize(measured.join(vouched, "id", "left").fillna(False, "trusted"))
-    model = fit_quality_model(features.coalesce(tasks_for(features)))
-    return apply_quality_model(model, features.select("id", "features")).toDF(key, "score")
+    return _scored(docs, trusted, key, text).toDF(key, "score")
 
 
 def drop_low_quality(
     docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows, with all their columns, whose key has no score below ``min_score``. Rows without a key stay."""
-    rejected = quality_scores(docs, trusted, key, text).where(F.col("score") < min_score)
-    return without_keys(docs, materialize(rejected.select(key)))
+    """The rows, with all their columns, that reach ``min_score``. Each is judged by its own text, whatever its key."""
+    rejected = _scored(docs, trusted, key, text, *document_hashes(key, text)).where(F.col("score") < min_score)
+    packed = docs.select(F.struct("*").alias("row"), *document_hashes(key, text))
+    return without_keys(packed, materialize(rejected.select(*DOCUMENT).distinct())).select("row.*")
+
+
+def _scored(docs: DataFrame, trusted: DataFrame, key: str, text: str, *carried: Column) -> DataFrame:
+    texts = docs.select(F.col(key).alias("id"), *carried, F.col(text).alias("text"))
+    measured = text_features(texts, keep=texts.drop("text").columns)
+    vouched = trusted.select(F.col(key).alias("id"), F.lit(True).alias("trusted")).distinct()
+    features = materialize(measured.join(vouched, "id", "left").fillna(False, "trusted"))
+    model = fit_quality_model(features.coalesce(tasks_for(features)))
+    return apply_quality_model(model, features.drop("trusted"))
 
 
 def _matrix(features: pa.ListArray) -> np.ndarray:

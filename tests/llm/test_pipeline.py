@@ -40,5 +40,5 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, monkeypatc
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table_and_one_of_nulls(spark, corpus_dir, name, stage):
     assert stage(spark, docs_of(spark, []), corpus_dir).count() == 0
-    expected = {"quality": 2, "exact_dedup": 1, "near_dedup": 2, "mixing": 0, "bpe": 2}
+    expected = {"quality": 0, "exact_dedup": 1, "near_dedup": 2, "mixing": 0, "bpe": 2}
     assert len(tuples(stage(spark, docs_of(spark, [(None, None, None)] * 2), corpus_dir))) == expected[name]

@@ -5,7 +5,7 @@ import pytest
 
 from jobmart.llm import queries
 from jobmart.llm.pu_risk import estimate_prior, loss_sums, minimise_risk
-from jobmart.llm.quality import quality_scores
+from jobmart.llm.quality import drop_low_quality, quality_scores
 from jobmart.llm.tables import trusted_documents
 from tests.llm.corpus import docs_of, prose, stored_rows
 from tests.support import dicts, tuples
@@ -38,6 +38,14 @@ def test_junk_is_learnt_without_examples_of_it_and_odd_rows_are_scored(spark):
     assert score[2000] == score[2001] == 0 and score[2002] == score[None] == score[7]
 
 
+def test_rows_with_a_null_or_repeated_id_are_kept_or_dropped_by_their_own_text(spark):
+    good = [(no, prose(no)) for no in range(300)] + [(None, prose(5))]
+    # Deliberately corrupted prose, some of it under the id of a good document.
+    junk = [(key, prose(f"junk {key}").replace(" ", " $$ ")) for key in (*range(290, 350), None)]
+    kept = drop_low_quality(docs_of(spark, good + junk), docs_of(spark, good[:200]))
+    assert tuples(kept, "doc_id", "text") == good
+
+
 def test_nothing_trusted_and_no_rows(spark):
     nothing = docs_of(spark, [])
     assert tuples(quality_scores(docs_of(spark, [(1, "words"), (2, None)]), nothing)) == [(1, 0.5), (2, 0)]
