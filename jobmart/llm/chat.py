@@ -19,7 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from jobmart.llm.chat_templates import INSTRUCTION_TEMPLATE, ChatTemplate, Turn
 from jobmart.llm.tasks import map_column
 from jobmart.llm.words import or_empty
+from jobmart.operators.joins import lookup
 from jobmart.session import send_code_with_tasks
+from jobmart.sources.scratch import materialize
 
 TURNS_PER_PART = 512
 _LAST_BLOCK = 2**63 - 1
@@ -47,18 +49,21 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
     A row of the result has ``conv_id``, ``part_no`` from 0, ``n_parts``, the ``formatted`` text, ``turn_spans``,
-    ``loss_spans`` (the texts of ``learnt_role``) and ``rewrites_history``. Spans count code points. A conversation is
-    one part unless its turn numbers pass a multiple of ``turns_per_part`` or it has more rows than that; each part is
-    rendered on its own and by any task, so no conversation is too long and no turn is lost.
+    ``loss_spans`` (the texts of ``learnt_role``) and ``rewrites_history``. Spans count code points. A conversation of
+    up to ``turns_per_part`` rows is one part. A longer one is cut where its turn numbers pass a multiple of that, and
+    after that many rows. Each part is rendered on its own and by any task, so none is too long and no turn is lost.
 
     Turns go by number with null last, then by role and text; a repeated row is a further turn. A null role or text is
     empty. Rows without a ``conv_id`` are left out, other columns are ignored, and no rows give no rows.
     """
-    block = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_BLOCK)).alias("block")
     said = [or_empty(name).alias(name) for name in Turn._fields]
-    rows = turns.select("conv_id", "turn", block, *said).dropna(subset="conv_id")
+    given = turns.select("conv_id", "turn", *said).dropna(subset="conv_id")
+    long = materialize(given.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    block = F.coalesce(F.when(F.isnull("count"), 0), F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_BLOCK))
+    rows = lookup(given, long, ["conv_id"], spread_by="turn", how="left").withColumn("block", block)
 
-    place = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")) - 1
+    in_turn = Window.partitionBy("conv_id", "block").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    place = F.row_number().over(in_turn) - 1
     placed = rows.withColumn("place", place).withColumn("piece", F.floor(F.col("place") / turns_per_part))
     listed = F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")
     parts = placed.groupBy("conv_id", "block", "piece").agg(listed)

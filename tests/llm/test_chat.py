@@ -69,6 +69,12 @@ def test_long_conversations_are_cut_into_bounded_parts_and_lose_nothing(spark):
     assert [row[:5] for row in tuples(read_back(formatted))] == expected
 
 
+def test_a_short_conversation_is_one_example_however_its_turns_are_numbered(spark):
+    rows = [(1, -1, "user", "a"), (1, 1000, "assistant", "b"), (1, None, "user", "c")]
+    formatted = format_conversations(table(spark, rows))
+    assert tuples(formatted, "n_parts", "formatted") == [(1, "<s>[INST]a[/INST][ANSWER]b</s>[INST]c[/INST]")]
+
+
 def test_a_template_that_forgets_earlier_reasoning_is_detected():
     def render(turns):
         shown = [text.rpartition("|")[2] for _, text in turns[:-1]] + [turns[-1].text]
