@@ -32,17 +32,23 @@ def with_json_object(rows: DataFrame, text_column: str, name: str, fields: str,
     # place proves that the text held one value and nothing else.
     checksum = F.xxhash64(text_column).cast("string")
     listed = F.concat(F.lit('{"pair":['), text_column, F.lit(',{"_checksum":"'), checksum, F.lit('"}]}'))
-    loose_shape = f"pair array<struct<_checksum: string, {in_pieces}>>, malformed string"
-    pieces = F.when(F.isnull("_whole"), F.from_json(listed, loose_shape, _STRICT_AT_ANY_SIZE))
-    parsed = rows.withColumn("_whole", F.try_parse_json(listed)).withColumn("_pieces", pieces)
 
-    pair, shape = F.col("_pieces.pair"), f"struct<{fields}>"
+    def parse(*declared: str) -> Column:
+        element = ", ".join(["_checksum: string", *declared])
+        return F.from_json(listed, f"pair array<struct<{element}>>, malformed string", _STRICT_AT_ANY_SIZE)
+
+    # A field of the wrong shape makes a text count as malformed, so its syntax is judged with no field declared.
+    parsed = rows.withColumn("_whole", F.try_parse_json(listed))
+    parsed = parsed.withColumn("_syntax", F.when(F.isnull("_whole"), parse()))
+
+    shape = f"struct<{fields}>"
     whole_is_single = F.try_variant_get("_whole", "$.pair[1]._checksum", "string") == checksum
-    pieces_are_single = F.col("_pieces.malformed").isNull() & (F.get(pair, 1)["_checksum"] == checksum)
+    pieces_are_single = F.isnull("_syntax.malformed") & (F.get("_syntax.pair", 1)["_checksum"] == checksum)
+    pieces = F.transform(parse(in_pieces)["pair"], lambda element: element.dropFields("_checksum").try_cast(shape))
     document = F.when(whole_is_single, F.try_variant_get("_whole", "$.pair[0]", shape))
-    document = document.when(pieces_are_single, F.get(pair, 0).dropFields("_checksum").try_cast(shape))
+    document = document.when(pieces_are_single, F.get(pieces, 0))
     # Filters are not pushed through a generator, where each mention of a field would parse the text again.
-    return parsed.withColumn(name, F.explode(F.array(document))).drop("_whole", "_pieces")
+    return parsed.withColumn(name, F.explode(F.array(document))).drop("_whole", "_syntax")
 
 
 def shield_numbers(json_text: Column) -> Column:

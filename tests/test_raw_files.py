@@ -53,6 +53,14 @@ def test_a_file_beyond_the_size_of_one_variant_yields_all_its_postings(spark):
     assert tuples(found) == [("ok", "k", "", None, 1), ("ok", "k", "Acme", ["Python", "SQL"], 1400)]
 
 
+def test_a_file_that_one_variant_refuses_gets_the_status_that_it_would_have_otherwise(spark):
+    statuses = {'{"a": [1]}': "empty", '"x"': "empty", '""': "empty", "3": "empty", "null": "empty", "[{}]": "ok"}
+    rest = f'"metadata": {{"keyword": "k"}}, "padding": {"1" * 1001}'
+    files = frame(spark, "raw_files", [text_file(jobs, f'{{"jobs": {jobs}, {rest}}}') for jobs in statuses])
+    found = tuples(file_postings(files), "file_name", "status", "file_keyword")
+    assert found == sorted((jobs, status, "k") for jobs, status in statuses.items())
+
+
 def test_absent_null_and_mistyped_fields_are_told_apart(spark):
     jobs = [{"job_id": 7, "title": None, "url": "7", "skills": ["a", 1, None, ["b"]]}, {"skills": '["a"]'}, 3, None]
     rows = file_postings(frame(spark, "raw_files", [raw_file("a", jobs, keyword=5)]))
