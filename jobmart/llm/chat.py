@@ -28,6 +28,7 @@ _LAST_BLOCK = 2**63 - 1
 _PARTS_AT_ONCE, _DIGESTS_AT_ONCE = 64, 1000
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _FORMATTED = {"formatted": pa.string(), "turn_spans": _SPANS, "loss_spans": _SPANS, "rewrites_history": pa.bool_()}
+_READ = {"n_turns": pa.int64(), "said": pa.string(), "loss_chars": pa.int64(), "learnt": pa.string()}
 _DIGESTS = {
     "n_turns": pa.int64(),
     "turns_sha256": pa.string(),
@@ -85,22 +86,27 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
     """Per ``conv_id``, digests of what stored examples really hold, to be compared with their source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns`` that parsing finds;
-    ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss spans. A digest is sequential, so the
-    parts of a long conversation stream through one task in order. Conversations of one part are not shuffled.
+    ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss spans. Any task parses any part, but a
+    digest is sequential, so the text of a conversation of several parts then streams through one task in order. Of
+    the others only the digests are shuffled.
     """
     schema = pa.schema([*to_arrow_schema(formatted.select("conv_id").schema), *pa.schema(_DIGESTS)])
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch.slice(no, _PARTS_AT_ONCE) for batch in batches for no in range(0, len(batch), _PARTS_AT_ONCE))
         parts = (part for some in slices for part in some.to_pylist())
-        digests = (_digest(template, key, group) for key, group in groupby(parts, itemgetter("conv_id")))
+        digests = (_digest(key, group) for key, group in groupby(parts, itemgetter("conv_id")))
         while some := list(islice(digests, _DIGESTS_AT_ONCE)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
+    length, example = F.length("formatted").alias("formatted_chars"), F.struct("formatted", "loss_spans")
+    examples = formatted.select("conv_id", "part_no", "n_parts", "rewrites_history", length, example.alias("example"))
+    read = map_column(examples, "example", _READ, lambda: partial(_read_all, template), 200)
+    is_whole = F.col("n_parts") == 1
+    digested = {name: F.when(is_whole, F.sha2(name, 256)).otherwise(F.col(name)) for name in ("said", "learnt")}
+    ordered = read.withColumns(digested).repartition("conv_id").sortWithinPartitions("conv_id", "part_no")
     send_code_with_tasks()
-    whole = formatted.where(F.col("n_parts") == 1)
-    split = formatted.where(F.col("n_parts") > 1).repartition("conv_id").sortWithinPartitions("conv_id", "part_no")
-    return DataFrame.union(*[rows.mapInArrow(digest, from_arrow_schema(schema)) for rows in (whole, split)])
+    return ordered.mapInArrow(digest, from_arrow_schema(schema))
 
 
 def locate_turns(template: ChatTemplate, turns: Sequence[Turn]) -> tuple[str, list[Span], list[Span], bool]:
@@ -147,17 +153,28 @@ def _format(template: ChatTemplate, learnt_role: str, part: list[dict]) -> tuple
     return rendered, turn_spans, [span for span, turn in zip(text_spans, part) if turn["role"] == learnt_role], rewrites
 
 
-def _digest(template: ChatTemplate, conv_id: object, parts: Iterator[dict]) -> tuple:
+def _read_all(template: ChatTemplate, examples: pa.StructArray) -> list:
+    return list(zip(*[_read(template, **example) for example in examples.to_pylist()]))
+
+
+def _read(template: ChatTemplate, formatted: str, loss_spans: list[dict]) -> tuple[int, str, int, str]:
+    turns = template.parse(formatted)
+    said = "".join(f"{template.unescape(role)}\n{template.unescape(text)}\n" for role, text in turns)
+    learnt = "".join(template.unescape(formatted[span["start"] : span["end"]]) for span in loss_spans)
+    return len(turns), said, len(learnt), learnt
+
+
+def _digest(conv_id: object, parts: Iterator[dict]) -> tuple:
+    """A conversation's row of the result. Its only part, if it has just one, holds digests instead of texts."""
     said, learnt = hashlib.sha256(), hashlib.sha256()
     n_turns, loss_chars, formatted_chars, rewrites = 0, 0, 0, False
     for part in parts:
-        for role, text in template.parse(part["formatted"]):
-            said.update(f"{template.unescape(role)}\n{template.unescape(text)}\n".encode())
-            n_turns += 1
-        for span in part["loss_spans"]:
-            text = template.unescape(part["formatted"][span["start"] : span["end"]])
-            learnt.update(text.encode())
-            loss_chars += len(text)
-        formatted_chars += len(part["formatted"])
+        if part["n_parts"] == 1:
+            return itemgetter("conv_id", *_READ, "formatted_chars", "rewrites_history")(part)
+        said.update(part["said"].encode())
+        learnt.update(part["learnt"].encode())
+        n_turns += part["n_turns"]
+        loss_chars += part["loss_chars"]
+        formatted_chars += part["formatted_chars"]
         rewrites |= part["rewrites_history"]
     return conv_id, n_turns, said.hexdigest(), loss_chars, learnt.hexdigest(), formatted_chars, rewrites
