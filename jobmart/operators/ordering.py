@@ -21,15 +21,21 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
     return ranged.withColumn("place", F.monotonically_increasing_id())
 
 
+def sum_before(value: str, group: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """The sum of ``value`` over the earlier rows of a group. One task sees the whole group, so it must be bounded."""
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(so_far) - F.col(value)
+
+
 def number_within(placed: DataFrame, group: str, name: str) -> DataFrame:
     """Number each group's rows from 1, given rows that were written ``in_order`` of the group and something else.
 
     Only one count per group and task passes through a window; the rows themselves are shifted by it.
     """
     sliced = placed.withColumn("_slice", F.shiftright("place", _ROW_BITS))
-    slices = sliced.groupBy(group, "_slice").agg(F.count("*").alias("rows"), F.max("place").alias("last_place"))
-    rows_so_far = F.sum("rows").over(Window.partitionBy(group).orderBy("_slice"))
-    shifts = slices.select(group, "_slice", (rows_so_far - F.col("last_place")).alias("_shift"))
+    slices = sliced.groupBy(group, "_slice").agg(F.count("*").alias("rows"), F.min("place").alias("first_place"))
+    first_no = sum_before("rows", [group], ["_slice"]) + 1
+    shifts = slices.select(group, "_slice", (first_no - F.col("first_place")).alias("_shift"))
     numbered = sliced.join(shifts, [group, "_slice"]).withColumn(name, F.col("place") + F.col("_shift"))
     return numbered.drop("_slice", "_shift")
 
