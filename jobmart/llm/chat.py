@@ -19,12 +19,15 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from jobmart.llm.chat_templates import INSTRUCTION_TEMPLATE, ChatTemplate, Turn
 from jobmart.llm.tasks import map_column
 from jobmart.llm.words import or_empty
-from jobmart.operators.joins import lookup
+from jobmart.operators.key_filter import KeyFilter
+from jobmart.operators.ordering import sum_before
 from jobmart.session import send_code_with_tasks
 from jobmart.sources.scratch import materialize
 
 TURNS_PER_PART = 512
-_LAST_BLOCK = 2**63 - 1
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
+# Spark gathers a sample of the keys to choose ranges, so only this much of a text is part of the key.
+_RANGE_CHARS = 128
 _PARTS_AT_ONCE, _DIGESTS_AT_ONCE = 64, 1000
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _FORMATTED = {"formatted": pa.string(), "turn_spans": _SPANS, "loss_spans": _SPANS, "rewrites_history": pa.bool_()}
@@ -51,35 +54,21 @@ def format_conversations(
 
     A row of the result has ``conv_id``, ``part_no`` from 0, ``n_parts``, the ``formatted`` text, ``turn_spans``,
     ``loss_spans`` (the texts of ``learnt_role``) and ``rewrites_history``. Spans count code points. A conversation of
-    up to ``turns_per_part`` rows is one part. A longer one is cut where its turn numbers pass a multiple of that, and
-    after that many rows. Each part is rendered on its own and by any task, so none is too long and no turn is lost.
+    more than ``turns_per_part`` turns is cut after every so many, however they are numbered. Each part is rendered on
+    its own and by any task, so none is too long and no turn is lost.
 
     Turns go by number with null last, then by role and text; a repeated row is a further turn. A null role or text is
     empty. Rows without a ``conv_id`` are left out, other columns are ignored, and no rows give no rows.
     """
     said = [or_empty(name).alias(name) for name in Turn._fields]
-    given = turns.select("conv_id", "turn", *said).dropna(subset="conv_id")
-    long = materialize(given.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
-    block = F.coalesce(F.when(F.isnull("count"), 0), F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_BLOCK))
-    rows = lookup(given, long, ["conv_id"], spread_by="turn", how="left").withColumn("block", block)
-
-    in_turn = Window.partitionBy("conv_id", "block").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    place = F.row_number().over(in_turn) - 1
-    placed = rows.withColumn("place", place).withColumn("piece", F.floor(F.col("place") / turns_per_part))
-    listed = F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")
-    parts = placed.groupBy("conv_id", "block", "piece").agg(listed)
-
-    conversation = Window.partitionBy("conv_id")
-    blocks = rows.groupBy("conv_id", "block").agg(F.ceil(F.count("*") / turns_per_part).alias("pieces"))
-    numbering = blocks.select(
-        "conv_id",
-        "block",
-        (F.sum("pieces").over(conversation.orderBy("block")) - F.col("pieces")).alias("parts_before"),
-        F.sum("pieces").over(conversation).alias("n_parts"),
-    )
-    part_no = (F.col("parts_before") + F.col("piece")).alias("part_no")
-    numbered = parts.join(numbering, ["conv_id", "block"]).select("conv_id", part_no, "n_parts", "turns")
-    return map_column(numbered, "turns", _FORMATTED, lambda: partial(_format_all, template, learnt_role), 200)
+    given = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *said).dropna(subset="conv_id")
+    long = KeyFilter(given.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id"))
+    whole = long.misses(given, "conv_id").withColumns({"copies": F.lit(1), "part_no": F.lit(0), "n_parts": F.lit(1)})
+    placed = whole.unionByName(_cut_into_parts(long.hits(given, "conv_id"), turns_per_part))
+
+    listed = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "copies"))).alias("turns")
+    parts = placed.repartition("conv_id", "part_no").groupBy("conv_id", "part_no", "n_parts").agg(listed)
+    return map_column(parts, "turns", _FORMATTED, lambda: partial(_format_all, template, learnt_role), 200)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
@@ -124,6 +113,36 @@ def locate_turns(template: ChatTemplate, turns: Sequence[Turn]) -> tuple[str, li
     return rendered, turn_spans, text_spans, False
 
 
+def _cut_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn once per ``part_no`` that it falls into, with its ``copies`` there and ``n_parts``."""
+    first, end = F.col("first"), F.col("first") + F.col("copies")
+    part_nos = F.sequence(F.floor(first / turns_per_part), F.floor((end - 1) / turns_per_part))
+    part_start = F.col("part_no") * turns_per_part
+    copies = F.least(end, part_start + turns_per_part) - F.greatest(first, part_start)
+    n_parts = F.ceil(F.col("n_turns") / turns_per_part)
+    placed = _ranked(turns).withColumn("part_no", F.explode(part_nos))
+    return placed.select(*turns.columns, copies.alias("copies"), "part_no", n_parts.alias("n_parts"))
+
+
+def _ranked(turns: DataFrame) -> DataFrame:
+    """The distinct turns with their ``copies``, the rank of the ``first`` from 0 and the conversation's ``n_turns``.
+
+    Ranges cut a conversation into slices, and only one sum per slice passes through a window over all of it.
+    """
+    distinct = turns.groupBy(*turns.columns).agg(F.count("*").alias("copies"))
+    ranged = distinct.repartitionByRange("conv_id", *_TURN_ORDER[:-1], F.substring("text", 1, _RANGE_CHARS))
+    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+    slices = sliced.groupBy("conv_id", "slice").agg(F.sum("copies").alias("copies"))
+    starts = slices.select(
+        "conv_id",
+        "slice",
+        sum_before("copies", ["conv_id"], ["slice"]).alias("start"),
+        F.sum("copies").over(Window.partitionBy("conv_id")).alias("n_turns"),
+    )
+    first = F.col("start") + sum_before("copies", ["conv_id", "slice"], _TURN_ORDER)
+    return sliced.join(starts, ["conv_id", "slice"]).withColumn("first", first)
+
+
 def _locate_in_final(template: ChatTemplate, turns: Sequence[Turn]) -> tuple[str, list[Span], list[Span]]:
     rendered, ends, text_spans = template.render(turns), [0], []
     for no in range(len(turns)):
@@ -148,9 +167,10 @@ def _format_all(template: ChatTemplate, learnt_role: str, parts: pa.ListArray) -
 
 
 def _format(template: ChatTemplate, learnt_role: str, part: list[dict]) -> tuple[str, list[Span], list[Span], bool]:
-    turns = [Turn(template.escape(turn["role"]), template.escape(turn["text"])) for turn in part]
+    said = [turn for turn in part for _ in range(turn["copies"])]
+    turns = [Turn(template.escape(turn["role"]), template.escape(turn["text"])) for turn in said]
     rendered, turn_spans, text_spans, rewrites = locate_turns(template, turns)
-    return rendered, turn_spans, [span for span, turn in zip(text_spans, part) if turn["role"] == learnt_role], rewrites
+    return rendered, turn_spans, [span for span, turn in zip(text_spans, said) if turn["role"] == learnt_role], rewrites
 
 
 def _read_all(template: ChatTemplate, examples: pa.StructArray) -> list:

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from jobmart.llm.chat import format_conversations, locate_turns, read_back
 from jobmart.llm.chat_templates import INSTRUCTION_TEMPLATE, ChatTemplate, Turn
+from tests import support
 from tests.support import dicts, frame, tuples
 
 COLUMNS = {"conv_id": "bigint", "turn": "int", "role": "string", "text": "string", "block": "int", "formatted": "int"}
@@ -69,6 +70,17 @@ def test_long_conversations_are_cut_into_bounded_parts_and_lose_nothing(spark):
     assert [row[:5] for row in tuples(read_back(formatted))] == expected
 
 
+def test_parts_are_full_whether_turn_numbers_are_sparse_tied_or_null(spark):
+    said = [("assistant", f"turn {no:03}") for no in range(40) for _ in range(1 + 70 * (no == 7))]
+    numberings = {1: lambda no: 1000 * no, 2: lambda no: 5, 3: lambda no: None}
+    rows = [(key, number(no), *turn) for key, number in numberings.items() for no, turn in enumerate(said)]
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(table(spark, rows[::-1]), turns_per_part=30)
+    parts = tuples(formatted.selectExpr("conv_id", "part_no", "n_parts", "size(turn_spans)"))
+    assert parts == [(key, no, 4, size) for key in numberings for no, size in enumerate((30, 30, 30, 20))]
+    assert [row[:5] for row in tuples(read_back(formatted))] == [digests(key, said) for key in numberings]
+
+
 def test_a_short_conversation_is_one_example_however_its_turns_are_numbered(spark):
     rows = [(1, -1, "user", "a"), (1, 1000, "assistant", "b"), (1, None, "user", "c")]
     formatted = format_conversations(table(spark, rows))
