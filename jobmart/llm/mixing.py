@@ -8,10 +8,11 @@ as often as needed, and each is placed at the moment when the source's cumulativ
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.ordering import in_order, number_within
+from jobmart.operators.joins import lookup
+from jobmart.operators.ordering import in_order, number_within, sum_before
 from jobmart.sizing import parallelism
 from jobmart.sources.scratch import materialize
 
@@ -62,8 +63,9 @@ def plan_curriculum(
     slices = materialize(queued.groupBy("name", "slice").agg(F.sum("size").alias("size")))
     sources = slices.groupBy("name").agg(F.sum("size").alias("source_size"))
     targets = _targets(sources.join(_integrated(schedules), "name", "left"), share, max_repeats)
-    starts = slices.select("name", "slice", _size_before(["name"], ["slice"]).alias("start")).join(targets, "name")
-    ahead = F.col("start") + _size_before(["name", "slice"], ["lot", F.col("row")[key], "size", _content()])
+    start = sum_before("size", ["name"], ["slice"]).alias("start")
+    starts = slices.select("name", "slice", start).join(targets, "name")
+    ahead = F.col("start") + sum_before("size", ["name", "slice"], ["lot", F.col("row")[key], "size", _content()])
     placed = queued.join(starts, ["name", "slice"]).withColumn("middle", ahead + F.col("size") / 2)
 
     middles = F.array(*[F.col("middle") + lap * F.col("source_size") for lap in range(max_repeats)])
@@ -89,11 +91,16 @@ def with_sequence_no(stored: DataFrame) -> DataFrame:
     except AnalysisException:
         return stored.withColumn("sequence_no", F.lit(None).cast("bigint"))
     placed = stored.select(F.struct("*"), origin["file_path"], origin["row_index"]).toDF("row", "file", "no")
-    files = placed.groupBy("file").agg(F.count("*").alias("size"))
-    # One row per file, which is less than the listing of the files that Spark holds anyway.
-    starts = F.broadcast(files.select("file", _size_before([], ["file"]).alias("start")))
+    files = placed.groupBy("file").count()
+    starts = materialize(files.select("file", sum_before("count", [], _writing_order("file")).alias("start")))
     numbered = F.col("row").withField("sequence_no", F.col("start") + F.col("no"))
-    return placed.join(starts, "file").select(numbered.alias("row")).select("row.*")
+    return lookup(placed, starts, ["file"], spread_by="no").select(numbered.alias("row")).select("row.*")
+
+
+def _writing_order(path: str) -> list[Column]:
+    """Files by task, then as the task wrote them. Names alone sort wrongly once a number outgrows its padding."""
+    task = F.regexp_extract(path, r"/part-([0-9]+)[^/]*$", 1).try_cast("bigint")
+    return [task, F.when(task.isNotNull(), F.length(path)), F.col(path)]
 
 
 def _name(source: str) -> Column:
@@ -106,11 +113,6 @@ def _content() -> Column:
     return F.xxhash64(F.col("row").cast("string"))
 
 
-def _size_before(group: Sequence[str], order: Sequence[Column | str]) -> Column:
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("size").over(so_far) - F.col("size")
-
-
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Each schedule with its mean ``weight`` and the ``areas`` under it up to each point, a step being 1 wide."""
     given = F.col("schedule").cast("array<double>")

@@ -1,6 +1,8 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,16 @@ def test_positions_invert_the_demand_of_each_schedule(spark):
     assert [position_of[key] for _, key in numbered] == sorted(position_of.values())
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_files_are_numbered_as_written_when_their_numbers_outgrow_the_padding(spark, tmp_path, broadcast_threshold):
+    names = ["00002-job-c999", "00002-job-c1000", "99999-job-c000", "100000-job-c000"]
+    for no, name in enumerate(names):
+        pq.write_table(pa.table({"doc_id": [2 * no, 2 * no + 1]}), tmp_path / f"part-{name}.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        numbered = tuples(with_sequence_no(spark.read.parquet(str(tmp_path))), "sequence_no", "doc_id")
+    assert numbered == [(no, no) for no in range(8)]
+
+
 def test_a_very_long_text_is_counted_whole(spark):
     docs = docs_of(spark, [(1, "word " * 500_000, "a")])
     assert tuples(plan_curriculum(docs, rotating_schedules(docs, [[1]]), word_count("text")), "taken") == [(500_000,)]
