@@ -57,6 +57,9 @@ _LABEL_END = r"""\b(?:\s(?:number|no|id)\b)?["'.]?\s{0,3}[:=#]?\s{0,3}["']?"""
 _IBAN = re.compile(rf"(?i:{_LABEL_END})([A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?)\b")
 _ACCOUNT = re.compile(rf"(?i:{_LABEL_END})([A-Z]{{0,3}}[0-9](?:[ -]?[0-9])*+)")
 _SECRET = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}["']?([^\s"',;]++)""")
+_NUMBER_AND_NAME = re.compile(r"(?<![\w.,-])[0-9]{1,5}[A-Z]?(?: (?:[A-Z][\w'.-]*|[0-9]{1,3}(?:st|nd|rd|th))){1,4}\Z")
+_FLAT = re.compile(r"(?:,? (?:Apartment|Apt\.?|Flat|Suite|Unit) [0-9]{1,5}[A-Z]?)?\b")
+_LONGEST_NUMBER_AND_NAME = 100
 
 
 def _email(anchor: _Anchor) -> _Item:
@@ -101,6 +104,12 @@ def _handle(anchor: _Anchor) -> _Item:
     return name and (anchor.start, name.end(), anchor.begins_word() and anchor.run_start(_MAILBOX) == anchor.start)
 
 
+def _street(anchor: _Anchor) -> _Item:
+    earliest = max(anchor.floor, anchor.start - _LONGEST_NUMBER_AND_NAME)
+    name, flat = _NUMBER_AND_NAME.search(anchor.text, earliest, anchor.start), _FLAT.match(anchor.text, anchor.end)
+    return name and flat and (name.start(), flat.end(), anchor.text[anchor.start + 1].isupper())
+
+
 def _iban(anchor: _Anchor) -> _Item:
     if not (value := _IBAN.match(anchor.text, anchor.end)):
         return None
@@ -145,6 +154,7 @@ _KINDS = {
     "ipv6": (_ipv6, [":"]),
     "url": (_url, ["http://", "https://", "ftp://", "sftp://", "ssh://", "postgres://", "postgresql://", "mysql://"]),
     "handle": (_handle, ["@"]),
+    "street": (_street, [" street", " road", " avenue", " boulevard", " lane", " drive"]),
     "iban": (_iban, ["iban"]),
     "account": (_account, ["account", "acct", "ssn", "passport", "customer id", "routing"]),
     "secret": (_secret, ["password", "passwd", "secret", "token", "api_key", "api-key", "apikey", "access_key"]),
@@ -160,6 +170,7 @@ def find_personal_data(
 
     Offsets count code points from 0 and ends are exclusive. Spans are ordered by ``KINDS``, then by start; those of
     different kinds may overlap. Web addresses count only if they hold a login, a profile or a personal parameter.
+    Street addresses are those in the English form: a house number, a capitalised name and perhaps a flat.
     With ``redact``, ``redacted`` is the text with ``<kind>`` in place of each stretch of personal data.
 
     Null and empty texts have no spans, texts of any length are read whole, and repeated rows are repeated. Other

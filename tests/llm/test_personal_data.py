@@ -68,6 +68,9 @@ def test_schemes_and_cues(spark):
         "IBAN: GB82 WEST 1234 5698 7654 32 please": [("iban", "GB82 WEST 1234 5698 7654 32")],
         "Account No. 12-345678, thanks": [("account", "12-345678")],
         'API_KEY = "k3y-made-up-0001"': [("secret", "k3y-made-up-0001")],
+        "Write to 12B Old Mill Road, Flat 3, soon": [("street", "12B Old Mill Road, Flat 3")],
+        "from 7 Elm Lane to 900 W. 5th Avenue.": [("street", "7 Elm Lane"), ("street", "900 W. 5th Avenue")],
+        "In 1990 Main street had 3 Blue Roadsters, and Elm Road had 2.5 Inch Drive bays.": [],
         "IBAN GB83 WEST 1234 5698 7654 32": [],
         "At 12:30:45 see https://example.org/news, std::vector, my account 12 and the secret: patience.": [],
     }
