@@ -5,12 +5,17 @@ All but the last return the columns that they were given, further ones included.
 nulls in any column, and reads texts of any length whole.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm import bpe, exact_dedup, mixing, near_dedup, quality
 from jobmart.llm.tables import CURRICULUM, documents, trusted_documents, word_tokenizer
 from jobmart.llm.words import word_count
+from jobmart.session import create_session
+from jobmart.sources.ledger import Ledger
 from jobmart.sources.scratch import scratch_scope, work_folder
 from jobmart.sources.tables import save
 
@@ -54,8 +59,44 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet to the shared folder and read again."""
-    docs, folder = documents(spark, sf_dir), work_folder(spark, "corpus")
+    return run_in(spark, sf_dir, work_folder(spark, "corpus"))
+
+
+def run_in(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, with the results in ``folder``. Stages that an earlier call has finished there are not repeated.
+
+    Every attempt at a stage writes a table of its own, which counts once the folder's ledger names it. A folder belongs
+    to one corpus, so take a new one when the documents or the stages change.
+    """
+    ledger = Ledger(spark, f"{folder}/ledger")
+    progress = {"corpus": sf_dir, "tables": {}} | ledger.latest()
+    if progress["corpus"] != sf_dir:
+        raise ValueError(f"{folder} holds the results for {progress['corpus']}, not for {sf_dir}.")
+
+    docs, finished = documents(spark, sf_dir), progress["tables"]
     for name, stage in STAGES:
+        if name in finished:
+            docs = spark.read.parquet(f"{folder}/{finished[name]}")
+            continue
+        finished[name] = f"{name}-{uuid.uuid4().hex}"
         with scratch_scope():
-            docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            docs = save(stage(spark, docs, sf_dir), f"{folder}/{finished[name]}")
+        ledger.update(corpus=sf_dir, tables=finished)
     return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print the rows that each stage left and where they are."""
+    parser = argparse.ArgumentParser(description="Turn documents into training tokens. Run it again after a crash.")
+    parser.add_argument("--corpus", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--folder", required=True, help="a shared folder for the results of the stages")
+    arguments = parser.parse_args()
+    spark = create_session()
+    run_in(spark, arguments.corpus, arguments.folder)
+    for name, table in Ledger(spark, f"{arguments.folder}/ledger").latest()["tables"].items():
+        path = f"{arguments.folder}/{table}"
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
