@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from jobmart.sources.damage import SPARK_FAILURES
 from jobmart.sources.tables import save, table_path
 from tests.llm.corpus import docs_of, prose
 from tests.support import tuples
@@ -37,6 +38,25 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, monkeypatc
     assert sequence == [(no, True) for no in range(mixed.total())]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpus_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name, condition):
+        return name, lambda spark, docs, sf_dir: calls.append(name) or docs.where(condition)
+
+    first = stage("first", "doc_id < 3")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "assert_true(doc_id != 1) IS NULL")])
+    with pytest.raises(SPARK_FAILURES):
+        corpus_pipeline.run_in(spark, corpus_dir, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id != 1")])
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run_in(spark, corpus_dir, str(tmp_path)), "doc_id") == [(0,), (2,)]
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run_in(spark, f"{corpus_dir}/other", str(tmp_path))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table_and_one_of_nulls(spark, corpus_dir, name, stage):
     assert stage(spark, docs_of(spark, []), corpus_dir).count() == 0
