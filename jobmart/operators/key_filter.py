@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.sizing import fits_broadcast
 from jobmart.sources.scratch import materialize
 
 _WORD_BITS = 20
@@ -41,6 +42,13 @@ class KeyFilter:
         return rows.join(F.broadcast(self._words), is_set, how)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join on the columns of ``keys``. Unless one side is small, ``rows`` are filtered before any shuffle."""
+    if not (fits_broadcast(keys) or fits_broadcast(rows)):
+        rows = KeyFilter(keys).hits(rows, *keys.columns)
+    return rows.join(keys.distinct(), keys.columns, "left_semi")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """An anti join on the columns of ``keys`` that shuffles only the rows it may drop. Both sides are read twice."""
     known = KeyFilter(keys)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobmart.functions import experience, times
 from jobmart.functions.postings import HOME_COUNTRY, UNKNOWN, keyword_slug
 from jobmart.functions.text import is_filled, or_default, strip
+from jobmart.operators.key_filter import with_keys
 from jobmart.schemas import COMPANY, DATE, EXPERIENCE, LOCATION, Dimension
 
 # Widths of the warehouse's columns in code points. Text that identifies something must fit; other text is cut.
@@ -125,10 +126,10 @@ def fact_attributes() -> list[Column]:
 def first_of_new_jobs(accepted: DataFrame, facts: DataFrame) -> DataFrame:
     """The first arrival of each job that has no fact yet.
 
-    The facts are narrowed to the batch's jobs first, so a small batch scans the fact table without shuffling it.
+    The facts are narrowed to the batch's jobs first, so a load scans the fact table without shuffling all of it.
     """
     others = [name for name in accepted.columns if name != "job_id"]
-    known = facts.select("job_id").join(accepted.select("job_id").distinct(), "job_id", "left_semi")
+    known = with_keys(facts.select("job_id"), accepted.select("job_id"))
     firsts = accepted.groupBy("job_id").agg(F.min_by(F.struct(*others), "arrival").alias("first"))
     # An anti join would be pushed below the aggregation, and would shuffle every copy of a much-repeated job.
     matched = firsts.join(known.withColumn("is_known", F.lit(True)), "job_id", "left")

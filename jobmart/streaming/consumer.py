@@ -15,6 +15,7 @@ from jobmart.functions.arrival import message_arrival, message_of
 from jobmart.functions.postings import keyword_slug
 from jobmart.functions.text import or_default
 from jobmart.operators.joins import lookup
+from jobmart.operators.key_filter import with_keys
 from jobmart.operators.merge import RECORD_KEY, sightings_applied
 from jobmart.operators.messages import clean_messages, distinct_messages, is_decoded
 from jobmart.operators.ordering import in_order, number_within
@@ -135,7 +136,7 @@ class StagingConsumer:
         self._ledger.update(pending=False)
 
     def _fetch(self, ids: DataFrame) -> DataFrame:
-        return distinct_messages(self.topic.read().join(ids, MESSAGE_ID, "left_semi"))
+        return distinct_messages(with_keys(self.topic.read(), ids.select(*MESSAGE_ID)))
 
     def _progress(self) -> dict:
         return _NO_PROGRESS | self._ledger.latest()

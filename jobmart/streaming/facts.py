@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.operators.key_filter import with_keys
 from jobmart.operators.messages import clean_messages, distinct_messages
 from jobmart.operators.star_rows import LoadRules, is_rejected, with_problems
 from jobmart.plans.dimensions import init_warehouse
@@ -33,7 +34,7 @@ def load_facts(topic: Topic, warehouse: Warehouse, folder: str, rules: LoadRules
         with cached(with_problems(clean_messages(distinct_messages(deliveries)))) as cleaned:
             checked = set_aside_undecodable(cleaned, batch_no, folder)
             if firsts is not None:
-                of_these_jobs = firsts.join(checked.select("job_id").distinct(), "job_id", "left_semi")
+                of_these_jobs = with_keys(firsts, checked.select("job_id"))
                 checked = checked.unionByName(of_these_jobs.join(checked, MESSAGE_ID, "left_anti"))
             complete_load(decide_load(warehouse, checked, f"stream_{batch_no}", rules))
 

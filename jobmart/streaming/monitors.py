@@ -13,6 +13,7 @@ from jobmart.functions.postings import skill_names
 from jobmart.functions.text import is_filled
 from jobmart.functions.times import today, utc_date, written_date
 from jobmart.operators.file_quality import CRITICAL_FIELDS, gate_failures, gate_files, run_verdicts
+from jobmart.operators.key_filter import with_keys
 from jobmart.operators.messages import decode, distinct_messages, is_decoded
 from jobmart.operators.sightings import identified
 from jobmart.sizing import spread
@@ -117,7 +118,7 @@ def track_skill_demand(topic: Topic, folder: str, compact_every: int = 16) -> Da
         messages = identified(decode(spread(deliveries, *MESSAGE_ID), ["job_id", "skills"]))
         offers = messages.select("job_id", message_arrival(), skill_names(F.col("skills")).alias("skills"))
         with cached(latest_per_job(offers, "new")) as new:
-            history = known_before(batch_no, batch_no - batch_no % compact_every).join(new, "job_id", "left_semi")
+            history = with_keys(known_before(batch_no, batch_no - batch_no % compact_every), new.select("job_id"))
             newer = new.join(latest_per_job(history, "old"), "job_id", "left").where(
                 F.col("old").isNull() | (F.col("new.arrival") > F.col("old.arrival"))
             )

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from jobmart.functions.arrival import sighting_arrival
-from jobmart.operators.key_filter import KeyFilter, without_keys
+from jobmart.operators.key_filter import KeyFilter, with_keys, without_keys
 from jobmart.operators.messages import clean_messages, is_decoded
 from jobmart.queries import cleaning, dashboard, pages, raw_files, sightings, stores
 from jobmart.session import run_together
@@ -101,6 +101,15 @@ def test_a_key_filter_keeps_every_key_and_nearly_nothing_else_without_a_shuffle(
     assert without_keys(rows, keys).count() == 90_000
 
 
+@pytest.mark.parametrize(("broadcast_threshold", "is_filtered"), [("10m", False), ("-1", True)])
+def test_a_semi_join_of_two_large_sides_is_filtered_first(spark, broadcast_threshold, is_filtered):
+    rows, keys = spark.range(1000), spark.range(200).selectExpr("nullif(id % 100 * 10, 0) AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        kept = with_keys(rows, keys)
+        assert ("_filter_word" in plan_of(kept)) == is_filtered
+        assert tuples(kept) == [(key,) for key in range(10, 1000, 10)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
