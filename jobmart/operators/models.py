@@ -1,20 +1,20 @@
 """Two linear models over any number of terms: a naive Bayes classifier and k-means.
 
 A model is a table with a row per term. Training counts, and scoring joins and sums, so neither terms nor labels are
-limited or ever fetched. All sums are of whole numbers, so the same rows give the same result however they are
+limited or ever fetched. Scores are sums of whole numbers, so the same rows give the same result however they are
 partitioned, which MLlib's seeded algorithms do not promise.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.operators.joins import lookup
+from jobmart.operators.label_scores import UNITS_PER_ONE, best_labels
 from jobmart.sizing import spread
 from jobmart.sources.scratch import discard, materialize, materialize_and_measure
 
 FOLDS = 4
 SMOOTHING = 0.3
-_UNITS_PER_ONE = 1_000_000
 # Every row has this one further term, so that counting it counts the rows. Real terms get a prefix.
 _EVERY_ROW = ""
 
@@ -26,26 +26,21 @@ def predict_held_out(rows: DataFrame, key: str, default: str) -> DataFrame:
     model that has seen it. If those have no label, the first label stands in, or else ``default``, without confidence.
     """
     fold = F.pmod(F.hash(F.sort_array("terms")), F.lit(FOLDS)).alias("fold")
-    examples, first_label = materialize_and_measure(rows.select(key, "label", fold, _marked("terms")), F.min("label"))
-    mentions = spread(examples, key).select(key, "label", "fold", F.size("terms").alias("length"), _each_term())
+    folded = rows.select(F.col(key).alias("key"), "label", fold, _marked("terms"))
+    examples, (size, first_label) = materialize_and_measure(
+        folded.withColumn("first_fold", F.min("fold").over(Window.partitionBy("key"))),
+        F.struct(F.count("*"), F.min("label")),
+    )
+    mentions = spread(examples, "key").select("label", "fold", _each_term())
     by_fold = [F.count_if(F.col("fold") != no) for no in range(FOLDS)]
     counted = mentions.dropna(subset="label").groupBy("term", "label").agg(F.array(*by_fold).alias("counts"))
     per_fold = counted.select("term", "label", F.posexplode("counts").alias("fold", "count"))
     counts = materialize(per_fold.where(F.col("count") > 0))
 
-    weighed = lookup(mentions.drop("label"), _weights(counts), ["term", "fold"], spread_by=key)
-    votes = weighed.select(key, "length", F.inline("weights"))
-    score = F.sum(F.col("gain") - (F.col("length") - 1) * F.col("cost")) / _UNITS_PER_ONE
-    scores = votes.groupBy(key, "label").agg(score.alias("score"))
-    best = F.max(F.struct("score", "label")).alias("best")
-    ballots = scores.groupBy(key).agg(F.collect_list("score").alias("scores"), best)
-    odds = F.aggregate(
-        F.sort_array("scores"), F.lit(0.0), lambda total, other: total + F.exp(other - F.col("best.score"))
-    )
-    return examples.join(ballots.select(key, "best", F.round(1 / odds, 6).alias("confidence")), key, "left").select(
-        key,
+    return examples.join(best_labels(examples, size, _weights(counts), FOLDS), "key", "left").select(
+        F.col("key").alias(key),
         "label",
-        F.coalesce("best.label", F.lit(first_label or default)).alias("prediction"),
+        F.coalesce("best", F.lit(first_label or default)).alias("prediction"),
         F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
     )
 
@@ -64,12 +59,14 @@ def _weights(counts: DataFrame) -> DataFrame:
     )
 
     def weight(gain: Column, cost: Column) -> Column:
-        units = [F.round(F.log(value) * _UNITS_PER_ONE).cast("bigint") for value in (gain, cost)]
+        units = [F.round(F.log(value) * UNITS_PER_ONE).cast("bigint") for value in (gain, cost)]
         return F.struct("label", units[0].alias("gain"), units[1].alias("cost")).alias("weight")
 
     of_terms = counts.where(~is_prior).select("term", "fold", weight(1 + F.col("count") / SMOOTHING, F.lit(1)))
     priors = totals.select(F.lit(_EVERY_ROW), "fold", weight(F.col("rows"), (F.col("terms") + unseen) / SMOOTHING))
-    return materialize(of_terms.union(priors).groupBy("term", "fold").agg(F.collect_list("weight").alias("weights")))
+    listed = of_terms.union(priors).groupBy("term", "fold").agg(F.collect_list("weight").alias("weights"))
+    lists = listed.select("term", "fold", "weights.label", "weights.gain", F.when(is_prior, F.col("weights.cost")))
+    return materialize(lists.toDF("term", "fold", "labels", "gains", "costs"))
 
 
 def k_means(rows: DataFrame, key: str, clusters: int, min_gain: float = 0.005) -> DataFrame:

@@ -1,9 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import json
 import os
+import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 
 import duckdb
@@ -79,6 +81,14 @@ def tuples(rows, *columns):
     return sorted((tuple(row.values()) for row in dicts(chosen)), key=lambda row: [(v is None, v) for v in row])
 
 
+def shuffle_sizes(rows):
+    """Compute a DataFrame and return how many rows each of its shuffles held, to three digits."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return [float(size) for size in re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan.getvalue())]
+
+
 @contextmanager
 def settings(spark, values):
     """Change runtime settings for the length of a block."""

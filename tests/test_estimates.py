@@ -6,12 +6,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from jobmart.operators import models, sketches
+from jobmart.operators import label_scores, models, sketches
 from jobmart.plans import learning, reporting
 from jobmart.queries import dashboard, dashboard_sql, sightings, sightings_sql
 from jobmart.queries import learning as learning_queries
 from jobmart.sources.warehouse import Warehouse
-from tests.support import FIRST_DAY, dicts, frame, posting, settings, tuples
+from tests.support import FIRST_DAY, dicts, frame, posting, settings, shuffle_sizes, tuples
 
 EXAMPLE = {"id": "int", "label": "string", "terms": "array<string>"}
 OTHER_PARTITIONING = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
@@ -97,6 +97,34 @@ def test_many_labels_are_told_apart_by_one_term_each(spark):
     assert models.predict_held_out(rows, "id", "?").where("prediction = label").count() == 600 * 12
 
 
+def test_scoring_does_not_shuffle_a_row_once_per_label(spark):
+    label, terms = "CAST(id % 200 AS string) AS label", "array('a' || id % 200, 'b' || id) AS terms"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        predicted = models.predict_held_out(spark.range(2000).selectExpr("id", label, terms), "id", "?")
+        assert max(shuffle_sizes(predicted)) < 10 * 2000
+
+
+@pytest.mark.parametrize("cells_at_once", [1, 1000])
+def test_scores_add_up_over_terms_and_over_the_rows_of_a_key(spark, monkeypatch, cells_at_once):
+    monkeypatch.setattr(label_scores, "_CELLS_AT_ONCE", cells_at_once)
+    one = label_scores.UNITS_PER_ONE
+    row = {"key": "int", "fold": "int", "first_fold": "int", "terms": "array<string>"}
+    weight = {"term": "string", "fold": "int", "labels": "array<string>", "gains": "array<int>", "costs": "array<int>"}
+    rows = [(1, 0, 0, ["t", "t", ""]), (2, 0, 0, [""]), (3, 0, 0, ["new", None, ""]), (4, 0, 0, [""]), (4, 1, 0, [""])]
+    rows += [(5, 2, 2, [""]), (6, 0, 0, None), (None, 0, 0, [""])]
+    weights = [("", 0, ["a", "b"], [0, 0], [one, 0]), ("t", 0, ["a"], [3 * one], None), ("", 1, ["c"], [one], [0])]
+
+    best = label_scores.best_labels(
+        frame(spark, row, [dict(zip(row, each)) for each in rows]),
+        len(rows),
+        frame(spark, weight, [dict(zip(weight, each)) for each in weights]),
+        folds=4,
+    )
+
+    odds = {(1, "a"): 1 + math.exp(-4), (2, "b"): 2, (3, "b"): 1 + math.exp(-2), (4, "c"): 1 + 2 * math.exp(-1)}
+    assert tuples(best) == [(*winner, round(1 / against, 6)) for winner, against in odds.items()]
+
+
 @pytest.mark.parametrize(("label", "expected"), [(None, "default"), ("only", "only")])
 def test_predictions_without_anything_to_learn_from_have_no_confidence(spark, label, expected):
     rows = frame(spark, EXAMPLE, [{"id": 1, "label": label, "terms": []}])
