@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmart.operators.joins import lookup
 from jobmart.sizing import parallelism, tasks_for
+from jobmart.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps a row's number within its task in this many low bits, and the task above them.
 _ROW_BITS = 33
@@ -36,8 +38,10 @@ def number_within(placed: DataFrame, group: str, name: str) -> DataFrame:
     slices = sliced.groupBy(group, "_slice").agg(F.count("*").alias("rows"), F.min("place").alias("first_place"))
     first_no = sum_before("rows", [group], ["_slice"]) + 1
     shifts = slices.select(group, "_slice", (first_no - F.col("first_place")).alias("_shift"))
-    numbered = sliced.join(shifts, [group, "_slice"]).withColumn(name, F.col("place") + F.col("_shift"))
-    return numbered.drop("_slice", "_shift")
+    # Spark must know the size of the shifts beforehand. Otherwise it shuffles the rows, then opts for a broadcast and
+    # reads them back in runs of scan tasks, the first of which holds all the largest files.
+    shifted = lookup(sliced, materialize(shifts), [group, "_slice"], spread_by="place")
+    return shifted.withColumn(name, F.col("place") + F.col("_shift")).drop("_slice", "_shift")
 
 
 def with_new_ids(rows: DataFrame, key: Sequence[str], name: str, highest_used: int) -> DataFrame:

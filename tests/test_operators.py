@@ -16,7 +16,7 @@ from jobmart.operators.skills import spread_categories
 from jobmart.operators.versions import change_history
 from jobmart.queries import dashboard, dashboard_sql
 from jobmart.sources.scratch import materialize
-from tests.support import frame, settings, tuples
+from tests.support import frame, settings, shuffle_sizes, tuples
 
 
 def links_of(spark, baskets):
@@ -35,6 +35,12 @@ def test_numbering_a_group_that_spans_many_tasks(skewed):
     assert tuples(numbered, "key", "id", "no") == [(*row, no) for _, rows in groups for no, row in enumerate(rows, 1)]
 
 
+def test_numbering_does_not_shuffle_rows_that_are_too_large_to_broadcast(spark, skewed):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        numbered = number_within(materialize(in_order(skewed, "key", "id")), "key", "no")
+        assert sum(shuffle_sizes(numbered)) < 100
+
+
 def test_new_ids_are_unique_and_nearly_dense(skewed):
     ids = [new for (new,) in tuples(with_new_ids(skewed.repartition(50), ["id"], "new", F.lit(100)), "new")]
     assert len(set(ids)) == 6000 and min(ids) > 100 and max(ids) < 100 + 2 * 6000
