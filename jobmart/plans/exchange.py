@@ -8,13 +8,14 @@ from jobmart.functions.arrival import file_arrival
 from jobmart.functions.json_values import json_typed
 from jobmart.functions.postings import keyword_or_unknown
 from jobmart.functions.times import now_text
+from jobmart.operators.joins import lookup
 from jobmart.operators.merge import LACKING
 from jobmart.schemas import ddl
 from jobmart.sources.damage import report_damage
 from jobmart.sources.keyword_store import KeywordStore, Upsert, output_name, with_job_no
 from jobmart.sources.ledger import Ledger
 from jobmart.sources.raw_files import open_files, read_raw_files
-from jobmart.sources.scratch import materialize_and_measure
+from jobmart.sources.scratch import materialize, materialize_and_measure
 
 _BATCH_COUNTERS = ("appended_count", "updated_count")
 
@@ -36,6 +37,7 @@ def export_json_files(store: KeywordStore, output_dir: str, jobs_per_file: int =
         .agg(F.min_by(keyword_or_unknown(F.col("keyword")), "job_no").alias("keyword"), jobs.alias("jobs"))
     )
     last_batch = F.max_by(F.struct(*_BATCH_COUNTERS), "last_updated").alias("last_batch")
+    last_batches = materialize(store.counters().groupBy("keyword_slug").agg(last_batch))
     metadata = F.struct(
         "keyword",
         F.size("jobs").alias("total_jobs"),
@@ -44,7 +46,7 @@ def export_json_files(store: KeywordStore, output_dir: str, jobs_per_file: int =
         F.lit(store.stage).alias("stage"),
     )
     described = (
-        files.join(store.counters().groupBy("keyword_slug").agg(last_batch), "keyword_slug", "left")
+        lookup(files, last_batches, ["keyword_slug"], spread_by="file_no", how="left")
         .withColumns({"output": output_name(), "edition": F.lit(f"{edition:09d}"), "metadata": metadata})
         .orderBy("output", "edition", "file_no")
         .select("output", "edition", "metadata", "jobs")

@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from jobmart.functions.arrival import sighting_arrival, stored_arrival
 from jobmart.operators.merge import CHANGEABLE_FIELDS
@@ -12,7 +13,7 @@ from jobmart.schemas import RAW_POSTING, STAGED_POSTING
 from jobmart.sources.keyword_store import raw_store, staging_store, with_job_no
 from jobmart.sources.ledger import Ledger
 from tests.page_model import slug_of
-from tests.support import assert_same_rows, fail_once, frame, land, posting, raw_file, staged, tuples
+from tests.support import assert_same_rows, fail_once, frame, land, posting, raw_file, settings, staged, tuples
 
 COUNTERS = ("keyword_slug", "total_jobs", "appended_count", "updated_count")
 
@@ -181,6 +182,18 @@ def test_a_store_survives_the_trip_through_json_files(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "target" / "damage")), "path") == [("broken.json",)]
 
 
+def test_no_join_of_an_export_gathers_a_keyword_in_one_task(spark, tmp_path, monkeypatch, capsys):
+    store = staging_store(spark, str(tmp_path / "store"))
+    store.upsert(stored(spark, staged(1, "a"), staged(2, "b")))
+    monkeypatch.setattr(DataFrameWriter, "json", lambda writer, *args, **options: writer._df.explain())
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        exchange.export_json_files(store, str(tmp_path / "files"))
+
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftOuter" in line]
+    assert joins and all("_salt" in join for join in joins)
+
+
 def test_an_import_overwrites_the_fields_that_a_posting_has_and_can_be_repeated(spark, tmp_path):
     files = [
         raw_file("b", [{"job_id": "a", "keyword": "K", "title": "Last", "days_ago": 1.0}, 7, {"job_id": 5}]),
