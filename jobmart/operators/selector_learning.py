@@ -12,9 +12,9 @@ from jobmart.functions import cards
 from jobmart.functions.selectors import BOARD_LAYOUT, Layout, text_of
 from jobmart.functions.text import first_match, lower, or_default, text_array
 from jobmart.operators.joins import lookup
+from jobmart.operators.key_filter import KeyFilter
 from jobmart.operators.ordering import top_per_group
 from jobmart.operators.pages import CARD_FIELDS, only_cards, read_cards
-from jobmart.session import run_together
 from jobmart.sources.html import with_elements
 from jobmart.sources.scratch import materialize
 
@@ -30,18 +30,16 @@ def propose_selectors(new_pages: DataFrame, known_pages: DataFrame, layout: Layo
     ``known_pages`` are read with ``layout``. ``precision`` is the share of a selector's matches that are examples,
     ``coverage`` compares its examples with the most that any selector finds, and ``score`` is their harmonic mean.
     """
-    elements, known = run_together(
-        new_pages.sparkSession,
-        lambda: materialize(_elements(new_pages.select("front_end", "html"), layout)),
-        lambda: materialize(_known_values(known_pages.select("html"), layout)),
-    )
-    valued = lookup(elements.where(F.col("value").isNotNull()), known, ["value"], spread_by="selectors")
+    known = materialize(_known_values(known_pages.select("html"), layout))
+    elements = materialize(_elements(new_pages.select("front_end", "html"), layout, KeyFilter(known.select("value"))))
+    valued = lookup(elements.where(F.col("value").isNotNull()), known, ["value"], spread_by="markup")
     fields = valued.withColumn("field", F.explode("fields")).where((F.col("field") == "title") == F.col("is_job_link"))
     card_examples = elements.where("is_card").withColumn("field", F.lit("card"))
     examples = fields.unionByName(card_examples, allowMissingColumns=True)
 
     def by_selector(rows: DataFrame, name: str, *more: str) -> DataFrame:
-        selected = rows.withColumn("selector", F.explode("selectors"))
+        alike = rows.groupBy("front_end", "markup", *more).agg(F.sum("count").alias("count"))
+        selected = alike.withColumn("selector", F.explode(_selectors(F.col("markup"))))
         return selected.groupBy("front_end", "selector", *more).agg(F.sum("count").alias(name))
 
     hits = materialize(by_selector(examples, "examples", "field"))
@@ -65,7 +63,8 @@ def propose_selectors(new_pages: DataFrame, known_pages: DataFrame, layout: Layo
 
 def _value(text: Column) -> Column:
     """A hash of what stays the same in a field's text from layout to layout: letters and digits, without work terms."""
-    return F.md5(F.nullif(F.regexp_replace(lower(cards.location(text)), r"[^\p{L}\p{N}]+", ""), F.lit("")))
+    essential = F.when(cards.may_end_in_work_term(text), cards.location(text)).otherwise(text)
+    return F.md5(F.nullif(F.regexp_replace(lower(essential), r"[^\p{L}\p{N}]+", ""), F.lit("")))
 
 
 def _known_values(pages: DataFrame, layout: Layout) -> DataFrame:
@@ -85,18 +84,39 @@ def _known_values(pages: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _traits(element: Column) -> Column:
+    """All that proposed selectors ask of an element."""
+    path = F.regexp_replace(element["href"], r"\Ahttps?://[^/]*", "")
+    return F.struct(
+        element["tag"].alias("tag"),
+        element["classes"].alias("classes"),
+        F.when(element["href"].isNotNull(), first_match(path, r"\A/[^?#']+/", r"(?<=\?)[^=&']+")).alias("path"),
+        element["job_id"].isNotNull().alias("has_job_id"),
+        F.map_entries(element["other_attributes"]).alias("attributes"),
+    )
+
+
+def _selectors(markup: Column) -> Column:
+    """The selectors that match an element, given its ``own`` traits and those of its ``parent`` and ``previous``."""
+    own = markup["own"]
+
+    def next_to(other: str, combinator: str) -> Column:
+        return F.transform(_own_selectors(markup[other]), lambda context: F.concat_ws(combinator, context, own["tag"]))
+
+    return F.concat(_own_selectors(own), next_to("parent", " > "), next_to("previous", " + "))
+
+
 def _own_selectors(element: Column) -> Column:
-    """The selectors without a combinator that match an element."""
+    """The selectors without a combinator that match an element, given its traits. A null element has none."""
 
     def having(name: Column, test: str, value: Column) -> Column:
         quotable = F.when(~value.contains("'"), or_default(value, None))
         return F.concat(element["tag"], F.lit("["), name, F.lit(f"{test}'"), quotable, F.lit("']"))
 
-    path = F.regexp_replace(element["href"], r"\Ahttps?://[^/]*", "")
-    by_path = having(F.lit("href"), "*=", first_match(path, r"\A/[^?#']+/", r"(?<=\?)[^=&']+"))
-    by_job_id = F.when(element["job_id"].isNotNull(), F.concat(element["tag"], F.lit("[data-jobid]")))
+    by_path = having(F.lit("href"), "*=", element["path"])
+    by_job_id = F.when(element["has_job_id"], F.concat(element["tag"], F.lit("[data-jobid]")))
     class_names = F.regexp_extract_all(element["classes"], F.lit(r"(?<!\S)[\w-]+(?!\S)"), 0)
-    attributes = F.filter(F.map_entries(element["other_attributes"]), lambda pair: pair["key"].rlike(r"\A[\w:-]+\z"))
+    attributes = F.filter(element["attributes"], lambda pair: pair["key"].rlike(r"\A[\w:-]+\z"))
     listed = [
         F.array(element["tag"], by_path, by_job_id),
         F.transform(class_names, lambda name: F.concat_ws(".", element["tag"], name)),
@@ -105,36 +125,42 @@ def _own_selectors(element: Column) -> Column:
     return F.array_distinct(F.array_compact(F.flatten(F.array_compact(F.array(*listed)))))
 
 
-def _elements(pages: DataFrame, layout: Layout) -> DataFrame:
-    """The ``count`` of elements that are alike in value, in what they are examples of and in matching ``selectors``."""
-    page, own, jobs = F.col("elements"), F.col("own_selectors"), F.col("jobs_inside")
+def _elements(pages: DataFrame, layout: Layout, known: KeyFilter) -> DataFrame:
+    """The ``count`` of elements that are alike in value, in what they are examples of and in ``markup``.
+
+    Most texts occur once and are examples of nothing, so values that cannot be ``known`` are counted together as null.
+    """
+    page, traits, jobs = F.col("elements"), F.col("traits"), F.col("jobs_inside")
 
     def job_of(element: Column) -> Column:
         is_job_link = (element["tag"] == "a") & element["href"].contains(layout.job_path)
         return F.when(is_job_link, cards.job_id(F.lit(""), element["href"], layout))
 
     def jobs_inside(element: Column, index: Column) -> Column:
-        return F.size(F.array_compact(F.array_distinct(F.slice("jobs", index + 1, element["size"] + 1))))
+        linked = F.array_distinct(F.slice("jobs", index + 1, element["size"] + 1))
+        of_leaf = F.col("jobs")[index].isNotNull().cast("int")
+        return F.when(element["size"] == 0, of_leaf).otherwise(F.size(F.array_compact(linked)))
 
     def describe(element: Column, index: Column) -> Column:
-        def next_to(other: Column, combinator: str) -> Column:
-            joined = F.transform(F.get(own, other), lambda context: F.concat_ws(combinator, context, element["tag"]))
-            return F.coalesce(joined, F.array())
-
-        selectors = F.concat(own[index], next_to(element["parent"], " > "), next_to(element["previous"], " + "))
+        neighbours = [F.get(traits, element[name]).alias(name) for name in ("parent", "previous")]
         is_card = (jobs[index] == 1) & (F.coalesce(F.get(jobs, element["parent"]), F.lit(0)) > 1)
         return F.struct(
-            selectors.alias("selectors"),
+            F.struct(traits[index].alias("own"), *neighbours).alias("markup"),
             is_card.alias("is_card"),
             F.col("jobs")[index].isNotNull().alias("is_job_link"),
             text_of(element, F.col("texts")).alias("text"),
         )
 
-    return (
+    described = (
         with_elements(pages)
-        .withColumns({"own_selectors": F.transform(page, _own_selectors), "jobs": F.transform(page, job_of)})
+        .withColumns({"traits": F.transform(page, _traits), "jobs": F.transform(page, job_of)})
         .withColumn("jobs_inside", F.transform(page, jobs_inside))
         .select("front_end", F.inline(F.transform(page, describe)))
-        .groupBy("front_end", "selectors", "is_card", "is_job_link", _value(F.col("text")).alias("value"))
+        .withColumn("value", _value(F.col("text")))
+    )
+    return (
+        known.mark(described, "may_be_known", "value")
+        .withColumn("value", F.when(F.col("may_be_known"), F.col("value")))
+        .groupBy("front_end", "markup", "is_card", "is_job_link", "value")
         .count()
     )

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from jobmart.functions.selectors import Selector
+from jobmart.operators import selector_learning
 from jobmart.operators.pages import only_cards, read_cards
 from jobmart.operators.selector_learning import propose_selectors
 from jobmart.plans import redesign, scraping
@@ -214,6 +215,19 @@ def test_selectors_are_learnt_for_a_redesign_and_find_jobs_never_seen(spark, tmp
     assert tuples(found, "job_id", "company", "skills") == expected
 
 
+def test_learning_keeps_no_row_for_each_text_that_is_an_example_of_nothing(spark, monkeypatch):
+    materialize, kept = selector_learning.materialize, []
+    monkeypatch.setattr(selector_learning, "materialize", lambda rows: kept.append(materialize(rows)) or kept[-1])
+    offer = '<li><a href="/jobs/p/{0}">Role</a><p>Blurb {0}</p><em>Maadi,Cairo , Egypt, REMOTE, Part Time</em></li>'
+    new = page(1, f"<ol>{''.join(map(offer.format, range(200)))}</ol>") | {"front_end": "new"}
+
+    old = frame(spark, "result_pages", [page(1, card(1, "Role"))])
+    proposals = propose_selectors(frame(spark, "redesigned_pages", [new]), old).dropna()
+
+    assert tuples(proposals, "field", "examples") == [("card", 200), ("location", 200), ("title", 200)]
+    assert max(rows.count() for rows in kept) < 20
+
+
 def test_a_layout_written_by_hand_applies_to_its_front_end_alone(spark, tmp_path):
     layout = {"front_end": "new", "card": ["#none", "ol > [class^=off]"], "title": ['li h3 a[href$="7"]']}
     (tmp_path / "layout.json").write_text(json.dumps(layout, indent=2))
