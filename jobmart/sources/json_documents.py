Stop redoing a batch's work in consumer_resume

Symptom: consumer_resume decoded and cleaned every message two or three times, and reread staged records that it did not need.
Evidence: The setting for duplicate JSON keys reached only the stream's copy of the session, so the store did not recognise the cached batch: five stages ran the stream's deduplication and cleaning for two batches.
Fix: The consumer gives the store's session the same setting first. applied_messages reads the store's unchanging files instead of copying them, and the search for replaced records skips files of new jobs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1802 -> 1047 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 5.53 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 5912 -> 3369 s, shuffle 10.30 -> 10.30 GB, spill 0.00 -> 0.00 GB, read 21.86 -> 31.78 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 188 -> 188 MB; with hot keys, at 1 GB of input CPU 1652 -> 1321 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 5.52 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from jobmart.session import set_defaults
 
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _UNLIMITED = str(2**31 - 1)
 _STRICT_AT_ANY_SIZE = {
     "allowSingleQuotes": "false",
@@ -27,7 +29,7 @@ def with_json_object(rows: DataFrame, text_column: str, name: str, fields: str,
     most 128 MiB and no very long number, so a text that it refuses is parsed again as the fields ``in_pieces``: the
     same names, each a ``variant`` or an ``array<variant>``.
     """
-    set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    set_defaults(rows.sparkSession, JSON_SETTINGS)
     # Spark ignores whatever follows the first value. Parsing "[<text>, <checksum>]" and finding the checksum in second
     # place proves that the text held one value and nothing else.
     checksum = F.xxhash64(text_column).cast("string")

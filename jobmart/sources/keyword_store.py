@@ -91,7 +91,8 @@ class KeywordStore:
             return _only(materialize(_laid_out(records, 0)), touched_by).drop("output")
         rows = _only(self._committed(), touched_by)
         if len(versions) > 1:
-            replaced = rows.select("place", F.col("replaces").alias("version")).dropna()
+            # Unlike ``dropna``, this filter reaches Parquet, which then skips the files that hold only new jobs.
+            replaced = rows.where(F.col("replaces").isNotNull()).select("place", F.col("replaces").alias("version"))
             rows = without_keys(rows, materialize(replaced))
         return rows.select(*self.fields, *RECORD_COLUMNS)
 

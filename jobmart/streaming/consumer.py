@@ -20,7 +20,8 @@ from jobmart.operators.merge import RECORD_KEY, sightings_applied
 from jobmart.operators.messages import clean_messages, distinct_messages, is_decoded
 from jobmart.operators.ordering import in_order, number_within
 from jobmart.schemas import STAGED_POSTING
-from jobmart.session import run_together
+from jobmart.session import run_together, set_defaults
+from jobmart.sources.json_documents import JSON_SETTINGS
 from jobmart.sources.keyword_store import KeywordStore
 from jobmart.sources.ledger import Ledger
 from jobmart.sources.scratch import cached, materialize
@@ -64,6 +65,9 @@ class StagingConsumer:
 
     def consume(self, limit: int | None = None) -> None:
         """Run one session: stage all landed messages that are unconsumed, or the earliest ``limit`` of them."""
+        # A stream cleans and caches its batches in a copy of the Spark session. Unless the store's session parses JSON
+        # with the same settings, it does not recognise the cached plan and cleans the batch again at every use.
+        set_defaults(self.store.spark, JSON_SETTINGS)
         progress = self._progress()
         if progress["pending"]:
             logged = self.consumed().where(F.col("batch_no") == progress["batch_no"])
@@ -151,8 +155,11 @@ class StagingConsumer:
 
 
 def applied_messages(store: KeywordStore) -> DataFrame:
-    """Per staged job, how many messages have been ``applied`` to it so far. Later batches do not change the result."""
-    return materialize(store.read().select(*RECORD_KEY, sightings_applied().alias("applied")))
+    """Per staged job, how many messages have been ``applied`` to it so far. Later batches do not change the result.
+
+    It reads the versions that are in force now, so use it before deleting files that a later ``compact`` lists.
+    """
+    return store.read().select(*RECORD_KEY, sightings_applied().alias("applied"))
 
 
 def reconcile_restart(store: KeywordStore, at_stop: DataFrame) -> DataFrame:

@@ -89,6 +89,26 @@ def shuffle_sizes(rows):
     return [float(size) for size in re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan.getvalue())]
 
 
+def pushed_filters(rows):
+    """The location of each Parquet scan in a DataFrame's plan, with the filters by which it can skip files."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    scans = [node for node in plan.getvalue().split("\n\n") if "Location: " in node]
+    return [(re.search("Location: (.*)", scan)[1], "".join(re.findall("PushedFilters: (.*)", scan))) for scan in scans]
+
+
+def record_calls(monkeypatch, owner, name):
+    """A list that gets the positional arguments of every further call of a function."""
+    original, calls = getattr(owner, name), []
+
+    def recording(*args, **kwargs):
+        calls.append(args)
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls
+
+
 @contextmanager
 def settings(spark, values):
     """Change runtime settings for the length of a block."""

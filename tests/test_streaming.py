@@ -10,16 +10,29 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.arrival import message_of
 from jobmart.operators.merge import sightings_applied
+from jobmart.operators.messages import clean_messages
 from jobmart.plans.loading import inserted_postings
 from jobmart.queries import topic_sql
 from jobmart.queries.inputs import RULES
 from jobmart.schemas import FACT, TABLES
+from jobmart.sources import keyword_store
 from jobmart.sources.keyword_store import KeywordStore, staging_store
 from jobmart.sources.topic import FolderTopic
 from jobmart.sources.warehouse import Warehouse
 from jobmart.streaming import consumer, facts, monitors
 from jobmart.streaming.batches import BatchTable
-from tests.support import arrow_table, assert_same_rows, delivery, fail_once, land, posting, raw_file, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    delivery,
+    fail_once,
+    land,
+    posting,
+    pushed_filters,
+    raw_file,
+    record_calls,
+    tuples,
+)
 
 # Made-up payloads that hold no posting.
 UNDECODABLE = [None, "", '{"job_id": "cut', "[]"]
@@ -94,6 +107,51 @@ def test_consumer_applies_every_message_once(spark, tmp_path, run_interrupted, a
     assert tuples(aside, "message_offset", "payload") == list(enumerate(UNDECODABLE))
 
 
+def test_a_restarted_consumer_cleans_each_message_once(spark, tmp_path, monkeypatch):
+    # Like that of a consumer which has just started, this session has not parsed any JSON yet.
+    session, cleanings = spark.newSession(), spark.sparkContext.accumulator(0)
+    topic, store = FolderTopic(session, str(tmp_path / "topic")), staging_store(session, str(tmp_path / "staging"))
+
+    @F.udf("string")
+    def counted(job_id):
+        cleanings.add(1)
+        return job_id
+
+    def run(*deliveries):
+        land(tmp_path / "topic", "topic_messages", deliveries)
+        consumer.StagingConsumer(topic, store, str(tmp_path / "job")).consume()
+
+    monkeypatch.setattr(
+        consumer, "clean_messages", lambda messages: clean_messages(messages).withColumn("job_id", counted("job_id"))
+    )
+    run(delivery(0, posting("a")), delivery(0, posting("a")), delivery(1, None), delivery(2, posting(None)))
+    at_stop = consumer.applied_messages(store)
+    # A made-up payload that names its job twice.
+    twice_named = '{"job_id": "x", "job_id": "b", "keyword": null}'
+    run(delivery(0, posting("a")), delivery(3, posting("a")), delivery(4, twice_named), delivery(5, posting("")))
+
+    restarted = consumer.reconcile_restart(store, at_stop)
+    assert tuples(restarted) == [("data_engineer", "a", 1, 1, 0, 3), ("unknown", "b", 0, 1, 0, 4)]
+    assert cleanings.value == 6
+
+
+def test_applied_messages_are_read_in_place_and_outlast_later_batches(spark, tmp_path, monkeypatch):
+    topic, store = FolderTopic(spark, str(tmp_path / "topic")), staging_store(spark, str(tmp_path / "staging"))
+    stops = []
+    for offset in range(2):
+        stops.append(consumer.applied_messages(store))
+        land(tmp_path / "topic", "topic_messages", [delivery(offset, posting("a"))])
+        consumer.StagingConsumer(topic, store, str(tmp_path / "job")).consume()
+    copies = record_calls(monkeypatch, keyword_store, "materialize")
+    stops.append(consumer.applied_messages(store))
+
+    assert [tuples(at_stop, "job_id", "applied") for at_stop in stops] == [[], [("a", 1)], [("a", 2)]]
+    [(replaced,)] = copies
+    [(_, filters)] = pushed_filters(replaced)
+    assert "IsNotNull(replaces)" in filters
+    assert all(store.folder in path for path in stops[1].inputFiles())
+
+
 def test_each_message_lies_in_exactly_one_clean_batch(spark, tmp_path, run_interrupted, assert_equals_sql):
     cleaned = run_interrupted(consumer.clean_to_batches, BatchTable, "write")
 
