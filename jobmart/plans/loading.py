@@ -26,7 +26,7 @@ from jobmart.sources.keyword_store import staging_store
 from jobmart.sources.ledger import Ledger
 from jobmart.sources.scratch import materialize
 from jobmart.sources.tables import save
-from jobmart.sources.warehouse import Warehouse
+from jobmart.sources.warehouse import RecentPostings, Warehouse
 
 
 @dataclass(frozen=True)
@@ -207,6 +207,8 @@ def inserted_postings(warehouse: Warehouse, from_load: int = 1) -> DataFrame:
     loads = [Load(warehouse, number) for number in range(from_load, Load.latest(warehouse).number + 1)]
     paths = [load.path("new_jobs") for load in loads if load.is_decided()]
     journals = warehouse.spark.read.schema(f"posting_id bigint, arrival {ARRIVAL_TYPE}").parquet(*paths)
-    # Ids rise from load to load, so this bound lets the scans skip the files of all earlier loads.
+    # Ids rise from load to load, so this bound lets the scans skip the files of all earlier loads. It is put on the
+    # tables, since a filter on the joined rows would not reach the second scan of a salted lookup.
     lowest_id = journals.agg(F.min("posting_id")).first()[0]
-    return wide_postings(warehouse).where(F.col("posting_id") >= lowest_id).join(journals, "posting_id")
+    recent = RecentPostings(warehouse.spark, warehouse.folder, lowest_id=lowest_id)
+    return wide_postings(recent).join(journals, "posting_id")

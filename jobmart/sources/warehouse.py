@@ -8,6 +8,7 @@
 """
 
 import secrets
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -97,11 +98,23 @@ class Warehouse:
 
     def highest_id(self, table: str) -> int:
         """The id above which a table's new rows are numbered. The tables are scanned for it only the first time."""
-        if (highest := self._ledger(table).latest().get("highest_id")) is None:
-            ids = [self.table(name).select(key).toDF("id") for name, key in _ID_COLUMNS[table] if self.has(name)]
-            highest = max(reduce(DataFrame.union, ids).agg(F.max("id")).first()[0] or 0, 0)
-            self.use_ids(table, highest)
-        return highest
+        self.note_highest_ids([table])
+        return self._ledger(table).latest()["highest_id"]
+
+    def note_highest_ids(self, tables: Iterable[str] = _ID_COLUMNS) -> None:
+        """Find the ``highest_id`` of those ``tables`` that have none yet, reading each table that holds such ids once.
+
+        No other thread may add rows to ``tables`` meanwhile.
+        """
+        id_columns = defaultdict(list)
+        for table in tables:
+            if "highest_id" not in self._ledger(table).latest():
+                for name, key in _ID_COLUMNS[table]:
+                    id_columns[name].append(F.col(key).alias(table))
+        if scans := [self.table(name).select(*columns) for name, columns in id_columns.items() if self.has(name)]:
+            ids = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+            for table, highest in zip(ids.columns, ids.agg(*map(F.max, ids.columns)).first(), strict=True):
+                self.use_ids(table, max(highest or 0, 0))
 
     def use_ids(self, table: str, highest: int) -> None:
         """Note that a table's ids up to ``highest`` are taken, before any row with such an id is added."""
@@ -139,3 +152,15 @@ class Warehouse:
 
     def _ledger(self, subject: str) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/ledgers/{subject}")
+
+
+@dataclass(frozen=True, kw_only=True)
+class RecentPostings(Warehouse):
+    """A view for reports: a warehouse with only the facts and links from ``lowest_id`` on, or none if that is None."""
+
+    lowest_id: int | None
+
+    def table(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """A whole dimension, or the recent rows of the fact or the bridge."""
+        rows = super().table(name, parts)
+        return rows.where(F.col("posting_id") >= self.lowest_id) if name in PARTED_TABLES else rows

@@ -25,6 +25,9 @@ def load_facts(topic: Topic, warehouse: Warehouse, folder: str, rules: LoadRules
     Undecodable messages are set aside in ``folder``, and unloadable ones in the quarantine of their batch's load.
     """
     rules = rules or LoadRules()
+    warehouse.create_tables()
+    # Otherwise the fact and every dimension would each scan the stored facts or links for their own highest id.
+    warehouse.note_highest_ids()
     init_warehouse(warehouse, rules)
     # A fact is never revised, so if a job's messages may fall into different batches, its first is looked up ahead.
     ledger = Ledger(topic.spark, f"{folder}/lookahead/ledger")
