@@ -116,7 +116,7 @@ class StagingConsumer:
             messages.count()
         elif progress["ahead"]:
             taken_early = self.consumed().where(F.col("batch_no").isin(progress["ahead"]))
-            self._take(materialize(messages).join(taken_early, MESSAGE_ID, "left_anti"), stream_batch=stream_batch)
+            self._take(messages.join(taken_early, MESSAGE_ID, "left_anti"), stream_batch=stream_batch)
         else:
             self._take(messages, stream_batch=stream_batch)
 

@@ -238,6 +238,31 @@ def test_limited_and_draining_sessions_share_progress_despite_late_partitions(sp
     assert tuples(restarted) == [("a", 1, 1, 0, 10), ("b", 0, 2, 0, 13)]
 
 
+def test_draining_after_a_limit_does_not_copy_the_backlog(spark, tmp_path, monkeypatch):
+    store = staging_store(spark, str(tmp_path / "staging"))
+    shared = consumer.StagingConsumer(FolderTopic(spark, str(tmp_path / "topic")), store, str(tmp_path / "job"))
+    payloads = [posting("a", keyword=None), None, posting(None), "", posting("a", keyword="")]
+    messages = [delivery(offset, payload) for offset, payload in enumerate(payloads)]
+    land(tmp_path / "topic", "topic_messages", messages * 2)
+    shared.consume(2)
+
+    copies = record_calls(monkeypatch, consumer, "materialize")
+    shared.consume()
+    # The stream must also remember the messages that it left out because the limited session had taken them.
+    land(tmp_path / "topic", "topic_messages", messages)
+    shared.consume()
+    copied_by_draining = len(copies)
+
+    assert tuples(shared.outcomes()) == [
+        (0, 0, 1, "appended", False),
+        (0, 1, 1, "dropped", False),
+        (0, 2, 2, "dropped", False),
+        (0, 3, 2, "dropped", False),
+        (0, 4, 2, "updated", True),
+    ]
+    assert copied_by_draining == 0
+
+
 def test_a_topic_without_messages_gives_an_empty_result(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "absent"))
     assert tuples(monitors.track_skill_demand(topic, str(tmp_path / "job"))) == []
